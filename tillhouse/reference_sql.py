@@ -1,0 +1,34 @@
+"""The DuckDB statements against which the tests check the queries.
+
+Each lies in the ``sql`` folder of the package whose query it restates, in a file named for what it
+computes. A statement reads the input tables, and other statements, by name.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def statements() -> dict[str, str]:
+    """The text of every statement by its name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+
+
+def standalone(sql: str) -> str:
+    """``sql`` with the statements that it reads put in front, so that it only needs the input tables."""
+    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{statements()[name]})" for name in _reads(sql))
+    return f"WITH {parts}\nSELECT * FROM (\n{sql})" if parts else sql
+
+
+def reference_sql(name: str) -> str:
+    """The standalone form of the named statement."""
+    return standalone(statements()[name])
+
+
+def _reads(sql: str) -> list[str]:
+    """The statements that ``sql`` reads, directly or not, each after those that it reads itself."""
+    direct = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql) if name in statements()]
+    return list(dict.fromkeys(found for name in direct for found in (*_reads(statements()[name]), name)))
