@@ -1,0 +1,18 @@
+"""Every query that SQL can state gives the same rows as its DuckDB statement."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.support import assert_same_rows, run_in_duckdb
+from tillhouse.catalog import ready_made_queries
+from tillhouse.reference_sql import reference_sql, statements
+
+QUERIES = ready_made_queries()
+STATED = [name for name in QUERIES if name in statements()]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_matches_sql_on_the_test_tables(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_same_rows(QUERIES[name](spark, data_dir), run_in_duckdb(reference_sql(name), data_dir))

@@ -37,7 +37,7 @@ def daily_trend(lines: DataFrame) -> DataFrame:
             money.total("net").alias("net_7d"),
         )
         .where("order_count IS NOT NULL")
-        .withColumn("net_month_to_date", F.sum(money.cents("net_revenue")).over(month_so_far).cast("double"))
+        .withColumn("net_month_to_date", F.sum(money.cents("net_revenue")).over(month_so_far) / 100)
     )
 
 
@@ -46,8 +46,8 @@ def category_growth(mart: DataFrame) -> DataFrame:
     months = Window.partitionBy("product_category").orderBy(F.year("month_start") * 12 + F.month("month_start"))
 
     def growth(earlier: str) -> Column:
-        change = (money.cents("net_revenue") - money.cents(earlier)).cast("double")
-        return F.when(F.col(earlier) > 0, change / F.col(earlier))
+        change = money.cents("net_revenue") - money.cents(earlier)
+        return F.when(F.col(earlier) > 0, change / money.cents(earlier))
 
     return (
         mart.where("month_start IS NOT NULL")
@@ -84,7 +84,7 @@ def by_geography(lines: DataFrame, customers: DataFrame) -> DataFrame:
     Lines are summed per order before they meet the customers and are repeated for the three levels.
     """
     per_order = lines.groupBy("order_id", F.col("user_id").cast("string").alias("customer_id")).agg(
-        F.sum(money.cents("discounted_line_total")).alias("net")
+        money.total("discounted_line_total").alias("net")
     )
     placed = lookup(per_order, customers.select("customer_id", "country", "city"), "customer_id").select(
         or_unknown("country"), or_unknown("city"), "order_id", "customer_id", "net"
@@ -129,14 +129,14 @@ def abc_classes(product_dimension: DataFrame) -> DataFrame:
         money.cents(F.greatest("total_revenue", F.lit(0.0))).alias("revenue"),
     )
     ranked = running_totals(materialize(revenues), [F.desc("total_revenue"), "product_id"], ["products", "revenue"])
-    through, overall = money.cents("running_revenue"), money.cents("overall_revenue")
+    through, overall = F.col("running_revenue"), F.col("overall_revenue")
     ahead = through - F.col("revenue")
     classes = [F.when(ahead * 100 < overall * limit, name) for name, limit in ABC_LIMITS.items()]
     return ranked.select(
         "product_id",
         "total_revenue",
         F.col("running_products").alias("revenue_rank"),
-        F.try_divide(through.cast("double"), overall.cast("double")).alias("cumulative_share"),
+        F.try_divide(through, overall).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 
@@ -179,8 +179,7 @@ def unified_sales(lines: DataFrame, stream_orders: DataFrame) -> DataFrame:
     streamed = (
         first_per_key(stream_orders.where("event_time IS NOT NULL"), ["order_id"], last_first)
         .where(f"{finite('amount')} > 0 AND NOT {folded('status')} <=> 'cancelled'")
-        .select(F.to_date("event_time").alias("sale_date"), "product_id", *money.summable_parts("amount"))
-        .groupBy("sale_date", "product_id")
-        .agg(F.count("*").alias("stream_orders"), money.total_of_parts().alias("stream_revenue"))
+        .groupBy(F.to_date("event_time").alias("sale_date"), "product_id")
+        .agg(F.count("*").alias("stream_orders"), money.rounded(money.sum_in_cents("amount")).alias("stream_revenue"))
     )
     return batch.join(streamed, ["sale_date", "product_id"], "full").fillna(0)

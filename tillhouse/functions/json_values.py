@@ -22,11 +22,11 @@ _STRICT_OPTIONS = (
 
 # Every match starts where the last one ended, so a pattern never begins inside a string. The
 # quantifiers are possessive, which keeps the work linear and off the stack for long documents.
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)'
+_UP_TO_STRING_VALUE = rf'\G([^"]*+(?:"{_STRING_REST}\s*+:[^"]*+)*+)'
 _NEXT_STRING = rf'{_UP_TO_STRING_VALUE}"({_STRING_REST})'
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_NEXT_NUMBER = rf'\G([^"\d-]*+(?:"{_STRING_REST}[^"\d-]*+)*+)({_NUMBER})(?=\s*+[,\]}}])'
 _NEXT_MARKED_VALUE = rf'{_UP_TO_STRING_VALUE}"(?:\\("{_STRING_REST})|([^"]*+)")'
 _KEEP_OPENING_QUOTE = r'$1"\\"$2'
 _QUOTE_NUMBER = '$1"$2"'
@@ -50,9 +50,14 @@ def unwrapped(text: str) -> str:
     return f"if({text} RLIKE {starts_with_quote}, {parse_strict(text, 'string')}, {text})"
 
 
-def marked(document: str) -> str:
-    """The JSON ``document`` rewritten so that its fields read as marked values. Invalid JSON stays invalid."""
+def marked(document: str, keep_spelling: bool = True) -> str:
+    """The JSON ``document`` rewritten so that its fields read as marked values. Invalid JSON stays invalid.
+
+    Without ``keep_spelling`` this is twice as fast, and a fraction reads as Java writes the double.
+    """
     strings = f"regexp_replace({document}, {literal(_NEXT_STRING)}, {literal(_KEEP_OPENING_QUOTE)})"
+    if not keep_spelling:
+        return strings
     return f"regexp_replace({strings}, {literal(_NEXT_NUMBER)}, {literal(_QUOTE_NUMBER)})"
 
 
@@ -108,5 +113,5 @@ def as_marked_string(value: str) -> str:
 
 def or_fail(converted: str, source: str, problem: str) -> str:
     """``converted``, but a job error that quotes ``source`` where a non-null source did not convert."""
-    error = f"raise_error(concat({literal(problem + ': ')}, {source}))"
+    error = f"""raise_error({literal(problem)} || ': ' || trim(LEADING '"' FROM {source}))"""
     return f"coalesce({converted}, CASE WHEN {source} IS NOT NULL THEN {error} END)"

@@ -1,7 +1,9 @@
 """Exact money arithmetic.
 
-Tables hold money as doubles, but a sum of doubles depends on the order of its terms and rounds half
-cents either way. Amounts are therefore added as decimals and become doubles again at the very end.
+Tables hold money as doubles, but a sum of fractions in doubles depends on the order of its terms and
+rounds half cents either way. Amounts are therefore added as whole numbers of cents. A double holds those
+exactly up to 90 trillion currency units, never overflows, and adds some twenty times faster than a
+decimal. The few amounts with a fraction of a cent are added as decimals beside them.
 """
 
 from __future__ import annotations
@@ -9,69 +11,56 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(28, 2)"
-EXACT = "decimal(38, 18)"
+FINE_AMOUNT = "decimal(38,18)"
 
-# From here on a double cannot tell one cent from the next.
-_TOO_LARGE_FOR_CENTS = 1e15
+# From here on a double has no digits left for a fraction of a cent.
+_TOO_LARGE_FOR_FRACTIONS = 1e13
 
 
 def cents(amount: Column | str) -> Column:
-    """An amount that is already rounded to cents, as a decimal."""
-    return _column(amount).cast(CENTS)
+    """An amount that is already rounded to cents, as the whole number of them."""
+    return F.rint(_column(amount) * 100)
 
 
-def exact(number: Column | str) -> Column:
-    """A number with any fraction, as the decimal that it is written as."""
-    return _column(number).cast(EXACT)
+def rounded(in_cents: Column) -> Column:
+    """A number of cents rounded to a whole one, halves away from zero, as an amount."""
+    nearest = F.rint(in_cents)
+    whole = F.when(F.abs(in_cents - nearest) == 0.5, in_cents + F.signum(in_cents) / 2).otherwise(nearest)
+    # Adding zero turns the -0.0 of a tiny negative amount into 0.0.
+    return whole / 100 + 0.0
 
 
-def rounded(amount: Column) -> Column:
-    """A decimal rounded to two places, halves away from zero, as a double."""
-    return F.round(amount, 2).cast("double")
-
-
-def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts in cents; null without values."""
-    return F.sum(cents(amount)).cast("double")
-
-
-def total_or_zero(amount: Column | str) -> Column:
-    """Aggregate: like :func:`total`, but 0 without values."""
-    return F.coalesce(total(amount), F.lit(0.0))
+def exact_parts(amount: Column | str) -> tuple[Column, Column]:
+    """Any amount as whole cents, or else as 0 cents and a decimal. Both parts can be summed exactly."""
+    amount = _column(amount)
+    has_fraction = (cents(amount) / 100 != amount) & (F.abs(amount) < _TOO_LARGE_FOR_FRACTIONS)
+    return F.when(has_fraction, 0.0).otherwise(cents(amount)), F.when(has_fraction, amount.cast(FINE_AMOUNT))
 
 
-def rounded_mean(number: Column | str) -> Column:
-    """Aggregate: the exact mean rounded to two places; null without values."""
-    return rounded(F.try_divide(F.sum(exact(number)), F.count(number)))
+def cents_of_parts(whole_cents: Column, fine_amount: Column) -> Column:
+    """The unrounded number of cents that (sums of) :func:`exact_parts` stand for."""
+    return whole_cents + F.coalesce((fine_amount * 100).cast("double"), F.lit(0.0))
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two amounts rounded to two places; null where the denominator is 0.
+def difference_in_cents(amount: Column | str, other: Column | str) -> Column:
+    """The exact difference of two amounts with any fractions, in unrounded cents."""
+    (whole, fine), (other_whole, other_fine) = exact_parts(amount), exact_parts(other)
+    return cents_of_parts(whole - other_whole, F.coalesce(fine - other_fine, fine, -other_fine))
 
-    Decimal division would round twice, so the quotient is cut off after the third place instead.
-    """
-    thousandths = F.call_function("div", cents(numerator) * 1000, F.nullif(cents(denominator), F.lit(0)))
-    return rounded(thousandths.cast("decimal(20, 0)") / 1000)
 
+def sum_in_cents(amount: Column | str) -> Column:
+    """Aggregate: the exact sum of amounts with any fractions, in unrounded cents; null without values."""
+    return cents_of_parts(*map(F.sum, exact_parts(amount)))
 
-def summable_parts(amount: Column | str) -> list[Column]:
-    """An unchecked amount as ``exact_amount`` and ``outsize_amount``, which can be summed without overflow.
 
-    A sender can put any finite number into a message. One that no decimal holds is kept as a double,
-    so that a single absurd message cannot stop a job.
-    """
-    amount = _column(amount)
-    ordinary = F.abs(amount) < _TOO_LARGE_FOR_CENTS
-    return [
-        exact(F.when(ordinary, amount).otherwise(0.0)).alias("exact_amount"),
-        F.when(ordinary, 0.0).otherwise(amount).alias("outsize_amount"),
-    ]
+def total(amount: Column | str) -> Column:
+    """Aggregate: the exact sum of amounts that are already rounded to cents; null without values."""
+    return F.sum(cents(amount)) / 100
 
 
-def total_of_parts() -> Column:
-    """Aggregate: the sum of :func:`summable_parts` rounded to cents; 0 without values."""
-    return F.coalesce(rounded(F.sum("exact_amount")) + F.sum("outsize_amount"), F.lit(0.0))
+def total_or_zero(amount: Column | str) -> Column:
+    """Aggregate: like :func:`total`, but 0 without values."""
+    return F.coalesce(total(amount), F.lit(0.0))
 
 
 def _column(value: Column | str) -> Column:

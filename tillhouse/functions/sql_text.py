@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal(text: str) -> str:
@@ -25,6 +26,13 @@ def timestamp_or_now(moment: datetime | None) -> str:
     return f"TIMESTAMP {literal(moment.isoformat())}" if moment else "current_timestamp()"
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A few rows of text, numbers and booleans as part of the plan, so that no Python worker has to serve them."""
+    names = [column.split()[0] for column in schema.split(",")]
+    records = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.sql(f"SELECT inline(from_json({literal(records)}, {literal(f'array<struct<{schema}>>')}))")
+
+
 def over_frames(definition: Callable[..., str], *frames: DataFrame, **options: object) -> DataFrame:
     """Run ``definition``, a function from table names to a SELECT, with DataFrames as its tables."""
     spark = frames[0].sparkSession

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,13 @@ from tillhouse.sources.tables import DatePartitioning, Partition, VersionedTable
 BY_ORDER_MONTH = DatePartitioning("month", "trunc(order_date, 'month')")
 
 
-def order_changes(records: DataFrame) -> DataFrame:
-    """The last record sent for each order, staged and stored for reuse. ``records`` carry their origin."""
+def order_changes(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The last record sent for each order, staged and stored for reuse.
+
+    ``records`` are bronze orders with their origin. With ``per=["run_date"]``, each date has its own last.
+    """
     staged = silver.stg_orders(records, carry=ORIGIN)
-    return materialize(first_per_key(staged, ["order_id"], [F.desc(column) for column in ORIGIN]).drop(*ORIGIN))
+    return materialize(first_per_key(staged, [*per, "order_id"], [F.desc(column) for column in ORIGIN]))
 
 
 def in_months(month: Column, months: Collection[Partition]) -> Column:
@@ -41,8 +44,7 @@ class OrderFactTable:
         replaced = lookup(self.table.read(), changed_ids, "order_id", "left_semi")
         months = _months_of(replaced, changes)
         kept = lookup(self.table.read(months), changed_ids, "order_id", "left_anti")
-        merged = kept.unionByName(gold.fct_orders(changes, silver.order_lines(changes), customers))
-        self.table.replace_partitions(merged, months)
+        self.table.replace_partitions(gold.fct_orders(changes, silver.order_lines(changes), customers), months, kept)
         return months
 
 
@@ -61,7 +63,7 @@ class RevenueMartTable:
         changed_ids = changes.select("order_id")
         months = _months_of(lookup(orders, changed_ids, "order_id", "left_semi"), changes)
         kept = lookup(orders.where(in_months(month_start(), months)), changed_ids, "order_id", "left_anti")
-        items = silver.int_order_items(kept.unionByName(changes), products)
+        items = silver.int_order_items(kept.unionByName(changes.select(*kept.columns)), products)
         self.table.replace_partitions(gold.mart_revenue_by_category(items), months)
         return months
 

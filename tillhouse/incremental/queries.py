@@ -38,8 +38,9 @@ def fct_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = materialize(models.stg_customers.select("customer_id", "full_name", "city", "country"))
     facts = OrderFactTable(spark, scratch_folder(spark, "order-fact"))
     facts.table.replace(gold.fct_orders(models.stg_orders, models.order_lines, customers))
+    changes = order_changes(typed_responses(dataset, ORDERS), per=["run_date"])
     for run_date in dataset.run_dates(ORDERS.response_table):
-        facts.merge(order_changes(typed_responses(dataset, ORDERS, run_date)), customers)
+        facts.merge(changes.where(F.col("run_date") == run_date), customers)
     return facts.table.read()
 
 
@@ -75,6 +76,7 @@ def _upsert_every_run_date(
     dataset: Dataset, entity: Entity, stage: Callable[[DataFrame], DataFrame], target: UpsertedTable
 ) -> DataFrame:
     target.start(stage(dataset.table(entity.bronze_table)))
+    records = materialize(typed_responses(dataset, entity))
     for run_date in dataset.run_dates(entity.response_table):
-        target.merge(stage(typed_responses(dataset, entity, run_date)), run_date)
+        target.merge(stage(records.where(F.col("run_date") == run_date)), run_date)
     return target.table.read()

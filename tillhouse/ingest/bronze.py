@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +13,10 @@ from tillhouse.functions import json_values, scalars
 from tillhouse.functions.sql_text import literal
 from tillhouse.ingest.entities import ENTITIES, ORDERS, Entity, Field
 from tillhouse.ingest.extract import records_to_land
-from tillhouse.operators.stages import computed_once
+from tillhouse.operators.stages import computed_once, spread
 from tillhouse.periods import or_today
 from tillhouse.schemas import BRONZE_SCHEMAS, RAW_ORDERS
+from tillhouse.session import run_concurrently
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import DatePartitioning, VersionedTable
@@ -44,7 +45,7 @@ def typed_records(records: DataFrame, entity: Entity) -> DataFrame:
     """
     others = [column for column in records.columns if column != "record"]
     parsed = json_values.parse_strict("record", json_values.object_type(field.key for field in entity.fields))
-    checked = json_values.or_fail(parsed, json_values.json_text("record"), "landed record is no JSON object")
+    checked = json_values.or_fail(parsed, "record", "landed record is no JSON object")
     typed = records.selectExpr(*others, f"{checked} AS fields").selectExpr(
         *others,
         *(f"{_typed_value(field)} AS {field.column}" for field in entity.fields),
@@ -58,37 +59,34 @@ def typed_landed(landed: DataFrame, entity: Entity) -> DataFrame:
     return typed_records(landed.withColumn("record", F.expr(json_values.marked("value"))).drop("value"), entity)
 
 
-def typed_responses(dataset: Dataset, entity: Entity, run_date: date | None = None) -> DataFrame:
-    """Bronze rows with their origin, straight from the responses of one run date or of all."""
-    responses = dataset.table(entity.response_table)
-    if run_date:
-        responses = responses.where(F.col("run_date") == run_date)
-    return typed_records(records_to_land(responses, entity), entity)
-
-
-def load_table(zone: LandingZone, warehouse: Warehouse, entity: Entity, run_date: date | None = None) -> int:
-    """Replace the entity's bronze table by a run date's records, by default today's, and count them."""
-    rows = typed_landed(zone.read(entity.name, or_today(run_date)).drop("run_date"), entity)
-    count = warehouse.bronze.replace_table(entity.bronze_table, rows)
-    log.info("Loaded %d rows into %s", count, entity.bronze_table)
-    return count
+def typed_responses(dataset: Dataset, entity: Entity) -> DataFrame:
+    """Bronze rows with their origin, straight from the responses of all run dates."""
+    return typed_records(records_to_land(spread(dataset.table(entity.response_table)), entity), entity)
 
 
 def load_bronze(
     zone: LandingZone,
     warehouse: Warehouse,
     run_date: date | None = None,
+    entities: Sequence[Entity] = ENTITIES,
     on_loaded: Callable[[str], None] = lambda table: None,
 ) -> dict[str, int]:
-    """Replace the three bronze tables one after another and return their row counts.
+    """Replace the entities' bronze tables by a run date's records, by default today's, and count their rows.
 
-    The first failure ends the load and leaves its table as it was. ``on_loaded`` hears of each table.
+    The new contents are written side by side and only then published, one table after another. A load
+    that fails thus leaves every table as it was. ``on_loaded`` hears of each table that was replaced.
     """
     run_date = or_today(run_date)
+
+    def prepare(entity: Entity) -> tuple[str, Callable[[], int]]:
+        rows = typed_landed(zone.read(entity.name, run_date).drop("run_date"), entity)
+        return entity.bronze_table, warehouse.bronze.prepare_table(entity.bronze_table, rows)
+
     counts = {}
-    for entity in ENTITIES:
-        counts[entity.bronze_table] = load_table(zone, warehouse, entity, run_date)
-        on_loaded(entity.bronze_table)
+    for table, publish in run_concurrently(warehouse.spark, prepare, entities):
+        counts[table] = publish()
+        log.info("Loaded %d rows into %s", counts[table], table)
+        on_loaded(table)
     return counts
 
 
@@ -128,4 +126,4 @@ def _typed_value(field: Field) -> str:
     if field.kind == "item list":
         return f"coalesce({json_values.json_text(value)}, '[]')"
     converted = _READERS[field.kind](json_values.scalar_text(value))
-    return json_values.or_fail(converted, json_values.json_text(value), f"{field.key} is no {field.kind}")
+    return json_values.or_fail(converted, value, f"{field.key} is no {field.kind}")

@@ -34,14 +34,14 @@ def source_records(responses: DataFrame, entity: Entity) -> DataFrame:
 
 def records_to_land(responses: DataFrame, entity: Entity) -> DataFrame:
     """Like :func:`source_records`, but flattened if the entity asks for that."""
-    records = source_records(spread(responses), entity)
+    records = source_records(responses, entity)
     return _flattened(records, entity.flatten) if entity.flatten else records
 
 
 def extract(responses: DataFrame, entity: Entity, zone: LandingZone, run_date: date | None = None) -> None:
     """Land the records of a run date, by default today. A rerun replaces that date's folder and no other."""
     run_date = or_today(run_date)
-    records = records_to_land(responses.where(F.col("run_date") == run_date), entity)
+    records = records_to_land(spread(responses.where(F.col("run_date") == run_date)), entity)
     zone.write(entity.name, run_date, records.selectExpr(f"{json_values.json_text('record')} AS value"))
 
 

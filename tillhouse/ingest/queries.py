@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values, scalars
+from tillhouse.functions.sql_text import literal_table
 from tillhouse.ingest import bronze
 from tillhouse.ingest.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from tillhouse.ingest.extract import extract, extract_all
@@ -65,7 +66,7 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     zone, run_dates = _land_everything(dataset, ENTITIES)
     warehouse = Warehouse.scratch(dataset)
-    sizes = [spark.createDataFrame([], "run_date date, table_name string, loaded_rows long, distinct_ids long").limit(0)]
+    sizes = [literal_table(spark, "run_date date, table_name string, loaded_rows bigint, distinct_ids bigint", [])]
     for run_date in run_dates:
         for name, count in bronze.load_bronze(zone, warehouse, run_date).items():
             table = warehouse.table(name)
@@ -94,5 +95,5 @@ def _land_everything(
 def _land_and_load(dataset: Dataset, entity: Entity, run_date: date) -> DataFrame:
     zone, warehouse = LandingZone.scratch(dataset.spark), Warehouse.scratch(dataset)
     extract(dataset.table(entity.response_table), entity, zone, run_date)
-    bronze.load_table(zone, warehouse, entity, run_date)
+    bronze.load_bronze(zone, warehouse, run_date, [entity])
     return warehouse.table(entity.bronze_table)

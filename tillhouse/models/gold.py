@@ -20,6 +20,8 @@ COMPLETED_STATUSES = ("delivered", "shipped")
 FAILED_STATUSES = ("cancelled", "returned")
 UNKNOWN = "unknown"
 
+_HUNDREDTHS_OF_A_PERCENT = 10_000
+
 
 def or_unknown(column: str) -> Column:
     """The text column with ``unknown`` in place of null, under its own name."""
@@ -65,8 +67,7 @@ def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders_containing_product"),
         F.sum("quantity").alias("total_units_sold"),
         money.total("discounted_line_total").alias("total_revenue"),
-        money.rounded_mean("unit_price").alias("avg_selling_price"),
-        money.rounded_mean("discount_pct").alias("avg_discount_pct"),
+        *_means_in_cents(),
     )
     return products.join(sales, "product_id", "left").select(
         "product_id",
@@ -78,8 +79,8 @@ def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
         F.zeroifnull("orders_containing_product").alias("orders_containing_product"),
         F.zeroifnull("total_units_sold").alias("total_units_sold"),
         F.zeroifnull("total_revenue").alias("total_revenue"),
-        "avg_selling_price",
-        "avg_discount_pct",
+        money.rounded(F.col("mean_price")).alias("avg_selling_price"),
+        money.rounded(F.col("mean_discount")).alias("avg_discount_pct"),
         "loaded_at",
     )
 
@@ -90,14 +91,16 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Totals cover all lines of an order id, so every copy of a repeated order carries the lines of all
     copies. They are null for an order without lines.
     """
-    gross = F.sum(money.exact("line_total"))
-    net = F.sum(money.cents("discounted_line_total"))
-    totals = lines.groupBy("order_id").agg(
-        F.count("*").alias("total_line_items"),
-        F.sum("quantity").alias("total_quantity"),
-        money.rounded(gross).alias("gross_order_total"),
-        money.rounded(net).alias("net_order_total"),
-        money.rounded(gross - money.exact(net)).alias("total_discount_amount"),
+    sums = lines.groupBy("order_id").agg(
+        F.count("*").alias("total_line_items"), F.sum("quantity").alias("total_quantity"), *_sums_in_cents()
+    )
+    totals = sums.select(
+        "order_id",
+        "total_line_items",
+        "total_quantity",
+        money.rounded(F.col("gross")).alias("gross_order_total"),
+        money.rounded(F.col("net")).alias("net_order_total"),
+        money.rounded(F.col("gross") - F.col("net")).alias("total_discount_amount"),
     )
     status_group = (
         F.when(F.col("status").isin(*COMPLETED_STATUSES), "completed")
@@ -134,29 +137,42 @@ def mart_revenue_by_category(items: DataFrame) -> DataFrame:
 
     Undated lines form one null month.
     """
-    gross = F.sum(money.exact("line_total"))
-    net = F.sum(money.cents("discounted_line_total"))
     monthly = items.groupBy(month_start(), or_unknown("product_category")).agg(
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("quantity").alias("units_sold"),
         F.count_distinct("user_id").alias("distinct_customers"),
-        money.rounded(gross).alias("gross_revenue"),
-        money.rounded(net).alias("net_revenue"),
-        money.rounded(gross - money.exact(net)).alias("total_discount"),
-        money.rounded_mean("unit_price").alias("avg_unit_price"),
-        money.rounded_mean("discount_pct").alias("avg_discount_pct"),
-        money.rounded_ratio(net, F.sum("quantity")).alias("revenue_per_unit"),
+        *_sums_in_cents(),
+        *_means_in_cents(),
     )
-    month_total = F.sum(money.cents("net_revenue")).over(Window.partitionBy("month_start"))
+    gross, net = F.col("gross"), F.col("net")
+    month_net = F.sum(net).over(Window.partitionBy("month_start"))
     return monthly.select(
         "month_start",
         F.year("month_start").cast("long").alias("year"),
         F.month("month_start").cast("long").alias("month"),
-        *monthly.columns[1:],
-        money.rounded_ratio(money.cents("net_revenue") * 100, month_total).alias("pct_of_monthly_revenue"),
+        "product_category",
+        "distinct_orders",
+        "units_sold",
+        "distinct_customers",
+        money.rounded(gross).alias("gross_revenue"),
+        money.rounded(net).alias("net_revenue"),
+        money.rounded(gross - net).alias("total_discount"),
+        money.rounded(F.col("mean_price")).alias("avg_unit_price"),
+        money.rounded(F.col("mean_discount")).alias("avg_discount_pct"),
+        money.rounded(F.try_divide(net, "units_sold")).alias("revenue_per_unit"),
+        money.rounded(F.try_divide(net * _HUNDREDTHS_OF_A_PERCENT, month_net)).alias("pct_of_monthly_revenue"),
     )
 
 
 def in_report_order(mart: DataFrame) -> DataFrame:
     """The mart with the newest month and its strongest category first. A stored table keeps no order."""
     return mart.orderBy(F.desc_nulls_last("month_start"), F.desc_nulls_last("net_revenue"), "product_category")
+
+
+def _sums_in_cents() -> list[Column]:
+    return [money.sum_in_cents("line_total").alias("gross"), F.sum(money.cents("discounted_line_total")).alias("net")]
+
+
+def _means_in_cents() -> list[Column]:
+    means = {"mean_price": "unit_price", "mean_discount": "discount_pct"}
+    return [F.try_divide(money.sum_in_cents(column), F.count(column)).alias(name) for name, column in means.items()]

@@ -18,7 +18,7 @@ def tidy_items(array_text: str) -> str:
 def items_as_text(array_text: str) -> str:
     """The items of any JSON array, with their scalar values as text. Elements that are no objects are null."""
     keys = WHOLE_NUMBER_KEYS + DECIMAL_KEYS
-    elements = json_values.parse_strict(json_values.marked(array_text), "array<string>")
+    elements = json_values.parse_strict(json_values.marked(array_text, keep_spelling=False), "array<string>")
     objects = f"transform({elements}, element -> {json_values.fields_of('element', keys)})"
     values = ", ".join(f"{json_values.scalar_text(f'item.{key}')} AS {key}" for key in keys)
     return f"transform({objects}, item -> CASE WHEN item IS NOT NULL THEN struct({values}) END)"
@@ -43,14 +43,15 @@ def typed_items(array_text: str) -> str:
 def discounted_total(price: str, quantity: str, discount_pct: str) -> str:
     """``price * quantity * (1 - discount_pct / 100)`` rounded to cents, halves away from zero.
 
-    The decimal types are the widest whose product Spark keeps unrounded in its 38 digits. Numbers that
-    they cannot hold (more than eight decimal places, a price of ten billion) are multiplied as doubles.
+    The product in doubles already tells the nearest cent unless it lies next to a half. Only those lines
+    are multiplied in decimals, of the widest types whose product Spark keeps unrounded in its 38 digits.
+    Numbers that these cannot hold (more than eight decimal places, a price of ten billion) stay doubles.
     """
+    in_cents = f"({price} * {quantity} * (100 - {discount_pct}))"
+    is_clear = f"abs({in_cents} - rint({in_cents})) < 0.499 - abs({in_cents}) * 1e-12"
     exact_price = f"try_cast({price} AS DECIMAL(18, 8))"
     exact_discount = f"try_cast({discount_pct} AS DECIMAL(13, 8))"
     gross = f"try_cast({exact_price} * CAST({quantity} AS DECIMAL(19, 0)) AS DECIMAL(23, 8))"
-    in_decimals = (
-        f"CASE WHEN double({exact_price}) = {price} AND double({exact_discount}) = {discount_pct} "
-        f"THEN double(round({gross} * (100 - {exact_discount}))) / 100 END"
-    )
-    return f"coalesce({in_decimals}, round({price} * {quantity} * (1 - {discount_pct} / 100), 2))"
+    fits = f"double({exact_price}) = {price} AND double({exact_discount}) = {discount_pct}"
+    in_decimals = f"CASE WHEN {fits} THEN double(round({gross} * (100 - {exact_discount}))) END"
+    return f"if({is_clear}, rint({in_cents}) + 0, coalesce({in_decimals}, round({in_cents}))) / 100"

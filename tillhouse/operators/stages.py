@@ -10,7 +10,7 @@ from tillhouse.session import scratch_folder
 from tillhouse.sources import files
 
 # Compressed input below this size per task is parsed faster than it is shuffled.
-_MIN_BYTES_PER_TASK = 64 * 1024
+_MIN_BYTES_PER_TASK = 192 * 1024
 
 # Input of this size per core has a row group for every core, so the scan is wide enough as it is.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql_text import literal
+from tillhouse.functions.sql_text import literal, literal_table
 
 ERROR = "error"
 WARN = "warn"
@@ -142,8 +142,6 @@ def _findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
 
 def _listed(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    rows = (
-        f"({number}, {', '.join(map(literal, (check.table, check.column, check.kind, check.severity)))})"
-        for number, check in enumerate(checks)
-    )
-    return spark.sql(f"VALUES {', '.join(rows)}").toDF("check", *CHECK_NAME, "severity")
+    schema = "check int, table_name string, column_name string, check_kind string, severity string"
+    rows = ((number, check.table, check.column, check.kind, check.severity) for number, check in enumerate(checks))
+    return literal_table(spark, schema, rows)

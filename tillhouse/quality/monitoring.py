@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values
-from tillhouse.functions.sql_text import identifier, literal
+from tillhouse.functions.sql_text import identifier, literal, literal_table
 from tillhouse.functions.text import is_blank, is_padded
 from tillhouse.operators.calendar import fill_missing_days, into_trailing_windows
 from tillhouse.operators.ranking import exact_quantiles
@@ -51,11 +51,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max("length").cast("long").alias("max_length"),
         )
     )
-    rows = (
-        f"({number}, {literal(name)}, {literal(column)}, {kind == 'string'})"
-        for number, (name, column, kind) in enumerate(columns)
+    listed = literal_table(
+        values.sparkSession,
+        "number int, table_name string, column_name string, is_text boolean",
+        ((number, name, column, kind == "string") for number, (name, column, kind) in enumerate(columns)),
     )
-    listed = values.sparkSession.sql(f"VALUES {', '.join(rows)}").toDF("number", "table_name", "column_name", "is_text")
     return listed.join(measured, "number", "left").select(
         "table_name",
         "column_name",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.catalogue import daily_catalogues
-from tillhouse.ingest.bronze import load_table, typed_responses
+from tillhouse.ingest.bronze import load_bronze, typed_responses
 from tillhouse.ingest.entities import ENTITIES, ORDERS, PRODUCTS
 from tillhouse.ingest.extract import extract, source_records
 from tillhouse.models import silver
@@ -49,7 +49,7 @@ def check_revenue_matches_items(spark: SparkSession, data_dir: str, run_date: da
     dataset = Dataset(spark, data_dir)
     warehouse, zone = scratch_build(dataset, ["fct_orders"]), LandingZone.scratch(spark)
     extract(dataset.table(ORDERS.response_table), ORDERS, zone, run_date)
-    load_table(zone, warehouse, ORDERS, run_date)
+    load_bronze(zone, warehouse, run_date, [ORDERS])
     return reconciliation.stale_order_totals(warehouse.table("fct_orders"), warehouse.table("int_order_items"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,9 +11,9 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import month_start
 from tillhouse.models.items import discounted_total
 from tillhouse.operators.joins import as_of_join, lookup
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.stages import computed_once, materialize
 
-TOLERANCE = Decimal("0.01")
+TOLERANCE_CENTS = 1
 
 
 def duplicate_orders(facts: DataFrame) -> DataFrame:
@@ -34,8 +33,8 @@ def stale_order_totals(facts: DataFrame, lines: DataFrame) -> DataFrame:
     discrepancy = F.abs(money.cents("net_order_total") - money.cents("calculated_total"))
     return (
         lookup(facts.select("order_id", "net_order_total"), current, "order_id", "inner")
-        .where(discrepancy > TOLERANCE)
-        .withColumn("discrepancy", discrepancy.cast("double"))
+        .where(discrepancy > TOLERANCE_CENTS)
+        .withColumn("discrepancy", discrepancy / 100)
     )
 
 
@@ -56,26 +55,24 @@ def monthly_net_differences(facts: DataFrame, mart: DataFrame) -> DataFrame:
         .agg(F.sum("net").alias("fact_net"), F.sum(F.nvl2("copies", "rows", F.lit(0))).alias("repeated_rows"))
     )
     by_mart = mart.groupBy("month_start").agg(F.sum(money.cents("net_revenue")).alias("mart_net"))
-    fact_net, mart_net = money.cents(F.zeroifnull("fact_net")), money.cents(F.zeroifnull("mart_net"))
+    fact_net, mart_net = F.zeroifnull("fact_net"), F.zeroifnull("mart_net")
     return lookup(by_fact, by_mart, "month_start").select(
         "month_start",
-        fact_net.cast("double").alias("fact_net"),
-        mart_net.cast("double").alias("mart_net"),
-        (fact_net - mart_net).cast("double").alias("difference"),
-        (F.abs(fact_net - mart_net) <= TOLERANCE).alias("agrees"),
+        (fact_net / 100).alias("fact_net"),
+        (mart_net / 100).alias("mart_net"),
+        ((fact_net - mart_net) / 100).alias("difference"),
+        (F.abs(fact_net - mart_net) <= TOLERANCE_CENTS).alias("agrees"),
         "repeated_rows",
     )
 
 
 def line_total_mismatches(lines: DataFrame) -> DataFrame:
     """The lines whose stated total is more than a cent away from price times quantity."""
-    difference = money.exact("line_total") - money.exact("expected_total")
-    return (
-        lines.select("order_id", "product_id", "quantity", "unit_price", "line_total")
-        .withColumn("expected_total", F.expr(discounted_total("unit_price", "quantity", "0")))
-        .where(F.abs(difference) > TOLERANCE)
-        .withColumn("difference", difference.cast("double"))
+    difference = money.difference_in_cents("line_total", "expected_total")
+    expected = lines.select("order_id", "product_id", "quantity", "unit_price", "line_total").withColumn(
+        "expected_total", F.expr(discounted_total("unit_price", "quantity", "0"))
     )
+    return computed_once(expected).where(F.abs(difference) > TOLERANCE_CENTS).withColumn("difference", difference / 100)
 
 
 def price_gaps(lines: DataFrame, catalogues: DataFrame) -> DataFrame:
@@ -85,7 +82,7 @@ def price_gaps(lines: DataFrame, catalogues: DataFrame) -> DataFrame:
     """
     charged = materialize(lines.select("run_date", "order_id", "order_date", "product_id", "unit_price"))
     listed = catalogues.selectExpr("product_id", "run_date AS catalog_date", "price AS catalog_price")
-    gap = money.rounded(money.exact("unit_price") - money.exact("catalog_price"))
+    gap = money.rounded(money.difference_in_cents("unit_price", "catalog_price"))
     return as_of_join(charged, listed, "product_id", "order_date", "catalog_date").withColumn("price_gap", gap)
 
 

@@ -1,7 +1,8 @@
 """The DuckDB statements against which the tests check the queries.
 
 Each lies in the ``sql`` folder of the package whose query it restates, in a file named for what it
-computes. A statement reads the input tables, and other statements, by name.
+computes. A statement reads the input tables, and other statements, by name. ``<name>`` pastes another
+statement in at that place, where it reads any input table that the surrounding statement has redefined.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ def statements() -> dict[str, str]:
 def standalone(sql: str) -> str:
     """``sql`` with the statements that it reads put in front, so that it only needs the input tables."""
     parts = ",\n".join(f"{name} AS MATERIALIZED (\n{statements()[name]})" for name in _reads(sql))
-    return f"WITH {parts}\nSELECT * FROM (\n{sql})" if parts else sql
+    whole = f"WITH {parts}\nSELECT * FROM (\n{sql})" if parts else sql
+    return re.sub(r"FROM <(\w+)>", lambda pasted: f"FROM ({reference_sql(pasted[1])})", whole)
 
 
 def reference_sql(name: str) -> str:

@@ -31,10 +31,18 @@ class DatePartitioning:
     name: str
     expression: str
 
+    @property
+    def column(self) -> str:
+        return f"by_{self.name}"
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall into. Their number is bounded by the calendar."""
         return {row[0] for row in rows.selectExpr(self.expression).distinct().collect()}
 
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column that names their folder."""
+        return rows.withColumn(self.column, F.expr(self.expression))
+
 
 @dataclass
 class _Version:
@@ -85,42 +93,51 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._change(rows, keep=lambda key: False)
+        self.prepare_replacement(rows)()
+
+    def prepare_replacement(self, rows: DataFrame) -> Callable[[], None]:
+        """Write the table's next content, and return the function that makes it current."""
+        written = self._write(rows)
+        return lambda: self._commit(self._current(), rows, {}, written)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Drop the given partitions and add ``rows``. The files of all other partitions stay in use."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], kept: DataFrame | None = None
+    ) -> None:
+        """Drop the given partitions and add ``rows``. The files of all other partitions stay in use.
+
+        ``kept`` are rows of those partitions to carry over. They already lie together by partition, so
+        they are spared the shuffle that gathers the new rows into few files.
+        """
+        written, version = self._write(rows, kept), self._current()
         dropped = {_key(partition) for partition in partitions}
-        self._change(rows, keep=lambda key: key not in dropped)
+        untouched = {key: folders for key, folders in version.folders.items() if key not in dropped}
+        self._commit(version, rows, untouched, written)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a stream's batch, unless that batch was added before."""
-        self._change(rows, keep=lambda key: True, batch_id=batch_id)
-
-    def _change(self, rows: DataFrame, keep: Callable[[str], bool], batch_id: int | None = None) -> None:
         # A replayed batch is written too: a stream only saves its state once all its rows are consumed.
-        written = self._write(rows)
-        version = self._current()
-        if batch_id is not None:
-            if batch_id <= version.last_batch_id:
-                return
+        written, version = self._write(rows), self._current()
+        if batch_id > version.last_batch_id:
             version.last_batch_id, version.last_batch_folders = batch_id, list(written.values())
-        version.schema = rows.schema.toNullable().toDDL()
-        version.folders = {key: folders for key, folders in version.folders.items() if keep(key)}
-        for key, folder in written.items():
-            version.folders.setdefault(key, []).append(folder)
-        self._journal.add(asdict(version))
+            self._commit(version, rows, version.folders, written)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, kept: DataFrame | None = None) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        if self._partitioning is None:
-            rows.write.parquet(path)
+        path, partitioning = f"{self.path}/{folder}", self._partitioning
+        if partitioning is None:
+            (rows if kept is None else rows.unionByName(kept)).write.parquet(path)
             return {_NO_DATE: folder}
-        column = f"by_{self._partitioning.name}"
-        dated = rows.withColumn(column, F.expr(self._partitioning.expression))
-        dated.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        labelled = partitioning.labelled(rows).hint("rebalance", partitioning.column)
+        if kept is not None:
+            labelled = labelled.unionByName(partitioning.labelled(kept))
+        labelled.write.partitionBy(partitioning.column).parquet(path)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in files.names_in(self.spark, path)}
 
+    def _commit(self, version: _Version, rows: DataFrame, old: dict[str, list[str]], new: dict[str, str]) -> None:
+        version.schema = rows.schema.toNullable().toDDL()
+        version.folders = old | {key: [*old.get(key, ()), folder] for key, folder in new.items()}
+        self._journal.add(asdict(version))
+
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,10 +59,20 @@ class Layer:
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
         """Replace a table and return its new row count. If the write fails, the table stays as it was."""
+        return self.prepare_table(name, rows)()
+
+    def prepare_table(self, name: str, rows: DataFrame) -> Callable[[], int]:
+        """Write a table's next content, and return the function that publishes it and gives its row count."""
         counter = Observation()
-        VersionedTable(self.spark, self.folder(name)).replace(rows.observe(counter, F.count("*").alias("rows")))
-        self.attach_stored(name)
-        return counter.get["rows"]
+        counted = rows.observe(counter, F.count("*").alias("rows"))
+        commit = VersionedTable(self.spark, self.folder(name)).prepare_replacement(counted)
+
+        def publish() -> int:
+            commit()
+            self.attach_stored(name)
+            return counter.get["rows"]
+
+        return publish
 
     def attach_stored(self, name: str) -> None:
         """Point the catalog at the newest stored version of a table, if there is one."""

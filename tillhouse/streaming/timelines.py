@@ -103,7 +103,7 @@ class PendingResolution(StreamJob):
         events = lookup(self._log.read(_with_neighbours(days, 1)), orders, "order_id", "left_semi").distinct()
         revised = match_answers(events).where(F.to_date("pending_time").isin(*days))
         kept = lookup(self._resolutions.read(days), orders, "order_id", "left_anti")
-        self._resolutions.replace_partitions(kept.unionByName(revised), days)
+        self._resolutions.replace_partitions(revised, days, kept)
 
     def result(self) -> DataFrame:
         return self._resolutions.read()
@@ -133,7 +133,7 @@ class CustomerSessions(StreamJob):
         redone = touched.union(reopened).groupBy("customer_id").agg(F.min("since").alias("since"))
         events = lookup(self._log.read(_days_from(self._log, redone)).distinct(), redone, "customer_id", "inner")
         revised = sessionize(events.where("event_time >= since"))
-        self._sessions.replace_partitions(stored.where(~is_reopened).drop("since").unionByName(revised), days)
+        self._sessions.replace_partitions(revised, days, kept=stored.where(~is_reopened).drop("since"))
 
     def result(self) -> DataFrame:
         return self._sessions.read()

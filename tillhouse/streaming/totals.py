@@ -22,7 +22,7 @@ ON_TIME_WITHIN = timedelta(hours=1)
 TRENDING_PLACES = 5
 ALERT_PERCENT = 5
 
-_AMOUNT_SUMS = ("event_count bigint", f"exact_amount {money.EXACT}", "outsize_amount double")
+_AMOUNT_SUMS = ("event_count bigint", "whole_cents double", f"fine_amount {money.FINE_AMOUNT}")
 
 
 class RunningSums(MergingTable):
@@ -152,9 +152,10 @@ class QualityMonitor(StreamJob):
 
 
 def _with_amounts(events: DataFrame) -> DataFrame:
-    return events.select("*", F.lit(1).alias("event_count"), *money.summable_parts("amount"))
+    whole_cents, fine_amount = money.exact_parts("amount")
+    return events.withColumns({"event_count": F.lit(1), "whole_cents": whole_cents, "fine_amount": fine_amount})
 
 
 def _amount_totals(totals: RunningSums) -> DataFrame:
-    amount_total = money.total_of_parts().alias("amount_total")
-    return totals.read().groupBy(*totals.keys).agg(F.sum("event_count").alias("event_count"), amount_total)
+    amount_total = money.rounded(money.cents_of_parts(F.col("whole_cents"), F.col("fine_amount")))
+    return totals.read().select(*totals.keys, "event_count", amount_total.alias("amount_total"))
