@@ -26,7 +26,7 @@ def lifetime_value(items: DataFrame) -> DataFrame:
 
     Both grains come from one pass: the row without a category holds the buyer's totals.
     """
-    amount = money.cents("discounted_line_total")
+    amount = F.col("discounted_line_total")
     purchases = items.select(
         "user_id",
         "order_id",

@@ -54,7 +54,7 @@ class DailyBatch:
         run_date = or_today(run_date)
         stages = {
             "extract": lambda: extract_all(self._responses, ENTITIES, self._zone, [run_date]),
-            "load": lambda: load_bronze(self._zone, self._warehouse, run_date, self._on_progress),
+            "load": lambda: load_bronze(self._zone, self._warehouse, run_date, on_loaded=self._on_progress),
             "build": lambda: build_models(self._warehouse, as_of=run_date),
         }
         due = self._unfinished_stages(run_date) or list(stages)
