@@ -1,0 +1,5 @@
+"""Tests of the library. Shared helpers report failed assertions in full, like the tests themselves."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

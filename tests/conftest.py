@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_shop
+from tests.support import new_namespaces, write_dataset
 from tillhouse.session import configure
-
-pytest.register_assert_rewrite("tests.support")
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def data_root() -> Path:
     """The folder that holds the test tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the tables of the awkward shop."""
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_shop.TABLES)
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """An empty warehouse with namespaces of its own."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), new_namespaces())
+
+
+@pytest.fixture
+def zone(spark: SparkSession, tmp_path: Path) -> LandingZone:
+    """An empty landing zone."""
+    return LandingZone(spark, str(tmp_path / "landing"))

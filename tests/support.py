@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import INPUT_SCHEMAS
+from tillhouse.sources.warehouse import LAYER_TABLES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -55,6 +57,11 @@ def write_dataset(folder: Path, **tables: Iterable[Sequence[Any] | dict[str, Any
     return str(folder)
 
 
+def new_namespaces() -> dict[str, str]:
+    """Namespaces for the three layers that the catalog has never seen."""
+    return {layer: f"{layer}_{uuid4().hex}" for layer in LAYER_TABLES}
+
+
 def item(product: Any, price: Any = 10.0, quantity: Any = 1, **others: Any) -> dict[str, Any]:
     return {"id": product, "price": price, "quantity": quantity, **others}
 
@@ -70,6 +77,39 @@ def order(
     return order_id, user_id, moment(placed), json.dumps(items) if isinstance(items, list) else items, status
 
 
+def customer(customer_id: str | None, **values: Any) -> dict[str, Any]:
+    """A bronze profile with an email, and with ISO text for its two timestamps."""
+    times = {key: moment(values.pop(key)) for key in ("date_of_birth", "registered_at") if key in values}
+    return {"customer_id": customer_id, "email": f"{customer_id}@shop.example", **values, **times}
+
+
+def responses(array_key: str, *pages: tuple[str, list[Any] | str]) -> list[tuple[Any, ...]]:
+    """Numbered responses from pairs of a run date and its records, or the body's text as it is."""
+    return [
+        (number, day(run_date), page if isinstance(page, str) else json.dumps({array_key: page}))
+        for number, (run_date, page) in enumerate(pages)
+    ]
+
+
+def event(order_id: Any, at: str | None = None, **values: Any) -> dict[str, Any]:
+    """The body of an order message."""
+    usual = {"customer_id": "1", "product_id": "1", "amount": 10.0, "status": "pending"}
+    return {"order_id": order_id, **usual, "event_time": at, **values}
+
+
+def messages(*bodies: dict[str, Any] | str | bytes, published: str = "2026-04-01T12:00") -> list[tuple[Any, ...]]:
+    """Numbered order messages from events, texts or bytes."""
+    texts = (json.dumps(body) if isinstance(body, dict) else body for body in bodies)
+    data = (text.encode() if isinstance(text, str) else text for text in texts)
+    return [(number, moment(published), body) for number, body in enumerate(data)]
+
+
+def evaluate(spark: SparkSession, sql: str, values: Iterable[Any], kind: str = "string") -> list[Any]:
+    """The SQL expression over the column ``value``, for each of the values in turn."""
+    inputs = frame(spark, f"place bigint, value {kind}", enumerate(values))
+    return [result for _, result in sorted(rows_of(inputs.selectExpr("place", sql)), key=lambda row: row[0])]
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple[Any, ...]]:
     """The rows as tuples in a canonical order, with nulls first and timestamps in UTC."""
     if isinstance(result, DataFrame):

@@ -22,10 +22,10 @@ def standalone(sql: str) -> str:
     """``sql`` with the statements that it reads put in front, so that it only needs the input tables."""
     parts = ",\n".join(f"{name} AS MATERIALIZED (\n{statements()[name]})" for name in _reads(sql))
     whole = f"WITH {parts}\nSELECT * FROM (\n{sql})" if parts else sql
-    return re.sub(r"FROM <(\w+)>", lambda pasted: f"FROM ({reference_sql(pasted[1])})", whole)
+    return re.sub(r"FROM <(\w+)>", lambda pasted: f"FROM ({standalone_statement(pasted[1])})", whole)
 
 
-def reference_sql(name: str) -> str:
+def standalone_statement(name: str) -> str:
     """The standalone form of the named statement."""
     return standalone(statements()[name])
 

@@ -1,18 +1,17 @@
 """Reading untrusted JSON with ``from_json`` without losing what the sender wrote.
 
-On its own, ``from_json`` ignores text after the first value, cannot tell ``true`` from ``"true"`` in
-a string field, and respells numbers (``1.50`` becomes ``1.5``). :func:`parse_strict` closes the first
-gap and :func:`marked` the other two.
+Senders quote numbers at will, so fields are read as strings and typed afterwards. ``from_json`` then
+leaves three gaps. The helpers close them, and only do extra work for the rare documents that need it:
 
-A string field read from a marked document is a *marked value*. It starts with the character that the
-value starts with in JSON, which tells its type::
-
-    "abc"  ->  "abc        1.50  ->  1.50        true  ->  true        {...}  ->  {...}, still marked
+- It ignores any text after the first value (:func:`parse_strict`).
+- It reads the array ``[1]`` and the string ``"[1]"`` as the same text (:class:`Member`, :func:`objects_in`).
+- It respells fractions, so that ``1.50`` becomes ``1.5`` (:func:`numbers_quoted`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from tillhouse.functions.sql_text import identifier, literal
 
@@ -20,16 +19,17 @@ _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 )
 
-# Every match starts where the last one ended, so a pattern never begins inside a string. The
-# quantifiers are possessive, which keeps the work linear and off the stack for long documents.
-_STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The start of a string that would read like an object or an array.
+_LOOKALIKE = literal(r'"(?:[\[{]|\\u00[57][bB])')
+
+# Text that from_json may have made of something other than a string or the same digits.
+_MAYBE_REWRITTEN = literal(r'\A(?:[\[{"]|(?:true|false|0|-?\d+\.\d+(?:E-?\d+)?)\z)')
+
+# Every match starts where the last one ended and skips whole strings, so digits in a string are left
+# alone. The quantifiers are possessive, which keeps the work linear and off the stack for long documents.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_UP_TO_STRING_VALUE = rf'\G([^"]*+(?:"{_STRING_REST}\s*+:[^"]*+)*+)'
-_NEXT_STRING = rf'{_UP_TO_STRING_VALUE}"({_STRING_REST})'
-_NEXT_NUMBER = rf'\G([^"\d-]*+(?:"{_STRING_REST}[^"\d-]*+)*+)({_NUMBER})(?=\s*+[,\]}}])'
-_NEXT_MARKED_VALUE = rf'{_UP_TO_STRING_VALUE}"(?:\\("{_STRING_REST})|([^"]*+)")'
-_KEEP_OPENING_QUOTE = r'$1"\\"$2'
-_QUOTE_NUMBER = '$1"$2"'
+_NEXT_NUMBER = literal(rf'\G([^"\d-]*+(?:{_STRING}[^"\d-]*+)*+)({_NUMBER})(?=\s*+[,\]}}])')
 
 
 def parse_strict(text: str, data_type: str) -> str:
@@ -44,74 +44,84 @@ def parse_strict(text: str, data_type: str) -> str:
     return f"get(filter(array(from_json({envelope}, {schema}, {_STRICT_OPTIONS})), {sound}), 0).found[0]"
 
 
+def text_fields(keys: Iterable[str]) -> str:
+    """The struct type that reads the given keys of an object as text."""
+    return f"struct<{', '.join(f'{identifier(key)}: string' for key in keys)}>"
+
+
 def unwrapped(text: str) -> str:
     """The content of ``text`` if it is a JSON string, which undoes a double encoding; otherwise ``text``."""
     starts_with_quote = literal(r'\A\s*"')
     return f"if({text} RLIKE {starts_with_quote}, {parse_strict(text, 'string')}, {text})"
 
 
-def marked(document: str, keep_spelling: bool = True) -> str:
-    """The JSON ``document`` rewritten so that its fields read as marked values. Invalid JSON stays invalid.
-
-    Without ``keep_spelling`` this is twice as fast, and a fraction reads as Java writes the double.
-    """
-    strings = f"regexp_replace({document}, {literal(_NEXT_STRING)}, {literal(_KEEP_OPENING_QUOTE)})"
-    if not keep_spelling:
-        return strings
-    return f"regexp_replace({strings}, {literal(_NEXT_NUMBER)}, {literal(_QUOTE_NUMBER)})"
-
-
-def object_type(keys: Iterable[str]) -> str:
-    """The struct type that reads the given keys of a marked object as marked values."""
-    return f"struct<{', '.join(f'{identifier(key)}: string' for key in keys)}>"
-
+def numbers_quoted(document: str) -> str:
+    """``document`` with each number turned into a string of the same characters. Invalid JSON stays invalid."""
+    return f"""regexp_replace({document}, {_NEXT_NUMBER}, '$1"$2"')"""
 
-def is_object(value: str) -> str:
-    """Whether the marked ``value`` is an object."""
-    return f"startswith({value}, '{{')"
 
+def objects_in(document: str, key: str | None = None) -> str:
+    """The elements of an array as JSON texts on one line each, with null for those that are no objects.
 
-def fields_of(value: str, keys: Iterable[str]) -> str:
-    """A struct with the marked values under ``keys``; null unless the marked ``value`` is an object."""
-    return f"CASE WHEN {is_object(value)} THEN from_json({value}, {literal(object_type(keys))}) END"
-
-
-def type_name(value: str) -> str:
-    """The JSON type of the marked ``value``: string, number, boolean, object, array or null."""
-    return (
-        f"""CASE substr({value}, 1, 1) WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' """
-        f"WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE if({value} IS NULL, 'null', 'number') END"
-    )
-
-
-def scalar_text(value: str) -> str:
-    """A marked string's content, or a marked number or boolean as written; null for objects and arrays."""
-    return (
-        f"""CASE substr({value}, 1, 1) WHEN '"' THEN substr({value}, 2) """
-        f"WHEN '{{' THEN NULL WHEN '[' THEN NULL ELSE {value} END"
-    )
-
-
-def string_or_number(value: str) -> str:
-    """Like :func:`scalar_text`, but null for booleans too."""
-    return f"CASE WHEN {value} NOT IN ('true', 'false') THEN {scalar_text(value)} END"
-
-
-def json_text(value: str) -> str:
-    """The marked ``value`` as ordinary JSON on one line, with its numbers as they were written."""
-    in_array = f"to_json(array(substr({value}, 2)))"
-    return (
-        f"""if(startswith({value}, '"'), btrim({in_array}, '[]'), """
-        f"regexp_replace({value}, {literal(_NEXT_MARKED_VALUE)}, '$1$2$3'))"
-    )
+    The array is ``document`` itself, or its value under ``key``. Anything else gives null.
+    """
+    holder, path = (f"struct<{identifier(key)}: array<{{}}>>", f".{identifier(key)}") if key else ("array<{}>", "")
+    texts = parse_strict(document, holder.format("string")) + path
+    variants = f"from_json({document}, {literal(holder.format('variant'))}){path}"
+    typed = f"coalesce(CASE WHEN {document} RLIKE {_LOOKALIKE} THEN {variants} END, array())"
+    is_object = f"startswith(element, '{{') AND NOT {_is_string('exact')}"
+    return f"zip_with({texts}, {typed}, (element, exact) -> CASE WHEN {is_object} THEN element END)"
+
+
+def type_name(variant: str) -> str:
+    """The JSON type of a variant: string, number, boolean, object, array or null."""
+    return f"""
+        CASE WHEN try_cast({variant} AS ARRAY<VARIANT>) IS NOT NULL THEN 'array'
+             ELSE decode(left(coalesce(schema_of_variant({variant}), 'VOID'), 4),
+                         'VOID', 'null', 'STRI', 'string', 'BOOL', 'boolean', 'OBJE', 'object', 'number') END
+    """
 
 
-def as_marked_string(value: str) -> str:
-    """The marked ``value`` as a marked string: unchanged if it is one, else a string of its JSON text."""
-    return f"""if(startswith({value}, '"'), {value}, '"' || {json_text(value)})"""
+@dataclass(frozen=True)
+class Member:
+    """The value under ``key`` of the object ``document``, which has been parsed into the text ``fields``.
 
+    The text is trusted wherever it can only have one meaning. Otherwise the key is parsed once more, as a
+    variant, to learn its type.
+    """
 
-def or_fail(converted: str, source: str, problem: str) -> str:
-    """``converted``, but a job error that quotes ``source`` where a non-null source did not convert."""
-    error = f"""raise_error({literal(problem)} || ': ' || trim(LEADING '"' FROM {source}))"""
-    return f"coalesce({converted}, CASE WHEN {source} IS NOT NULL THEN {error} END)"
+    document: str
+    fields: str
+    key: str
+
+    @property
+    def text(self) -> str:
+        """A string's content, or the JSON text of any other value."""
+        return f"{self.fields}.{identifier(self.key)}"
+
+    def scalar(self) -> str:
+        """The text of a string, number or boolean; null for an object or array."""
+        is_scalar = f"left({self.text}, 1) NOT IN ('{{', '[') OR {_is_string(self._variant(self.document))}"
+        return f"CASE WHEN {is_scalar} THEN {self.text} END"
+
+    def string_or_number(self) -> str:
+        """A string's content, or a number exactly as it was written; null for any other value."""
+        exact = self._variant(numbers_quoted(self.document))
+        return (
+            f"CASE WHEN {self.text} IS NULL OR {self.text} NOT RLIKE {_MAYBE_REWRITTEN} THEN {self.text} "
+            f"WHEN {_is_string(exact)} THEN string({exact}) END"
+        )
+
+    def json(self) -> str:
+        """The value as JSON text. This is fastest for arrays."""
+        may_be_string = f"NOT startswith({self.text}, '[') OR {self.document} RLIKE {_LOOKALIKE}"
+        quoted = f"btrim(to_json(array({self.text})), '[]')"
+        return f"if(({may_be_string}) AND {_is_string(self._variant(self.document))}, {quoted}, {self.text})"
+
+    def _variant(self, document: str) -> str:
+        key = identifier(self.key)
+        return f"from_json({document}, {literal(f'{key} variant')}).{key}"
+
+
+def _is_string(variant: str) -> str:
+    return f"(schema_of_variant({variant}) <=> 'STRING')"

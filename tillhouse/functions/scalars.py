@@ -28,6 +28,11 @@ def finite(number: str) -> str:
     return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
 
 
+def decimal_number(text: str) -> str:
+    """The double that ``text`` writes in decimal notation, which is infinite if it is too large."""
+    return f"CASE WHEN {text} RLIKE {literal(_DECIMAL_NUMBER)} THEN try_cast({text} AS DOUBLE) END"
+
+
 def finite_number(text: str) -> str:
     """The finite double that ``text`` writes in decimal notation."""
     return f"CASE WHEN {text} RLIKE {literal(_DECIMAL_NUMBER)} THEN {finite(f'try_cast({text} AS DOUBLE)')} END"
@@ -49,3 +54,9 @@ def iso_date_time(text: str) -> str:
 def iso_date_or_date_time(text: str) -> str:
     """Like :func:`iso_date_time`, but a date alone stands for its midnight."""
     return f"if({text} RLIKE {literal(_ISO_DATE)}, try_cast({text} AS TIMESTAMP), {iso_date_time(text)})"
+
+
+def or_fail(converted: str, source: str, problem: str) -> str:
+    """``converted``, but a job error that quotes ``source`` where a non-null source did not convert."""
+    error = f"raise_error({literal(f'{problem}: ')} || {source})"
+    return f"coalesce({converted}, CASE WHEN {source} IS NOT NULL THEN {error} END)"

@@ -15,7 +15,9 @@ WHITE_SPACE = (
 # Besides white space, a new word of a name starts after each of these. The apostrophe is not one.
 WORD_DELIMITERS = r'[](){}/|\<>!?@"^#$&~_,.:;*%+-'
 
-_WORD_START = rf"(?<=[\p{{IsWhite_Space}}{re.escape(WORD_DELIMITERS)}])"
+_WORD_END = rf"\p{{IsWhite_Space}}{re.escape(WORD_DELIMITERS)}"
+_WORD = rf"[^{_WORD_END}]*+[{_WORD_END}]?"
+_PLAIN_WORDS = r"\A\s*+[A-Za-z0-9' ]*+\s*+\z"
 _NO_WHITE_SPACE = r"\P{IsWhite_Space}"
 
 
@@ -30,9 +32,13 @@ def folded(text: str) -> str:
 
 
 def name_cased(text: str) -> str:
-    """``text`` trimmed, with the first letter of each word in upper case and the others in lower case."""
-    words = f"split({trimmed(text)}, {literal(_WORD_START)})"
-    return f"array_join(transform({words}, word -> upper(substr(word, 1, 1)) || lower(substr(word, 2))), '')"
+    """``text`` trimmed, with the first letter of each word in upper case and the others in lower case.
+
+    Most names are plain words between spaces, for which the much faster ``initcap`` gives the same.
+    """
+    words = f"regexp_extract_all({trimmed(text)}, {literal(_WORD)}, 0)"
+    any_name = f"array_join(transform({words}, word -> upper(substr(word, 1, 1)) || lower(substr(word, 2))), '')"
+    return f"if({text} IS NULL OR {text} RLIKE {literal(_PLAIN_WORDS)}, initcap({trimmed(text)}), {any_name})"
 
 
 def is_blank(text: str) -> str:

@@ -12,7 +12,7 @@ from tillhouse.ingest.extract import ORIGIN
 from tillhouse.models import gold, silver
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.stages import materialize, spread
 from tillhouse.sources.tables import DatePartitioning, Partition, VersionedTable
 
 BY_ORDER_MONTH = DatePartitioning("month", "trunc(order_date, 'month')")
@@ -62,7 +62,7 @@ class RevenueMartTable:
         """
         changed_ids = changes.select("order_id")
         months = _months_of(lookup(orders, changed_ids, "order_id", "left_semi"), changes)
-        kept = lookup(orders.where(in_months(month_start(), months)), changed_ids, "order_id", "left_anti")
+        kept = lookup(spread(orders.where(in_months(month_start(), months))), changed_ids, "order_id", "left_anti")
         items = silver.int_order_items(kept.unionByName(changes.select(*kept.columns)), products)
         self.table.replace_partitions(gold.mart_revenue_by_category(items), months)
         return months

@@ -26,11 +26,12 @@ log = logging.getLogger(__name__)
 
 ORDER_HISTORY = f"run_date date, {RAW_ORDERS}"
 
-_READERS: dict[str, Callable[[str], str]] = {
-    "text": lambda text: text,
-    "whole number": scalars.whole_number,
-    "number": scalars.finite_number,
-    "timestamp": scalars.iso_date_or_date_time,
+_READERS: dict[str, Callable[[json_values.Member], str]] = {
+    "text": lambda member: member.scalar(),
+    "whole number": lambda member: scalars.whole_number(member.text),
+    "number": lambda member: scalars.finite_number(member.text),
+    "timestamp": lambda member: scalars.iso_date_or_date_time(member.text),
+    "item list": lambda member: f"coalesce({member.json()}, '[]')",
 }
 
 # Spark writes JSON timestamps to the millisecond unless it is told otherwise.
@@ -38,15 +39,15 @@ _EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def typed_records(records: DataFrame, entity: Entity) -> DataFrame:
-    """Turn the marked ``record`` into the entity's bronze columns, after any other columns.
+    """Turn the JSON ``record`` into the entity's bronze columns, after any other columns, in a batch or a stream.
 
     Absent fields become null and unknown ones are dropped. A value that does not fit its column fails
     the job, because a silent null would hide a broken source.
     """
     others = [column for column in records.columns if column != "record"]
-    parsed = json_values.parse_strict("record", json_values.object_type(field.key for field in entity.fields))
-    checked = json_values.or_fail(parsed, "record", "landed record is no JSON object")
-    typed = records.selectExpr(*others, f"{checked} AS fields").selectExpr(
+    parsed = json_values.parse_strict("record", json_values.text_fields(field.key for field in entity.fields))
+    fields = scalars.or_fail(parsed, "record", "landed record is no JSON object")
+    typed = records.selectExpr("*", f"{fields} AS fields").selectExpr(
         *others,
         *(f"{_typed_value(field)} AS {field.column}" for field in entity.fields),
         *(f"{literal(value)} AS {column}" for column, value in entity.constants.items()),
@@ -54,11 +55,6 @@ def typed_records(records: DataFrame, entity: Entity) -> DataFrame:
     return computed_once(typed)
 
 
-def typed_landed(landed: DataFrame, entity: Entity) -> DataFrame:
-    """Bronze rows from the JSON texts of the landing zone, in a batch or a stream."""
-    return typed_records(landed.withColumn("record", F.expr(json_values.marked("value"))).drop("value"), entity)
-
-
 def typed_responses(dataset: Dataset, entity: Entity) -> DataFrame:
     """Bronze rows with their origin, straight from the responses of all run dates."""
     return typed_records(records_to_land(spread(dataset.table(entity.response_table)), entity), entity)
@@ -79,7 +75,7 @@ def load_bronze(
     run_date = or_today(run_date)
 
     def prepare(entity: Entity) -> tuple[str, Callable[[], int]]:
-        rows = typed_landed(zone.read(entity.name, run_date).drop("run_date"), entity)
+        rows = typed_records(zone.read(entity.name, run_date).drop("run_date"), entity)
         return entity.bronze_table, warehouse.bronze.prepare_table(entity.bronze_table, rows)
 
     counts = {}
@@ -99,7 +95,7 @@ class OrderHistory:
     def load(self, zone: LandingZone, run_date: date | None = None) -> None:
         """Replace the rows of one run date, by default today, and leave the others' files alone."""
         run_date = or_today(run_date)
-        self.table.replace_partitions(typed_landed(zone.read(ORDERS.name, run_date), ORDERS), [run_date])
+        self.table.replace_partitions(typed_records(zone.read(ORDERS.name, run_date), ORDERS), [run_date])
 
 
 def export_json_lines(rows: DataFrame, path: str) -> None:
@@ -122,8 +118,5 @@ def item_count() -> Column:
 
 
 def _typed_value(field: Field) -> str:
-    value = f"fields.{field.key}"
-    if field.kind == "item list":
-        return f"coalesce({json_values.json_text(value)}, '[]')"
-    converted = _READERS[field.kind](json_values.scalar_text(value))
-    return json_values.or_fail(converted, value, f"{field.key} is no {field.kind}")
+    member = json_values.Member("record", "fields", field.key)
+    return scalars.or_fail(_READERS[field.kind](member), member.text, f"{field.key} is no {field.kind}")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions import json_values
 from tillhouse.ingest.entities import Entity
@@ -23,26 +24,28 @@ ORIGIN = ("run_date", "response_id", "position")
 
 
 def source_records(responses: DataFrame, entity: Entity) -> DataFrame:
-    """One row per object in the responses' arrays: its origin, and the object as a marked ``record``.
+    """One row per object in the responses' arrays: its origin, and its JSON text as ``record``.
 
     A body that is not a valid JSON object with the entity's array is a failed call and has no records.
     """
-    page = json_values.parse_strict(json_values.marked("body"), f"struct<{entity.array_key}: array<string>>")
-    elements = f"posexplode({page}.{entity.array_key}) AS (position, record)"
-    return responses.selectExpr("run_date", "response_id", elements).where(json_values.is_object("record"))
+    elements = f"posexplode({json_values.objects_in('body', entity.array_key)}) AS (position, record)"
+    return responses.selectExpr("run_date", "response_id", elements).where("record IS NOT NULL")
 
 
 def records_to_land(responses: DataFrame, entity: Entity) -> DataFrame:
-    """Like :func:`source_records`, but flattened if the entity asks for that."""
-    records = source_records(responses, entity)
-    return _flattened(records, entity.flatten) if entity.flatten else records
+    """Like :func:`source_records`, but flattened to text fields if the entity asks for that."""
+    if not entity.flatten:
+        return source_records(responses, entity)
+    records = source_records(responses.withColumn("body", F.expr(json_values.numbers_quoted("body"))), entity)
+    nested = records.select(*ORIGIN, F.from_json("record", _type_holding(entity.flatten.values())).alias("nested"))
+    flat = F.struct(*(F.col(f"nested.{path}").alias(key) for key, path in entity.flatten.items()))
+    return nested.select(*ORIGIN, F.to_json(flat, {"ignoreNullFields": "false"}).alias("record"))
 
 
 def extract(responses: DataFrame, entity: Entity, zone: LandingZone, run_date: date | None = None) -> None:
     """Land the records of a run date, by default today. A rerun replaces that date's folder and no other."""
     run_date = or_today(run_date)
-    records = records_to_land(spread(responses.where(F.col("run_date") == run_date)), entity)
-    zone.write(entity.name, run_date, records.selectExpr(f"{json_values.json_text('record')} AS value"))
+    zone.write(entity.name, run_date, records_to_land(spread(responses.where(F.col("run_date") == run_date)), entity))
 
 
 def extract_all(dataset: Dataset, entities: Iterable[Entity], zone: LandingZone, run_dates: Iterable[date]) -> None:
@@ -55,19 +58,10 @@ def extract_all(dataset: Dataset, entities: Iterable[Entity], zone: LandingZone,
     run_concurrently(dataset.spark, land, product(entities, run_dates))
 
 
-def _flattened(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Replace each record by one that holds the value of each path as a string."""
-    inner_keys: dict[str, list[str]] = defaultdict(list)
-    for path in paths.values():
-        outer, *inner = path.split(".")
-        inner_keys[outer] += inner
-    top = records.selectExpr(*ORIGIN, f"{json_values.fields_of('record', inner_keys)} AS top")
-    branches = top.selectExpr(
-        *ORIGIN,
-        *(
-            f"{json_values.fields_of(f'top.{outer}', inner) if inner else f'top.{outer}'} AS {outer}"
-            for outer, inner in inner_keys.items()
-        ),
-    )
-    strings = ", ".join(f"{json_values.as_marked_string(path)} AS {key}" for key, path in paths.items())
-    return branches.selectExpr(*ORIGIN, f"to_json(struct({strings}), map('ignoreNullFields', 'false')) AS record")
+def _type_holding(paths: Iterable[str]) -> StructType:
+    """The struct type that has a string at each of the dotted paths."""
+    below: dict[str, list[str]] = defaultdict(list)
+    for path in paths:
+        key, *rest = path.split(".", 1)
+        below[key] += rest
+    return StructType([StructField(key, _type_holding(rest) if rest else StringType()) for key, rest in below.items()])

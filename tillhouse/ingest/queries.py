@@ -29,12 +29,12 @@ def extract_orders_and_products(spark: SparkSession, data_dir: str) -> DataFrame
     )
     return (
         orders.union(products)
-        .withColumn("id", F.from_json("value", json_values.object_type(["id"]))["id"])
+        .withColumn("id", F.from_json("record", json_values.text_fields(["id"]))["id"])
         .selectExpr(
             "entity",
             "run_date",
             f"{scalars.whole_number('id')} AS record_id",
-            "bigint(size(array_distinct(json_object_keys(value)))) AS field_count",
+            "bigint(size(array_distinct(json_object_keys(record)))) AS field_count",
         )
     )
 
@@ -42,7 +42,7 @@ def extract_orders_and_products(spark: SparkSession, data_dir: str) -> DataFrame
 def extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the flattened customers of every run date, and read them back as text."""
     zone, run_dates = _land_everything(Dataset(spark, data_dir), [CUSTOMERS])
-    customer = F.from_json("value", json_values.object_type(CUSTOMERS.flatten))
+    customer = F.from_json("record", json_values.text_fields(CUSTOMERS.flatten))
     return zone.read(CUSTOMERS.name, *run_dates).withColumn("customer", customer).select("run_date", "customer.*")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tillhouse.functions import json_values, scalars
+from tillhouse.functions.sql_text import literal
 
 WHOLE_NUMBER_KEYS = ("id", "quantity")
 DECIMAL_KEYS = ("price", "total", "discountPercentage")
@@ -16,12 +17,15 @@ def tidy_items(array_text: str) -> str:
 
 
 def items_as_text(array_text: str) -> str:
-    """The items of any JSON array, with their scalar values as text. Elements that are no objects are null."""
-    keys = WHOLE_NUMBER_KEYS + DECIMAL_KEYS
-    elements = json_values.parse_strict(json_values.marked(array_text, keep_spelling=False), "array<string>")
-    objects = f"transform({elements}, element -> {json_values.fields_of('element', keys)})"
-    values = ", ".join(f"{json_values.scalar_text(f'item.{key}')} AS {key}" for key in keys)
-    return f"transform({objects}, item -> CASE WHEN item IS NOT NULL THEN struct({values}) END)"
+    """The items of any JSON array, with their values as text. Elements that are no objects are null.
+
+    An id or quantity that is an object or array reads as absent.
+    """
+    fields = f"from_json(object, {literal(json_values.text_fields(WHOLE_NUMBER_KEYS + DECIMAL_KEYS))})"
+    parsed = f"transform({json_values.objects_in(array_text)}, object -> struct(object AS object, {fields} AS fields))"
+    values = [f"{json_values.Member('item.object', 'item.fields', key).scalar()} AS {key}" for key in WHOLE_NUMBER_KEYS]
+    values += [f"item.fields.{key} AS {key}" for key in DECIMAL_KEYS]
+    return f"transform({parsed}, item -> CASE WHEN item.object IS NOT NULL THEN struct({', '.join(values)}) END)"
 
 
 def typed_items(array_text: str) -> str:
@@ -31,11 +35,11 @@ def typed_items(array_text: str) -> str:
     an unreadable price becomes null and an unreadable id or quantity fails the job.
     """
     strict = [
-        json_values.or_fail(scalars.whole_number(f"item.{key}"), f"item.{key}", f"item {key} is no whole number")
+        scalars.or_fail(scalars.whole_number(f"item.{key}"), f"item.{key}", f"item {key} is no whole number")
         + f" AS {key}"
         for key in WHOLE_NUMBER_KEYS
     ]
-    lenient = [f"{scalars.finite_number(f'item.{key}')} AS {key}" for key in DECIMAL_KEYS]
+    lenient = [f"{scalars.decimal_number(f'item.{key}')} AS {key}" for key in DECIMAL_KEYS]
     untidy = f"transform({items_as_text(array_text)}, item -> struct({', '.join(strict + lenient)}))"
     return f"coalesce({tidy_items(array_text)}, {untidy})"
 

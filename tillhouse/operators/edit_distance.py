@@ -1,4 +1,4 @@
-"""An exact similarity join on edit distance that never compares all texts of a block with each other."""
+"""An exact similarity join on edit distance that never compares all texts of a large block with each other."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.stages import materialize, spread
 
 # Deletion variants are the sharper filter, but their number grows with the square of the length.
 _LONG_TEXT = 40
 
+# Up to this many rows in a block, a text has fewer others to be compared with than it has signatures.
+_SMALL_BLOCK = 32
+
 
 def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str], max_edits: int) -> DataFrame:
     """All pairs of keys ``a < b`` in one block whose texts are at most ``max_edits`` apart, with the ``distance``.
@@ -22,13 +25,17 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str], ma
     """
     rows = materialize(rows.select(F.col(key).alias("key"), F.struct(*block).alias("block"), F.col(text).alias("text")))
     crowded = rows.groupBy("block").count().where("count > 1")
-    texts = materialize(lookup(rows, crowded, "block", "left_semi").select("block", "text").distinct())
+    texts = materialize(lookup(rows.select("block", "text").distinct(), crowded, "block", "inner"))
     offered, sought = (
-        texts.selectExpr("block", f"text AS text_{side}", f"explode(array_distinct({signatures})) AS signature")
+        spread(texts).selectExpr(
+            "block",
+            f"text AS text_{side}",
+            f"explode(if(count <= {_SMALL_BLOCK}, array(0L), array_distinct({signatures}))) AS signature",
+        )
         for side, signatures in zip("ab", _signatures(max_edits), strict=True)
     )
     near = (
-        offered.join(sought, ["block", "signature"])
+        offered.join(sought.hint("merge"), ["block", "signature"])
         .where("text_a < text_b")
         .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
         .where("distance >= 0")

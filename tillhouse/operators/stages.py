@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,10 +11,10 @@ from tillhouse.session import scratch_folder
 from tillhouse.sources import files
 
 # Compressed input below this size per task is parsed faster than it is shuffled.
-_MIN_BYTES_PER_TASK = 192 * 1024
+_MIN_BYTES_PER_TASK = 96 * 1024
 
-# Input of this size per core has a row group for every core, so the scan is wide enough as it is.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# A Parquet file can only be split between its row groups, which are usually about this large.
+_ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,9 +52,10 @@ def spread_width(rows: DataFrame) -> int | None:
     paths = rows.inputFiles()
     if len(paths) >= cores:
         return None
-    size = sum(files.size_in_bytes(spark, path) for path in paths)
-    width = min(cores, size // _MIN_BYTES_PER_TASK)
-    return width if width > 2 * len(paths) and size < cores * _ROW_GROUP_BYTES else None
+    sizes = [files.size_in_bytes(spark, path) for path in paths]
+    row_groups = sum(ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+    width = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
+    return width if width > 2 * row_groups else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import gold, silver
 from tillhouse.operators.stages import materialize, spread_width
 from tillhouse.session import run_concurrently
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import LAYER_TABLES, Warehouse
+from tillhouse.streaming.ingestion import OrderIngestion
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +74,22 @@ def build_models(
     return built
 
 
+def open_warehouse(spark: SparkSession, root: str, namespaces: Mapping[str, str | None] | None = None) -> Warehouse:
+    """The warehouse under ``root``, with all that earlier applications stored there known to the catalog.
+
+    With a lasting metastore this changes nothing. Spark's default catalog starts empty in every application.
+    """
+    warehouse = Warehouse(spark, root, namespaces)
+    for layer in warehouse.layers.values():
+        for name in layer.stored_names():
+            layer.attach_stored(name)
+    OrderIngestion(warehouse)
+    loaded = {name for name in LAYER_TABLES["bronze"] if warehouse.bronze.has(name)}
+    views = [name for name in LAYER_TABLES["silver"] if not warehouse.silver.has(name)]
+    build_models(warehouse, [name for name in views if upstream_of([name]).difference(MODEL_INPUTS) <= loaded])
+    return warehouse
+
+
 def scratch_build(
     dataset: Dataset, select: Collection[str], as_of: date | None = None, loaded_at: datetime | None = None
 ) -> Warehouse:

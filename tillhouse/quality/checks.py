@@ -97,6 +97,13 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def unevaluated(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    """The report's rows for checks that could not be run: errors without a number of failures."""
+    return _listed(spark, checks).select(
+        *CHECK_NAME, "severity", F.lit(None).cast("long").alias("failures"), F.lit(ERROR).alias("outcome")
+    )
+
+
 def failed_values(tables: Tables, checks: Sequence[ColumnCheck]) -> DataFrame:
     """The values behind the failures of the checks that count values, each with its number of rows."""
     checks = [check for check in checks if check.allowed_per_value is not None]

@@ -1,8 +1,8 @@
-"""Reports on the health of incoming data: column profiles, schema drift, volumes and delays."""
+"""Reports on the health of incoming data: column profiles, schema drift, failed calls, volumes and delays."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 from fractions import Fraction
 from functools import reduce
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_values
 from tillhouse.functions.sql_text import identifier, literal, literal_table
 from tillhouse.functions.text import is_blank, is_padded
+from tillhouse.ingest.entities import Entity
 from tillhouse.operators.calendar import fill_missing_days, into_trailing_windows
 from tillhouse.operators.ranking import exact_quantiles
 from tillhouse.operators.stages import materialize, spread
@@ -66,11 +67,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def field_drift(records: Mapping[str, DataFrame]) -> DataFrame:
-    """Per entity and run date, how many of the marked source records have each field with each JSON type.
+    """Per entity and run date, how many of the source records have each field with each JSON type.
 
     ``is_new`` marks a field and type that none of the entity's earlier run dates had.
     """
-    entries = "map_entries(from_json(record, 'map<string, string>'))"
+    entries = "map_entries(from_json(record, 'map<string, variant>'))"
     shape = f"entry -> struct(entry.key AS field_name, {json_values.type_name('entry.value')} AS json_type)"
     # The extra null entry counts the record itself, so that one pass gives the shares' denominator too.
     fields = f"inline(array_append(array_distinct(transform({entries}, {shape})), NULL))"
@@ -101,6 +102,35 @@ def field_drift(records: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def call_outcomes(responses: Iterable[tuple[Entity, DataFrame]]) -> DataFrame:
+    """Per entity, run date and outcome, the number of calls to the source and of records that they gave.
+
+    The extract skips a failed call, so this is where a source that is down or answers nonsense shows up.
+    """
+    outcome = (
+        F.when(F.col("records") > 0, "delivered")
+        .when(F.col("records") == 0, "empty_page")
+        .when(F.expr(f"{json_values.parse_strict('body', 'map<string, string>')} IS NOT NULL"), "no_records_array")
+        .otherwise("not_json_object")
+    )
+    calls = (
+        spread(rows).select(
+            F.lit(entity.name).alias("entity"),
+            "run_date",
+            "body",
+            F.size(F.array_compact(F.expr(json_values.objects_in("body", entity.array_key)))).alias("records"),
+        )
+        for entity, rows in responses
+    )
+    counts = (
+        reduce(DataFrame.union, calls)
+        .groupBy("entity", "run_date", outcome.alias("outcome"))
+        .agg(F.count("*").alias("call_count"), F.zeroifnull(F.sum("records")).alias("record_count"))
+    )
+    all_calls = F.sum("call_count").over(Window.partitionBy("entity", "run_date"))
+    return counts.withColumn("call_share", F.col("call_count") / all_calls)
+
+
 def volume_anomalies(orders: DataFrame) -> DataFrame:
     """Each calendar day's order count, judged against the median of the four weeks before it."""
     daily = orders.where("order_date IS NOT NULL").groupBy("order_date").agg(F.count_distinct("order_id").alias("n"))

@@ -106,6 +106,12 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each run date's calls to the sources by whether they delivered records, and if not, why."""
+    dataset = Dataset(spark, data_dir)
+    return monitoring.call_outcomes((entity, dataset.table(entity.response_table)) for entity in ENTITIES)
+
+
 def mart_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month's net revenue between the order fact and the category mart."""
     models = ModelFrames(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values, scalars
 from tillhouse.models import items, silver
-from tillhouse.operators.stages import materialize, spread
+from tillhouse.operators.stages import computed_once, materialize, spread
 from tillhouse.session import run_concurrently
 from tillhouse.sources.warehouse import Warehouse
 
@@ -55,11 +55,13 @@ def item_problems(raw_orders: DataFrame) -> DataFrame:
     """
     complete = f"item.id IS NOT NULL AND item.quantity IS NOT NULL AND {scalars.finite('item.price')} IS NOT NULL"
     sound = f"exists(array({items.tidy_items('text')}), list -> size(list) > 0 AND forall(list, item -> {complete}))"
-    suspects = (
+    judged = (
         spread(raw_orders.select("order_id", "user_id", "products"))
         .withColumn("text", F.expr(json_values.unwrapped("products")))
-        .where(f"{sound} IS NOT TRUE")
-        .withColumn("items", F.expr(items.items_as_text("text")))
+        .withColumn("is_sound", F.expr(sound))
+    )
+    suspects = (
+        computed_once(judged).where("is_sound IS NOT TRUE").withColumn("items", F.expr(items.items_as_text("text")))
     )
     elements = suspects.selectExpr(
         "order_id",

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.stages import materialize
 from tillhouse.quality import reconciliation
 from tillhouse.quality.checks import (
     ERROR,
@@ -21,13 +25,17 @@ from tillhouse.quality.checks import (
     key,
     not_null,
     run_checks,
+    unevaluated,
 )
+from tillhouse.session import run_concurrently
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "quality_report"
 
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 # The values that the coded columns may hold.
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled", "returned", "unknown")
 GENDERS = ("male", "female", "other")
@@ -128,12 +136,19 @@ class SuiteResult:
 
 
 def run_suite(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> SuiteResult:
-    """Check the published views and stored tables, and keep the report as a gold table."""
-    warehouse.gold.replace_table(REPORT_TABLE, run_checks(warehouse.table, checks))
+    """Check the published views and stored tables, and keep the report as a gold table.
+
+    All checks run as one Spark job. If a table cannot be read, they are run again table by table, and
+    only those that need it are reported as errors.
+    """
+    try:
+        warehouse.gold.replace_table(REPORT_TABLE, run_checks(warehouse.table, checks))
+    except _SPARK_ERRORS:
+        warehouse.gold.replace_table(REPORT_TABLE, _run_separately(warehouse, checks))
     report = warehouse.gold.table(REPORT_TABLE)
     rows = report.collect()
     for row in rows:
-        log.info("%s: %s.%s %s, %d failures", row.outcome, *row[:3], row.failures)
+        log.info("%s: %s.%s %s, failures: %s", row.outcome, *row[:3], row.failures)
     result = SuiteResult(report, Counter(row.outcome for row in rows))
     tally = ", ".join(f"{result.outcomes[outcome]} {outcome}" for outcome in (PASS, WARN, ERROR))
     if result.passed:
@@ -141,3 +156,19 @@ def run_suite(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> Sui
     else:
         log.error("Data checks failed: %s", tally)
     return result
+
+
+def _run_separately(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """The report, from one job for each table's column checks and one for each query check."""
+    groups: dict[str | Check, list[Check]] = defaultdict(list)
+    for check in checks:
+        groups[check if isinstance(check, QueryCheck) else check.table].append(check)
+
+    def attempt(group: list[Check]) -> DataFrame:
+        try:
+            return materialize(run_checks(warehouse.table, group))
+        except _SPARK_ERRORS as error:
+            log.error("Could not check %s: %s", group[0].table, error)
+            return unevaluated(warehouse.spark, group)
+
+    return reduce(DataFrame.union, run_concurrently(warehouse.spark, attempt, groups.values()))

@@ -26,6 +26,10 @@ REQUIRED_SETTINGS = {
 # These only affect speed, so a value that the cluster or the caller has chosen wins.
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small shuffles often feed costly work per row, which should not end up in a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Java's own case mappings follow Unicode too, and spare each executor seconds of loading ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

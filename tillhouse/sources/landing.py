@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import json_values
+from tillhouse.functions import json_values, scalars
 from tillhouse.session import scratch_folder
 from tillhouse.sources import files
 
 
 class LandingZone:
-    """Writes and reads landed records. A record is one JSON text in the column ``value``."""
+    """Writes and reads landed records. A record is one JSON text in the column ``record``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -30,7 +30,7 @@ class LandingZone:
 
     def write(self, entity: str, run_date: date, records: DataFrame) -> None:
         """Replace the run date's folder. Records are written one per line, so readers can split the files."""
-        records.select("value").write.mode("overwrite").text(self.folder(entity, run_date))
+        records.select("record").write.mode("overwrite").text(self.folder(entity, run_date))
 
     def read(self, entity: str, *run_dates: date) -> DataFrame:
         """The records of the given run dates, each with its ``run_date``.
@@ -53,12 +53,10 @@ class LandingZone:
 
 def _with_run_date(texts: DataFrame) -> DataFrame:
     folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return texts.select(F.to_date(folder_name).alias("run_date"), "value")
+    return texts.select(F.to_date(folder_name).alias("run_date"), F.col("value").alias("record"))
 
 
 def _split_arrays(arrays: DataFrame) -> DataFrame:
-    elements = json_values.parse_strict(json_values.marked("value"), "array<string>")
-    checked = json_values.or_fail(elements, "string(run_date)", "the delivered file is no JSON array, run date")
-    return arrays.selectExpr("run_date", f"explode({checked}) AS element").selectExpr(
-        "run_date", f"coalesce({json_values.json_text('element')}, 'null') AS value"
-    )
+    problem = "the delivered file is no JSON array, run date"
+    records = scalars.or_fail(json_values.objects_in("record"), "string(run_date)", problem)
+    return arrays.selectExpr("run_date", f"explode({records}) AS record").where("record IS NOT NULL")

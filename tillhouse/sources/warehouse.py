@@ -80,6 +80,26 @@ class Layer:
         for folder in stored.folders().get(None, ()):
             self.attach(name, folder, stored.read().schema.toDDL())
 
+    def stored_names(self) -> list[str]:
+        """The names of the folders in which the layer stores tables."""
+        return files.names_in(self.spark, self.root)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced table versions and failed writes."""
+        tables = (VersionedTable(self.spark, self.folder(name)) for name in self.stored_names())
+        return [folder for table in tables for folder in table.unused_folders()]
+
+    def create_if_missing(self, name: str, folder: str, schema: str) -> None:
+        """Create an empty table in ``folder``. An existing table has to lie there already."""
+        if not self.has(name):
+            files.make_folder(self.spark, folder)
+            self.attach(name, folder, schema)
+            return
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'")
+        location = details.first().data_type
+        if location != files.absolute(self.spark, folder):
+            raise ValueError(f"{self.qualified(name)} lies in {location}, not in {folder}")
+
     def attach(self, name: str, path: str, schema: str) -> None:
         """Let the table be all Parquet files at or below ``path``."""
         table, location = self.qualified(name), literal(files.absolute(self.spark, path))

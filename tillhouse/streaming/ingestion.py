@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ingest.bronze import ORDER_HISTORY, typed_landed
+from tillhouse.ingest.bronze import ORDER_HISTORY, typed_records
 from tillhouse.ingest.entities import ORDERS
 from tillhouse.schemas import EVENT_FIELDS, ORDER_MESSAGES, STREAMING_ORDERS
-from tillhouse.sources import files
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.jobs import StreamJob, cached, start_stream
@@ -39,8 +38,7 @@ class OrderIngestion(StreamJob):
         super().__init__(warehouse.spark, warehouse.bronze.folder("order_stream"))
         self._bronze = warehouse.bronze
         for name, schema in _SCHEMAS.items():
-            files.make_folder(self.spark, f"{self.folder}/{name}")
-            self._bronze.attach(name, f"{self.folder}/{name}", schema)
+            self._bronze.create_if_missing(name, f"{self.folder}/{name}", schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         parsed = parse_messages(messages).withColumn("ingested_at", F.current_timestamp())
@@ -52,14 +50,16 @@ class OrderIngestion(StreamJob):
             rejected = batch.where("reason IS NOT NULL").drop(*EVENT_FIELDS)
             stored = self._append(ORDERS_TABLE, accepted, batch_id)
             quarantined = self._append(DEAD_LETTERS_TABLE, rejected.hint("rebalance"), batch_id)
+        for name in _SCHEMAS:
+            self.spark.catalog.refreshTable(self._bronze.qualified(name))
         log.info("Batch %d: stored %d orders, quarantined %d messages", batch_id, stored, quarantined)
 
     def result(self) -> DataFrame:
-        return self._fresh(ORDERS_TABLE)
+        return self._bronze.table(ORDERS_TABLE)
 
     def dead_letters(self) -> DataFrame:
         """The rejected messages with their original bytes, the reason and the time of ingestion."""
-        return self._fresh(DEAD_LETTERS_TABLE)
+        return self._bronze.table(DEAD_LETTERS_TABLE)
 
     def _append(self, name: str, rows: DataFrame, batch_id: int) -> int:
         counter = Observation()
@@ -67,10 +67,6 @@ class OrderIngestion(StreamJob):
         counted.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch-{batch_id:010d}")
         return counter.get["rows"]
 
-    def _fresh(self, name: str) -> DataFrame:
-        self.spark.catalog.refreshTable(self._bronze.qualified(name))
-        return self._bronze.table(name)
-
 
 class LandedOrderStream:
     """Appends the order files of a landing zone to a bronze history as they appear, each file once."""
@@ -82,7 +78,7 @@ class LandedOrderStream:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. See :func:`tillhouse.streaming.jobs.start_stream` for ``every``."""
-        orders = typed_landed(self._zone.stream(ORDERS.name), ORDERS)
+        orders = typed_records(self._zone.stream(ORDERS.name), ORDERS)
         writer = orders.writeStream.format("parquet").option("path", self._table_path).partitionBy("run_date")
         return start_stream(writer, self._progress_path, every)
 

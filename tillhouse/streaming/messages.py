@@ -14,6 +14,8 @@ from tillhouse.sources import files
 # A Kafka message id keeps the partition in its lowest bits and the offset above them.
 _PARTITION_BITS = 16
 
+_TEXT_FIELDS = ("order_id", "customer_id", "product_id", "status")
+
 _REJECTION_REASON = """
     CASE WHEN text IS NULL THEN 'bad_encoding'
          WHEN body IS NULL THEN 'not_json_object'
@@ -54,14 +56,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     finite amount and, if it has one, an ISO 8601 event time. Text is kept as it was sent. No message can
     make this fail.
     """
-    body = json_values.parse_strict(json_values.marked("text"), json_values.object_type(EVENT_FIELDS))
-    fields = {name: json_values.string_or_number(f"body.{name}") for name in EVENT_FIELDS}
+    body = json_values.parse_strict("text", json_values.text_fields(EVENT_FIELDS))
     parsed = (
         messages.selectExpr("*", "try_validate_utf8(string(data)) AS text")
         .selectExpr("*", f"{body} AS body")
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in fields.items()))
-        .withColumns(
-            {"amount": F.expr(scalars.finite_number("amount")), "event_time": F.expr(scalars.iso_date_time("event_time"))}
+        .selectExpr(
+            "*",
+            *(f"{json_values.Member('text', 'body', key).string_or_number()} AS {key}" for key in _TEXT_FIELDS),
+            f"{scalars.finite_number('body.amount')} AS amount",
+            f"{scalars.iso_date_time('body.event_time')} AS event_time",
         )
     )
     return computed_once(parsed.selectExpr(*messages.columns, *EVENT_FIELDS, f"{_REJECTION_REASON} AS reason"))
