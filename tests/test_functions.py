@@ -6,7 +6,6 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import evaluate, frame, moment, rows_of
 from tillhouse.functions import json_values, money, scalars, text
@@ -136,4 +135,4 @@ def test_sums_with_fractions_of_a_cent_are_exact(spark):
 
 def test_a_huge_amount_does_not_overflow(spark):
     amounts = frame(spark, "amount double", [(1e300,), (0.005,), (None,)])
-    assert amounts.select(money.rounded(money.sum_in_cents(F.col("amount")))).first()[0] == pytest.approx(1e300)
+    assert amounts.select(money.rounded(money.sum_in_cents("amount"))).first()[0] == pytest.approx(1e300)

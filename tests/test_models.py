@@ -132,7 +132,8 @@ def test_the_mart_has_a_null_month_and_guards_against_zero_divisors(spark):
         order(2, 1, "2026-02-02", [item(1, 5.0, 1), item(1, 5.0, -1)]),
         order(3, 1, None, [item(1, 3.0, 2)]),
     )
-    items = silver.int_order_items(orders, products_of(spark, {"product_id": 1, "category": "Toys"}))
+    products = products_of(spark, {"product_id": 1, "category": "Toys"})
+    items = silver.int_order_items(silver.order_lines(orders), products)
     mart = gold.in_report_order(gold.mart_revenue_by_category(items))
     shown = mart.select("month", "product_category", "revenue_per_unit", "pct_of_monthly_revenue").collect()
     assert shown == [(2, "toys", None, None), (1, "unknown", 2.0, 66.67), (1, "toys", 1.0, 33.33), (None, "toys", 3.0, 100.0)]

@@ -50,7 +50,8 @@ def lifetime_value(items: DataFrame) -> DataFrame:
             F.expr("max(failed) FILTER (WHERE category IS NULL) AS failed_spend"),
             F.expr("min_by(category, (0 - spend, category)) FILTER (WHERE category IS NOT NULL) AS favourite"),
         )
-        .selectExpr("* EXCEPT (favourite)", "net_spend / order_count AS avg_order_value", "favourite AS favourite_category")
+        .withColumn("avg_order_value", F.col("net_spend") / F.col("order_count"))
+        .selectExpr("* EXCEPT (favourite)", "favourite AS favourite_category")
     )
 
 
@@ -88,7 +89,8 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For the buyers who first ordered in a month, the share who ordered in each later month."""
-    active_months = orders.where("order_date IS NOT NULL").groupBy("user_id").agg(F.collect_set(month_start()).alias("months"))
+    dated = orders.where("order_date IS NOT NULL")
+    active_months = dated.groupBy("user_id").agg(F.collect_set(month_start()).alias("months"))
     activity = active_months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     offset = F.months_between("month", "cohort_month").cast("long").alias("month_offset")
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))

@@ -11,6 +11,7 @@ from tillhouse.functions.scalars import finite
 from tillhouse.functions.text import folded
 from tillhouse.models.gold import FAILED_STATUSES, or_unknown
 from tillhouse.operators.calendar import fill_missing_days, into_trailing_windows
+from tillhouse.operators.distinct import count_ids_and_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_key, running_totals, top_per_group
 from tillhouse.operators.stages import materialize
@@ -21,11 +22,8 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def daily_trend(lines: DataFrame) -> DataFrame:
     """Orders and net revenue for every calendar day, with seven-day and month-to-date totals."""
-    daily = (
-        lines.where("order_date IS NOT NULL")
-        .groupBy("order_date")
-        .agg(F.count_distinct("order_id").alias("orders"), money.total("discounted_line_total").alias("net"))
-    )
+    dated, net = lines.where("order_date IS NOT NULL"), money.cents("discounted_line_total")
+    daily = count_ids_and_sum(dated, ["order_date"], {"orders": "order_id"}, {"net": net})
     every_day = fill_missing_days(materialize(daily), "order_date").fillna(0)
     month_so_far = Window.partitionBy(month_start()).orderBy("order_date")
     return (
@@ -33,8 +31,8 @@ def daily_trend(lines: DataFrame) -> DataFrame:
         .groupBy("order_date")
         .agg(
             F.expr("max(orders) FILTER (WHERE days_ago = 0) AS order_count"),
-            F.expr("max(net) FILTER (WHERE days_ago = 0) AS net_revenue"),
-            money.total("net").alias("net_7d"),
+            F.expr("max(net) FILTER (WHERE days_ago = 0) / 100 AS net_revenue"),
+            (F.sum("net") / 100).alias("net_7d"),
         )
         .where("order_count IS NOT NULL")
         .withColumn("net_month_to_date", F.sum(money.cents("net_revenue")).over(month_so_far) / 100)
@@ -81,26 +79,23 @@ def top_products(lines: DataFrame, products: DataFrame, places: int = 5) -> Data
 def by_geography(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, buyers and net revenue per city, per country and in total.
 
-    Lines are summed per order before they meet the customers and are repeated for the three levels.
+    Lines are summed per order before they meet the customers and are repeated for the three levels. An
+    order id may have buyers in several places, so the levels cannot be added up from the cities.
     """
-    per_order = lines.groupBy("order_id", F.col("user_id").cast("string").alias("customer_id")).agg(
-        money.total("discounted_line_total").alias("net")
-    )
-    placed = lookup(per_order, customers.select("customer_id", "country", "city"), "customer_id").select(
-        or_unknown("country"), or_unknown("city"), "order_id", "customer_id", "net"
+    per_order = (
+        lines.groupBy("order_id", "user_id")
+        .agg(F.sum(money.cents("discounted_line_total")).alias("net"))
+        .withColumn("customer_id", F.col("user_id").cast("string"))
     )
-    level = F.when(F.grouping("country") == 1, "total").when(F.grouping("city") == 1, "country").otherwise("city")
-    return (
-        placed.rollup("country", "city")
-        .agg(
-            level.alias("geo_level"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            money.total_or_zero("net").alias("net_revenue"),
-        )
-        .where("order_count > 0")
-        .select("geo_level", "country", "city", "order_count", "customer_count", "net_revenue")
+    levels = "stack(3, 'city', country, city, 'country', country, NULL, 'total', NULL, NULL)"
+    placed = (
+        lookup(per_order, customers.select("customer_id", "country", "city"), "customer_id")
+        .select("order_id", "user_id", "net", or_unknown("country"), or_unknown("city"))
+        .selectExpr("order_id", "user_id", "net", f"{levels} AS (geo_level, country, city)")
     )
+    ids = {"order_count": "order_id", "customer_count": "user_id"}
+    totals = count_ids_and_sum(placed, ["geo_level", "country", "city"], ids, {"net": F.col("net")})
+    return totals.withColumn("net_revenue", F.zeroifnull("net") / 100).drop("net")
 
 
 def status_mix(facts: DataFrame) -> DataFrame:
@@ -152,12 +147,21 @@ def discount_bands(items: DataFrame) -> DataFrame:
         .when(discount < 20, "medium")
         .otherwise("high")
     )
-    return items.groupBy(or_unknown("product_category"), band.alias("discount_band")).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("quantity").alias("units_sold"),
-        money.total("discounted_line_total").alias("net_revenue"),
-        F.avg("quantity").alias("avg_quantity"),
+    terms = {
+        "line_count": F.lit(1),
+        "units_sold": F.col("quantity"),
+        "counted_lines": F.col("quantity").isNotNull().cast("int"),
+        "net": money.cents("discounted_line_total"),
+    }
+    group = [or_unknown("product_category"), band.alias("discount_band")]
+    return count_ids_and_sum(items, group, {"order_count": "order_id"}, terms).select(
+        "product_category",
+        "discount_band",
+        "line_count",
+        "order_count",
+        "units_sold",
+        (F.col("net") / 100).alias("net_revenue"),
+        F.try_divide("units_sold", "counted_lines").alias("avg_quantity"),
     )
 
 

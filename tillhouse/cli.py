@@ -13,9 +13,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillhouse.catalog import ready_made_queries
-from tillhouse.ingest.bronze import load_bronze
+from tillhouse.incremental.compaction import compact_stream_orders
+from tillhouse.incremental.daily import DailyMerge
+from tillhouse.ingest.bronze import OrderHistory, load_bronze
 from tillhouse.ingest.entities import ENTITIES
 from tillhouse.ingest.extract import extract_all
+from tillhouse.models.frames import ModelFrames
 from tillhouse.periods import or_today
 from tillhouse.plans.build import MODEL_INPUTS, build_models, open_warehouse
 from tillhouse.plans.daily import DailyBatch
@@ -24,8 +27,8 @@ from tillhouse.session import build_session
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.warehouse import LAYER_TABLES, Warehouse
-from tillhouse.streaming.ingestion import OrderIngestion
 from tillhouse.streaming.messages import read_messages
+from tillhouse.streaming.registry import JOB_NAMES, open_job
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
@@ -34,6 +37,8 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "root folder of the landing zone"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--messages": {"required": True, "help": "folder in which Parquet files of order messages arrive"},
+    "--tables": {"required": True, "help": "folder in which the job keeps its own tables"},
+    "--job": {"choices": JOB_NAMES, "default": "ingest", "help": "default: ingest"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; default: today in UTC"},
     "--select": {"nargs": "+", "choices": MODEL_INPUTS, "default": list(MODEL_INPUTS), "metavar": "MODEL"},
     "--every": {"help": 'keep running, with a batch per interval such as "1 minute"'},
@@ -79,9 +84,32 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     return job.run(args.run_date).passed
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Merge a run date into the accumulating tables, which start from the bronze tables among the input."""
+    job = DailyMerge(spark, args.tables)
+    if not job.is_started():
+        models = ModelFrames(spark, args.data)
+        job.start(models.stg_orders, models.stg_products, models.stg_customers)
+    job.merge(Dataset(spark, args.data), args.run_date)
+    return True
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Replace one run date of the bronze order history by that date's landed orders."""
+    OrderHistory(spark, f"{args.tables}/order_history").load(LandingZone(spark, args.landing), args.run_date)
+    return True
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Append the waiting order messages to the bronze stream table."""
-    OrderIngestion(_warehouse(spark, args)).start(read_messages(spark, args.messages), args.every).awaitTermination()
+    """Run a streaming job on the waiting order messages, from where it last stopped."""
+    job = open_job(args.job, _warehouse(spark, args))
+    job.start(read_messages(spark, args.messages), args.every).awaitTermination()
+    return True
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Write a copy of the bronze stream table by event day, with each event once."""
+    compact_stream_orders(_warehouse(spark, args).table("streaming_orders"), f"{args.tables}/order_events")
     return True
 
 
@@ -109,7 +137,10 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "build": (_build, ["--warehouse", "--run-date", "--select"]),
     "check": (_check, ["--warehouse"]),
     "daily": (_daily, ["--data", "--landing", "--warehouse", "--run-date"]),
-    "stream": (_stream, ["--messages", "--warehouse", "--every"]),
+    "merge": (_merge, ["--data", "--tables", "--run-date"]),
+    "backfill": (_backfill, ["--landing", "--tables", "--run-date"]),
+    "stream": (_stream, ["--job", "--messages", "--warehouse", "--every"]),
+    "compact": (_compact, ["--warehouse", "--tables"]),
     "unused": (_unused, ["--warehouse"]),
     "query": (_query, ["name", "--data", "--output"]),
 }

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 FINE_AMOUNT = "decimal(38,18)"
 
 # From here on a double has no digits left for a fraction of a cent.
-_TOO_LARGE_FOR_FRACTIONS = 1e13
+_TOO_LARGE_FOR_FRACTIONS = 10**13
 
 
 def cents(amount: Column | str) -> Column:
     """An amount that is already rounded to cents, as the whole number of them."""
-    return F.rint(_column(amount) * 100)
+    return F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100)
 
 
 def rounded(in_cents: Column) -> Column:
@@ -30,11 +30,10 @@ def rounded(in_cents: Column) -> Column:
     return whole / 100 + 0.0
 
 
-def exact_parts(amount: Column | str) -> tuple[Column, Column]:
+def exact_parts(column: str) -> tuple[Column, Column]:
     """Any amount as whole cents, or else as 0 cents and a decimal. Both parts can be summed exactly."""
-    amount = _column(amount)
-    has_fraction = (cents(amount) / 100 != amount) & (F.abs(amount) < _TOO_LARGE_FOR_FRACTIONS)
-    return F.when(has_fraction, 0.0).otherwise(cents(amount)), F.when(has_fraction, amount.cast(FINE_AMOUNT))
+    has_fraction = F.expr(_has_fraction(column))
+    return F.when(has_fraction, 0.0).otherwise(cents(column)), F.when(has_fraction, F.col(column).cast(FINE_AMOUNT))
 
 
 def cents_of_parts(whole_cents: Column, fine_amount: Column) -> Column:
@@ -42,15 +41,38 @@ def cents_of_parts(whole_cents: Column, fine_amount: Column) -> Column:
     return whole_cents + F.coalesce((fine_amount * 100).cast("double"), F.lit(0.0))
 
 
-def difference_in_cents(amount: Column | str, other: Column | str) -> Column:
+def difference_in_cents(amount: str, other: str) -> Column:
     """The exact difference of two amounts with any fractions, in unrounded cents."""
     (whole, fine), (other_whole, other_fine) = exact_parts(amount), exact_parts(other)
     return cents_of_parts(whole - other_whole, F.coalesce(fine - other_fine, fine, -other_fine))
 
 
-def sum_in_cents(amount: Column | str) -> Column:
+def sum_in_cents(column: str) -> Column:
     """Aggregate: the exact sum of amounts with any fractions, in unrounded cents; null without values."""
-    return cents_of_parts(*map(F.sum, exact_parts(amount)))
+    fine_amount = F.expr(f"sum(try_cast({column} AS {FINE_AMOUNT})) FILTER (WHERE {_has_fraction(column)})")
+    return cents_of_parts(F.sum(exact_parts(column)[0]), fine_amount)
+
+
+def addends(*columns: str) -> dict[str, Column]:
+    """Named terms for amounts with any fractions, which stay exact when they are summed in several steps.
+
+    :func:`added_cents` and :func:`mean_cents` read the sums under the same names.
+    """
+    terms = {}
+    for column in columns:
+        terms[f"{column}_cents"], terms[f"{column}_fine"] = exact_parts(column)
+        terms[f"{column}_count"] = F.col(column).isNotNull().cast("long")
+    return terms
+
+
+def added_cents(column: str) -> Column:
+    """The total, in unrounded cents, of a column whose :func:`addends` were summed; null without values."""
+    return cents_of_parts(F.col(f"{column}_cents"), F.col(f"{column}_fine"))
+
+
+def mean_cents(column: str) -> Column:
+    """The mean, in unrounded cents, of a column whose :func:`addends` were summed; null without values."""
+    return F.try_divide(added_cents(column), f"{column}_count")
 
 
 def total(amount: Column | str) -> Column:
@@ -63,5 +85,5 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(total(amount), F.lit(0.0))
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _has_fraction(column: str) -> str:
+    return f"rint({column} * 100) / 100 <> {column} AND abs({column}) < {_TOO_LARGE_FOR_FRACTIONS}"

@@ -17,7 +17,7 @@ WORD_DELIMITERS = r'[](){}/|\<>!?@"^#$&~_,.:;*%+-'
 
 _WORD_END = rf"\p{{IsWhite_Space}}{re.escape(WORD_DELIMITERS)}"
 _WORD = rf"[^{_WORD_END}]*+[{_WORD_END}]?"
-_PLAIN_WORDS = r"\A\s*+[A-Za-z0-9' ]*+\s*+\z"
+_PLAIN_WORDS = r"\A\s*+[A-Za-z0-9' À-ÖØ-Þà-öø-þА-я]*+\s*+\z"
 _NO_WHITE_SPACE = r"\P{IsWhite_Space}"
 
 

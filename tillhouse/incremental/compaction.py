@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import EVENT_FIELDS
+from tillhouse.sources.tables import DatePartitioning, VersionedTable
 
 
-def compact_stream_orders(stream_orders: DataFrame, path: str) -> DataFrame:
+def compact_stream_orders(stream_orders: DataFrame, path: str) -> VersionedTable:
     """Replace the table at ``path`` by the distinct events, partitioned by ``event_date``, and return it.
 
     Each event keeps its earliest ingestion time and its number of copies. An event without a time is
-    filed under the day of its ingestion. Rebalancing merges a quiet day's rows into one file and splits
-    a busy day's over several tasks.
+    filed under the day of its ingestion. A quiet day's rows share one file, and a busy day's are split
+    over several tasks.
     """
-    events = (
+    table = VersionedTable(stream_orders.sparkSession, path, partitioning=DatePartitioning("event_date", "event_date"))
+    table.replace(
         stream_orders.groupBy(*EVENT_FIELDS)
         .agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
         .withColumn("event_date", F.to_date(F.coalesce("event_time", "ingested_at")))
     )
-    writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return events.sparkSession.read.schema(events.schema).parquet(path)
+    return table

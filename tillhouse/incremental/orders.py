@@ -1,4 +1,4 @@
-"""Merging new, late and amended orders into gold tables that are stored by month."""
+"""Merging new, late and amended orders into tables that are stored by month."""
 
 from __future__ import annotations
 
@@ -7,12 +7,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
 from tillhouse.ingest.extract import ORIGIN
 from tillhouse.models import gold, silver
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.operators.stages import materialize, spread
+from tillhouse.operators.stages import materialize
 from tillhouse.sources.tables import DatePartitioning, Partition, VersionedTable
 
 BY_ORDER_MONTH = DatePartitioning("month", "trunc(order_date, 'month')")
@@ -27,25 +26,59 @@ def order_changes(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return materialize(first_per_key(staged, [*per, "order_id"], [F.desc(column) for column in ORIGIN]))
 
 
-def in_months(month: Column, months: Collection[Partition]) -> Column:
-    """Whether ``month`` is one of ``months``, among which None stands for the null month."""
-    return F.when(month.isNull(), None in months).otherwise(month.isin([value for value in months if value]))
+def in_months(day: str, months: Collection[Partition]) -> Column:
+    """Whether ``day`` lies in one of ``months``, with None for the null month. A scan can skip files by it."""
+    ranges = (f"{day} >= DATE '{month}' AND {day} <= last_day(DATE '{month}')" for month in months if month)
+    is_listed = F.expr(" OR ".join(ranges) or "false")
+    return F.col(day).isNull() | is_listed if None in months else F.col(day).isNotNull() & is_listed
 
 
-class OrderFactTable:
-    """The order fact, of which a merge rewrites only the months that gain or lose a row."""
+class OrderTable:
+    """Rows of orders, stored by month, with the recently merged orders in a small table beside them.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, partitioning=BY_ORDER_MONTH)
-
-    def merge(self, changes: DataFrame, customers: DataFrame) -> set[Partition]:
-        """Let each of the :func:`order_changes` replace all rows of its order, and return the months touched."""
-        changed_ids = changes.select("order_id")
-        replaced = lookup(self.table.read(), changed_ids, "order_id", "left_semi")
-        months = _months_of(replaced, changes)
-        kept = lookup(self.table.read(months), changed_ids, "order_id", "left_anti")
-        self.table.replace_partitions(gold.fct_orders(changes, silver.order_lines(changes), customers), months, kept)
-        return months
+    A day's amendments are scattered over all months, so rewriting every month that they touch would cost
+    as much as a rebuild. An upsert only rewrites the recent orders, which readers lay over the monthly
+    table. They are folded into it once they take more than ``max_recent_share`` of its space.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_recent_share: float = 0.25) -> None:
+        self.monthly = VersionedTable(spark, f"{path}/monthly", partitioning=BY_ORDER_MONTH)
+        self._recent = VersionedTable(spark, f"{path}/recent")
+        self._max_recent_share = max_recent_share
+
+    def start(self, rows: DataFrame) -> None:
+        """Store the starting rows."""
+        self._recent.clear()
+        self.monthly.replace(rows)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.monthly.read() if self._recent.is_empty() else _overlaid(self.monthly.read(), self._recent.read())
+
+    def upsert(self, rows: DataFrame, order_ids: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all rows of their orders. Pass ``order_ids`` if those are cheaper to read."""
+        if not self._recent.is_empty():
+            rows = rows.unionByName(_without(self._recent.read(), rows if order_ids is None else order_ids))
+        self._recent.replace(rows)
+        if self._recent.size_in_bytes() > self._max_recent_share * self.monthly.size_in_bytes():
+            self.fold()
+
+    def fold(self) -> None:
+        """Move the recent orders into the months that gain or lose a row. A stop halfway changes no result."""
+        if self._recent.is_empty():
+            return
+        recent = self._recent.read()
+        months = _touched_months(self.monthly.read(), recent)
+        self.monthly.replace_partitions(recent, months, kept=_without(self.monthly.read(months), recent))
+        self._recent.clear()
+
+
+class OrderFactTable(OrderTable):
+    """The order fact, of which a merge computes only the changed orders."""
+
+    def merge(self, changes: DataFrame, customers: DataFrame) -> None:
+        """Let each of the :func:`order_changes` replace all rows of its order."""
+        self.upsert(gold.fct_orders(changes, silver.order_lines(changes), customers), order_ids=changes)
 
 
 class RevenueMartTable:
@@ -60,13 +93,22 @@ class RevenueMartTable:
         Distinct counts and shares cannot be patched, so a touched month is computed again from its
         orders. The orders of other months are never parsed.
         """
-        changed_ids = changes.select("order_id")
-        months = _months_of(lookup(orders, changed_ids, "order_id", "left_semi"), changes)
-        kept = lookup(spread(orders.where(in_months(month_start(), months))), changed_ids, "order_id", "left_anti")
-        items = silver.int_order_items(kept.unionByName(changes.select(*kept.columns)), products)
+        months = _touched_months(orders, changes)
+        kept = silver.order_lines(_without(orders.where(in_months("order_date", months)), changes))
+        items = silver.int_order_items(kept.union(silver.order_lines(changes)), products)
         self.table.replace_partitions(gold.mart_revenue_by_category(items), months)
         return months
 
 
-def _months_of(replaced: DataFrame, changes: DataFrame) -> set[Partition]:
+def _without(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    return lookup(orders, changes.select("order_id"), "order_id", "left_anti")
+
+
+def _overlaid(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    return _without(orders, changes).unionByName(changes)
+
+
+def _touched_months(orders: DataFrame, changes: DataFrame) -> set[Partition]:
+    """The months of the changes and of the rows that they replace."""
+    replaced = lookup(orders, changes.select("order_id"), "order_id", "left_semi")
     return BY_ORDER_MONTH.partitions_of(replaced.select("order_date").union(changes.select("order_date")))

@@ -37,11 +37,11 @@ def fct_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, models = Dataset(spark, data_dir), ModelFrames(spark, data_dir)
     customers = materialize(models.stg_customers.select("customer_id", "full_name", "city", "country"))
     facts = OrderFactTable(spark, scratch_folder(spark, "order-fact"))
-    facts.table.replace(gold.fct_orders(models.stg_orders, models.order_lines, customers))
+    facts.start(gold.fct_orders(models.stg_orders, models.order_lines, customers))
     changes = order_changes(typed_responses(dataset, ORDERS), per=["run_date"])
     for run_date in dataset.run_dates(ORDERS.response_table):
         facts.merge(changes.where(F.col("run_date") == run_date), customers)
-    return facts.table.read()
+    return facts.read()
 
 
 def mart_late_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def mart_late_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     mart.table.replace(models.mart_revenue_by_category)
     changes = order_changes(typed_responses(Dataset(spark, data_dir), ORDERS))
     months = mart.refresh(models.stg_orders, changes, models.stg_products)
-    return gold.in_report_order(mart.table.read().withColumn("refreshed", in_months(F.col("month_start"), months)))
+    return gold.in_report_order(mart.table.read().withColumn("refreshed", in_months("month_start", months)))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def catalog_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a compacted copy of the stream table, and return it."""
     stream_orders = Dataset(spark, data_dir).table("streaming_orders")
-    return compact_stream_orders(stream_orders, f"{scratch_folder(spark, 'compaction')}/order_events")
+    return compact_stream_orders(stream_orders, scratch_folder(spark, "compaction")).read()
 
 
 def _upsert_every_run_date(

@@ -55,9 +55,12 @@ def typed_records(records: DataFrame, entity: Entity) -> DataFrame:
     return computed_once(typed)
 
 
-def typed_responses(dataset: Dataset, entity: Entity) -> DataFrame:
-    """Bronze rows with their origin, straight from the responses of all run dates."""
-    return typed_records(records_to_land(spread(dataset.table(entity.response_table)), entity), entity)
+def typed_responses(dataset: Dataset, entity: Entity, run_date: date | None = None) -> DataFrame:
+    """Bronze rows with their origin, straight from the responses of one run date or else of all."""
+    responses = dataset.table(entity.response_table)
+    if run_date:
+        responses = responses.where(F.col("run_date") == run_date)
+    return typed_records(records_to_land(spread(responses), entity), entity)
 
 
 def load_bronze(

@@ -80,4 +80,5 @@ def _levels(past: DataFrame) -> DataFrame:
     A median is not misled by spikes and outages, and it is the estimate with the least absolute error.
     """
     weight = F.ceil(1000 * F.pow(F.lit(2.0), F.col("day") / HALF_LIFE_DAYS))
-    return past.groupBy("product_category").agg(F.percentile(F.col("units") / F.col("factor"), 0.5, weight).alias("level"))
+    level = F.percentile(F.col("units") / F.col("factor"), 0.5, weight)
+    return past.groupBy("product_category").agg(level.alias("level"))

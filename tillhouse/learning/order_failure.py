@@ -54,15 +54,16 @@ def failure_scores(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFra
 
 def _settled_orders(orders: DataFrame, cutoff: date) -> DataFrame:
     """The settled orders. ``known_failure`` is the outcome as 0 or 1, and null from the cutoff on."""
-    single = (
-        orders.groupBy("order_id")
-        .agg(F.count("*").alias("rows"), *(F.max(name).alias(name) for name in ("user_id", "order_date", "status")))
-        .where("rows = 1 AND order_date IS NOT NULL")
-        .where(F.col("status").isin(*COMPLETED_STATUSES, *FAILED_STATUSES))
+    status = F.col("status")
+    failed = F.when(status.isin(*COMPLETED_STATUSES, *FAILED_STATUSES), status.isin(*FAILED_STATUSES))
+    known_failure = F.when(F.col("order_date") < cutoff, F.col("failed").cast("int"))
+    return (
+        orders.withColumn("failed", failed)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("rows"), *(F.max(name).alias(name) for name in ("user_id", "order_date", "failed")))
+        .where("rows = 1 AND order_date IS NOT NULL AND failed IS NOT NULL")
+        .select("order_id", "user_id", "failed", known_failure.alias("known_failure"))
     )
-    failed = F.col("status").isin(*FAILED_STATUSES)
-    known_failure = F.when(F.col("order_date") < cutoff, failed.cast("int"))
-    return single.select("order_id", "user_id", failed.alias("failed"), known_failure.alias("known_failure"))
 
 
 def _basket_features(items: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.baskets import Baskets, frequent_pairs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
-from tillhouse.operators.stages import materialize, materialize_and_measure
+from tillhouse.operators.stages import materialize, materialize_and_measure, shuffle_width
 
 # A rule "who buys a also buys b" needs this many baskets with both, and this share of a's baskets. The
 # share also bounds a product's rules by its mean basket size divided by it.
@@ -20,6 +20,8 @@ MIN_RULE_CONFIDENCE = 0.05
 # How much a buyer's own purchases count beside a product's share of all buyers.
 PERSONAL_WEIGHT = 1.0
 
+_RANKS_PER_ROW = 1000
+
 
 def recommend(lines: DataFrame, cutoff: date, per_user: int = 10) -> DataFrame:
     """The best products that each buyer has not bought, learned from the lines before ``cutoff``.
@@ -32,16 +34,17 @@ def recommend(lines: DataFrame, cutoff: date, per_user: int = 10) -> DataFrame:
     purchases = lines.where((F.col("order_date") < cutoff) & F.col("product_id").isNotNull())
     purchases = materialize(purchases.select("order_id", "user_id", "product_id"))
     bought = materialize(purchases.select("user_id", "product_id").distinct())
-    users, measured = materialize_and_measure(bought.groupBy("user_id").agg(F.count("*").alias("owned")), n=F.count("*"))
-    popularity = _popularity(bought, measured["n"])
+    owned = bought.groupBy("user_id").agg(F.count("*").alias("owned"))
+    users, measured = materialize_and_measure(owned, count=F.count("*"))
+    popularity = _popularity(bought, measured["count"])
 
-    ranks = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owned") + per_user)).alias("popular_rank"))
-    popular = lookup(ranks, popularity, "popular_rank", "inner").selectExpr("user_id", "product_id", "share", "0D AS pull")
+    popular = lookup(_ranks_within_reach(users, per_user), popularity, "popular_rank", "inner")
     rules = lookup(_rules(Baskets.of(purchases, "order_id", "product_id")), popularity, "product_id")
     sources = lookup(bought, users, "user_id").withColumnRenamed("product_id", "source")
-    related = lookup(sources, rules, "source", "inner").selectExpr("user_id", "product_id", "share", "confidence / owned")
+    related = lookup(sources, rules, "source", "inner")
     scored = (
-        popular.union(related)
+        popular.selectExpr("user_id", "product_id", "share", "0D AS pull")
+        .union(related.selectExpr("user_id", "product_id", "share", "confidence / owned"))
         .groupBy("user_id", "product_id")
         .agg(F.round(F.max("share") + PERSONAL_WEIGHT * F.sum("pull"), 12).alias("score"))
         .join(bought, ["user_id", "product_id"], "left_anti")
@@ -50,6 +53,14 @@ def recommend(lines: DataFrame, cutoff: date, per_user: int = 10) -> DataFrame:
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
+def _ranks_within_reach(users: DataFrame, per_user: int) -> DataFrame:
+    """Each ``popular_rank`` that may reach a buyer's list. A large buyer's ranks are made by several tasks."""
+    last = F.col("owned") + per_user
+    starts = users.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last))
+    return starts.repartition(shuffle_width(users)).select("user_id", F.explode(ranks).alias("popular_rank"))
+
+
 def _popularity(bought: DataFrame, user_count: int) -> DataFrame:
     """Each product's ``share`` of all buyers, and its ``popular_rank`` by that."""
     buyers = bought.groupBy("product_id").agg(F.try_divide(F.count("*"), F.lit(user_count)).alias("share"))

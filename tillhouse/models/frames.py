@@ -8,16 +8,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import gold, silver
+from tillhouse.operators.stages import materialize
 from tillhouse.schemas import INPUT_SCHEMAS
 from tillhouse.sources.dataset import Dataset
 
 
 class ModelFrames:
-    """One lazy DataFrame per model. A report pays only for the tables and columns that it uses."""
+    """One lazy DataFrame per model. A report pays only for the tables and columns that it uses.
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: date | None = None) -> None:
+    Parsing the orders' items is the costliest step. A report that reads several models made of them
+    passes ``share_lines``, which parses them once.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, as_of: date | None = None, share_lines: bool = False
+    ) -> None:
         self._dataset = Dataset(spark, data_dir)
         self._as_of = as_of
+        self._share_lines = share_lines
 
     def table(self, name: str) -> DataFrame:
         """An input table or a model by its name, as a warehouse would give it."""
@@ -37,11 +45,12 @@ class ModelFrames:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return silver.order_lines(self.stg_orders)
+        lines = silver.order_lines(self.stg_orders)
+        return materialize(lines) if self._share_lines else lines
 
     @cached_property
     def int_order_items(self) -> DataFrame:
-        return silver.int_order_items(self.stg_orders, self.stg_products)
+        return silver.int_order_items(self.order_lines, self.stg_products)
 
     @cached_property
     def dim_customers(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import month_start
+from tillhouse.operators.distinct import count_ids_and_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import or_today
 
@@ -63,12 +64,7 @@ def dim_customers(customers: DataFrame, orders: DataFrame, as_of: date | None =
 
 def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Each catalogue entry with its sales. An unsold product has totals of 0 and no averages."""
-    sales = lines.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("orders_containing_product"),
-        F.sum("quantity").alias("total_units_sold"),
-        money.total("discounted_line_total").alias("total_revenue"),
-        *_means_in_cents(),
-    )
+    sales = count_ids_and_sum(lines, ["product_id"], {"orders": "order_id"}, _sales_terms())
     return products.join(sales, "product_id", "left").select(
         "product_id",
         "title",
@@ -76,11 +72,11 @@ def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
         "description",
         "image_url",
         F.col("price").alias("list_price"),
-        F.zeroifnull("orders_containing_product").alias("orders_containing_product"),
-        F.zeroifnull("total_units_sold").alias("total_units_sold"),
-        F.zeroifnull("total_revenue").alias("total_revenue"),
-        money.rounded(F.col("mean_price")).alias("avg_selling_price"),
-        money.rounded(F.col("mean_discount")).alias("avg_discount_pct"),
+        F.zeroifnull("orders").alias("orders_containing_product"),
+        F.zeroifnull("units_sold").alias("total_units_sold"),
+        money.rounded(F.zeroifnull("net")).alias("total_revenue"),
+        money.rounded(money.mean_cents("unit_price")).alias("avg_selling_price"),
+        money.rounded(money.mean_cents("discount_pct")).alias("avg_discount_pct"),
         "loaded_at",
     )
 
@@ -92,7 +88,10 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     copies. They are null for an order without lines.
     """
     sums = lines.groupBy("order_id").agg(
-        F.count("*").alias("total_line_items"), F.sum("quantity").alias("total_quantity"), *_sums_in_cents()
+        F.count("*").alias("total_line_items"),
+        F.sum("quantity").alias("total_quantity"),
+        money.sum_in_cents("line_total").alias("gross"),
+        F.sum(money.cents("discounted_line_total")).alias("net"),
     )
     totals = sums.select(
         "order_id",
@@ -137,14 +136,9 @@ def mart_revenue_by_category(items: DataFrame) -> DataFrame:
 
     Undated lines form one null month.
     """
-    monthly = items.groupBy(month_start(), or_unknown("product_category")).agg(
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.sum("quantity").alias("units_sold"),
-        F.count_distinct("user_id").alias("distinct_customers"),
-        *_sums_in_cents(),
-        *_means_in_cents(),
-    )
-    gross, net = F.col("gross"), F.col("net")
+    ids = {"distinct_orders": "order_id", "distinct_customers": "user_id"}
+    monthly = count_ids_and_sum(items, [month_start(), or_unknown("product_category")], ids, _sales_terms())
+    gross, net = money.added_cents("line_total"), F.col("net")
     month_net = F.sum(net).over(Window.partitionBy("month_start"))
     return monthly.select(
         "month_start",
@@ -157,8 +151,8 @@ def mart_revenue_by_category(items: DataFrame) -> DataFrame:
         money.rounded(gross).alias("gross_revenue"),
         money.rounded(net).alias("net_revenue"),
         money.rounded(gross - net).alias("total_discount"),
-        money.rounded(F.col("mean_price")).alias("avg_unit_price"),
-        money.rounded(F.col("mean_discount")).alias("avg_discount_pct"),
+        money.rounded(money.mean_cents("unit_price")).alias("avg_unit_price"),
+        money.rounded(money.mean_cents("discount_pct")).alias("avg_discount_pct"),
         money.rounded(F.try_divide(net, "units_sold")).alias("revenue_per_unit"),
         money.rounded(F.try_divide(net * _HUNDREDTHS_OF_A_PERCENT, month_net)).alias("pct_of_monthly_revenue"),
     )
@@ -169,10 +163,7 @@ def in_report_order(mart: DataFrame) -> DataFrame:
     return mart.orderBy(F.desc_nulls_last("month_start"), F.desc_nulls_last("net_revenue"), "product_category")
 
 
-def _sums_in_cents() -> list[Column]:
-    return [money.sum_in_cents("line_total").alias("gross"), F.sum(money.cents("discounted_line_total")).alias("net")]
-
-
-def _means_in_cents() -> list[Column]:
-    means = {"mean_price": "unit_price", "mean_discount": "discount_pct"}
-    return [F.try_divide(money.sum_in_cents(column), F.count(column)).alias(name) for name, column in means.items()]
+def _sales_terms() -> dict[str, Column]:
+    """What each line adds to the units, the net cents and the exact sums of its group."""
+    exact = money.addends("line_total", "unit_price", "discount_pct")
+    return {"units_sold": F.col("quantity"), "net": money.cents("discounted_line_total"), **exact}

@@ -18,7 +18,7 @@ from tillhouse.functions.scalars import finite
 from tillhouse.functions.sql_text import over_frames, timestamp_or_now
 from tillhouse.functions.text import folded, name_cased, trimmed
 from tillhouse.models.items import discounted_total, typed_items
-from tillhouse.operators.stages import spread_width
+from tillhouse.operators.stages import spread
 
 PRODUCT_ATTRIBUTES = ("title", "category", "description", "image_url", "price")
 CUSTOMER_ATTRIBUTES = (
@@ -88,13 +88,8 @@ def stg_customers_sql(raw_customers: str, loaded_at: datetime | None = None, car
     return _first_per_key(cleaned, ["customer_id"], newest_first, loaded_at)
 
 
-def order_lines_sql(orders: str, tasks: int | None = None, carry: Sequence[str] = ()) -> str:
-    """One priced line per item of the staged orders. A missing discount counts as 0 in the total only.
-
-    ``tasks`` spreads the parsing of a table that has too few files to keep all cores busy.
-    """
-    if tasks:
-        orders = f"(SELECT /*+ REPARTITION({tasks}) */ * FROM {orders})"
+def order_lines_sql(orders: str, carry: Sequence[str] = ()) -> str:
+    """One priced line per item of the staged orders. A missing discount counts as 0 in the total only."""
     return f"""
         SELECT *, {discounted_total("unit_price", "quantity", "coalesce(discount_pct, 0)")} AS discounted_line_total
         FROM (
@@ -110,8 +105,8 @@ def order_lines_sql(orders: str, tasks: int | None = None, carry: Sequence[str]
     """
 
 
-def int_order_items_sql(orders: str, products: str, tasks: int | None = None) -> str:
-    """The lines of the staged orders with their product's title and category.
+def int_order_items_sql(lines: str, products: str) -> str:
+    """Priced order lines with their product's title and category.
 
     The join is null-safe for the reason given in :func:`tillhouse.operators.joins.lookup`.
     """
@@ -120,7 +115,7 @@ def int_order_items_sql(orders: str, products: str, tasks: int | None = None) ->
                product.title AS product_title,
                product.category AS product_category,
                quantity, unit_price, discount_pct, line_total, discounted_line_total
-        FROM ({order_lines_sql(orders, tasks)}) AS line
+        FROM {lines} AS line
         LEFT JOIN {products} AS product ON line.product_id <=> product.product_id
     """
 
@@ -144,12 +139,12 @@ def stg_customers(raw_customers: DataFrame, loaded_at: datetime | None = None, c
 
 def order_lines(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The priced lines of staged orders, for work that needs nothing from the catalogue."""
-    return over_frames(order_lines_sql, orders, tasks=spread_width(orders), carry=carry)
+    return over_frames(order_lines_sql, spread(orders), carry=carry)
 
 
-def int_order_items(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The priced lines of staged orders, with title and category from the staged catalogue."""
-    return over_frames(int_order_items_sql, orders, products, tasks=spread_width(orders))
+def int_order_items(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The :func:`order_lines` with title and category from the staged catalogue."""
+    return over_frames(int_order_items_sql, lines, products)
 
 
 def _first_per_key(rows: str, keys: Sequence[str], order: str, loaded_at: datetime | None) -> str:

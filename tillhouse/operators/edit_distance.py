@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.stages import materialize, spread
+from tillhouse.operators.stages import materialize, shuffle_width
 
 # Deletion variants are the sharper filter, but their number grows with the square of the length.
 _LONG_TEXT = 40
@@ -27,7 +27,7 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str], ma
     crowded = rows.groupBy("block").count().where("count > 1")
     texts = materialize(lookup(rows.select("block", "text").distinct(), crowded, "block", "inner"))
     offered, sought = (
-        spread(texts).selectExpr(
+        texts.repartition(shuffle_width(texts), "block", "text").selectExpr(
             "block",
             f"text AS text_{side}",
             f"explode(if(count <= {_SMALL_BLOCK}, array(0L), array_distinct({signatures}))) AS signature",

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.stages import cached, shuffle_width
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` with a ``dimension`` that has few rows per key. Null keys match each other.
@@ -21,6 +25,31 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.join(dimension.withColumnsRenamed(renames), matches, how).drop(*renames.values())
 
 
+@contextmanager
+def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For an iterative job: a function that joins the stored ``facts`` with ever new values, one row per key.
+
+    The facts are partitioned by the keys once and stay in place, so only the values move. A key with more
+    than one partition's share of the rows is salted over several. There are fewer such keys than partitions.
+    """
+    partitions = shuffle_width(facts)
+    share, key_hash = facts.count() / partitions, F.xxhash64(*keys)
+    hot = facts.groupBy(key_hash).count().where(F.col("count") > share).collect()
+    pieces = F.create_map(*(F.lit(value) for hashed, rows in hot for value in (hashed, ceil(4 * rows / share))))
+    salts = F.coalesce(pieces[key_hash], F.lit(1))
+    if hot:
+        facts, keys = facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), salts)), [*keys, "salt"]
+
+    with cached(facts.repartition(partitions, *keys)) as placed:
+
+        def joined_with(values: DataFrame) -> DataFrame:
+            if hot:
+                values = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            return placed.join(values.hint("shuffle_hash"), list(keys)).drop("salt")
+
+        yield joined_with
+
+
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, fact_day: str, version_day: str) -> DataFrame:
     """Give each fact the columns of its key's latest version on or before the fact's day, or nulls.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.stages import materialize
 
-# How many common items the prefix filter asks for. More means longer prefixes but fewer pairs to verify.
-_WITNESSES = 3
+# The 64-bit words of the bitmap into which the items of each set are hashed.
+_BITMAP = tuple(f"bits_{word}" for word in range(4))
+
+# How many of the largest sets are checked for being too large to resemble any other.
+_OUTLIERS_CHECKED = 1000
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partners: int) -> DataFrame:
@@ -22,10 +26,12 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partner
     all figures are exact. Crowds of equal or nearly equal sets, in which a pairwise search would be
     quadratic, are settled first in linear time. An exhaustive search then serves the remaining sets.
     """
-    ranked = materialize(_ranked_by_rarity(materialize(members.distinct()), min_size))
+    members = materialize(members.distinct())
+    sets = _without_outliers(materialize(_summaries(members).where(F.col("size") >= min_size)), threshold)
+    ranked = materialize(_ranked_by_rarity(members, sets))
     sure = materialize(_sure_partners(ranked, threshold, partners))
     unsettled = lookup(ranked, sure.select("owner").distinct(), "owner", "left_anti")
-    candidates = sure.unionByName(_prefix_candidates(unsettled, ranked, threshold))
+    candidates = sure.unionByName(_prefix_candidates(unsettled, ranked, threshold, min_size))
     owned = candidates.join(ranked.select("owner", "item"), "owner")
     union_size = F.col("size") + F.col("partner_size") - F.col("shared")
     verified = (
@@ -38,19 +44,33 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partner
     return top_per_group(verified, ["owner"], [F.desc("similarity"), "partner"], partners, "place").drop("place")
 
 
-def _ranked_by_rarity(members: DataFrame, min_size: int) -> DataFrame:
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each owner's ``size`` and bitmap."""
+    hashed = members.withColumn("bit", F.pmod(F.xxhash64("item"), F.lit(64 * len(_BITMAP))))
+    words = (
+        F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, int(bit % 64)), 0L))").alias(name)
+        for word, name in enumerate(_BITMAP)
+    )
+    return hashed.groupBy("owner").agg(F.count("*").alias("size"), *words)
+
+
+def _without_outliers(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Drop the giants that dwarf the next smaller set. They have no partner, and would be costly to sort."""
+    sizes = [row.size for row in sets.select("size").orderBy(F.desc("size")).take(_OUTLIERS_CHECKED)]
+    matchable = (size for size, smaller in pairwise(sizes) if smaller >= size * threshold)
+    return sets.where(F.col("size") <= next(matchable, min(sizes, default=0)))
+
+
+def _ranked_by_rarity(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Order each set from its most common item to its rarest.
 
-    ``place`` is an item's position in that order, and ``head`` a fingerprint of the items up to it. A set
-    holds each item once, so no window is larger than the number of different items.
+    ``place`` is an item's position in that order, and ``head`` a fingerprint of the items up to it.
     """
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     common_first = Window.partitionBy("owner").orderBy(F.desc("holders"), "item")
-    return lookup(lookup(members, holders, "item"), sizes, "owner", "inner").select(
-        "owner",
+    return lookup(lookup(members, holders, "item"), sets, "owner", "inner").select(
+        *sets.columns,
         "item",
-        "size",
         F.row_number().over(common_first).alias("place"),
         F.bit_xor(F.xxhash64("item")).over(common_first.rowsBetween(Window.unboundedPreceding, 0)).alias("head"),
     )
@@ -69,33 +89,35 @@ def _sure_partners(ranked: DataFrame, threshold: Fraction, partners: int) -> Dat
     return top_per_group(pairs, ["owner"], [F.desc("closeness"), "partner"], partners, "rank").drop("closeness", "rank")
 
 
-def _prefix_candidates(seekers: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefix_candidates(seekers: DataFrame, ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """All pairs that may reach the threshold, found through their rare items only.
 
-    If two sets share k items, the j-th rarest of those has at least k - j more common items behind it in
-    both. The popular items at the head of a set therefore never take part in the join.
+    If two sets share k items, the rarest of those stands at place k or later in both. The popular items
+    at the head of a set therefore never take part in the join. Every bit in which two bitmaps differ
+    stands for an item that only one of the sets has, which rules out most pairs inside the join.
     """
-    slack = _WITNESSES - 1
-    is_rare = F.col("place") + slack >= _ceiling(F.col("size"), threshold)
+    smallest_partner = F.greatest(_ceiling(F.col("size"), threshold), F.lit(min_size))
+    is_rare = F.col("place") >= _required_overlap(threshold, smallest_partner)
     others = ranked.where(is_rare).selectExpr(
-        "item", "owner AS partner", "size AS partner_size", "place AS partner_place"
+        "item", "owner AS partner", *(f"{name} AS partner_{name}" for name in ("size", "place", *_BITMAP))
     )
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"partner_{word}"))) for word in _BITMAP)
     required = _required_overlap(threshold)
     return (
         seekers.where(is_rare)
-        .join(others, "item")
+        .join(others.hint("merge"), "item")
+        .where(F.least("place", "partner_place") >= required)
+        .where(F.col("size") + F.col("partner_size") - differing >= 2 * required)
         .where(F.col("owner") != F.col("partner"))
-        .where(F.least("size", "partner_size", F.col("place") + slack, F.col("partner_place") + slack) >= required)
-        .groupBy("owner", "size", "partner", "partner_size")
-        .count()
-        .where(F.col("count") >= F.least(F.lit(_WITNESSES), required))
-        .drop("count")
+        .select("owner", "size", "partner", "partner_size")
+        .distinct()
     )
 
 
-def _required_overlap(threshold: Fraction) -> Column:
+def _required_overlap(threshold: Fraction, partner_size: Column | None = None) -> Column:
     """The number of items that two sets of ``size`` and ``partner_size`` must share."""
-    return _ceiling(F.col("size") + F.col("partner_size"), threshold / (1 + threshold))
+    partner_size = F.col("partner_size") if partner_size is None else partner_size
+    return _ceiling(F.col("size") + partner_size, threshold / (1 + threshold))
 
 
 def _ceiling(count: Column, share: Fraction) -> Column:

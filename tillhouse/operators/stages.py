@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 
@@ -36,6 +39,16 @@ def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[Data
     return stored, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while a block reads them several times. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows behind a step that filters cannot be pushed through.
 
@@ -45,6 +58,11 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for a shuffle that adaptive execution must not narrow."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_width(rows: DataFrame) -> int | None:
     """Into how many tasks to split a scan that would leave cores idle; None if it is fine as it is."""
     spark = rows.sparkSession
@@ -52,7 +70,7 @@ def spread_width(rows: DataFrame) -> int | None:
     paths = rows.inputFiles()
     if len(paths) >= cores:
         return None
-    sizes = [files.size_in_bytes(spark, path) for path in paths]
+    sizes = [files.size_in_bytes(spark, unquote(path)) for path in paths]
     row_groups = sum(ceil(size / _ROW_GROUP_BYTES) for size in sizes)
     width = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
     return width if width > 2 * row_groups else None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from tillhouse.streaming.ingestion import OrderIngestion
 
 log = logging.getLogger(__name__)
 
-# What each model reads, in the order of its arguments. A model only reads what is listed above it.
+# What each model depends on. A model only reads what is listed above it.
 MODEL_INPUTS = {
     "stg_orders": ("raw_orders",),
     "stg_products": ("raw_products",),
@@ -30,6 +30,12 @@ MODEL_INPUTS = {
     "mart_revenue_by_category": ("int_order_items",),
 }
 
+_STAGING_VIEWS = {
+    "stg_orders": silver.stg_orders_sql,
+    "stg_products": silver.stg_products_sql,
+    "stg_customers": silver.stg_customers_sql,
+}
+
 
 class BuildError(RuntimeError):
     """Some models failed. Their dependants were skipped, and all other models were built."""
@@ -59,7 +65,7 @@ def build_models(
     wanted = upstream_of(select)
     waiting = [name for name in MODEL_INPUTS if name in wanted]
     item_readers = sum("int_order_items" in MODEL_INPUTS[name] for name in waiting)
-    builder = _Builder(warehouse, as_of, loaded_at, share_items=item_readers > 1)
+    builder = _Builder(warehouse, as_of, loaded_at, share_lines=item_readers > 1)
     built: list[str] = []
     failed: dict[str, Exception] = {}
     while ready := [name for name in waiting if {*waiting, *failed}.isdisjoint(MODEL_INPUTS[name])]:
@@ -100,24 +106,13 @@ def scratch_build(
 
 
 class _Builder:
-    """Publishes one model at a time. With ``share_items``, the orders are parsed once for all gold tables."""
+    """Publishes one model at a time. With ``share_lines``, the orders are parsed once for all gold tables."""
 
-    def __init__(self, warehouse: Warehouse, as_of: date | None, loaded_at: datetime | None, share_items: bool) -> None:
+    def __init__(self, warehouse: Warehouse, as_of: date | None, loaded_at: datetime | None, share_lines: bool) -> None:
         self._warehouse = warehouse
-        self._share_items = share_items
-        self._computed: dict[str, DataFrame] = {}
-        self._views = {
-            "stg_orders": partial(silver.stg_orders_sql, loaded_at=loaded_at),
-            "stg_products": partial(silver.stg_products_sql, loaded_at=loaded_at),
-            "stg_customers": partial(silver.stg_customers_sql, loaded_at=loaded_at),
-            "int_order_items": self._items_sql,
-        }
-        self._tables = {
-            "dim_customers": partial(gold.dim_customers, as_of=as_of),
-            "dim_products": gold.dim_products,
-            "fct_orders": gold.fct_orders,
-            "mart_revenue_by_category": gold.mart_revenue_by_category,
-        }
+        self._as_of = as_of
+        self._loaded_at = loaded_at
+        self._share_lines = share_lines
 
     def attempt(self, name: str) -> Exception | None:
         """Publish a model, and return its error instead of raising it."""
@@ -130,17 +125,34 @@ class _Builder:
         return None
 
     def _publish(self, name: str) -> None:
-        warehouse, inputs = self._warehouse, MODEL_INPUTS[name]
         if name in LAYER_TABLES["gold"]:
-            warehouse.gold.replace_table(name, self._tables[name](*map(self._rows, inputs)))
-            return
-        tables = [warehouse.layer_of(table).qualified(table) for table in inputs]
-        warehouse.silver.publish_view(name, self._views[name](*tables))
-        if name == "int_order_items" and self._share_items:
-            self._computed[name] = materialize(warehouse.table(name).drop("product_title", "status"))
-
-    def _rows(self, name: str) -> DataFrame:
-        return self._computed[name] if name in self._computed else self._warehouse.table(name)
-
-    def _items_sql(self, orders: str, products: str) -> str:
-        return silver.int_order_items_sql(orders, products, spread_width(self._warehouse.table("raw_orders")))
+            self._warehouse.gold.replace_table(name, self._gold_rows(name))
+        elif name in _STAGING_VIEWS:
+            source = self._warehouse.bronze.qualified(*MODEL_INPUTS[name])
+            self._warehouse.silver.publish_view(name, _STAGING_VIEWS[name](source, self._loaded_at))
+        else:
+            self._warehouse.silver.publish_view(name, self._items_sql())
+            if self._share_lines:
+                self._lines = materialize(self._lines)
+
+    def _items_sql(self) -> str:
+        """The line-item view. While bronze has too few files to keep the cores busy, it spreads the parsing."""
+        orders, products = map(self._warehouse.silver.qualified, MODEL_INPUTS["int_order_items"])
+        if spread_width(self._warehouse.table("raw_orders")):
+            orders = f"(SELECT /*+ REBALANCE */ * FROM {orders})"
+        return silver.int_order_items_sql(f"({silver.order_lines_sql(orders)})", products)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        """The line items before their join with the catalogue, which only the mart has to pay for."""
+        return silver.order_lines(self._warehouse.table("stg_orders"))
+
+    def _gold_rows(self, name: str) -> DataFrame:
+        table = self._warehouse.table
+        if name == "dim_customers":
+            return gold.dim_customers(table("stg_customers"), table("stg_orders"), self._as_of)
+        if name == "dim_products":
+            return gold.dim_products(table("stg_products"), self._lines)
+        if name == "fct_orders":
+            return gold.fct_orders(table("stg_orders"), self._lines, table("dim_customers"))
+        return gold.mart_revenue_by_category(silver.int_order_items(self._lines, table("stg_products")))

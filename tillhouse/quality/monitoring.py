@@ -15,6 +15,7 @@ from tillhouse.functions.sql_text import identifier, literal, literal_table
 from tillhouse.functions.text import is_blank, is_padded
 from tillhouse.ingest.entities import Entity
 from tillhouse.operators.calendar import fill_missing_days, into_trailing_windows
+from tillhouse.operators.distinct import count_ids_and_sum
 from tillhouse.operators.ranking import exact_quantiles
 from tillhouse.operators.stages import materialize, spread
 
@@ -133,7 +134,7 @@ def call_outcomes(responses: Iterable[tuple[Entity, DataFrame]]) -> DataFrame:
 
 def volume_anomalies(orders: DataFrame) -> DataFrame:
     """Each calendar day's order count, judged against the median of the four weeks before it."""
-    daily = orders.where("order_date IS NOT NULL").groupBy("order_date").agg(F.count_distinct("order_id").alias("n"))
+    daily = count_ids_and_sum(orders.where("order_date IS NOT NULL"), ["order_date"], {"n": "order_id"})
     every_day = fill_missing_days(materialize(daily), "order_date").fillna({"n": 0})
     count, baseline = F.col("order_count"), F.col("baseline")
     verdict = (

@@ -36,7 +36,7 @@ def check_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared checks on the rows that a build would store in the gold tables."""
-    return checks.run_checks(ModelFrames(spark, data_dir).table, suite.GOLD_CHECKS)
+    return checks.run_checks(ModelFrames(spark, data_dir, share_lines=True).table, suite.GOLD_CHECKS)
 
 
 def check_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def failed_check_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the silver and gold rows whose values are out of range."""
-    tables = ModelFrames(spark, data_dir).table
+    tables = ModelFrames(spark, data_dir, share_lines=True).table
     return checks.failed_rows(tables, suite.SILVER_CHECKS + suite.GOLD_CHECKS, suite.ROW_KEYS)
 
 
@@ -114,7 +114,7 @@ def source_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month's net revenue between the order fact and the category mart."""
-    models = ModelFrames(spark, data_dir)
+    models = ModelFrames(spark, data_dir, share_lines=True)
     return reconciliation.monthly_net_differences(models.order_facts, models.mart_revenue_by_category)
 
 

@@ -25,7 +25,12 @@ REQUIRED_SETTINGS = {
 
 # These only affect speed, so a value that the cluster or the caller has chosen wins.
 PREFERRED_SETTINGS = {
+    # A join partition that a hot key has swollen is always split, and as soon as it outgrows one task's share.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A join hashes instead of sorting both sides once every partition of one side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Small shuffles often feed costly work per row, which should not end up in a single task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Java's own case mappings follow Unicode too, and spare each executor seconds of loading ICU's tables.
@@ -38,6 +43,8 @@ PREFERRED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
     """Get a configured session. The master and all sizes come from ``spark-submit``."""
@@ -62,6 +69,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream takes per batch, so that it saves its progress while it works off a backlog."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item side by side, and raise the first failure once all ended."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

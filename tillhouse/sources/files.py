@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -27,10 +26,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, uri: str) -> int:
-    """The length of a file that ``DataFrame.inputFiles`` names."""
-    system, location = _resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values, scalars
-from tillhouse.session import scratch_folder
+from tillhouse.session import batch_bytes, scratch_folder
 from tillhouse.sources import files
 
 
@@ -48,7 +48,8 @@ class LandingZone:
 
     def stream(self, entity: str) -> DataFrame:
         """The records of all run dates as their files appear, each with its ``run_date``."""
-        return _with_run_date(self.spark.readStream.text(f"{self.root}/{entity}/????-??-??"))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))
+        return _with_run_date(reader.text(f"{self.root}/{entity}/????-??-??"))
 
 
 def _with_run_date(texts: DataFrame) -> DataFrame:

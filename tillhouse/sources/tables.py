@@ -85,6 +85,14 @@ class VersionedTable:
             for key, folders in self._current().folders.items()
         }
 
+    def is_empty(self) -> bool:
+        """Whether the table has no files."""
+        return not self._current().folders
+
+    def size_in_bytes(self) -> int:
+        """The space that the current rows take."""
+        return sum(files.size_in_bytes(self.spark, folder) for folders in self.folders().values() for folder in folders)
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and failed writes, for the storage's own clean-up."""
         used = {folder.split("/")[1] for folders in self._current().folders.values() for folder in folders}
@@ -95,6 +103,10 @@ class VersionedTable:
         """Replace the whole table."""
         self.prepare_replacement(rows)()
 
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._journal.add(asdict(_Version(self._current().schema)))
+
     def prepare_replacement(self, rows: DataFrame) -> Callable[[], None]:
         """Write the table's next content, and return the function that makes it current."""
         written = self._write(rows)
@@ -163,7 +175,7 @@ class MergingTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store starting rows, unless the table has been written before."""
-        if not self._table.folders():
+        if self._table.is_empty():
             self._table.replace(self._merge(rows))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -177,6 +189,10 @@ class MergingTable:
         """The current row of each key."""
         return self._merge(self._table.read(partitions))
 
+    def last_upserted(self) -> DataFrame:
+        """What the last batch brought, with one row for each key that it touched."""
+        return self._table.last_appended()
+
 
 def _key(partition: Partition) -> str:
     return partition.isoformat() if partition else _NO_DATE

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.ingest.bronze import ORDER_HISTORY, typed_records
 from tillhouse.ingest.entities import ORDERS
+from tillhouse.operators.stages import cached
 from tillhouse.schemas import EVENT_FIELDS, ORDER_MESSAGES, STREAMING_ORDERS
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.jobs import StreamJob, cached, start_stream
+from tillhouse.streaming.jobs import StreamJob, start_stream
 from tillhouse.streaming.messages import parse_messages
 
 log = logging.getLogger(__name__)

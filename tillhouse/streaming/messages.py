@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_values, scalars
 from tillhouse.operators.stages import computed_once, spread_width
 from tillhouse.schemas import EVENT_FIELDS, ORDER_MESSAGES
-from tillhouse.session import configure
+from tillhouse.session import batch_bytes, configure
 from tillhouse.sources import files
 
 # A Kafka message id keeps the partition in its lowest bits and the offset above them.
@@ -32,6 +32,8 @@ def read_messages(spark: SparkSession, path: str, max_files_per_batch: int | Non
     reader = configure(spark).readStream.schema(ORDER_MESSAGES)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if not files.is_file(spark, path):
         return reader.parquet(path)
     # The file source takes no single file, but it does take a pattern that matches one.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import slot_start
 from tillhouse.functions.scalars import finite
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.stages import cached
 from tillhouse.sources.tables import DatePartitioning, VersionedTable
-from tillhouse.streaming.jobs import StreamJob, cached, first_sightings
+from tillhouse.streaming.jobs import StreamJob, first_sightings
 from tillhouse.streaming.messages import accepted_messages
 from tillhouse.streaming.totals import RunningSums
 
@@ -91,7 +92,8 @@ def _moments(orders: DataFrame) -> DataFrame:
 
 def _profiles_by_hour(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """Each profile that the batch needs, as it stood at the start of each hour in which it is needed."""
-    hourly = _moments(orders).groupBy("kind", "id", "hour").agg(*(F.sum(name).alias(f"new_{name}") for name in _MOMENTS))
+    added = (F.sum(name).alias(f"new_{name}") for name in _MOMENTS)
+    hourly = _moments(orders).groupBy("kind", "id", "hour").agg(*added)
     earlier = Window.partitionBy("kind", "id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     known = [(F.zeroifnull(name) + F.zeroifnull(F.sum(f"new_{name}").over(earlier))).alias(name) for name in _MOMENTS]
     return hourly.join(stored, ["kind", "id"], "left").select("kind", "id", "hour", F.struct(*known).alias("profile"))

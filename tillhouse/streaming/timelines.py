@@ -115,7 +115,8 @@ class CustomerSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._log = VersionedTable(spark, f"{folder}/events", ORDER_EVENTS, _BY_EVENT_DAY)
-        schema = "customer_id string, session_start timestamp, session_end timestamp, event_count long, order_count long"
+        counts = "event_count bigint, order_count bigint"
+        schema = f"customer_id string, session_start timestamp, session_end timestamp, {counts}"
         by_last_day = DatePartitioning("day", "to_date(session_end)")
         self._sessions = VersionedTable(spark, f"{folder}/sessions", schema, by_last_day)
 
@@ -131,8 +132,8 @@ class CustomerSessions(StreamJob):
         is_reopened = F.expr("(session_end >= since) IS TRUE")
         reopened = stored.where(is_reopened).select("customer_id", "session_start")
         redone = touched.union(reopened).groupBy("customer_id").agg(F.min("since").alias("since"))
-        events = lookup(self._log.read(_days_from(self._log, redone)).distinct(), redone, "customer_id", "inner")
-        revised = sessionize(events.where("event_time >= since"))
+        events = lookup(self._log.read(_days_from(self._log, redone)), redone, "customer_id", "inner")
+        revised = sessionize(events.where("event_time >= since").drop("since").distinct())
         self._sessions.replace_partitions(revised, days, kept=stored.where(~is_reopened).drop("since"))
 
     def result(self) -> DataFrame:

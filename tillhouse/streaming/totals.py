@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -13,11 +14,15 @@ from tillhouse.functions.text import folded
 from tillhouse.models.gold import or_unknown
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.stages import cached, materialize
 from tillhouse.schemas import EVENT_FIELDS, ORDER_EVENTS
+from tillhouse.session import run_concurrently
 from tillhouse.sources.tables import DatePartitioning, MergingTable, VersionedTable
-from tillhouse.streaming.jobs import StreamJob, cached, first_sightings
+from tillhouse.streaming.jobs import StreamJob, first_sightings
 from tillhouse.streaming.messages import accepted_messages, parse_messages
 
+log = logging.getLogger(__name__)
+
 ON_TIME_WITHIN = timedelta(hours=1)
 TRENDING_PLACES = 5
 ALERT_PERCENT = 5
@@ -79,14 +84,19 @@ class HourlyRevenue(StreamJob):
 
 
 class CategoryRevenue(StreamJob):
-    """Keeps confirmed revenue per day, product category and customer country, however late events come."""
+    """Keeps confirmed revenue per day, product category and customer country, however late events come.
+
+    Categories and countries are those of the staged tables when the job is opened. They are stored once,
+    so that no batch has to clean those tables again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, customers: DataFrame) -> None:
         super().__init__(spark, folder)
         keys = ["event_date date", "product_category string", "country string"]
         self._totals = RunningSums(spark, f"{folder}/totals", keys, _AMOUNT_SUMS)
-        self._categories = products.selectExpr("string(product_id) AS product_id", "category AS product_category")
-        self._countries = customers.select("customer_id", "country")
+        categories = products.selectExpr("string(product_id) AS product_id", "category AS product_category")
+        countries = customers.select("customer_id", "country")
+        self._categories, self._countries = run_concurrently(spark, materialize, [categories, countries])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         confirmed = accepted_messages(messages).where(f"amount > 0 AND {folded('status')} = 'confirmed'")
@@ -145,10 +155,15 @@ class QualityMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._hours.upsert(batch, batch_id)
+        alerts = lookup(self.result().where("alert"), self._hours.last_upserted(), "hour_start", "left_semi")
+        hours, newest = alerts.agg(F.count("*"), F.max("hour_start").cast("string")).first()
+        if hours:
+            log.warning("Batch %d: too many bad messages in %d hours, last at %s", batch_id, hours, newest)
 
     def result(self) -> DataFrame:
         bad, messages = F.col("rejected_rows") + F.col("nonpositive_rows"), F.col("message_rows")
-        return self._hours.read().withColumns({"bad_share": bad / messages, "alert": bad * 100 > messages * ALERT_PERCENT})
+        alert = bad * 100 > messages * ALERT_PERCENT
+        return self._hours.read().withColumns({"bad_share": bad / messages, "alert": alert})
 
 
 def _with_amounts(events: DataFrame) -> DataFrame:
