@@ -8,6 +8,7 @@ from datetime import timedelta
 from tests.support import customer, event, item, messages, moment, order, responses
 
 _BASKET = [item(1, 19.99, 3, total=59.97, discountPercentage=12.5), item(2, 0.05, 1, total=0.05, discountPercentage=50)]
+_NO_ITEMS = [None, "[]", "null", " ", '[{"id": 1', '{"id": 1}']
 
 RAW_ORDERS = [
     *(order(100 + n, 1 + n % 3, f"2025-{1 + n % 12:02d}-{1 + n:02d}", [*_BASKET, item(3 + n % 2)]) for n in range(14)),
@@ -18,7 +19,7 @@ RAW_ORDERS = [
     order(3, 7, "2026-02-02", json.dumps(json.dumps([item(1, -4.0, 2, discountPercentage=120)])), "lost"),
     order(4, 8, "2026-02-03", [item(3, 5.0, 0, total=0), item(3, 5.0, -1, total=-5, extra={"id": 4})], ""),
     order(5, 9, "2026-03-01", [item({"id": 1}, [1], 1), {"ID": 1}], "cancelled"),
-    *(order(6 + n, 9, "2026-03-02", text) for n, text in enumerate([None, "[]", "null", " ", '[{"id": 1', '{"id": 1}'])),
+    *(order(6 + n, 9, "2026-03-02", text) for n, text in enumerate(_NO_ITEMS)),
     order(None, 1, "2026-03-03", [item("x", 1.0, 1.5)]),
     order(20, None, "2026-03-03", [item(1)]),
 ]

@@ -39,6 +39,7 @@ def test_names_start_a_word_after_delimiters_but_not_after_an_apostrophe(spark):
         "\tANNA  o'NEIL 3rd\n": "Anna  O'neil 3rd",
         "a b\tc": "A B\tC",
         "(st.)--x": "(St.)--X",
+        "ÉLODIE øSTER иВАН": "Élodie Øster Иван",
         "": "",
         None: None,
     }
@@ -71,7 +72,8 @@ def test_a_value_that_does_not_convert_fails_with_its_text(spark):
 
 def test_strict_parsing_takes_exactly_one_value(spark):
     refused = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]}', "{'a': 1}", '[{"a": 1}]', "", None]
-    check(spark, json_values.parse_strict("value", "struct<a: int>") + ".a", {' {"a": 1}\n': 1} | dict.fromkeys(refused))
+    parsed = json_values.parse_strict("value", "struct<a: int>")
+    check(spark, f"{parsed}.a", {' {"a": 1}\n': 1} | dict.fromkeys(refused))
 
 
 def test_only_objects_count_as_objects(spark):
@@ -94,7 +96,8 @@ def test_strings_and_numbers_are_taken_as_written(spark):
 
 
 def test_a_member_keeps_its_json_type(spark):
-    check(spark, member("a").json(), {f'{{"a": {value}}}': value for value in ["[1]", '"[1]"', '"x"', "5", '"5"', "{}"]})
+    values = ["[1]", '"[1]"', '"x"', "5", '"5"', "{}"]
+    check(spark, member("a").json(), {f'{{"a": {value}}}': value for value in values})
     check(spark, member("a").scalar(), {'{"a": "[1]"}': "[1]", '{"a": [1]}': None, '{"a": true}': "true"})
 
 
@@ -112,7 +115,8 @@ def test_literals_survive_quotes_and_backslashes(spark):
 def test_discounted_totals_equal_decimal_arithmetic(spark):
     draw = random.Random(1)
     lines = [("1.005", 1, "0"), ("0.05", 1, "50"), ("0.05", -1, "50"), ("2.675", 1, "0"), ("99999999.99", 999, "12.5")]
-    lines += [(f"{draw.randint(-99, 9999) / 100}", draw.randint(0, 9), f"{draw.randint(0, 240) / 2}") for _ in range(5000)]
+    for _ in range(5000):
+        lines.append((f"{draw.randint(-99, 9999) / 100}", draw.randint(0, 9), f"{draw.randint(0, 240) / 2}"))
     rows = [(place, float(price), units, float(off)) for place, (price, units, off) in enumerate(lines)]
     priced = frame(spark, "place bigint, price double, units bigint, off double", rows).selectExpr(
         "place", discounted_total("price", "units", "off")

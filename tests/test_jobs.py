@@ -9,11 +9,14 @@ import pytest
 from tests import awkward_shop
 from tests.support import day, event, frame, item, messages, new_namespaces, order, responses, rows_of, write_dataset
 from tillhouse import cli
+from tillhouse.incremental.daily import DailyMerge
 from tillhouse.plans.build import BuildError, build_models, open_warehouse, scratch_build
 from tillhouse.plans.daily import DailyBatch
 from tillhouse.schemas import RAW_ORDERS
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.tables import VersionedTable
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.registry import open_job
 
 FIRST, SECOND = "2026-04-01", "2026-04-02"
 
@@ -46,7 +49,8 @@ def test_views_follow_bronze_and_tables_wait_for_the_next_build(spark, awkward_d
     warehouse.bronze.replace_table("raw_orders", frame(spark, RAW_ORDERS, [order(1, items=[item(5, quantity=7)])]))
     assert rows_of(warehouse.table("int_order_items"), "product_title") == [("Twin",)]
     assert rows_of(warehouse.table("dim_products"), "total_units_sold") == sold_before
-    assert build_models(warehouse, ["dim_products"]) == ["stg_orders", "stg_products", "int_order_items", "dim_products"]
+    built = build_models(warehouse, ["dim_products"])
+    assert built == ["stg_orders", "stg_products", "int_order_items", "dim_products"]
     assert max(rows_of(warehouse.table("dim_products"), "total_units_sold")) == (7,)
 
 
@@ -112,3 +116,22 @@ def test_the_stages_run_as_separate_commands(spark, tmp_path, capsys):
 def test_the_query_command_writes_its_result(spark, awkward_dir, tmp_path):
     assert run_command("query", "check_duplicate_orders", "--data", awkward_dir, "--output", tmp_path / "out") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 3)]
+
+
+def test_the_commands_that_keep_tables_of_their_own(spark, tmp_path):
+    data, landing, tables = sound_shop(tmp_path / "input"), tmp_path / "landing", tmp_path / "tables"
+    inbox = write_dataset(tmp_path / "inbox", order_messages=messages(event("a"), event("a")))
+    root = tmp_path / "warehouse"
+    commands = [
+        ("merge", "--data", data, "--tables", tables, "--run-date", FIRST),
+        ("extract", "--data", data, "--landing", landing, "--run-date", SECOND),
+        ("backfill", "--landing", landing, "--tables", tables, "--run-date", SECOND),
+        ("stream", "--messages", f"{inbox}/order_messages.parquet", "--warehouse", root),
+        ("stream", "--job", "dedup", "--messages", f"{inbox}/order_messages.parquet", "--warehouse", root),
+        ("compact", "--warehouse", root, "--tables", tables),
+    ]
+    assert [run_command(*command) for command in commands] == len(commands) * [0]
+    assert rows_of(DailyMerge(spark, str(tables)).facts.read(), "order_id") == [(1,)]
+    assert rows_of(VersionedTable(spark, f"{tables}/order_history").read(), "order_id") == [(2,)]
+    assert rows_of(VersionedTable(spark, f"{tables}/order_events").read(), "order_id", "copies") == [("a", 2)]
+    assert open_job("dedup", Warehouse(spark, str(root), new_namespaces())).result().count() == 1

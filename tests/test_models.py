@@ -103,10 +103,12 @@ def test_customers_match_user_ids_as_exact_text_and_age_by_calendar_year(spark):
 
 
 def test_an_unsold_product_has_zero_totals_and_no_averages(spark):
-    lines = silver.order_lines(orders_of(spark, order(1, items=[item(1, 1.0, 2, discountPercentage=50), item(1, 2.01)])))
+    items = [item(1, 1.0, 2, discountPercentage=50), item(1, 2.01)]
+    lines = silver.order_lines(orders_of(spark, order(1, items=items)))
     dimension = gold.dim_products(products_of(spark, {"product_id": 1}, {"product_id": 2}), lines)
-    columns = ("orders_containing_product", "total_units_sold", "total_revenue", "avg_selling_price", "avg_discount_pct")
-    assert rows_of(dimension, *columns) == [(0, 0, 0.0, None, None), (1, 3, 3.01, 1.51, 50.0)]
+    columns = ("orders_containing_product", "total_units_sold", "total_revenue")
+    averages = ("avg_selling_price", "avg_discount_pct")
+    assert rows_of(dimension, *columns, *averages) == [(0, 0, 0.0, None, None), (1, 3, 3.01, 1.51, 50.0)]
 
 
 def test_each_copy_of_an_order_carries_the_lines_of_all_copies(spark):
@@ -136,4 +138,9 @@ def test_the_mart_has_a_null_month_and_guards_against_zero_divisors(spark):
     items = silver.int_order_items(silver.order_lines(orders), products)
     mart = gold.in_report_order(gold.mart_revenue_by_category(items))
     shown = mart.select("month", "product_category", "revenue_per_unit", "pct_of_monthly_revenue").collect()
-    assert shown == [(2, "toys", None, None), (1, "unknown", 2.0, 66.67), (1, "toys", 1.0, 33.33), (None, "toys", 3.0, 100.0)]
+    assert shown == [
+        (2, "toys", None, None),
+        (1, "unknown", 2.0, 66.67),
+        (1, "toys", 1.0, 33.33),
+        (None, "toys", 3.0, 100.0),
+    ]

@@ -46,7 +46,8 @@ def test_the_suite_declares_49_different_checks():
 
 def test_a_table_that_cannot_be_read_does_not_stop_the_other_checks(spark, awkward_dir):
     warehouse = scratch_build(Dataset(spark, awkward_dir), ["stg_products"])
-    result = suite.run_suite(warehouse, [checks.unique(name, "product_id") for name in ("stg_products", "dim_products")])
+    unique_ids = [checks.unique(name, "product_id") for name in ("stg_products", "dim_products")]
+    result = suite.run_suite(warehouse, unique_ids)
     assert rows_of(result.report, "table_name", "failures", "outcome") == [
         ("dim_products", None, "error"),
         ("stg_products", 0, "pass"),

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, estimates, identity, revenue
+from tillhouse.analytics import baskets, customers, estimates, funnel, identity, revenue
 from tillhouse.models.frames import ModelFrames
 from tillhouse.periods import REPORTING_DATE
 from tillhouse.session import scratch_folder
@@ -23,6 +23,12 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.category_growth(ModelFrames(spark, data_dir).mart_revenue_by_category)
 
 
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue from month to month, split into volume, price and range."""
+    models = ModelFrames(spark, data_dir)
+    return revenue.revenue_bridge(models.order_lines, models.stg_products)
+
+
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the highest net revenue in each category and month."""
     models = ModelFrames(spark, data_dir)
@@ -56,6 +62,11 @@ def unified_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.unified_sales(models.order_lines, models.table("streaming_orders"))
 
 
+def order_confirmation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many pending stream orders were confirmed, cancelled or left open, and how fast."""
+    return funnel.order_funnel(ModelFrames(spark, data_dir).table("streaming_orders"))
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's lifetime spend, average order value, lost revenue and favourite category."""
     return customers.lifetime_value(ModelFrames(spark, data_dir).int_order_items)

@@ -14,7 +14,7 @@ from tillhouse.operators.calendar import fill_missing_days, into_trailing_window
 from tillhouse.operators.distinct import count_ids_and_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_key, running_totals, top_per_group
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.stages import materialize, materialize_and_measure
 
 # The percentage of all revenue that the products ranked ahead must stay below, for each class but C.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -60,6 +60,43 @@ def category_growth(mart: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category's net revenue differs from the month before, in three effects that add up exactly.
+
+    A product with a positive number of units in both months has a ``volume_effect``, its extra units at
+    the earlier net price, and the rest of its change is a ``price_effect``. The change of any other
+    product, which came or went, is a ``range_effect``.
+    """
+    monthly = (
+        lines.where("order_date IS NOT NULL AND unit_price IS NOT NULL AND quantity IS NOT NULL")
+        .groupBy(month_start(), "product_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(money.cents("discounted_line_total")).alias("net"))
+    )
+    monthly, months = materialize_and_measure(monthly, first=F.min("month_start"), last=F.max("month_start"))
+    figures = ("units", "net", "units_before", "net_before")
+    both = "stack(2, month_start, units, net, 0L, 0D, add_months(month_start, 1), 0L, 0D, units, net)"
+    paired = (
+        monthly.selectExpr("product_id", f"{both} AS (month_start, {', '.join(figures)})")
+        .where((F.col("month_start") > months["first"]) & (F.col("month_start") <= months["last"]))
+        .groupBy("month_start", "product_id")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )
+    stayed, change = F.expr("units > 0 AND units_before > 0"), F.expr("net - net_before")
+    volume = F.when(stayed, F.expr("round((units - units_before) * net_before / units_before)"))
+    amounts = {
+        "previous_net": F.col("net_before"),
+        "volume_effect": volume,
+        "price_effect": change - volume,
+        "range_effect": F.when(~stayed, change),
+        "net_revenue": F.col("net"),
+    }
+    return (
+        lookup(paired, products.selectExpr("product_id", "category AS product_category"), "product_id")
+        .groupBy("month_start", or_unknown("product_category"))
+        .agg(*((F.zeroifnull(F.sum(amount)) / 100).alias(name) for name, amount in amounts.items()))
+    )
+
+
 def top_products(lines: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
     """The products with the highest net revenue in each month and category."""
     sales = (

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import silver
+from tillhouse.operators.history import versions
+from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.stages import materialize_and_measure
 from tillhouse.sources.tables import VersionedTable
 
@@ -14,6 +16,8 @@ PRICE_HISTORY = (
     "valid_from date, valid_to date, is_current boolean"
 )
 
+_TRACKED = ("price", "category")
+
 
 def daily_catalogues(records: DataFrame) -> DataFrame:
     """One staged row per run date and product, from bronze product rows that carry their run date."""
@@ -32,29 +36,10 @@ class PriceHistory:
         Each stored version stands in as a listing on its first day, and a version starts wherever a
         listing differs from the one before. A run date that is applied again therefore adds nothing.
         """
-        stored = self.table.read().selectExpr("product_id", "valid_from", "price", "category", "false AS is_new")
-        listed = catalogues.selectExpr("product_id", "run_date AS valid_from", "price", "category", "true AS is_new")
-        in_time = Window.partitionBy("product_id").orderBy("valid_from", "is_new")
-        values = F.struct("price", "category")
-        starts = (
-            stored.union(listed)
-            .withColumn("is_overruled", F.lead("valid_from").over(in_time).eqNullSafe(F.col("valid_from")))
-            .where("NOT is_overruled")
-            .withColumn("is_unchanged", F.lag(values).over(in_time).eqNullSafe(values))
-            .where("NOT is_unchanged")
-        )
-        valid_to = F.lead("valid_from").over(in_time)
-        self.table.replace(
-            starts.select(
-                "product_id",
-                F.row_number().over(in_time).cast("long").alias("version_no"),
-                "price",
-                "category",
-                "valid_from",
-                valid_to.alias("valid_to"),
-                valid_to.isNull().alias("is_current"),
-            )
-        )
+        stored = self.table.read().selectExpr("product_id", "valid_from", *_TRACKED, "true AS is_stored")
+        listed = catalogues.selectExpr("product_id", "run_date AS valid_from", *_TRACKED, "false AS is_stored")
+        listings = first_per_key(stored.union(listed), ["product_id", "valid_from"], ["is_stored"])
+        self.table.replace(versions(listings, "product_id", _TRACKED))
 
 
 def catalogue_changes(catalogues: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import money
+from tillhouse.functions.dates import month_start
 from tillhouse.ingest.extract import ORIGIN
 from tillhouse.models import gold, silver
 from tillhouse.operators.joins import lookup
@@ -26,6 +28,22 @@ def order_changes(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return materialize(first_per_key(staged, [*per, "order_id"], [F.desc(column) for column in ORIGIN]))
 
 
+def restatements(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """By how much :func:`order_changes` would move the net revenue of each month of the staged ``orders``.
+
+    An amended order takes its ``replaced_net`` out of its old month and brings its ``amended_net`` to its
+    new one. ``new_net`` comes from orders that were not known. Only the changed orders are parsed.
+    """
+    replaced = materialize(_replaced(orders, changes).withColumn("effect", F.lit("replaced")))
+    known = replaced.select("order_id", F.lit("amended").alias("effect")).distinct()
+    incoming = lookup(changes.select(*orders.columns), known, "order_id").fillna({"effect": "new"})
+    lines = silver.order_lines(replaced.unionByName(incoming), carry=["effect"])
+    net = F.col("discounted_line_total")
+    effects = {f"{effect}_net": F.when(F.col("effect") == effect, net) for effect in ("new", "amended", "replaced")}
+    effects["net_change"] = F.when(F.col("effect") == "replaced", -net).otherwise(net)
+    return lines.groupBy(month_start()).agg(*(money.total_or_zero(part).alias(name) for name, part in effects.items()))
+
+
 def in_months(day: str, months: Collection[Partition]) -> Column:
     """Whether ``day`` lies in one of ``months``, with None for the null month. A scan can skip files by it."""
     ranges = (f"{day} >= DATE '{month}' AND {day} <= last_day(DATE '{month}')" for month in months if month)
@@ -100,6 +118,10 @@ class RevenueMartTable:
         return months
 
 
+def _replaced(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    return lookup(orders, changes.select("order_id"), "order_id", "left_semi")
+
+
 def _without(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return lookup(orders, changes.select("order_id"), "order_id", "left_anti")
 
@@ -110,5 +132,5 @@ def _overlaid(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _touched_months(orders: DataFrame, changes: DataFrame) -> set[Partition]:
     """The months of the changes and of the rows that they replace."""
-    replaced = lookup(orders, changes.select("order_id"), "order_id", "left_semi")
-    return BY_ORDER_MONTH.partitions_of(replaced.select("order_date").union(changes.select("order_date")))
+    dates = _replaced(orders, changes).select("order_date").union(changes.select("order_date"))
+    return BY_ORDER_MONTH.partitions_of(dates)

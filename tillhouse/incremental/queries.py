@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.incremental.addresses import address_history
 from tillhouse.incremental.catalogue import PriceHistory, catalogue_changes, daily_catalogues
 from tillhouse.incremental.compaction import compact_stream_orders
-from tillhouse.incremental.orders import OrderFactTable, RevenueMartTable, in_months, order_changes
+from tillhouse.incremental.orders import OrderFactTable, RevenueMartTable, in_months, order_changes, restatements
 from tillhouse.incremental.upserts import UpsertedTable, current_customers, current_products
 from tillhouse.ingest.bronze import typed_responses
 from tillhouse.ingest.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
@@ -54,6 +55,19 @@ def mart_late_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.in_report_order(mart.table.read().withColumn("refreshed", in_months("month_start", months)))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much the new and amended orders of all run dates move each month's net revenue."""
+    changes = order_changes(typed_responses(Dataset(spark, data_dir), ORDERS))
+    return restatements(ModelFrames(spark, data_dir).stg_orders, changes)
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each customer's cities and countries with validity dates, from stored and incoming profiles."""
+    dataset = Dataset(spark, data_dir)
+    stored = dataset.table(CUSTOMERS.bronze_table)
+    return address_history(stored.union(typed_responses(dataset, CUSTOMERS).select(*stored.columns)))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history of prices and categories over all run dates."""
     history = PriceHistory(spark, scratch_folder(spark, "price-history"))

@@ -64,10 +64,12 @@ def stg_products_sql(
     return _first_per_key(cleaned, [*per, "product_id"], _ascending(PRODUCT_ATTRIBUTES), loaded_at)
 
 
-def stg_customers_sql(raw_customers: str, loaded_at: datetime | None = None, carry: Sequence[str] = ()) -> str:
+def stg_customers_sql(
+    raw_customers: str, loaded_at: datetime | None = None, carry: Sequence[str] = (), per: Sequence[str] = ()
+) -> str:
     """Each customer's newest cleaned profile that has an email. Ties go to the smallest row."""
     cleaned = f"""
-        SELECT {_leading(carry)} customer_id, first_name, last_name,
+        SELECT {_leading([*per, *carry])} customer_id, first_name, last_name,
                first_name || ' ' || last_name AS full_name,
                {folded("email")} AS email,
                {trimmed("phone")} AS phone,
@@ -85,7 +87,7 @@ def stg_customers_sql(raw_customers: str, loaded_at: datetime | None = None, car
         )
     """
     newest_first = f"registered_at DESC NULLS LAST, {_ascending(CUSTOMER_ATTRIBUTES)}"
-    return _first_per_key(cleaned, ["customer_id"], newest_first, loaded_at)
+    return _first_per_key(cleaned, [*per, "customer_id"], newest_first, loaded_at)
 
 
 def order_lines_sql(orders: str, carry: Sequence[str] = ()) -> str:
@@ -132,9 +134,11 @@ def stg_products(
     return over_frames(stg_products_sql, raw_products, loaded_at=loaded_at, carry=carry, per=per)
 
 
-def stg_customers(raw_customers: DataFrame, loaded_at: datetime | None = None, carry: Sequence[str] = ()) -> DataFrame:
-    """Clean bronze customer profiles and keep each customer's newest."""
-    return over_frames(stg_customers_sql, raw_customers, loaded_at=loaded_at, carry=carry)
+def stg_customers(
+    raw_customers: DataFrame, loaded_at: datetime | None = None, carry: Sequence[str] = (), per: Sequence[str] = ()
+) -> DataFrame:
+    """Clean bronze customer profiles and keep each customer's newest, within the columns ``per`` if given."""
+    return over_frames(stg_customers_sql, raw_customers, loaded_at=loaded_at, carry=carry, per=per)
 
 
 def order_lines(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

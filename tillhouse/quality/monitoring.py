@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 from fractions import Fraction
 from functools import reduce
 
@@ -18,9 +18,12 @@ from tillhouse.operators.calendar import fill_missing_days, into_trailing_window
 from tillhouse.operators.distinct import count_ids_and_sum
 from tillhouse.operators.ranking import exact_quantiles
 from tillhouse.operators.stages import materialize, spread
+from tillhouse.quality.checks import ERROR, PASS, WARN
 
 BASELINE_DAYS = 28
 LATE_AFTER = timedelta(hours=1)
+STALE_WARNING = timedelta(days=1)
+STALE_ERROR = timedelta(days=7)
 
 # Text longer than a SHA-256 digest in hexadecimal goes through the shuffle as that digest.
 _DIGEST_LENGTH = 64
@@ -132,6 +135,29 @@ def call_outcomes(responses: Iterable[tuple[Entity, DataFrame]]) -> DataFrame:
     return counts.withColumn("call_share", F.col("call_count") / all_calls)
 
 
+def freshness(clocks: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """How old each table's newest row is at the end of the day ``as_of``, and whether that is too old.
+
+    ``clocks`` maps each table's name to its one column of timestamps. Rows from the future are counted but
+    cannot make a table look fresh.
+    """
+    now = F.date_add(F.lit(as_of), 1).cast("timestamp")
+    newest = F.col("newest")
+    measured = (
+        clock.toDF("time").select(
+            F.lit(name).alias("table_name"),
+            F.lit(clock.columns[0]).alias("column_name"),
+            F.count_if(F.col("time").isNull()).alias("untimed_rows"),
+            F.count_if(F.col("time") >= now).alias("future_rows"),
+            F.max(F.when(F.col("time") < now, F.col("time"))).alias("newest"),
+        )
+        for name, clock in clocks.items()
+    )
+    outcome = F.when(newest >= now - STALE_WARNING, PASS).when(newest >= now - STALE_ERROR, WARN).otherwise(ERROR)
+    age_hours = F.timestamp_diff("HOUR", newest, now)
+    return reduce(DataFrame.union, measured).withColumns({"age_hours": age_hours, "outcome": outcome})
+
+
 def volume_anomalies(orders: DataFrame) -> DataFrame:
     """Each calendar day's order count, judged against the median of the four weeks before it."""
     daily = count_ids_and_sum(orders.where("order_date IS NOT NULL"), ["order_date"], {"n": "order_id"})

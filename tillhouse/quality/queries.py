@@ -18,7 +18,7 @@ from tillhouse.operators.stages import spread
 from tillhouse.periods import REPORTING_DATE
 from tillhouse.plans.build import scratch_build
 from tillhouse.quality import checks, monitoring, reconciliation, rejects, suite
-from tillhouse.schemas import BRONZE_SCHEMAS
+from tillhouse.schemas import BRONZE_SCHEMAS, TIME_COLUMNS
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.warehouse import LAYER_OF, Warehouse
@@ -137,6 +137,13 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.column_profile({name: dataset.table(name) for name in BRONZE_SCHEMAS})
 
 
+def source_freshness(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Tell how old the newest row of each timed input table is, and warn where a feed has gone quiet."""
+    dataset = Dataset(spark, data_dir)
+    clocks = {name: dataset.table(name).select(column) for name, column in TIME_COLUMNS.items()}
+    return monitoring.freshness(clocks, as_of)
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days whose order volume is far from the recent norm."""
     return monitoring.volume_anomalies(ModelFrames(spark, data_dir).stg_orders)

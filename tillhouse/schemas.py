@@ -34,3 +34,11 @@ INPUT_SCHEMAS = BRONZE_SCHEMAS | {
     "product_responses": RESPONSES,
     "customer_responses": RESPONSES,
 }
+
+# The column that tells how recent a row is, for the input tables that have one.
+TIME_COLUMNS = {
+    "raw_orders": "date",
+    "raw_customers": "registered_at",
+    "streaming_orders": "ingested_at",
+    "order_messages": "publish_time",
+}
