@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import customer, day, frame, item, moment, order, rows_of
 from tillhouse.models import gold, silver
+from tillhouse.operators.stages import cached
 from tillhouse.schemas import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
 
 
@@ -144,3 +145,9 @@ def test_the_mart_has_a_null_month_and_guards_against_zero_divisors(spark):
         (1, "toys", 1.0, 33.33),
         (None, "toys", 3.0, 100.0),
     ]
+
+
+def test_a_model_leaves_its_cached_input_cached(spark):
+    with cached(frame(spark, RAW_ORDERS, [order(1)])) as raw_orders:
+        silver.stg_orders(raw_orders)
+        assert raw_orders.storageLevel.useMemory

@@ -64,7 +64,10 @@ def test_a_table_can_change_its_columns(spark, warehouse):
 
 
 def test_intermediate_results_lie_in_the_clusters_checkpoint_folder(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+    ):
         stored = materialize(spark.range(3))
     assert all(str(tmp_path) in path for path in stored.inputFiles())
     assert stored.count() == 3

@@ -27,6 +27,8 @@ from tillhouse.duckdb_statements import standalone_statement
 from tillhouse.plans.build import scratch_build
 from tillhouse.schemas import ORDER_MESSAGES, STREAMING_ORDERS
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.tables import AppendOnlyTable
+from tillhouse.streaming.jobs import start_stream
 from tillhouse.streaming.messages import from_kafka, parse_messages, read_messages
 from tillhouse.streaming.registry import open_job
 from tillhouse.streaming.suspicion import SuspiciousOrders
@@ -180,3 +182,10 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     converted = from_kafka(frame(spark, "partition bigint, offset bigint, timestamp timestamp, value binary", rows))
     assert converted.dtypes == frame(spark, ORDER_MESSAGES, []).dtypes
     assert converted.select("message_id").distinct().count() == 4
+
+
+def test_a_stream_with_new_progress_adds_to_the_table_instead_of_replacing_batches(spark, inbox, tmp_path):
+    table, stream = AppendOnlyTable(spark, str(tmp_path / "table"), ORDER_MESSAGES), inbox.deliver(messages("a"))
+    for progress in ("first", "first", "second"):
+        start_stream(stream.writeStream.foreachBatch(table.append), str(tmp_path / progress)).awaitTermination()
+    assert table.read().count() == 2

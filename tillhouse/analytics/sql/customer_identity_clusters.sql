@@ -1,9 +1,11 @@
 WITH RECURSIVE accounts AS (
     SELECT customer_id, email, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM stg_customers
 ), links AS MATERIALIZED (
-    SELECT a.customer_id AS source, b.customer_id AS target FROM accounts AS a JOIN accounts AS b USING (email) WHERE email <> ''
+    SELECT a.customer_id AS source, b.customer_id AS target FROM accounts AS a JOIN accounts AS b USING (email)
+    WHERE email <> ''
     UNION
-    SELECT a.customer_id, b.customer_id FROM accounts AS a JOIN accounts AS b USING (digits) WHERE trim(digits, '0') <> ''
+    SELECT a.customer_id, b.customer_id FROM accounts AS a JOIN accounts AS b USING (digits)
+    WHERE trim(digits, '0') <> ''
 ), reachable AS (
     SELECT customer_id, customer_id AS other FROM accounts
     UNION

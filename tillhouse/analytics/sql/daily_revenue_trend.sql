@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date FROM exact_lines
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+    FROM exact_lines
 ), daily AS (
     SELECT order_date, count(DISTINCT order_id) AS order_count, coalesce(sum(net), 0) AS net
     FROM days LEFT JOIN exact_lines USING (order_date) GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH total AS (SELECT count(DISTINCT order_id) AS n, greatest(5, n / 1000) AS needed FROM basket_members),
 twos AS (
-    SELECT order_id, [a.product_id, b.product_id] AS ids FROM basket_members AS a JOIN basket_members AS b USING (order_id)
+    SELECT order_id, [a.product_id, b.product_id] AS ids
+    FROM basket_members AS a JOIN basket_members AS b USING (order_id)
     WHERE b.product_id > a.product_id
     QUALIFY count(*) OVER (PARTITION BY a.product_id, b.product_id) >= (SELECT needed FROM total)
 ), threes AS (

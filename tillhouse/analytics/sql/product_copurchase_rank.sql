@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT a.product_id AS source, b.product_id AS target, count(*) / sum(count(*)) OVER (PARTITION BY a.product_id) AS share
+    SELECT a.product_id AS source, b.product_id AS target,
+           count(*) / sum(count(*)) OVER (PARTITION BY a.product_id) AS share
     FROM basket_members AS a JOIN basket_members AS b ON a.order_id = b.order_id AND a.product_id <> b.product_id
     GROUP BY a.product_id, b.product_id
 ), ranks AS (

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as a SQL string literal, in which Spark substitutes no ``${variable}`` either."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 
@@ -39,7 +39,8 @@ def over_frames(definition: Callable[..., str], *frames: DataFrame, **options: o
     names = [f"frame_{uuid4().hex}" for _ in frames]
     try:
         for name, frame in zip(names, frames, strict=True):
-            frame.createTempView(name)
+            # Dropping a view uncaches its plan. The filter keeps that from being the caller's own.
+            frame.where("true").createTempView(name)
         return spark.sql(definition(*names, **options))
     finally:
         for name in names:

@@ -7,7 +7,7 @@ WITH totals AS (
 SELECT order_id, user_id AS customer_id, user_id::VARCHAR AS customer_id_str, order_date,
        year(order_date) AS order_year, month(order_date) AS order_month, dayofweek(order_date) + 1 AS order_day_of_week,
        status,
-       coalesce(MAP {'delivered': 'completed', 'shipped': 'completed', 'cancelled': 'failed', 'returned': 'failed'}[status],
-                'in_progress') AS status_group,
+       CASE status WHEN 'delivered' THEN 'completed' WHEN 'shipped' THEN 'completed'
+                   WHEN 'cancelled' THEN 'failed' WHEN 'returned' THEN 'failed' ELSE 'in_progress' END AS status_group,
        totals.* EXCLUDE (order_id)
 FROM stg_orders LEFT JOIN totals USING (order_id)

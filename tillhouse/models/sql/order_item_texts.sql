@@ -16,5 +16,6 @@ WITH unwrapped AS (
     ] AS texts
     FROM items
 )
-SELECT * EXCLUDE (texts), texts[1] AS id, texts[2] AS quantity, texts[3] AS price, texts[4] AS total, texts[5] AS discount
+SELECT * EXCLUDE (texts), texts[1] AS id, texts[2] AS quantity, texts[3] AS price, texts[4] AS total,
+       texts[5] AS discount
 FROM scalars

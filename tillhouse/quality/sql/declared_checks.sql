@@ -11,7 +11,8 @@ FROM (VALUES
     ('stg_orders', 'order_id', 'not_null unique', 'error', NULL),
     ('stg_orders', 'user_id', 'not_null', 'error', NULL),
     ('stg_orders', 'products', 'not_null', 'error', NULL),
-    ('stg_orders', 'status', 'accepted_values', 'error', 'pending processing shipped delivered cancelled returned unknown'),
+    ('stg_orders', 'status', 'accepted_values', 'error',
+        'pending processing shipped delivered cancelled returned unknown'),
     ('stg_products', 'product_id', 'not_null unique', 'error', NULL),
     ('stg_products', 'category', 'not_null', 'error', NULL),
     ('stg_products', 'price', 'not_null expression', 'error', NULL),

@@ -10,7 +10,8 @@ WITH unwrapped AS (
     UNION ALL
     SELECT order_id, user_id, item_position, unnest(CASE WHEN json_type(item) = 'OBJECT' THEN [
         CASE WHEN id IS NULL THEN 'no_id' WHEN NOT regexp_full_match(id, '[+-]?\d+') THEN 'bad_id' END,
-        CASE WHEN quantity IS NULL THEN 'no_quantity' WHEN NOT regexp_full_match(quantity, '[+-]?\d+') THEN 'bad_quantity' END,
+        CASE WHEN quantity IS NULL THEN 'no_quantity'
+             WHEN NOT regexp_full_match(quantity, '[+-]?\d+') THEN 'bad_quantity' END,
         CASE WHEN isfinite(try_cast(price AS DOUBLE)) IS NOT TRUE THEN 'no_price' END
     ] ELSE ['not_object'] END)
     FROM order_item_texts

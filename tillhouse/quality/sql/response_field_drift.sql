@@ -12,5 +12,6 @@ WITH fields AS (
     FROM fields GROUP BY ALL
 )
 SELECT * EXCLUDE (first_run_date),
-       run_date > first_run_date AND run_date = min(run_date) OVER (PARTITION BY entity, field_name, json_type) AS is_new
+       run_date > first_run_date
+           AND run_date = min(run_date) OVER (PARTITION BY entity, field_name, json_type) AS is_new
 FROM counted

@@ -43,6 +43,8 @@ PREFERRED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_MIN_CLUSTER_PARTITIONS = 200
+_PARTITIONS_PER_CORE = 4
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
@@ -53,9 +55,9 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session and return it."""
-    preferred = dict(PREFERRED_SETTINGS)
-    if _runs_on_one_machine(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if _runs_on_one_machine(spark) else max(_MIN_CLUSTER_PARTITIONS, _PARTITIONS_PER_CORE * cores)
+    preferred = PREFERRED_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)

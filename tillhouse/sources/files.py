@@ -51,17 +51,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+def draft_of(path: str) -> str:
+    """A new name beside ``path`` that Spark's readers treat as hidden."""
+    return f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Let a finished file or folder appear at ``path`` all at once. Nothing that exists is ever replaced."""
     system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
-    stream = system.create(draft, False)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = draft_of(path)
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    publish(spark, draft, path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -3,6 +3,9 @@
 Spark's overwrite mode deletes before it writes, so a failed job would leave no table, and a job could
 not read the table that it rewrites. Here every change is written to a new folder first. It takes effect
 with one journal entry that lists the folders which make up the table from then on.
+
+A batch that a stream replays is written again but not added again, because a stream only saves its state
+once all rows of the batch have been consumed.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import files
@@ -127,7 +130,6 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a stream's batch, unless that batch was added before."""
-        # A replayed batch is written too: a stream only saves its state once all its rows are consumed.
         written, version = self._write(rows), self._current()
         if batch_id > version.last_batch_id:
             version.last_batch_id, version.last_batch_folders = batch_id, list(written.values())
@@ -160,6 +162,31 @@ class VersionedTable:
         return _Version(**entry) if entry else _Version(self._schema)
 
 
+class AppendOnlyTable:
+    """A plain folder of Parquet files to which a stream adds one subfolder per batch, whole and once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self.path = path
+        self.schema = schema
+        files.make_folder(spark, path)
+
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Add the rows of the running stream's batch, unless that batch was added before, and count them."""
+        # A stream that has lost its saved progress numbers its batches from 0 again, but under a new id.
+        stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        folder = f"{self.path}/batch-{batch_id:010d}-{stream_id}"
+        draft, counter = files.draft_of(folder), Observation()
+        rows.observe(counter, F.count("*").alias("rows")).write.parquet(draft)
+        if not files.exists(self._spark, folder):
+            files.publish(self._spark, draft, folder)
+        return counter.get["rows"]
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        return self._spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+
 class MergingTable:
     """A table with one row per key that a stream upserts into without rewriting it for every batch.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from tillhouse.ingest.entities import ORDERS
 from tillhouse.operators.stages import cached
 from tillhouse.schemas import EVENT_FIELDS, ORDER_MESSAGES, STREAMING_ORDERS
 from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.tables import AppendOnlyTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.jobs import StreamJob, start_stream
 from tillhouse.streaming.messages import parse_messages
@@ -31,15 +32,16 @@ _SCHEMAS = {
 class OrderIngestion(StreamJob):
     """Appends accepted messages to the bronze stream table, and rejected ones to a quarantine table.
 
-    Both tables are created if they are missing. Every batch has a folder of its own in each, so a batch
-    that is replayed after a crash rewrites its own rows instead of adding them again.
+    Both tables are created if they are missing. Each remembers its batches, so a crash between the two
+    writes neither loses nor repeats a row.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse.spark, warehouse.bronze.folder("order_stream"))
         self._bronze = warehouse.bronze
-        for name, schema in _SCHEMAS.items():
-            self._bronze.create_if_missing(name, f"{self.folder}/{name}", schema)
+        self._tables = {name: AppendOnlyTable(self.spark, f"{self.folder}/{name}", _SCHEMAS[name]) for name in _SCHEMAS}
+        for name, table in self._tables.items():
+            self._bronze.create_if_missing(name, table.path, table.schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         parsed = parse_messages(messages).withColumn("ingested_at", F.current_timestamp())
@@ -49,8 +51,8 @@ class OrderIngestion(StreamJob):
         with cached(batch):
             accepted = batch.where("reason IS NULL").select(*EVENT_FIELDS, "ingested_at")
             rejected = batch.where("reason IS NOT NULL").drop(*EVENT_FIELDS)
-            stored = self._append(ORDERS_TABLE, accepted, batch_id)
-            quarantined = self._append(DEAD_LETTERS_TABLE, rejected.hint("rebalance"), batch_id)
+            stored = self._tables[ORDERS_TABLE].append(accepted, batch_id)
+            quarantined = self._tables[DEAD_LETTERS_TABLE].append(rejected.hint("rebalance"), batch_id)
         for name in _SCHEMAS:
             self.spark.catalog.refreshTable(self._bronze.qualified(name))
         log.info("Batch %d: stored %d orders, quarantined %d messages", batch_id, stored, quarantined)
@@ -62,12 +64,6 @@ class OrderIngestion(StreamJob):
         """The rejected messages with their original bytes, the reason and the time of ingestion."""
         return self._bronze.table(DEAD_LETTERS_TABLE)
 
-    def _append(self, name: str, rows: DataFrame, batch_id: int) -> int:
-        counter = Observation()
-        counted = rows.observe(counter, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch-{batch_id:010d}")
-        return counter.get["rows"]
-
 
 class LandedOrderStream:
     """Appends the order files of a landing zone to a bronze history as they appear, each file once."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.schemas import EVENT_FIELDS, ORDER_EVENTS
-from tillhouse.sources.tables import MergingTable, VersionedTable
+from tillhouse.sources.tables import AppendOnlyTable, MergingTable, VersionedTable
 from tillhouse.streaming.jobs import StreamJob, first_sightings
 from tillhouse.streaming.messages import accepted_messages
 
@@ -17,7 +17,7 @@ class DistinctEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._events = VersionedTable(spark, f"{self.folder}/events", ORDER_EVENTS)
+        self._events = AppendOnlyTable(spark, f"{self.folder}/events", ORDER_EVENTS)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return first_sightings(accepted_messages(messages), EVENT_FIELDS)

@@ -5,7 +5,8 @@ WITH decoded AS (
     SELECT *, CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS body FROM decoded
 ), scalars AS (
     SELECT *, [
-        CASE WHEN json_type(body, '$.' || key) NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN body ->> ('$.' || key) END
+        CASE WHEN json_type(body, '$.' || key) NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+             THEN body ->> ('$.' || key) END
         FOR key IN ['order_id', 'customer_id', 'product_id', 'amount', 'status', 'event_time']
     ] AS texts
     FROM bodies

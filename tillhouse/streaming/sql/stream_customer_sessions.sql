@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) + INTERVAL 30 MINUTE AS pause
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time)
+                           + INTERVAL 30 MINUTE AS pause
     FROM distinct_events WHERE event_time IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (pause) OVER (PARTITION BY customer_id ORDER BY event_time) AS session FROM paused

@@ -11,7 +11,7 @@ from tillhouse.functions.dates import slot_start
 from tillhouse.functions.scalars import finite
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stages import cached
-from tillhouse.sources.tables import DatePartitioning, VersionedTable
+from tillhouse.sources.tables import AppendOnlyTable, DatePartitioning, VersionedTable
 from tillhouse.streaming.jobs import StreamJob, first_sightings
 from tillhouse.streaming.messages import accepted_messages
 from tillhouse.streaming.totals import RunningSums
@@ -54,7 +54,7 @@ class SuspiciousOrders(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder)
         self._arrivals = VersionedTable(spark, f"{folder}/arrivals", _ORDER_SCHEMA, _BY_ARRIVAL_DAY)
-        self._scores = VersionedTable(spark, f"{folder}/scores", _SCORE_SCHEMA)
+        self._scores = AppendOnlyTable(spark, f"{folder}/scores", _SCORE_SCHEMA)
         sums = ["orders bigint", "log_sum double", "log_squares double"]
         self._profiles = RunningSums(spark, f"{folder}/profiles", ["kind string", "id string"], sums)
         self._profiles.seed(_moments(history.select(*_ORDER).distinct()))

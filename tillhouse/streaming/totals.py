@@ -17,7 +17,7 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.stages import cached, materialize
 from tillhouse.schemas import EVENT_FIELDS, ORDER_EVENTS
 from tillhouse.session import run_concurrently
-from tillhouse.sources.tables import DatePartitioning, MergingTable, VersionedTable
+from tillhouse.sources.tables import AppendOnlyTable, DatePartitioning, MergingTable, VersionedTable
 from tillhouse.streaming.jobs import StreamJob, first_sightings
 from tillhouse.streaming.messages import accepted_messages, parse_messages
 
@@ -60,7 +60,7 @@ class HourlyRevenue(StreamJob):
         super().__init__(spark, folder)
         self._totals = RunningSums(spark, f"{folder}/totals", ["hour_start timestamp", "status string"], _AMOUNT_SUMS)
         late_schema = f"message_id bigint, publish_time timestamp, {ORDER_EVENTS}"
-        self._set_aside = VersionedTable(spark, f"{folder}/set_aside", late_schema)
+        self._set_aside = AppendOnlyTable(spark, f"{folder}/set_aside", late_schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         on_time = F.col("publish_time") <= F.col("event_time") + ON_TIME_WITHIN
