@@ -39,6 +39,14 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def modularity(members, group):
+    """The share of a basket member's companions that are in its group, less what chance would give."""
+    companions = members.groupby("order_id").order_id.transform("size") - 1
+    alike = members.groupby(["order_id", group]).order_id.transform("size") - 1
+    linked = companions > 0
+    return (alike / companions)[linked].mean() - (members[group][linked].value_counts(normalize=True) ** 2).sum()
+
+
 def by_key(result, *key):
     return result.toArrow().to_pandas().set_index(list(key)).sort_index()
 
@@ -121,12 +129,23 @@ def test_the_forecast_beats_last_week_and_never_sees_its_own_days(shop):
     assert blind.forecast_units.equals(days.forecast_units)
 
 
-def test_communities_recover_planted_sections_despite_a_best_seller(spark):
+def test_communities_recover_planted_sections_across_categories_despite_a_best_seller(spark):
     draw = random.Random(1)
     sections = [range(start, start + 8) for start in (10, 20, 30)]
-    carts = [[0, *draw.sample(draw.choice(sections), 3)] for _ in range(400)]
+    carts = [[77], *([99, *draw.sample(draw.choice(sections), 3)] for _ in range(400))]
     lines = frame(spark, LINES, [(number, 1, None, product) for number, cart in enumerate(carts) for product in cart])
-    products = frame(spark, "product_id bigint, category string", [(product, "toys") for product in range(10, 16)])
-    found = by_key(baskets.communities(baskets.order_baskets(lines), products), "product_id")
-    assert dict(found.community_id) == {0: 0} | {product: section[0] for section in sections for product in section}
-    assert list(found.loc[17, ["community_size", "leading_category", "leading_category_share"]]) == [8, "toys", 0.75]
+    toys = frame(spark, "product_id bigint, category string", [(product, "toys") for product in [*range(10, 16), 20]])
+    found = by_key(baskets.communities(baskets.order_baskets(lines), toys), "product_id")
+    planted = {product: section[0] for section in sections for product in section}
+    assert dict(found.community_id.drop([77, 99])) == planted and np.isnan(found.community_id[77])
+    assert found.leading_category[17] == "toys" and found.leading_category_share[17] == 6 / found.community_size[17]
+
+
+def test_communities_hold_later_baskets_together_better_than_the_categories_do(spark, data_root):
+    shop = ModelFrames(spark, str(data_root / "sf0.1"), share_lines=True)
+    is_past = F.col("order_date") < HOLDOUT_START
+    past_baskets = baskets.order_baskets(shop.order_lines.where(is_past))
+    found = by_key(baskets.communities(past_baskets, shop.stg_products), "product_id")
+    later = by_key(shop.order_lines.where(~is_past).select("product_id", "order_id").distinct(), "product_id")
+    members = later.join(found, how="inner").reset_index().dropna()
+    assert modularity(members, "community_id") > 1.25 * modularity(members, "category") > 0

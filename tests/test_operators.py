@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, frame, rows_of, settings
-from tillhouse.operators.basket_graph import neighbour_counts, page_rank
+from tillhouse.operators.basket_graph import communities, neighbour_counts, page_rank
 from tillhouse.operators.baskets import Baskets, frequent_pairs, frequent_sets
 from tillhouse.operators.distinct import count_ids_and_sum
 from tillhouse.operators.edit_distance import similar_pairs
-from tillhouse.operators.graphs import connected_components, label_propagation
+from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.history import versions
 from tillhouse.operators.joins import as_of_join, repeated_lookup
 from tillhouse.operators.ranking import exact_quantiles, running_totals
@@ -165,10 +165,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert rows_of(connected_components(edges)) == sorted(roots.items())
 
 
-def test_a_weak_link_does_not_unite_two_communities(spark):
-    cliques = [(*pair, 10) for start in (0, 10) for pair in combinations(range(start, start + 5), 2)]
-    labels = label_propagation(frame(spark, "a bigint, b bigint, weight bigint", [*cliques, (4, 10, 1), (20, 21, 1)]))
-    assert rows_of(labels) == [(node, node // 10 * 10) for node in [*range(5), *range(10, 15), 20, 21]]
+def test_neither_a_weak_link_nor_one_basket_of_everything_unites_two_communities(spark):
+    cliques = [pair for start in (0, 10) for pair in combinations(range(start, start + 5), 2)]
+    carts = [*10 * cliques, (4, 10), (*range(5), *range(10, 15))]
+    rows = frame(spark, "cart bigint, item bigint", [(n, item) for n, items in enumerate(carts) for item in items])
+    no_hints = frame(spark, "item bigint, hint string", [])
+    labels = rows_of(communities(Baskets.of(rows, "cart", "item"), no_hints, 4, 12), "item", "label")
+    assert len({(item // 10, label) for item, label in labels}) == len({label for _, label in labels}) == 2
 
 
 def test_similar_texts_are_all_found_in_small_and_large_blocks(spark):

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every step is an aggregation or a lookup, so a hub node is no bottleneck."""
+"""Connected components. Every step is an aggregation or a lookup, so a hub node is no bottleneck."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.stages import materialize, materialize_and_measure
 
 
@@ -25,30 +24,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS root")
 
 
-def label_propagation(links: DataFrame, max_iterations: int = 8) -> DataFrame:
-    """Communities of the undirected ``links (a, b, weight)``: each ``node`` and its community's ``label``.
-
-    Every node repeatedly takes the label with the most weight among its neighbours. It also votes for
-    its own label with the weight of its strongest link, and ties go to the smaller label, which keeps
-    two nodes from swapping labels forever. Whole-number weights make the result reproducible.
-    """
-    directed = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
-    own_votes = directed.groupBy("node").agg(F.col("node").alias("neighbour"), F.max("weight").alias("weight"))
-    votes = materialize(directed.unionByName(own_votes))
-    labels = votes.where("node = neighbour").selectExpr("node", "node AS label")
-    for _ in range(max_iterations):
-        tally = (
-            lookup(votes, labels.selectExpr("node AS neighbour", "label"), "neighbour")
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("weight"), F.bool_and(F.col("node") != F.col("neighbour")).alias("moved"))
-        )
-        winners = first_per_key(tally, ["node"], [F.desc("weight"), "label"])
-        labels, measured = materialize_and_measure(winners, moved=F.count_if("moved"))
-        if not measured["moved"]:
-            break
-    return labels.select("node", "label")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's smallest neighbour."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
