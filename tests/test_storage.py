@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, frame, rows_of, settings
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.stages import materialize, spread_width
 from tillhouse.sources.tables import DatePartitioning, MergingTable, VersionedTable
 from tillhouse.sources.warehouse import Warehouse, resolve_namespace
 
@@ -71,3 +74,12 @@ def test_intermediate_results_lie_in_the_clusters_checkpoint_folder(spark, tmp_p
         stored = materialize(spark.range(3))
     assert all(str(tmp_path) in path for path in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_only_a_file_that_tasks_cannot_share_is_spread(spark, tmp_path):
+    noise = pa.table({"n": np.random.default_rng(1).integers(0, 2**62, 2**19 * spark.sparkContext.defaultParallelism)})
+    widths = {}
+    for name, group_size in {"one group": len(noise), "many groups": 100_000}.items():
+        pq.write_table(noise, tmp_path / f"{name}.parquet", row_group_size=group_size)
+        widths[name] = spread_width(spark.read.parquet(str(tmp_path / f"{name}.parquet")))
+    assert widths == {"one group": spark.sparkContext.defaultParallelism, "many groups": None}

@@ -16,8 +16,8 @@ from tillhouse.sources import files
 # Compressed input below this size per task is parsed faster than it is shuffled.
 _MIN_BYTES_PER_TASK = 96 * 1024
 
-# A Parquet file can only be split between its row groups, which are usually about this large.
-_ROW_GROUP_BYTES = 64 * 1024 * 1024
+# Spark cuts no file into smaller pieces than this, and a Parquet file only between its row groups.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,13 +67,13 @@ def spread_width(rows: DataFrame) -> int | None:
     """Into how many tasks to split a scan that would leave cores idle; None if it is fine as it is."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
+    paths = [unquote(uri) for uri in rows.inputFiles()]
     if len(paths) >= cores:
         return None
-    sizes = [files.size_in_bytes(spark, unquote(path)) for path in paths]
-    row_groups = sum(ceil(size / _ROW_GROUP_BYTES) for size in sizes)
-    width = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
-    return width if width > 2 * row_groups else None
+    sizes = {path: files.size_in_bytes(spark, path) for path in paths if path.endswith(".parquet")}
+    busy = sum(min(files.row_groups(spark, path), ceil(size / _MIN_SPLIT_BYTES)) for path, size in sizes.items())
+    width = min(cores, sum(sizes.values()) // _MIN_BYTES_PER_TASK)
+    return width if width > 2 * busy else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -32,6 +33,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
+    as_input = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    file = as_input(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without those that Spark treats as hidden; none if it is missing."""
     system, location = _resolve(spark, folder)
@@ -44,11 +53,8 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def draft_of(path: str) -> str:
@@ -67,11 +73,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     draft = draft_of(path)
     system, location = _resolve(spark, draft)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     publish(spark, draft, path)
 
 
