@@ -108,7 +108,7 @@ def test_the_stages_run_as_separate_commands(spark, tmp_path, capsys):
     inbox = write_dataset(tmp_path / "inbox", order_messages=messages(event("a", amount=0)))
     assert run_command("stream", "--messages", f"{inbox}/order_messages.parquet", "--warehouse", root) == 0
     assert run_command("check", "--warehouse", root) == 1
-    assert run_command("unused", "--warehouse", root) == 0
+    assert run_command("unused", root) == 0
     unused_tables = [Path(line).parents[1].name for line in capsys.readouterr().out.splitlines()]
     assert unused_tables == ["raw_customers", "raw_orders", "raw_products", "quality_report"]
 

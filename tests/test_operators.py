@@ -12,7 +12,7 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, rows_of, settings
+from tests.support import day, frame, rows_of
 from tillhouse.operators.basket_graph import communities, neighbour_counts, page_rank
 from tillhouse.operators.baskets import Baskets, frequent_pairs, frequent_sets
 from tillhouse.operators.distinct import count_ids_and_sum
@@ -22,6 +22,7 @@ from tillhouse.operators.history import versions
 from tillhouse.operators.joins import as_of_join, repeated_lookup
 from tillhouse.operators.ranking import exact_quantiles, running_totals
 from tillhouse.operators.set_similarity import similar_sets
+from tillhouse.session import settings
 
 NEW_YEAR = day("2026-01-01")
 

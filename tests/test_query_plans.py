@@ -6,9 +6,11 @@ import re
 
 import pytest
 
-from tests.support import settings
 from tillhouse.models import gold, silver
 from tillhouse.models.frames import ModelFrames
+from tillhouse.session import settings
+from tillhouse.streaming.messages import read_messages
+from tillhouse.streaming.orders import DistinctEvents
 
 # With these, a few megabytes behave like tables that are too large to broadcast or to join in one task.
 AS_IF_LARGE = {
@@ -73,3 +75,15 @@ def test_the_fact_splits_both_a_hot_order_and_a_hot_buyer(spark, models, skewed_
         facts = gold.fct_orders(skewed_orders, silver.order_lines(skewed_orders), models.stg_customers)
         assert facts.toArrow().num_rows == 30_000
     assert plan_of(facts).count("Join(skew=true)") == 2
+
+
+def test_a_stream_with_state_stores_its_batches_adaptively(spark, awkward_dir, tmp_path, plan_of):
+    plans = []
+
+    class Explained(DistinctEvents):
+        def store(self, batch, batch_id):
+            plans.append(plan_of(batch.groupBy("customer_id").count()))
+            super().store(batch, batch_id)
+
+    Explained(spark, str(tmp_path)).catch_up(read_messages(spark, f"{awkward_dir}/order_messages.parquet"))
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, rows_of, settings
+from tests.support import day, frame, rows_of
 from tillhouse.operators.stages import materialize, spread_width
+from tillhouse.session import settings
 from tillhouse.sources.tables import DatePartitioning, MergingTable, VersionedTable
 from tillhouse.sources.warehouse import Warehouse, resolve_namespace
 
@@ -54,6 +55,18 @@ def test_sums_survive_replayed_batches_and_compaction(spark, table):
     assert len(table.folders()[MONDAY]) <= 2
 
 
+def test_compaction_spares_a_folder_that_outweighs_the_later_ones(spark, table):
+    table.replace(frame(spark, SCHEMA, [(TUESDAY, 0), *((MONDAY, n) for n in range(5000))]))
+    before = table.folders()
+    for batch_id in range(3):
+        table.append(frame(spark, SCHEMA, [(MONDAY, -batch_id)]), batch_id)
+    table.compact(max_folders=3)
+    after = table.folders()
+    assert after[TUESDAY] == before[TUESDAY] and after[MONDAY][:-1] == before[MONDAY]
+    assert table.read().count() == 5004 and rows_of(table.last_appended()) == [(MONDAY, -2)]
+    assert len(table.unused_folders()) == 2
+
+
 def test_a_namespace_is_its_configured_name_or_the_default(spark, tmp_path):
     assert [resolve_namespace(name, "main") for name in (" shop_gold ", None, " ")] == ["shop_gold", "main", "main"]
     warehouse = Warehouse(spark, str(tmp_path), {"gold": " marts"}, default_namespace="main")

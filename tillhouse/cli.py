@@ -26,6 +26,7 @@ from tillhouse.quality.suite import run_suite
 from tillhouse.session import build_session
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.tables import unused_folders_below
 from tillhouse.sources.warehouse import LAYER_TABLES, Warehouse
 from tillhouse.streaming.messages import read_messages
 from tillhouse.streaming.registry import JOB_NAMES, open_job
@@ -43,6 +44,7 @@ _OPTIONS = {
     "--select": {"nargs": "+", "choices": MODEL_INPUTS, "default": list(MODEL_INPUTS), "metavar": "MODEL"},
     "--every": {"help": 'keep running, with a batch per interval such as "1 minute"'},
     "--output": {"help": "new folder to write the result to as Parquet; default: show its first rows"},
+    "root": {"help": "a warehouse, or a folder in which jobs keep their own tables"},
     "name": {"choices": ready_made_queries(), "metavar": "NAME"},
 }
 
@@ -115,9 +117,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Print the folders of replaced table versions, which are safe to delete while no job runs."""
-    for layer in _warehouse(spark, args).layers.values():
-        for folder in layer.unused_folders():
-            print(folder)
+    for folder in unused_folders_below(spark, args.root):
+        print(folder)
     return True
 
 
@@ -141,7 +142,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "backfill": (_backfill, ["--landing", "--tables", "--run-date"]),
     "stream": (_stream, ["--job", "--messages", "--warehouse", "--every"]),
     "compact": (_compact, ["--warehouse", "--tables"]),
-    "unused": (_unused, ["--warehouse"]),
+    "unused": (_unused, ["root"]),
     "query": (_query, ["name", "--data", "--output"]),
 }
 

@@ -11,12 +11,12 @@ from tillhouse.incremental.catalogue import PriceHistory, daily_catalogues
 from tillhouse.incremental.orders import OrderFactTable, OrderTable, RevenueMartTable, order_changes
 from tillhouse.incremental.upserts import current_customers, current_products
 from tillhouse.ingest.bronze import typed_responses
-from tillhouse.ingest.entities import CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.ingest.entities import ENTITIES
 from tillhouse.ingest.extract import ORIGIN
 from tillhouse.models import gold, silver
 from tillhouse.operators.stages import materialize
 from tillhouse.periods import or_today
-from tillhouse.session import configure
+from tillhouse.session import configure, side_by_side
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.journal import Journal
 
@@ -30,7 +30,8 @@ class DailyMerge:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._journal = Journal(configure(spark), f"{root}/merges")
+        self._spark = configure(spark)
+        self._journal = Journal(spark, f"{root}/merges")
         self.customers = current_customers(spark, f"{root}/customers")
         self.products = current_products(spark, f"{root}/products")
         self.prices = PriceHistory(spark, f"{root}/price_history")
@@ -57,16 +58,28 @@ class DailyMerge:
         """Merge the responses of a run date, by default today. After a failure, merge the same date again."""
         run_date = or_today(run_date)
         self._claim(run_date)
-        self.customers.merge(silver.stg_customers(typed_responses(responses, CUSTOMERS, run_date)), run_date)
-        catalogue = materialize(daily_catalogues(typed_responses(responses, PRODUCTS, run_date)))
-        self.products.merge(catalogue.drop("run_date"), run_date)
-        self.prices.apply(catalogue)
-        changes = order_changes(typed_responses(responses, ORDERS, run_date)).drop(*ORIGIN)
-        self.facts.merge(changes, self.customers.table.read())
+        orders, products, customers = (typed_responses(responses, entity, run_date) for entity in ENTITIES)
+        # All records are read before any table changes, so that a broken source changes none.
+        changes, catalogue, profiles = side_by_side(
+            self._spark,
+            lambda: order_changes(orders).drop(*ORIGIN),
+            lambda: materialize(daily_catalogues(products)),
+            lambda: materialize(silver.stg_customers(customers)),
+        )
+        side_by_side(
+            self._spark,
+            lambda: self.customers.merge(profiles, run_date),
+            lambda: self.products.merge(catalogue.drop("run_date"), run_date),
+            lambda: self.prices.apply(catalogue),
+        )
+        side_by_side(
+            self._spark,
+            lambda: self.facts.merge(changes, self.customers.table.read()),
+            lambda: self.mart.refresh(self.orders.read(), changes, self.products.table.read()),
+        )
         # The orders change last, so that a repeated merge still sees which months they move out of.
-        months = self.mart.refresh(self.orders.read(), changes, self.products.table.read())
         self.orders.upsert(changes)
-        log.info("Merged run date %s, which touched %d months", run_date, len(months))
+        log.info("Merged run date %s", run_date)
 
     def _claim(self, run_date: date) -> None:
         """Record the run date. An older one than the last would overwrite newer records, so it is refused."""

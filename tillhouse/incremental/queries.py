@@ -17,7 +17,7 @@ from tillhouse.ingest.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from tillhouse.models import gold, silver
 from tillhouse.models.frames import ModelFrames
 from tillhouse.operators.stages import materialize
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, side_by_side
 from tillhouse.sources.dataset import Dataset
 
 
@@ -38,8 +38,11 @@ def fct_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, models = Dataset(spark, data_dir), ModelFrames(spark, data_dir)
     customers = materialize(models.stg_customers.select("customer_id", "full_name", "city", "country"))
     facts = OrderFactTable(spark, scratch_folder(spark, "order-fact"))
-    facts.start(gold.fct_orders(models.stg_orders, models.order_lines, customers))
-    changes = order_changes(typed_responses(dataset, ORDERS), per=["run_date"])
+    _, changes = side_by_side(
+        spark,
+        lambda: facts.start(gold.fct_orders(models.stg_orders, models.order_lines, customers)),
+        lambda: order_changes(typed_responses(dataset, ORDERS), per=["run_date"]),
+    )
     for run_date in dataset.run_dates(ORDERS.response_table):
         facts.merge(changes.where(F.col("run_date") == run_date), customers)
     return facts.read()
@@ -49,8 +52,11 @@ def mart_late_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored mart with the orders of all run dates, and return it with the refreshed months marked."""
     models = ModelFrames(spark, data_dir)
     mart = RevenueMartTable(spark, scratch_folder(spark, "revenue-mart"))
-    mart.table.replace(models.mart_revenue_by_category)
-    changes = order_changes(typed_responses(Dataset(spark, data_dir), ORDERS))
+    _, changes = side_by_side(
+        spark,
+        lambda: mart.table.replace(models.mart_revenue_by_category),
+        lambda: order_changes(typed_responses(Dataset(spark, data_dir), ORDERS)),
+    )
     months = mart.refresh(models.stg_orders, changes, models.stg_products)
     return gold.in_report_order(mart.table.read().withColumn("refreshed", in_months("month_start", months)))
 
@@ -89,8 +95,11 @@ def streaming_orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame
 def _upsert_every_run_date(
     dataset: Dataset, entity: Entity, stage: Callable[[DataFrame], DataFrame], target: UpsertedTable
 ) -> DataFrame:
-    target.start(stage(dataset.table(entity.bronze_table)))
-    records = materialize(typed_responses(dataset, entity))
+    _, records = side_by_side(
+        dataset.spark,
+        lambda: target.start(stage(dataset.table(entity.bronze_table))),
+        lambda: materialize(typed_responses(dataset, entity)),
+    )
     for run_date in dataset.run_dates(entity.response_table):
         target.merge(stage(records.where(F.col("run_date") == run_date)), run_date)
     return target.table.read()

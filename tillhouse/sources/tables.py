@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,9 @@ from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
 
 Partition = date | None
+Merge = Callable[[DataFrame], DataFrame]
+
+MAX_FOLDERS = 32
 
 # Spark's name for the folder of null values. A table without partitions keeps all rows under this key.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -98,7 +102,8 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and failed writes, for the storage's own clean-up."""
-        used = {folder.split("/")[1] for folders in self._current().folders.values() for folder in folders}
+        version = self._current()
+        used = {folder.split("/")[1] for folder in chain(version.last_batch_folders, *version.folders.values())}
         written = files.names_in(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
@@ -135,6 +140,22 @@ class VersionedTable:
             version.last_batch_id, version.last_batch_folders = batch_id, list(written.values())
             self._commit(version, rows, version.folders, written)
 
+    def compact(self, merge: Merge = lambda rows: rows, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite the recent folders of each partition that has more than ``max_folders`` as one."""
+        version = self._current()
+        crowded = (folders for folders in version.folders.values() if len(folders) > max_folders)
+        recent = [folder for folders in crowded for folder in self._worth_merging(folders)]
+        if recent:
+            rows = merge(self._scan(version, recent))
+            spared = {key: [name for name in names if name not in recent] for key, names in version.folders.items()}
+            self._commit(version, rows, spared, self._write(rows))
+
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """The folders without the old ones that outweigh all later ones, so that no row is rewritten often."""
+        sizes = [files.size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -2)
+        return folders[first:]
+
     def _write(self, rows: DataFrame, kept: DataFrame | None = None) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
         path, partitioning = f"{self.path}/{folder}", self._partitioning
@@ -192,10 +213,10 @@ class MergingTable:
 
     ``merge`` reduces rows to one per key and may be applied to its own output, like a sum or "the newest
     wins". Each batch is merged and appended, and readers merge what has piled up. A partition is
-    rewritten once it consists of more than ``max_folders`` folders.
+    compacted once it consists of more than ``max_folders`` folders.
     """
 
-    def __init__(self, table: VersionedTable, merge: Callable[[DataFrame], DataFrame], max_folders: int = 32) -> None:
+    def __init__(self, table: VersionedTable, merge: Merge, max_folders: int = MAX_FOLDERS) -> None:
         self._table = table
         self._merge = merge
         self._max_folders = max_folders
@@ -208,9 +229,7 @@ class MergingTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a stream's batch into the table, unless that batch was merged before."""
         self._table.append(self._merge(rows), batch_id)
-        crowded = [day for day, folders in self._table.folders().items() if len(folders) > self._max_folders]
-        if crowded:
-            self._table.replace_partitions(self.read(crowded), crowded)
+        self._table.compact(self._merge, self._max_folders)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current row of each key."""
@@ -221,5 +240,12 @@ class MergingTable:
         return self._table.last_appended()
 
 
+def unused_folders_below(spark: SparkSession, root: str, depth: int = 3) -> list[str]:
+    """The unused folders of all versioned tables that lie up to ``depth`` levels below ``root``."""
+    patterns = (f"{root.rstrip('/')}{'/*' * level}/versions" for level in range(depth + 1))
+    paths = sorted(path.removesuffix("/versions") for pattern in patterns for path in files.matching(spark, pattern))
+    return [folder for path in paths for folder in VersionedTable(spark, path).unused_folders()]
+
+
 def _key(partition: Partition) -> str:
     return partition.isoformat() if partition else _NO_DATE

@@ -84,11 +84,6 @@ class Layer:
         """The names of the folders in which the layer stores tables."""
         return files.names_in(self.spark, self.root)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced table versions and failed writes."""
-        tables = (VersionedTable(self.spark, self.folder(name)) for name in self.stored_names())
-        return [folder for table in tables for folder in table.unused_folders()]
-
     def create_if_missing(self, name: str, folder: str, schema: str) -> None:
         """Create an empty table in ``folder``. An existing table has to lie there already."""
         if not self.has(name):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import configure
+from tillhouse.session import configure, settings
 
 
 class StreamJob(ABC):
@@ -33,7 +33,7 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. See :func:`start_stream` for ``every``."""
-        writer = self.prepare(messages).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.prepare(messages).writeStream.outputMode("update").foreachBatch(self._store_adaptively)
         return start_stream(writer, f"{self.folder}/progress", every)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
@@ -41,6 +41,11 @@ class StreamJob(ABC):
         self.start(messages).awaitTermination()
         return self.result()
 
+    def _store_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark plans a stream with state without adaptive execution, but storing a batch needs it for hot keys."""
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.store(batch, batch_id)
+
 
 def start_stream(writer: DataStreamWriter, progress_path: str, every: str | None = None) -> StreamingQuery:
     """Start a stream with a batch ``every`` interval, such as "1 minute", or else until nothing is waiting."""

@@ -65,6 +65,7 @@ class SuspiciousOrders(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Scores are stored before the profiles learn, so a replayed batch is never judged by itself.
         self._arrivals.append(batch, batch_id)
+        self._arrivals.compact()
         orders = self._arrivals.last_appended().withColumn("hour", F.date_trunc("hour", "arrived_at"))
         same_days = self._arrivals.read(_BY_ARRIVAL_DAY.partitions_of(orders))
         with cached(_profiles_by_hour(orders, self._profiles.read())) as profiles:

@@ -97,6 +97,7 @@ class PendingResolution(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._log.append(batch.distinct(), batch_id)
+        self._log.compact()
         arrived = self._log.last_appended()
         orders = arrived.select("order_id").distinct()
         days = _with_neighbours(_BY_EVENT_DAY.partitions_of(arrived), -1)
@@ -125,6 +126,7 @@ class CustomerSessions(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._log.append(batch.distinct(), batch_id)
+        self._log.compact()
         reach = F.min("event_time") - SESSION_GAP
         touched = self._log.last_appended().groupBy("customer_id").agg(reach.alias("since"))
         days = _days_from(self._sessions, touched)
