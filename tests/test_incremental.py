@@ -1,4 +1,4 @@
-"""Merges equal a rebuild, can be repeated, and leave the previous state when they stop."""
+"""Merges equal a rebuild, can be repeated, and survive a stop. All people are made up for the tests."""
 
 from __future__ import annotations
 

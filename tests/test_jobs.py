@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tests import awkward_shop
 from tests.support import day, event, frame, item, messages, new_namespaces, order, responses, rows_of, write_dataset
 from tillhouse import cli
+from tillhouse.catalog import ready_made_queries
 from tillhouse.incremental.daily import DailyMerge
 from tillhouse.plans.build import BuildError, build_models, open_warehouse, scratch_build
 from tillhouse.plans.daily import DailyBatch
@@ -104,6 +106,7 @@ def test_the_stages_run_as_separate_commands(spark, tmp_path, capsys):
     for _ in range(2):
         assert run_command("load", "--landing", landing, "--warehouse", root, "--run-date", FIRST) == 0
     assert run_command("build", "--warehouse", root) == 0
+    assert run_command("quarantine", "--warehouse", root) == 0
     assert run_command("check", "--warehouse", root) == 0
     inbox = write_dataset(tmp_path / "inbox", order_messages=messages(event("a", amount=0)))
     assert run_command("stream", "--messages", f"{inbox}/order_messages.parquet", "--warehouse", root) == 0
@@ -128,10 +131,17 @@ def test_the_commands_that_keep_tables_of_their_own(spark, tmp_path):
         ("backfill", "--landing", landing, "--tables", tables, "--run-date", SECOND),
         ("stream", "--messages", f"{inbox}/order_messages.parquet", "--warehouse", root),
         ("stream", "--job", "dedup", "--messages", f"{inbox}/order_messages.parquet", "--warehouse", root),
+        ("follow", "--landing", landing, "--tables", tables),
         ("compact", "--warehouse", root, "--tables", tables),
     ]
     assert [run_command(*command) for command in commands] == len(commands) * [0]
     assert rows_of(DailyMerge(spark, str(tables)).facts.read(), "order_id") == [(1,)]
     assert rows_of(VersionedTable(spark, f"{tables}/order_history").read(), "order_id") == [(2,)]
     assert rows_of(VersionedTable(spark, f"{tables}/order_events").read(), "order_id", "copies") == [("a", 2)]
+    assert rows_of(spark.read.parquet(f"{tables}/landed_orders/orders"), "order_id") == [(2,)]
     assert open_job("dedup", Warehouse(spark, str(root), new_namespaces())).result().count() == 1
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.M)
+    assert listed == [(name, query.__doc__.splitlines()[0]) for name, query in ready_made_queries().items()]

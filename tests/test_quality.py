@@ -1,4 +1,4 @@
-"""The kinds of checks, the suite's verdict, and the reports behind failures."""
+"""The checks, the suite's verdict and the reports behind failures, on flawed rows made up for the tests."""
 
 from __future__ import annotations
 

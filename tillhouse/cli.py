@@ -22,12 +22,14 @@ from tillhouse.models.frames import ModelFrames
 from tillhouse.periods import or_today
 from tillhouse.plans.build import MODEL_INPUTS, build_models, open_warehouse
 from tillhouse.plans.daily import DailyBatch
+from tillhouse.quality.rejects import quarantine_rejects
 from tillhouse.quality.suite import run_suite
 from tillhouse.session import build_session
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import unused_folders_below
 from tillhouse.sources.warehouse import LAYER_TABLES, Warehouse
+from tillhouse.streaming.ingestion import LandedOrderStream
 from tillhouse.streaming.messages import read_messages
 from tillhouse.streaming.registry import JOB_NAMES, open_job
 
@@ -80,6 +82,12 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     return run_suite(_warehouse(spark, args)).passed
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Store the bronze rows that staging drops, with the reason, as silver tables."""
+    quarantine_rejects(_warehouse(spark, args))
+    return True
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Extract, load, build and check a run date, or finish its interrupted run."""
     job = DailyBatch(Dataset(spark, args.data), LandingZone(spark, args.landing), _warehouse(spark, args))
@@ -109,6 +117,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Append the newly landed order files to a table, each file once."""
+    stream = LandedOrderStream(LandingZone(spark, args.landing), f"{args.tables}/landed_orders")
+    stream.start(args.every).awaitTermination()
+    return True
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Write a copy of the bronze stream table by event day, with each event once."""
     compact_stream_orders(_warehouse(spark, args).table("streaming_orders"), f"{args.tables}/order_events")
@@ -137,10 +152,12 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load": (_load, ["--landing", "--warehouse", "--run-date"]),
     "build": (_build, ["--warehouse", "--run-date", "--select"]),
     "check": (_check, ["--warehouse"]),
+    "quarantine": (_quarantine, ["--warehouse"]),
     "daily": (_daily, ["--data", "--landing", "--warehouse", "--run-date"]),
     "merge": (_merge, ["--data", "--tables", "--run-date"]),
     "backfill": (_backfill, ["--landing", "--tables", "--run-date"]),
     "stream": (_stream, ["--job", "--messages", "--warehouse", "--every"]),
+    "follow": (_follow, ["--landing", "--tables", "--every"]),
     "compact": (_compact, ["--warehouse", "--tables"]),
     "unused": (_unused, ["root"]),
     "query": (_query, ["name", "--data", "--output"]),

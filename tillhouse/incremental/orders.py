@@ -13,7 +13,7 @@ from tillhouse.ingest.extract import ORIGIN
 from tillhouse.models import gold, silver
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.stages import materialize, shuffle_width
 from tillhouse.sources.tables import DatePartitioning, Partition, VersionedTable
 
 BY_ORDER_MONTH = DatePartitioning("month", "trunc(order_date, 'month')")
@@ -37,7 +37,7 @@ def restatements(orders: DataFrame, changes: DataFrame) -> DataFrame:
     replaced = materialize(_replaced(orders, changes).withColumn("effect", F.lit("replaced")))
     known = replaced.select("order_id", F.lit("amended").alias("effect")).distinct()
     incoming = lookup(changes.select(*orders.columns), known, "order_id").fillna({"effect": "new"})
-    lines = silver.order_lines(replaced.unionByName(incoming), carry=["effect"])
+    lines = silver.order_lines(replaced.unionByName(incoming).repartition(shuffle_width(orders)), carry=["effect"])
     net = F.col("discounted_line_total")
     effects = {f"{effect}_net": F.when(F.col("effect") == effect, net) for effect in ("new", "amended", "replaced")}
     effects["net_change"] = F.when(F.col("effect") == "replaced", -net).otherwise(net)

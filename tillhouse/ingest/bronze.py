@@ -93,7 +93,7 @@ class OrderHistory:
     """The bronze orders of all run dates, partitioned by run date."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, ORDER_HISTORY, DatePartitioning("run_date", "run_date"))
+        self.table = VersionedTable(spark, path, ORDER_HISTORY, DatePartitioning("run_date", "run_date", gather=False))
 
     def load(self, zone: LandingZone, run_date: date | None = None) -> None:
         """Replace the rows of one run date, by default today, and leave the others' files alone."""

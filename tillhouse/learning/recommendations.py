@@ -17,9 +17,6 @@ from tillhouse.operators.stages import materialize, materialize_and_measure, shu
 MIN_RULE_BASKETS = 3
 MIN_RULE_CONFIDENCE = 0.05
 
-# How much a buyer's own purchases count beside a product's share of all buyers.
-PERSONAL_WEIGHT = 1.0
-
 _RANKS_PER_ROW = 1000
 
 
@@ -46,7 +43,7 @@ def recommend(lines: DataFrame, cutoff: date, per_user: int = 10) -> DataFrame:
         popular.selectExpr("user_id", "product_id", "share", "0D AS pull")
         .union(related.selectExpr("user_id", "product_id", "share", "confidence / owned"))
         .groupBy("user_id", "product_id")
-        .agg(F.round(F.max("share") + PERSONAL_WEIGHT * F.sum("pull"), 12).alias("score"))
+        .agg(F.round(F.max("share") + F.sum("pull"), 12).alias("score"))
         .join(bought, ["user_id", "product_id"], "left_anti")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], per_user, "rec_rank")

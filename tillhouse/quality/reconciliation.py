@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ def duplicate_orders(facts: DataFrame) -> DataFrame:
 
 def invalid_stream_orders(stream_orders: DataFrame) -> DataFrame:
     """The stored stream rows that lack a positive amount, a customer or a product."""
-    complete = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
-    return stream_orders.where(~(complete & (F.zeroifnull("amount") > 0)))
+    is_incomplete = reduce(or_, (F.col(name).isNull() for name in ("customer_id", "product_id", "amount")))
+    return stream_orders.where(is_incomplete | (F.col("amount") <= 0))
 
 
 def stale_order_totals(facts: DataFrame, lines: DataFrame) -> DataFrame:

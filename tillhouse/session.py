@@ -29,7 +29,6 @@ PREFERRED_SETTINGS = {
     # A join partition that a hot key has swollen is always split, and as soon as it outgrows one task's share.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A join hashes instead of sorting both sides once every partition of one side has proved this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Small shuffles often feed costly work per row, which should not end up in a single task.
@@ -44,8 +43,6 @@ PREFERRED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
-_MIN_CLUSTER_PARTITIONS = 200
-_PARTITIONS_PER_CORE = 4
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
@@ -56,9 +53,7 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session and return it."""
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if _runs_on_one_machine(spark) else max(_MIN_CLUSTER_PARTITIONS, _PARTITIONS_PER_CORE * cores)
-    preferred = PREFERRED_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    preferred = PREFERRED_SETTINGS | _task_sizes(spark)
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
@@ -105,6 +100,17 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     return run_concurrently(spark, lambda job: job(), jobs)
 
 
+def _task_sizes(spark: SparkSession) -> dict[str, str]:
+    """Few, small tasks on one machine, and several waves of larger ones on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions, task_bytes = (cores, "8m") if _runs_on_one_machine(spark) else (max(200, 4 * cores), "64m")
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_bytes,
+    }
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

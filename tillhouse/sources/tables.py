@@ -33,10 +33,14 @@ _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class DatePartitioning:
-    """Splits a table into folders ``by_<name>=<date>`` by a SQL expression of type date."""
+    """Splits a table into folders ``by_<name>=<date>`` by a SQL expression of type date.
+
+    With ``gather``, a write first shuffles each date's rows into few files. Writes of one date need not.
+    """
 
     name: str
     expression: str
+    gather: bool = True
 
     @property
     def column(self) -> str:
@@ -162,7 +166,9 @@ class VersionedTable:
         if partitioning is None:
             (rows if kept is None else rows.unionByName(kept)).write.parquet(path)
             return {_NO_DATE: folder}
-        labelled = partitioning.labelled(rows).hint("rebalance", partitioning.column)
+        labelled = partitioning.labelled(rows)
+        if partitioning.gather:
+            labelled = labelled.hint("rebalance", partitioning.column)
         if kept is not None:
             labelled = labelled.unionByName(partitioning.labelled(kept))
         labelled.write.partitionBy(partitioning.column).parquet(path)
