@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from math import ceil
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_folder
 from tillhouse.sources import files
@@ -16,8 +16,8 @@ from tillhouse.sources import files
 # Compressed input below this size per task is parsed faster than it is shuffled.
 _MIN_BYTES_PER_TASK = 96 * 1024
 
-# Spark cuts no file into smaller pieces than this, and a Parquet file only between its row groups.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# A file of this size usually has several row groups, so Spark shares it among tasks by itself.
+_SPLITTABLE_BYTES = 256 * 1024 * 1024
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,6 +39,12 @@ def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[Data
     return stored, observation.get
 
 
+def broadcast_if_few(keys: DataFrame, limit: int = 500_000) -> DataFrame:
+    """Store and count rows of a few numbers each. Up to ``limit`` are broadcast in a join, and more are shuffled."""
+    stored, measured = materialize_and_measure(keys, rows=F.count("*"))
+    return F.broadcast(stored) if measured["rows"] <= limit else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block reads them several times. Lost parts are computed again."""
@@ -64,16 +70,15 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def spread_width(rows: DataFrame) -> int | None:
-    """Into how many tasks to split a scan that would leave cores idle; None if it is fine as it is."""
+    """Into how many tasks to split a scan of a few small files; None if it is fine as it is."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    if len(paths) >= cores:
+    paths = rows.inputFiles()
+    if 2 * len(paths) >= cores:
         return None
-    sizes = {path: files.size_in_bytes(spark, path) for path in paths if path.endswith(".parquet")}
-    busy = sum(min(files.row_groups(spark, path), ceil(size / _MIN_SPLIT_BYTES)) for path, size in sizes.items())
-    width = min(cores, sum(sizes.values()) // _MIN_BYTES_PER_TASK)
-    return width if width > 2 * busy else None
+    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    width = min(cores, size // _MIN_BYTES_PER_TASK)
+    return width if width > 2 * len(paths) and size < len(paths) * _SPLITTABLE_BYTES else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -33,14 +33,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
-    as_input = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
-    file = as_input(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
-    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-        return reader.getRowGroups().size()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without those that Spark treats as hidden; none if it is missing."""
     system, location = _resolve(spark, folder)
@@ -76,11 +68,16 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     draft = draft_of(path)
     system, location = _resolve(spark, draft)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     publish(spark, draft, path)
 
 
