@@ -52,6 +52,7 @@ class Scanner:
         self.keywords = ahocorasick.Automaton()
         for keyword, rules in gated.items():
             self.keywords.add_word(keyword, tuple(rules))
+        self.keywords.make_automaton()
 
     def scan(self, words: str) -> list[Detection]:
         """All matches in :func:`spaced_words` by position, with those that lose to another one marked."""
