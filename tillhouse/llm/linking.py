@@ -63,9 +63,9 @@ def _visits(members: DataFrame) -> DataFrame:
     labels = members.groupBy("group", "label").agg(F.sum("share").alias("share"))
     groups = materialize(
         labels.groupBy("group")
-        .agg(F.max(F.struct("share", "label")).alias("core"), F.sum("share").alias("all"), F.count("*").alias("labels"))
+        .agg(F.expr("max(struct(share, label)) AS core"), F.sum("share").alias("total"), F.count("*").alias("labels"))
         .where("labels > 1")
-        .selectExpr("group", "core.label AS core", "ceil(all - core.share) AS parties")
+        .selectExpr("group", "core.label AS core", "ceil(total - core.share) AS parties")
     )
     members = lookup(members, groups, "group", "inner")
     hosts = members.select("*", F.col("home").alias("seat"), F.explode(_below("parties")).alias("party"))
