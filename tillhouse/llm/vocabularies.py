@@ -137,21 +137,23 @@ class _Ranks:
 
 
 class _SentencePieces:
-    """If the model keeps spaces as they are and merges none into a word's end, it gets its leading space from us."""
+    """Cuts are safe if the model keeps spaces as they are and merges none into a word's end.
+
+    Every segment then starts with a space, which is taken off because the model adds one of its own.
+    """
 
     def __init__(self, content: bytes) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
         pieces = self.model.id_to_piece(list(range(len(self.model))))
         keeps_spaces = self.model.normalize(" a  b ") == "▁▁a▁▁b▁"
         self.prefix = " " if keeps_spaces and not any("▁" in piece.lstrip("▁") for piece in pieces) else ""
-        if self.prefix:
-            self.model.override_normalizer_spec(add_dummy_prefix=False)
 
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
         return _before_spaces(data) & bool(self.prefix)
 
     def encode(self, segments: list[str]) -> list[list[int]]:
-        return self.model.encode(segments, num_threads=1)
+        ids = self.model.encode([segment.removeprefix(self.prefix) for segment in segments], num_threads=1)
+        return [[self.model["▁"]] if segment == self.prefix else own for segment, own in zip(segments, ids)]
 
 
 def _before_spaces(data: np.ndarray) -> np.ndarray:
