@@ -13,6 +13,7 @@ from tillhouse.llm.chat_template import Template, audit_chats, format_chats
 
 CHATS = "conv_id long, turns array<struct<role string, text string>>"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
+WITH_CONTEXT = [("user", "Q\n\nC"), ("assistant", "A")]
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
 BLOCKS = [{"type": "text", "text": "Q"}, {"type": "text", "text": "?"}]
 RECORDS = [
@@ -25,7 +26,7 @@ RECORDS = [
     ({"dialog": {"turns": [{"author": {"role": "tool"}, "text": 5}]}}, "nested_dialog", [("tool", "5")]),
     ({"history": [{"query": "Q", "reply": "A"}] * 2}, "exchanges", EXCHANGE * 2),
     ({"output": "A", "instruction": "Q", "input": "", "system": None}, "instruction", EXCHANGE),
-    ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_in_context", [("user", "Q\n\nC"), EXCHANGE[1]]),
+    ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_in_context", WITH_CONTEXT),
     ({"prompt": "Q", "completion": "A"}, "completion", EXCHANGE),
     ({"prompt": "Q", "response": "A"}, "response", EXCHANGE),
     ({"question": "Q", "answer": "A"}, "question", EXCHANGE),

@@ -65,7 +65,8 @@ def test_known_foreign_and_letterless_texts(spark, models):
     letterless = [(text, "und", True) for text in (None, "", " 123 !? 😀 ́")]
     cases = [*known, (known[0][0].upper().replace(" ", " ## "), "ka", False), decided_by_its_end, *foreign, *letterless]
     corpus = documents(spark, enumerate(text for text, _, _ in cases))
-    for (_, lang, rejected), (_, found) in zip(cases, sorted(corpus.select("doc_id", identify(spark, models)).collect())):
+    results = sorted(corpus.select("doc_id", identify(spark, models)).collect())
+    for (_, lang, rejected), (_, found) in zip(cases, results, strict=True):
         assert found.lang == lang if lang else found.lang in SYLLABLES
         assert rejected in (found.rejected, None) and 0 <= found.score <= 1
 
@@ -81,7 +82,8 @@ def test_accepted_rows_stay_unchanged(spark, models):
     [([], ("und", 0.0)), ([(1, "abc", None)], ("und", 0.0)), ([(1, "abc", "b"), (2, "abc", "a")], ("a", 0.5))],
 )
 def test_hardly_any_training(spark, training, expected):
-    found = documents(spark, [(1, "abc")]).select(identify(spark, train_languages(documents(spark, training)))).first()[0]
+    learned = train_languages(documents(spark, training))
+    found = documents(spark, [(1, "abc")]).select(identify(spark, learned)).first()[0]
     assert (found.lang, found.score, found.rejected) == (*expected, False)
 
 

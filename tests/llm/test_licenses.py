@@ -40,9 +40,8 @@ def standing(scanner, text):
 
 def brute_force(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
-    places = {
-        at: label for phrase, label in PHRASES.items() for at in range(len(words)) if (*words[at : at + len(phrase)],) == phrase
-    }
+    runs = ((at, tuple(words[at : at + length])) for at in range(len(words)) for length in (2, 3))
+    places = {at: PHRASES[run] for at, run in runs if run in PHRASES}
     labels = ",".join(sorted(set(places.values())))
     return doc_id, len(words), len(places), min(places, default=None), max(places, default=None), labels
 

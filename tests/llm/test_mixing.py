@@ -24,11 +24,11 @@ def skewed_rows():
 
 
 def reshared(sizes, weights, budget, epochs):
-    targets, capped = {}, set()
+    capped = set()
     while True:
         free = [source for source in sizes if source not in capped]
         level = (budget - sum(epochs * sizes[source] for source in capped)) / (sum(map(weights.get, free)) or 1)
-        targets = {source: epochs * size if source in capped else level * weights[source] for source, size in sizes.items()}
+        targets = {source: level * weights[source] for source in free} | {full: epochs * sizes[full] for full in capped}
         over = {source for source in free if targets[source] > epochs * sizes[source]}
         if not over:
             return targets

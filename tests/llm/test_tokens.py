@@ -17,7 +17,8 @@ from tillhouse.llm.tokens import BatchTokenizer, count_tokens
 from tillhouse.llm.vocabularies import Vocabulary
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"]
-FRAGMENTS = [*"aZé×÷Àÿß ,.'!-/\n\t\x0b \u0085̸́Σİ1<|▁😀", "  ", "'s", "'LL", "<|endoftext|>", "<s>", "word"]
+CHARACTERS = "aZé×÷Àÿß ,.'!-/\n\t\x0b\xa0\x85\u0301\u0338Σİ1<|▁😀"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", "'LL", "<|endoftext|>", "<s>", "word"]
 
 
 @cache

@@ -220,13 +220,13 @@ _WORDINGS = (
     ("bsl-1.0", "person or organization", "granted free of charge to any person or organization obtaining a copy"),
     ("isc", "with or without fee", "distribute this software for any purpose with or without fee is hereby granted"),
     ("hpnd", "and without fee", "and its documentation for any purpose and without fee is hereby granted"),
-    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms"),
     ("bsd-3-clause", "endorse or promote", r"neither the names? of (?:\S+ ){1,24}?may be used to endorse or promote"),
     ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software"),
-    ("apache-2.0", "contributor license", "licensed to the apache software foundation asf under one or more contributor license agreements"),
+    ("apache-2.0", "contributor license", "foundation asf under one or more contributor license agreements"),
     ("apache-2.0", "reproduction and distribution", "terms and conditions for use reproduction and distribution"),
     ("gpl", "free copyleft license", "is a free copyleft license for software and other kinds of works"),
-    ("agpl-3.0", "network server software", "ensure cooperation with the community in the case of network server software"),
+    ("agpl-3.0", "network server software", "cooperation with the community in the case of network server software"),
     ("gfdl", "invariant sections", "with no invariant sections (?:with )?no front cover texts"),
     ("mpl-2.0", "copy of the mpl", "if a copy of the mpl was not distributed with this file"),
     ("epl", "the accompanying program", "the accompanying program is provided under the terms of this eclipse"),
@@ -237,7 +237,7 @@ _WORDINGS = (
     ("json", "good not evil", "the software shall be used for good not evil"),
     ("beerware", "buy me a beer", "this stuff is worth it you can buy me a beer in return"),
     ("blessing", "here is a blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "in any medium without royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "without royalty", "with or without modification are permitted in any medium without royalty"),
     ("fsful", "gives unlimited permission", "free software foundation gives unlimited permission to copy"),
     ("artistic", "same terms as perl", "under the same terms as perl(?: 5)? itself"),
     ("postgresql", "without a written agreement", "without fee and without a written agreement is hereby granted"),
@@ -247,7 +247,7 @@ _WORDINGS = (
     ("public-domain", "the public domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "the public domain", "this (?:work|file|code|software|text|image) is in the public domain"),
     ("public-domain", "government", "work of the (?:u s|us|united states) (?:federal )?government and is not subject"),
-    ("proprietary", "strictly prohibited", r"unauthori[sz]ed (?:copying|reproduction) (?:\S+ ){0,12}?strictly prohibited"),
+    ("proprietary", "prohibited", r"unauthori[sz]ed (?:copying|reproduction) (?:\S+ ){0,12}?strictly prohibited"),
     ("proprietary", "may be reproduced", r"no part of this (?:\S+ ){1,3}?may be reproduced"),
     ("proprietary", "rewritten or redistributed", "may not be published broadcast rewritten or redistributed"),
     ("no-ai-training", "not be used", "may not be used (?:to train|for training) (?:ai|artificial|machine learning)"),
