@@ -28,6 +28,9 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Made-up text after a JSON value that tries to close whatever a parser has put around it.
+ESCAPING_TAILS = ['],"x":[1', '],"closed":true} junk', ' ]\n, "found":[{}', ',"closed":true} junk']
+
 
 def day(text: str | None) -> date | None:
     return date.fromisoformat(text) if text else None
@@ -118,7 +121,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple[Any, ...]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Names, types and rows are equal, doubles to within their rounding error."""
+    """Names, types and rows are equal, doubles to within their rounding error and far less than a cent."""
     actual, expected = (result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected))
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
@@ -144,5 +147,6 @@ def _sortable(value: Any) -> tuple[int, Any]:
 
 def _same_value(left: Any, right: Any) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+        is_close = math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-12) and not abs(left - right) > 1e-3
+        return is_close or (math.isnan(left) and math.isnan(right))
     return left == right

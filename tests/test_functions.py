@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import evaluate, frame, moment, rows_of
-from tillhouse.functions import json_values, money, scalars, text
+from tillhouse.functions import json_values, scalars, text
+from tillhouse.functions.money import Money
 from tillhouse.functions.sql_text import literal, literal_table
 from tillhouse.models.items import discounted_total
 
@@ -125,18 +127,34 @@ def test_discounted_totals_equal_decimal_arithmetic(spark):
     assert [total for _, total in rows_of(priced)] == expected
 
 
-def test_sums_with_fractions_of_a_cent_are_exact(spark):
-    draw = random.Random(2)
-    amounts = [(draw.randrange(200), Decimal(draw.randint(-5000, 50000)) / 1000) for _ in range(3000)]
-    sums = (
-        frame(spark, "key bigint, amount double", [(key, float(amount)) for key, amount in amounts])
-        .groupBy("key")
-        .agg(money.rounded(money.sum_in_cents("amount")))
+def test_half_cents_of_any_size_round_as_in_decimal_arithmetic(spark):
+    draw = random.Random(3)
+    lines = [(20199271823.565, 1, 0.0), (69.724922775, 1_000_000, 0.0), (1e-7, 2**62, 99.5), (1e17, 3, 150.0)]
+    for _ in range(600):
+        half, places = 10 * draw.randrange(10 ** draw.randint(1, 14)) + 5, draw.randint(0, 12)
+        discount = draw.choice([0.0, 0.0, 200.0, 99.9999999, draw.uniform(1, 99)])
+        lines.append((float(f"{half}e-{places + 3}"), draw.choice([1, -1]) * 10**places, discount))
+    rows = [(place, *line) for place, line in enumerate(lines)]
+    priced = frame(spark, "place bigint, price double, units bigint, off double", rows).selectExpr(
+        "place", discounted_total("price", "units", "off")
     )
-    expected = {key: to_cents(sum(amount for other, amount in amounts if other == key)) for key, _ in amounts}
-    assert dict(rows_of(sums)) == expected
+    with localcontext(Context(prec=80)):
+        exact = [Decimal(str(price)) * units * (1 - Decimal(str(off)) / 100) for price, units, off in lines]
+        assert [total for _, total in rows_of(priced)] == list(map(to_cents, exact))
+
+
+def test_sums_and_means_with_fractions_of_a_cent_are_exact(spark):
+    draw = random.Random(2)
+    groups = [[Decimal(draw.randint(-50000, 50000)) / 1000 for _ in range(draw.randint(1, 6))] for _ in range(600)]
+    groups += [list(map(Decimal, texts)) for texts in (["1e15", "0.07", "-1e15"], ["9e19", "9e19", "-0.005", "-9e19"])]
+    groups.append([Decimal("9000000000000.01")] * 2000 + [Decimal("-9e12")] * 2000)
+    rows = [(key, float(amount)) for key, amounts in enumerate(groups) for amount in amounts]
+    total = Money.of("amount").sum()
+    sums = frame(spark, "key bigint, amount double", rows).groupBy("key").agg(total.rounded(), total.per(F.count("*")))
+    assert rows_of(sums) == [(key, to_cents(sum(own)), to_cents(sum(own) / len(own))) for key, own in enumerate(groups)]
 
 
 def test_a_huge_amount_does_not_overflow(spark):
     amounts = frame(spark, "amount double", [(1e300,), (0.005,), (None,)])
-    assert amounts.select(money.rounded(money.sum_in_cents("amount"))).first()[0] == pytest.approx(1e300)
+    assert amounts.select(Money.of("amount").sum().rounded()).first()[0] == 1e300
+    assert evaluate(spark, discounted_total("value", "2", "50"), [1e300], "double") == [pytest.approx(1e300)]

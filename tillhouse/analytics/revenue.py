@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.money import Money
 from tillhouse.functions.scalars import finite
 from tillhouse.functions.text import folded
-from tillhouse.models.gold import FAILED_STATUSES, or_unknown
+from tillhouse.models.gold import FAILED_STATUSES, net_amount, or_unknown
 from tillhouse.operators.calendar import fill_missing_days, into_trailing_windows
 from tillhouse.operators.distinct import count_ids_and_sum
 from tillhouse.operators.joins import lookup
@@ -22,8 +23,8 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def daily_trend(lines: DataFrame) -> DataFrame:
     """Orders and net revenue for every calendar day, with seven-day and month-to-date totals."""
-    dated, net = lines.where("order_date IS NOT NULL"), money.cents("discounted_line_total")
-    daily = count_ids_and_sum(dated, ["order_date"], {"orders": "order_id"}, {"net": net})
+    dated, net = lines.where("order_date IS NOT NULL"), Money.read("net")
+    daily = count_ids_and_sum(dated, ["order_date"], {"orders": "order_id"}, net_amount().parts("net"))
     every_day = fill_missing_days(materialize(daily), "order_date").fillna(0)
     month_so_far = Window.partitionBy(month_start()).orderBy("order_date")
     return (
@@ -31,11 +32,17 @@ def daily_trend(lines: DataFrame) -> DataFrame:
         .groupBy("order_date")
         .agg(
             F.expr("max(orders) FILTER (WHERE days_ago = 0) AS order_count"),
-            F.expr("max(net) FILTER (WHERE days_ago = 0) / 100 AS net_revenue"),
-            (F.sum("net") / 100).alias("net_7d"),
+            *net.when(F.col("days_ago") == 0).sum().columns("net"),
+            net.sum().rounded().alias("net_7d"),
         )
         .where("order_count IS NOT NULL")
-        .withColumn("net_month_to_date", F.sum(money.cents("net_revenue")).over(month_so_far) / 100)
+        .select(
+            "order_date",
+            "order_count",
+            net.rounded().alias("net_revenue"),
+            "net_7d",
+            net.sum(month_so_far).rounded().alias("net_month_to_date"),
+        )
     )
 
 
@@ -44,8 +51,8 @@ def category_growth(mart: DataFrame) -> DataFrame:
     months = Window.partitionBy("product_category").orderBy(F.year("month_start") * 12 + F.month("month_start"))
 
     def growth(earlier: str) -> Column:
-        change = money.cents("net_revenue") - money.cents(earlier)
-        return F.when(F.col(earlier) > 0, change / money.cents(earlier))
+        change = Money.of_rounded("net_revenue") - Money.of_rounded(earlier)
+        return F.when(F.col(earlier) > 0, change.rounded() / F.col(earlier))
 
     return (
         mart.where("month_start IS NOT NULL")
@@ -70,30 +77,36 @@ def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
     monthly = (
         lines.where("order_date IS NOT NULL AND unit_price IS NOT NULL AND quantity IS NOT NULL")
         .groupBy(month_start(), "product_id")
-        .agg(F.sum("quantity").alias("units"), F.sum(money.cents("discounted_line_total")).alias("net"))
+        .agg(F.sum("quantity").alias("units"), *net_amount().sum().columns("net"))
     )
     monthly, months = materialize_and_measure(monthly, first=F.min("month_start"), last=F.max("month_start"))
-    figures = ("units", "net", "units_before", "net_before")
-    both = "stack(2, month_start, units, net, 0L, 0D, add_months(month_start, 1), 0L, 0D, units, net)"
+    net, before = Money.read("net"), Money.read("before")
+    is_own = F.col("months_ago") == 0
     paired = (
-        monthly.selectExpr("product_id", f"{both} AS (month_start, {', '.join(figures)})")
+        monthly.withColumn("months_ago", F.explode(F.lit([0, 1])))
+        .withColumn("month_start", F.add_months("month_start", "months_ago"))
         .where((F.col("month_start") > months["first"]) & (F.col("month_start") <= months["last"]))
         .groupBy("month_start", "product_id")
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        .agg(
+            F.sum(F.when(is_own, F.col("units"))).alias("units"),
+            F.sum(F.when(~is_own, F.col("units"))).alias("units_before"),
+            *net.when(is_own).sum().or_zero().columns("net"),
+            *net.when(~is_own).sum().or_zero().columns("before"),
+        )
     )
-    stayed, change = F.expr("units > 0 AND units_before > 0"), F.expr("net - net_before")
-    volume = F.when(stayed, F.expr("round((units - units_before) * net_before / units_before)"))
+    stayed, extra_units = F.expr("(units > 0 AND units_before > 0) IS TRUE"), F.expr("units - units_before")
+    paired = paired.withColumn("volume", F.when(stayed, before.times(extra_units).per(F.col("units_before"))))
     amounts = {
-        "previous_net": F.col("net_before"),
-        "volume_effect": volume,
-        "price_effect": change - volume,
-        "range_effect": F.when(~stayed, change),
-        "net_revenue": F.col("net"),
+        "previous_net": before,
+        "volume_effect": Money.of_rounded("volume"),
+        "price_effect": (net - before - Money.of_rounded("volume")).when(stayed),
+        "range_effect": (net - before).when(~stayed),
+        "net_revenue": net,
     }
     return (
         lookup(paired, products.selectExpr("product_id", "category AS product_category"), "product_id")
         .groupBy("month_start", or_unknown("product_category"))
-        .agg(*((F.zeroifnull(F.sum(amount)) / 100).alias(name) for name, amount in amounts.items()))
+        .agg(*(amount.sum().or_zero().rounded().alias(name) for name, amount in amounts.items()))
     )
 
 
@@ -121,18 +134,18 @@ def by_geography(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """
     per_order = (
         lines.groupBy("order_id", "user_id")
-        .agg(F.sum(money.cents("discounted_line_total")).alias("net"))
+        .agg(*net_amount().sum().columns("net"))
         .withColumn("customer_id", F.col("user_id").cast("string"))
     )
     levels = "stack(3, 'city', country, city, 'country', country, NULL, 'total', NULL, NULL)"
     placed = (
         lookup(per_order, customers.select("customer_id", "country", "city"), "customer_id")
-        .select("order_id", "user_id", "net", or_unknown("country"), or_unknown("city"))
-        .selectExpr("order_id", "user_id", "net", f"{levels} AS (geo_level, country, city)")
+        .select(*per_order.columns, or_unknown("country"), or_unknown("city"))
+        .selectExpr(*per_order.columns, f"{levels} AS (geo_level, country, city)")
     )
-    ids = {"order_count": "order_id", "customer_count": "user_id"}
-    totals = count_ids_and_sum(placed, ["geo_level", "country", "city"], ids, {"net": F.col("net")})
-    return totals.withColumn("net_revenue", F.zeroifnull("net") / 100).drop("net")
+    place, ids = ["geo_level", "country", "city"], {"order_count": "order_id", "customer_count": "user_id"}
+    totals = count_ids_and_sum(placed, place, ids, Money.read("net").parts("net"))
+    return totals.select(*place, *ids, Money.read("net").or_zero().rounded().alias("net_revenue"))
 
 
 def status_mix(facts: DataFrame) -> DataFrame:
@@ -154,21 +167,17 @@ def status_mix(facts: DataFrame) -> DataFrame:
 
 def abc_classes(product_dimension: DataFrame) -> DataFrame:
     """The catalogue ranked by revenue and classed by cumulative share. Negative revenue counts as 0."""
-    revenues = product_dimension.select(
-        "product_id",
-        "total_revenue",
-        F.lit(1).alias("products"),
-        money.cents(F.greatest("total_revenue", F.lit(0.0))).alias("revenue"),
-    )
-    ranked = running_totals(materialize(revenues), [F.desc("total_revenue"), "product_id"], ["products", "revenue"])
-    through, overall = F.col("running_revenue"), F.col("overall_revenue")
-    ahead = through - F.col("revenue")
-    classes = [F.when(ahead * 100 < overall * limit, name) for name, limit in ABC_LIMITS.items()]
+    parts = Money.of_rounded("greatest(total_revenue, 0D)").parts("revenue") | {"products": F.lit(1)}
+    revenues = materialize(product_dimension.select("product_id", "total_revenue").withColumns(parts))
+    ranked = running_totals(revenues, [F.desc("total_revenue"), "product_id"], list(parts))
+    through, overall = Money.read("running_revenue"), Money.read("overall_revenue")
+    ahead = (through - Money.read("revenue")).times(100)
+    classes = [F.when((ahead - overall.times(limit)).rounded() < 0, name) for name, limit in ABC_LIMITS.items()]
     return ranked.select(
         "product_id",
         "total_revenue",
         F.col("running_products").alias("revenue_rank"),
-        F.try_divide(through, overall).alias("cumulative_share"),
+        F.try_divide(through.rounded(), overall.rounded()).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 
@@ -188,7 +197,7 @@ def discount_bands(items: DataFrame) -> DataFrame:
         "line_count": F.lit(1),
         "units_sold": F.col("quantity"),
         "counted_lines": F.col("quantity").isNotNull().cast("int"),
-        "net": money.cents("discounted_line_total"),
+        **net_amount().parts("net"),
     }
     group = [or_unknown("product_category"), band.alias("discount_band")]
     return count_ids_and_sum(items, group, {"order_count": "order_id"}, terms).select(
@@ -197,7 +206,7 @@ def discount_bands(items: DataFrame) -> DataFrame:
         "line_count",
         "order_count",
         "units_sold",
-        (F.col("net") / 100).alias("net_revenue"),
+        Money.read("net").rounded().alias("net_revenue"),
         F.try_divide("units_sold", "counted_lines").alias("avg_quantity"),
     )
 
@@ -221,6 +230,6 @@ def unified_sales(lines: DataFrame, stream_orders: DataFrame) -> DataFrame:
         first_per_key(stream_orders.where("event_time IS NOT NULL"), ["order_id"], last_first)
         .where(f"{finite('amount')} > 0 AND NOT {folded('status')} <=> 'cancelled'")
         .groupBy(F.to_date("event_time").alias("sale_date"), "product_id")
-        .agg(F.count("*").alias("stream_orders"), money.rounded(money.sum_in_cents("amount")).alias("stream_revenue"))
+        .agg(F.count("*").alias("stream_orders"), Money.of("amount").sum().rounded().alias("stream_revenue"))
     )
     return batch.join(streamed, ["sale_date", "product_id"], "full").fillna(0)

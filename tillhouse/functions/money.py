@@ -1,89 +1,153 @@
 """Exact money arithmetic.
 
-Tables hold money as doubles, but a sum of fractions in doubles depends on the order of its terms and
-rounds half cents either way. Amounts are therefore added as whole numbers of cents. A double holds those
-exactly up to 90 trillion currency units, never overflows, and adds some twenty times faster than a
-decimal. The few amounts with a fraction of a cent are added as decimals beside them.
+Tables hold money as doubles, but a sum of doubles depends on the order of its terms and loses cents as it grows.
+A double therefore stands for the decimal number that it prints as, read to 18 places. Such numbers are added as
+decimals, and only the rounded result becomes a double again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-FINE_AMOUNT = "decimal(38,18)"
-
-# From here on a double has no digits left for a fraction of a cent.
-_TOO_LARGE_FOR_FRACTIONS = 10**13
-
-
-def cents(amount: Column | str) -> Column:
-    """An amount that is already rounded to cents, as the whole number of them."""
-    return F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100)
-
-
-def rounded(in_cents: Column) -> Column:
-    """A number of cents rounded to a whole one, halves away from zero, as an amount."""
-    nearest = F.rint(in_cents)
-    whole = F.when(F.abs(in_cents - nearest) == 0.5, in_cents + F.signum(in_cents) / 2).otherwise(nearest)
-    # Adding zero turns the -0.0 of a tiny negative amount into 0.0.
-    return whole / 100 + 0.0
-
-
-def exact_parts(column: str) -> tuple[Column, Column]:
-    """Any amount as whole cents, or else as 0 cents and a decimal. Both parts can be summed exactly."""
-    has_fraction = F.expr(_has_fraction(column))
-    return F.when(has_fraction, 0.0).otherwise(cents(column)), F.when(has_fraction, F.col(column).cast(FINE_AMOUNT))
+from collections.abc import Callable
+from dataclasses import dataclass
+from decimal import Decimal
 
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
-def cents_of_parts(whole_cents: Column, fine_amount: Column) -> Column:
-    """The unrounded number of cents that (sums of) :func:`exact_parts` stand for."""
-    return whole_cents + F.coalesce((fine_amount * 100).cast("double"), F.lit(0.0))
-
+CENTS, REST = "decimal(38,0)", "decimal(30,18)"
 
-def difference_in_cents(amount: str, other: str) -> Column:
-    """The exact difference of two amounts with any fractions, in unrounded cents."""
-    (whole, fine), (other_whole, other_fine) = exact_parts(amount), exact_parts(other)
-    return cents_of_parts(whole - other_whole, F.coalesce(fine - other_fine, fine, -other_fine))
+_CENT = Decimal("0.01")
 
+# Below this, a double's whole cents can be found without printing it, which is many times faster.
+_PLAIN_BELOW = "1e13"
 
-def sum_in_cents(column: str) -> Column:
-    """Aggregate: the exact sum of amounts with any fractions, in unrounded cents; null without values."""
-    fine_amount = F.expr(f"sum(try_cast({column} AS {FINE_AMOUNT})) FILTER (WHERE {_has_fraction(column)})")
-    return cents_of_parts(F.sum(exact_parts(column)[0]), fine_amount)
+# Spark's 38 digits hold no amount from here on together with its fraction.
+_DECIMAL_BELOW = "1e20"
 
 
-def addends(*columns: str) -> dict[str, Column]:
-    """Named terms for amounts with any fractions, which stay exact when they are summed in several steps.
+@dataclass(frozen=True)
+class Money:
+    """An amount as whole ``cents`` and the ``rest`` below a cent, apart so that neither sum outgrows its digits.
 
-    :func:`added_cents` and :func:`mean_cents` read the sums under the same names.
+    An amount of 1e20 or more has no cents to lose. It is carried as the double ``vast``, so that one absurd
+    value fails no job. ``cents`` is null for no amount, and the other parts are null where they add nothing.
     """
-    terms = {}
-    for column in columns:
-        terms[f"{column}_cents"], terms[f"{column}_fine"] = exact_parts(column)
-        terms[f"{column}_count"] = F.col(column).isNotNull().cast("long")
-    return terms
-
-
-def added_cents(column: str) -> Column:
-    """The total, in unrounded cents, of a column whose :func:`addends` were summed; null without values."""
-    return cents_of_parts(F.col(f"{column}_cents"), F.col(f"{column}_fine"))
-
 
-def mean_cents(column: str) -> Column:
-    """The mean, in unrounded cents, of a column whose :func:`addends` were summed; null without values."""
-    return F.try_divide(added_cents(column), f"{column}_count")
-
-
-def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts that are already rounded to cents; null without values."""
-    return F.sum(cents(amount)) / 100
+    cents: Column
+    vast: Column
+    rest: Column | None = None
+
+    @classmethod
+    def of(cls, amount: str) -> Money:
+        """The SQL expression ``amount``, a double with any fraction."""
+        return cls._split(amount, f"abs({amount}) < {_PLAIN_BELOW} AND rint({amount} * 100) / 100 = {amount}", "floor")
+
+    @classmethod
+    def of_rounded(cls, amount: str) -> Money:
+        """The SQL expression ``amount``, a double that is already rounded to cents."""
+        split = cls._split(amount, f"abs({amount}) < {_PLAIN_BELOW}", "round")
+        return cls(split.cents, split.vast)
+
+    @classmethod
+    def read(cls, name: str, with_rest: bool = False) -> Money:
+        """The amount in the columns of :meth:`parts`, which may have been summed since."""
+        return cls(F.col(f"{name}_cents"), F.col(f"{name}_vast"), F.col(f"{name}_rest") if with_rest else None)
+
+    def parts(self, name: str) -> dict[str, Column]:
+        """Named columns that stay exact however often they are summed."""
+        return {f"{name}_{part}": column for part, column in vars(self).items() if column is not None}
+
+    def columns(self, name: str) -> list[Column]:
+        """The :meth:`parts` under their names."""
+        return [column.alias(alias) for alias, column in self.parts(name).items()]
+
+    def sum(self, over: WindowSpec | None = None) -> Money:
+        """Aggregate, or window function: the sum, which is null without values."""
+        return self._each(lambda part: F.sum(part).over(over) if over else F.sum(part))
+
+    def when(self, condition: Column) -> Money:
+        """The amount where the condition holds, and null elsewhere."""
+        return self._each(lambda part: F.when(condition, part))
+
+    def times(self, count: Column | int) -> Money:
+        """The amount multiplied by a whole number."""
+        return self._each(lambda part: part * count)
+
+    def or_zero(self) -> Money:
+        """The amount, with 0 in place of null."""
+        return Money(F.zeroifnull(self.cents), self.vast, self.rest)
+
+    def __sub__(self, other: Money) -> Money:
+        def less(own: Column | None, theirs: Column | None) -> Column | None:
+            if theirs is None:
+                return own
+            return -theirs if own is None else F.coalesce(own - theirs, own, -theirs)
+
+        return Money(self.cents - other.cents, less(self.vast, other.vast), less(self.rest, other.rest))
+
+    def rounded(self) -> Column:
+        """The double for the amount rounded to cents, halves away from zero."""
+        cents = self.cents
+        if self.rest is not None:
+            cents = F.when(self.rest.isNull(), cents).otherwise(F.round(self._half_cents() * Decimal("0.5")))
+        return _as_double(cents) + F.zeroifnull(self.vast)
+
+    def unrounded(self) -> Column:
+        """The double for the amount with its fraction of a cent."""
+        amount = self.cents * _CENT
+        if self.rest is not None:
+            precise = amount.try_cast("decimal(21,2)") + self.rest.cast(REST)
+            amount = F.coalesce(precise.cast("double"), amount.cast("double"))
+        return amount.cast("double") + F.zeroifnull(self.vast)
+
+    def per(self, count: Column) -> Column:
+        """The amount divided by a whole number and then :meth:`rounded`; null for a count of 0."""
+        return _as_double(_halves_divided(self._half_cents(), count)) + F.zeroifnull(F.try_divide(self.vast, count))
+
+    def percent_of(self, whole: Money) -> Column:
+        """One rounded amount as a percentage of another, rounded to two places; null if that other is 0."""
+        exact = _as_double(_halves_divided(self.cents * 20_000, whole.cents))
+        approximate = F.round(F.try_divide(self.rounded(), whole.rounded()) * 100, 2)
+        return F.when(F.coalesce(self.vast, whole.vast).isNull(), exact).otherwise(approximate)
+
+    @classmethod
+    def _split(cls, amount: str, is_plain: str, to_cents: str) -> Money:
+        printed = f"try_cast({amount} AS DECIMAL(38, 18))"
+        return cls(
+            F.expr(
+                f"CAST(CASE WHEN {is_plain} THEN bigint(rint({amount} * 100)) "
+                f"WHEN abs({amount}) >= {_DECIMAL_BELOW} THEN 0 ELSE {to_cents}({printed}, 2) * 100 END AS {CENTS})"
+            ),
+            F.expr(f"CASE WHEN abs({amount}) >= {_DECIMAL_BELOW} THEN {amount} END"),
+            F.expr(f"CASE WHEN NOT ({is_plain}) THEN CAST(pmod({printed}, 0.01) AS DECIMAL(20, 18)) END"),
+        )
+
+    def _each(self, change: Callable[[Column], Column]) -> Money:
+        return Money(*(None if part is None else change(part) for part in vars(self).values()))
+
+    def _half_cents(self) -> Column:
+        """The whole half cents, cut off towards zero. No rounding of the amount or a quotient needs more."""
+        if self.rest is None:
+            return self.cents * 2
+        halves = F.zeroifnull(self.rest).cast(REST) * 200
+        lower = self.cents * 2 + F.floor(halves)
+        return F.when(lower >= 0, lower).otherwise(self.cents * 2 + F.ceil(halves))
+
+
+def total(amount: str) -> Column:
+    """Aggregate: the exact sum of a SQL expression whose values are rounded to cents; null without values."""
+    return Money.of_rounded(amount).sum().rounded()
+
+
+def total_or_zero(amount: str) -> Column:
+    """Aggregate: like :func:`total`, but 0 without values."""
+    return F.zeroifnull(total(amount))
 
 
-def total_or_zero(amount: Column | str) -> Column:
-    """Aggregate: like :func:`total`, but 0 without values."""
-    return F.coalesce(total(amount), F.lit(0.0))
+def _halves_divided(halves: Column, divisor: Column) -> Column:
+    """``halves / 2 / divisor`` rounded, halves away from zero. Taking off the remainder makes the division exact."""
+    return F.round(F.try_divide(halves - F.try_mod(halves, divisor), divisor) / 2)
 
 
-def _has_fraction(column: str) -> str:
-    return f"rint({column} * 100) / 100 <> {column} AND abs({column}) < {_TOO_LARGE_FOR_FRACTIONS}"
+def _as_double(cents: Column) -> Column:
+    return (cents * _CENT).cast("double")

@@ -21,6 +21,12 @@ def identifier(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def with_values(name: str, body: str, **values: str) -> str:
+    """The SQL ``body``, in which ``name`` is a struct of the named values, each computed once."""
+    fields = ", ".join(f"{value} AS {field}" for field, value in values.items())
+    return f"transform(array(struct({fields})), {name} -> {body})[0]"
+
+
 def timestamp_or_now(moment: datetime | None) -> str:
     """SQL for a fixed moment, or for the time of the query if there is none."""
     return f"TIMESTAMP {literal(moment.isoformat())}" if moment else "current_timestamp()"

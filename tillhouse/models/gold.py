@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.money import Money
 from tillhouse.operators.distinct import count_ids_and_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import or_today
@@ -21,14 +21,17 @@ COMPLETED_STATUSES = ("delivered", "shipped")
 FAILED_STATUSES = ("cancelled", "returned")
 UNKNOWN = "unknown"
 
-_HUNDREDTHS_OF_A_PERCENT = 10_000
-
 
 def or_unknown(column: str) -> Column:
     """The text column with ``unknown`` in place of null, under its own name."""
     return F.coalesce(column, F.lit(UNKNOWN)).alias(column)
 
 
+def net_amount() -> Money:
+    """What an order line brings in after its discount."""
+    return Money.of_rounded("discounted_line_total")
+
+
 def dim_customers(customers: DataFrame, orders: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each customer with age, tenure and order statistics on the day ``as_of``, by default today.
 
@@ -74,9 +77,9 @@ def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("price").alias("list_price"),
         F.zeroifnull("orders").alias("orders_containing_product"),
         F.zeroifnull("units_sold").alias("total_units_sold"),
-        money.rounded(F.zeroifnull("net")).alias("total_revenue"),
-        money.rounded(money.mean_cents("unit_price")).alias("avg_selling_price"),
-        money.rounded(money.mean_cents("discount_pct")).alias("avg_discount_pct"),
+        Money.read("net").or_zero().rounded().alias("total_revenue"),
+        _mean("unit_price").alias("avg_selling_price"),
+        _mean("discount_pct").alias("avg_discount_pct"),
         "loaded_at",
     )
 
@@ -90,16 +93,17 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     sums = lines.groupBy("order_id").agg(
         F.count("*").alias("total_line_items"),
         F.sum("quantity").alias("total_quantity"),
-        money.sum_in_cents("line_total").alias("gross"),
-        F.sum(money.cents("discounted_line_total")).alias("net"),
+        *Money.of("line_total").sum().columns("gross"),
+        *net_amount().sum().columns("net"),
     )
+    gross, net = Money.read("gross", with_rest=True), Money.read("net")
     totals = sums.select(
         "order_id",
         "total_line_items",
         "total_quantity",
-        money.rounded(F.col("gross")).alias("gross_order_total"),
-        money.rounded(F.col("net")).alias("net_order_total"),
-        money.rounded(F.col("gross") - F.col("net")).alias("total_discount_amount"),
+        gross.rounded().alias("gross_order_total"),
+        net.rounded().alias("net_order_total"),
+        (gross - net).rounded().alias("total_discount_amount"),
     )
     status_group = (
         F.when(F.col("status").isin(*COMPLETED_STATUSES), "completed")
@@ -137,9 +141,9 @@ def mart_revenue_by_category(items: DataFrame) -> DataFrame:
     Undated lines form one null month.
     """
     ids = {"distinct_orders": "order_id", "distinct_customers": "user_id"}
-    monthly = count_ids_and_sum(items, [month_start(), or_unknown("product_category")], ids, _sales_terms())
-    gross, net = money.added_cents("line_total"), F.col("net")
-    month_net = F.sum(net).over(Window.partitionBy("month_start"))
+    terms = _sales_terms() | Money.of("line_total").parts("gross")
+    monthly = count_ids_and_sum(items, [month_start(), or_unknown("product_category")], ids, terms)
+    gross, net = Money.read("gross", with_rest=True), Money.read("net")
     return monthly.select(
         "month_start",
         F.year("month_start").cast("long").alias("year"),
@@ -148,13 +152,13 @@ def mart_revenue_by_category(items: DataFrame) -> DataFrame:
         "distinct_orders",
         "units_sold",
         "distinct_customers",
-        money.rounded(gross).alias("gross_revenue"),
-        money.rounded(net).alias("net_revenue"),
-        money.rounded(gross - net).alias("total_discount"),
-        money.rounded(money.mean_cents("unit_price")).alias("avg_unit_price"),
-        money.rounded(money.mean_cents("discount_pct")).alias("avg_discount_pct"),
-        money.rounded(F.try_divide(net, "units_sold")).alias("revenue_per_unit"),
-        money.rounded(F.try_divide(net * _HUNDREDTHS_OF_A_PERCENT, month_net)).alias("pct_of_monthly_revenue"),
+        gross.rounded().alias("gross_revenue"),
+        net.rounded().alias("net_revenue"),
+        (gross - net).rounded().alias("total_discount"),
+        _mean("unit_price").alias("avg_unit_price"),
+        _mean("discount_pct").alias("avg_discount_pct"),
+        net.per(F.col("units_sold")).alias("revenue_per_unit"),
+        net.percent_of(net.sum(Window.partitionBy("month_start"))).alias("pct_of_monthly_revenue"),
     )
 
 
@@ -164,6 +168,12 @@ def in_report_order(mart: DataFrame) -> DataFrame:
 
 
 def _sales_terms() -> dict[str, Column]:
-    """What each line adds to the units, the net cents and the exact sums of its group."""
-    exact = money.addends("line_total", "unit_price", "discount_pct")
-    return {"units_sold": F.col("quantity"), "net": money.cents("discounted_line_total"), **exact}
+    """What each line adds to the units, the net revenue and the means of its group."""
+    terms = {"units_sold": F.col("quantity"), **net_amount().parts("net")}
+    for column in ("unit_price", "discount_pct"):
+        terms |= {f"{column}_count": F.col(column).isNotNull().cast("long"), **Money.of(column).parts(column)}
+    return terms
+
+
+def _mean(column: str) -> Column:
+    return Money.read(column, with_rest=True).per(F.col(f"{column}_count"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillhouse.functions import json_values, scalars
-from tillhouse.functions.sql_text import literal
+from tillhouse.functions.sql_text import literal, with_values
 
 WHOLE_NUMBER_KEYS = ("id", "quantity")
 DECIMAL_KEYS = ("price", "total", "discountPercentage")
@@ -47,15 +47,38 @@ def typed_items(array_text: str) -> str:
 def discounted_total(price: str, quantity: str, discount_pct: str) -> str:
     """``price * quantity * (1 - discount_pct / 100)`` rounded to cents, halves away from zero.
 
-    The product in doubles already tells the nearest cent unless it lies next to a half. Only those lines
-    are multiplied in decimals, of the widest types whose product Spark keeps unrounded in its 38 digits.
-    Numbers that these cannot hold (more than eight decimal places, a price of ten billion) stay doubles.
+    The product in doubles already tells the nearest cent, unless its error could carry it over a half. Only
+    those lines are multiplied in decimals. From a gross of 1e19 on, where a double has no cents, it stands.
     """
     in_cents = f"({price} * {quantity} * (100 - {discount_pct}))"
-    is_clear = f"abs({in_cents} - rint({in_cents})) < 0.499 - abs({in_cents}) * 1e-12"
-    exact_price = f"try_cast({price} AS DECIMAL(18, 8))"
-    exact_discount = f"try_cast({discount_pct} AS DECIMAL(13, 8))"
-    gross = f"try_cast({exact_price} * CAST({quantity} AS DECIMAL(19, 0)) AS DECIMAL(23, 8))"
-    fits = f"double({exact_price}) = {price} AND double({exact_discount}) = {discount_pct}"
-    in_decimals = f"CASE WHEN {fits} THEN double(round({gross} * (100 - {exact_discount}))) END"
-    return f"if({is_clear}, rint({in_cents}) + 0, coalesce({in_decimals}, round({in_cents}))) / 100"
+    error = f"abs({price} * {quantity}) * (100 + abs({discount_pct})) * 1e-14"
+    exact = f"sign({in_cents}) * double({_exact_cents(price, quantity, discount_pct)} * 0.01)"
+    is_clear = f"abs({in_cents} - rint({in_cents})) < 0.5 - {error}"
+    return f"if({is_clear}, rint({in_cents}) / 100, coalesce({exact}, {in_cents} / 100)) + 0"
+
+
+def _exact_cents(price: str, quantity: str, discount_pct: str) -> str:
+    """The size of the line in rounded cents.
+
+    Spark rounds a product that needs more than 38 digits, so whole parts and fractions are multiplied apart.
+    """
+    gross_rest, percent_rest = "CAST(line.gross % 1 AS DECIMAL(18, 18))", "CAST(given.percent % 1 AS DECIMAL(17, 17))"
+    rounded = with_values(
+        "part",
+        "part.wholes + floor(part.high) + floor(part.low) + round(part.high % 1 + part.low % 1 + part.rests)",
+        wholes="try_cast(try_multiply(floor(line.gross), floor(given.percent)) AS DECIMAL(30, 0))",
+        high=f"CAST(floor(line.gross) AS DECIMAL(20, 0)) * {percent_rest}",
+        low=f"{gross_rest} * CAST(floor(given.percent) AS DECIMAL(19, 0))",
+        rests=f"{gross_rest} * {percent_rest}",
+    )
+    gross = (
+        "try_cast(try_multiply(floor(given.price), given.units) AS DECIMAL(19, 0)) "
+        "+ CAST(CAST(given.price % 1 AS DECIMAL(18, 18)) * given.units AS DECIMAL(37, 18))"
+    )
+    return with_values(
+        "given",
+        with_values("line", rounded, gross=gross),
+        price=f"try_cast(abs({price}) AS DECIMAL(38, 18))",
+        units=f"abs(CAST({quantity} AS DECIMAL(19, 0)))",
+        percent=f"abs(100 - try_cast({discount_pct} AS DECIMAL(35, 17)))",
+    )

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.money import Money
 from tillhouse.models.items import discounted_total
 from tillhouse.operators.joins import as_of_join, lookup
 from tillhouse.operators.stages import computed_once, materialize
 
-TOLERANCE_CENTS = 1
+TOLERANCE = 0.01
 
 
 def duplicate_orders(facts: DataFrame) -> DataFrame:
@@ -31,11 +32,11 @@ def invalid_stream_orders(stream_orders: DataFrame) -> DataFrame:
 def stale_order_totals(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """The fact rows whose net total is more than a cent away from the sum of the order's current lines."""
     current = lines.groupBy("order_id").agg(money.total("discounted_line_total").alias("calculated_total"))
-    discrepancy = F.abs(money.cents("net_order_total") - money.cents("calculated_total"))
+    discrepancy = F.abs((Money.of_rounded("net_order_total") - Money.of_rounded("calculated_total")).rounded())
     return (
         lookup(facts.select("order_id", "net_order_total"), current, "order_id", "inner")
-        .where(discrepancy > TOLERANCE_CENTS)
-        .withColumn("discrepancy", discrepancy / 100)
+        .withColumn("discrepancy", F.when(F.col("net_order_total") != F.col("calculated_total"), discrepancy))
+        .where(F.col("discrepancy") > TOLERANCE)
     )
 
 
@@ -46,34 +47,36 @@ def monthly_net_differences(facts: DataFrame, mart: DataFrame) -> DataFrame:
     copies. ``repeated_rows`` counts the month's fact rows of such orders.
     """
     per_order = facts.groupBy("order_id", month_start()).agg(
-        F.count("*").alias("rows"), F.sum(money.cents("net_order_total")).alias("net")
+        F.count("*").alias("rows"), *Money.of_rounded("net_order_total").sum().columns("fact")
     )
     per_order = materialize(per_order)
     repeated = per_order.groupBy("order_id").agg(F.sum("rows").alias("copies")).where("copies > 1")
+    fact_net, mart_net = Money.read("fact").or_zero(), Money.read("mart").or_zero()
     by_fact = (
         lookup(per_order, repeated, "order_id")
         .groupBy("month_start")
-        .agg(F.sum("net").alias("fact_net"), F.sum(F.nvl2("copies", "rows", F.lit(0))).alias("repeated_rows"))
+        .agg(*fact_net.sum().columns("fact"), F.sum(F.nvl2("copies", "rows", F.lit(0))).alias("repeated_rows"))
     )
-    by_mart = mart.groupBy("month_start").agg(F.sum(money.cents("net_revenue")).alias("mart_net"))
-    fact_net, mart_net = F.zeroifnull("fact_net"), F.zeroifnull("mart_net")
+    by_mart = mart.groupBy("month_start").agg(*Money.of_rounded("net_revenue").sum().columns("mart"))
+    difference = (fact_net - mart_net).rounded()
     return lookup(by_fact, by_mart, "month_start").select(
         "month_start",
-        (fact_net / 100).alias("fact_net"),
-        (mart_net / 100).alias("mart_net"),
-        ((fact_net - mart_net) / 100).alias("difference"),
-        (F.abs(fact_net - mart_net) <= TOLERANCE_CENTS).alias("agrees"),
+        fact_net.rounded().alias("fact_net"),
+        mart_net.rounded().alias("mart_net"),
+        difference.alias("difference"),
+        (F.abs(difference) <= TOLERANCE).alias("agrees"),
         "repeated_rows",
     )
 
 
 def line_total_mismatches(lines: DataFrame) -> DataFrame:
     """The lines whose stated total is more than a cent away from price times quantity."""
-    difference = money.difference_in_cents("line_total", "expected_total")
+    difference = (Money.of("line_total") - Money.of_rounded("expected_total")).unrounded()
     expected = lines.select("order_id", "product_id", "quantity", "unit_price", "line_total").withColumn(
         "expected_total", F.expr(discounted_total("unit_price", "quantity", "0"))
     )
-    return computed_once(expected).where(F.abs(difference) > TOLERANCE_CENTS).withColumn("difference", difference / 100)
+    unequal = computed_once(expected).where("line_total <> expected_total")
+    return unequal.withColumn("difference", difference).where(F.abs("difference") > TOLERANCE)
 
 
 def price_gaps(lines: DataFrame, catalogues: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def price_gaps(lines: DataFrame, catalogues: DataFrame) -> DataFrame:
     """
     charged = materialize(lines.select("run_date", "order_id", "order_date", "product_id", "unit_price"))
     listed = catalogues.selectExpr("product_id", "run_date AS catalog_date", "price AS catalog_price")
-    gap = money.rounded(money.difference_in_cents("unit_price", "catalog_price"))
+    gap = (Money.of("unit_price") - Money.of("catalog_price")).rounded()
     return as_of_join(charged, listed, "product_id", "order_date", "catalog_date").withColumn("price_gap", gap)
 
 
