@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import assert_same_rows, day, frame, moment, responses, rows_of
+from tests.support import ESCAPING_TAILS, assert_same_rows, day, frame, moment, order, responses, rows_of
 from tillhouse.ingest import bronze
 from tillhouse.ingest.entities import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.ingest.extract import extract
+from tillhouse.models import silver
 from tillhouse.periods import or_today
 from tillhouse.schemas import RAW_ORDERS, RESPONSES
 
@@ -35,6 +36,24 @@ def test_records_are_landed_whole_and_failed_calls_are_skipped(zone):
     assert landed(zone, ORDERS, FIRST) == [record, record]
 
 
+def test_text_after_a_body_or_an_item_array_gives_nothing(spark, zone):
+    land(zone, ORDERS, FIRST, *('{"carts": [{"id": 1}]}' + tail for tail in ESCAPING_TAILS))
+    assert landed(zone, ORDERS, FIRST) == []
+    orders = frame(spark, RAW_ORDERS, [order(1, items='[{"id": 1}]' + tail) for tail in ESCAPING_TAILS])
+    assert silver.order_lines(silver.stg_orders(orders)).count() == 0
+
+
+def test_numbers_land_and_load_as_they_were_written(zone, warehouse):
+    numbers = "1e999,0.12345678901234567891,1.50,-0,-0.0,0.0,1E2,0.0001,12345678.5,9999999.99999999,1.0,10,2.25"
+    record = f'{{"id":1,"note":"1.50, 2.50]","products":[{numbers},{{"price":1.10}}]}}'
+    land(zone, ORDERS, FIRST, f'{{"carts": [1.50, {record}], "took": 0.10}}')
+    land(zone, PRODUCTS, FIRST, '{"products": [{"title": 1.50, "price": 2.50}]}')
+    assert rows_of(zone.read(ORDERS.name, day(FIRST)), "record") == [(record,)]
+    bronze.load_bronze(zone, warehouse, day(FIRST), [ORDERS, PRODUCTS])
+    assert rows_of(warehouse.table("raw_orders"), "products") == [(f'[{numbers},{{"price":1.10}}]',)]
+    assert rows_of(warehouse.table("raw_products"), "title", "price") == [("1.50", 2.5)]
+
+
 def test_customers_are_flattened_to_text(zone):
     page = '{"results": [{"login": {"uuid": 7}, "phone": 1.50, "name": "flat", "location": {"city": " É ", "x": 1}}]}'
     land(zone, CUSTOMERS, FIRST, page)
@@ -94,7 +113,7 @@ def test_a_json_array_from_another_tool_is_loaded_too(zone, warehouse):
 
 
 def test_reloading_a_run_date_leaves_the_other_dates_files_alone(spark, zone, tmp_path):
-    history = bronze.OrderHistory(spark, str(tmp_path / "history"))
+    history = bronze.BronzeHistory(spark, str(tmp_path / "history"))
     for run_date in (FIRST, SECOND):
         land(zone, ORDERS, run_date, [{"id": 1}])
         history.load(zone, day(run_date))

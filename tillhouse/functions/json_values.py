@@ -5,13 +5,14 @@ leaves three gaps. The helpers close them, and only do extra work for the rare d
 
 - It ignores any text after the first value (:func:`parse_strict`).
 - It reads the array ``[1]`` and the string ``"[1]"`` as the same text (:class:`Member`, :func:`objects_in`).
-- It respells fractions, so that ``1.50`` becomes ``1.5`` (:func:`numbers_quoted`).
+- It respells fractions, so that ``1.50`` becomes ``1.5`` (:func:`numbers_quoted`, :func:`fractions_protected`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from secrets import token_hex
 
 from tillhouse.functions.sql_text import identifier, literal
 
@@ -27,20 +28,33 @@ _MAYBE_REWRITTEN = literal(r'\A(?:[\[{"]|(?:true|false|0|-?\d+\.\d+(?:E-?\d+)?)\
 
 # Every match starts where the last one ended and skips whole strings, so digits in a string are left
 # alone. The quantifiers are possessive, which keeps the work linear and off the stack for long documents.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_NEXT_NUMBER = literal(rf'\G([^"\d-]*+(?:{_STRING}[^"\d-]*+)*+)({_NUMBER})(?=\s*+[,\]}}])')
+_NEXT_NUMBER = literal(rf'\G([^"\d-]*+(?:{STRING_PATTERN}[^"\d-]*+)*+)({_NUMBER})(?=\s*+[,\]}}])')
+
+# The same for the numbers that from_json may respell. Whole ones and short fractions without a last zero are safe.
+_SAFE_NUMBER = r"(?:-?[1-9]\d{0,6}+\.(?:\d{1,8}+(?<!0)|0)|-?[1-9]\d*+|0(?:\.0)?+)(?![.\deE])"
+_NEXT_FRACTION = literal(rf'\G([^"\d-]*+(?:(?:{STRING_PATTERN}|{_SAFE_NUMBER})[^"\d-]*+)*+)({_NUMBER})(?=\s*+[,\]}}])')
+
+# Stands at both ends of a protected number. It is never stored, and no sender can know it.
+_MARK = f"~{token_hex(8)}~"
+
+# A text can only leave the envelope of parse_strict by closing an array and starting another key.
+_MAY_ESCAPE = literal(r'\]\s*+,\s*+"')
 
 
 def parse_strict(text: str, data_type: str) -> str:
     """``text`` parsed as ``data_type``; null unless it is exactly one valid JSON value that fits the type.
 
     The text is parsed inside an envelope. Anything that follows the value either breaks the envelope
-    or shows up as a second value.
+    or shows up as a second value. A text that may have closed the envelope itself must also fit a second
+    one, which has no array to close.
     """
     envelope = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
     schema = literal(f"found array<{data_type}>, closed boolean, unread string")
-    sound = "parsed -> parsed.closed AND parsed.unread IS NULL AND size(parsed.found) = 1"
+    second = f"""from_json(concat('{{"found":', {text}, ',"closed":true}}'), 'closed boolean', {_STRICT_OPTIONS})"""
+    stayed = f"({text} NOT RLIKE {_MAY_ESCAPE} OR {second}.closed)"
+    sound = f"parsed -> parsed.closed AND parsed.unread IS NULL AND size(parsed.found) = 1 AND {stayed}"
     return f"get(filter(array(from_json({envelope}, {schema}, {_STRICT_OPTIONS})), {sound}), 0).found[0]"
 
 
@@ -60,6 +74,16 @@ def numbers_quoted(document: str) -> str:
     return f"""regexp_replace({document}, {_NEXT_NUMBER}, '$1"$2"')"""
 
 
+def fractions_protected(document: str) -> str:
+    """``document`` with the numbers that parsing would respell turned into marked strings."""
+    return f"""regexp_replace({document}, {_NEXT_FRACTION}, '$1"{_MARK}$2{_MARK}"')"""
+
+
+def fractions_restored(text: str) -> str:
+    """Any text that was parsed out of :func:`fractions_protected`, with its numbers as they were written."""
+    return f"""replace(replace(replace({text}, '"{_MARK}'), '{_MARK}"'), '{_MARK}')"""
+
+
 def objects_in(document: str, key: str | None = None) -> str:
     """The elements of an array as JSON texts on one line each, with null for those that are no objects.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values, scalars
-from tillhouse.functions.sql_text import literal
+from tillhouse.functions.sql_text import identifier, literal
 from tillhouse.ingest.entities import ENTITIES, ORDERS, Entity, Field
 from tillhouse.ingest.extract import records_to_land
 from tillhouse.operators.stages import computed_once, spread
@@ -45,9 +45,15 @@ def typed_records(records: DataFrame, entity: Entity) -> DataFrame:
     the job, because a silent null would hide a broken source.
     """
     others = [column for column in records.columns if column != "record"]
-    parsed = json_values.parse_strict("record", json_values.text_fields(field.key for field in entity.fields))
-    fields = scalars.or_fail(parsed, "record", "landed record is no JSON object")
-    typed = records.selectExpr("*", f"{fields} AS fields").selectExpr(
+    keys = [field.key for field in entity.fields]
+    parsed = json_values.parse_strict("protected", json_values.text_fields(keys))
+    restored = (f"{json_values.fractions_restored(f'parsed.{key}')} AS {key}" for key in map(identifier, keys))
+    with_fields = (
+        records.selectExpr("*", f"{json_values.fractions_protected('record')} AS protected")
+        .selectExpr("*", f"{scalars.or_fail(parsed, 'record', 'landed record is no JSON object')} AS parsed")
+        .selectExpr("*", f"struct({', '.join(restored)}) AS fields")
+    )
+    typed = with_fields.selectExpr(
         *others,
         *(f"{_typed_value(field)} AS {field.column}" for field in entity.fields),
         *(f"{literal(value)} AS {column}" for column, value in entity.constants.items()),
@@ -89,16 +95,19 @@ def load_bronze(
     return counts
 
 
-class OrderHistory:
-    """The bronze orders of all run dates, partitioned by run date."""
+class BronzeHistory:
+    """The bronze rows of one entity over all run dates, partitioned by run date."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, ORDER_HISTORY, DatePartitioning("run_date", "run_date", gather=False))
+    def __init__(self, spark: SparkSession, path: str, entity: Entity = ORDERS) -> None:
+        schema = f"run_date date, {BRONZE_SCHEMAS[entity.bronze_table]}"
+        self.table = VersionedTable(spark, path, schema, DatePartitioning("run_date", gather=False))
+        self._entity = entity
 
-    def load(self, zone: LandingZone, run_date: date | None = None) -> None:
-        """Replace the rows of one run date, by default today, and leave the others' files alone."""
+    def load(self, zone: LandingZone, run_date: date | None = None) -> DataFrame:
+        """Replace and return the rows of one run date, by default today, and leave the others' files alone."""
         run_date = or_today(run_date)
-        self.table.replace_partitions(typed_records(zone.read(ORDERS.name, run_date), ORDERS), [run_date])
+        self.table.replace_partitions(typed_records(zone.read(self._entity.name, run_date), self._entity), [run_date])
+        return self.table.read([run_date])
 
 
 def export_json_lines(rows: DataFrame, path: str) -> None:

@@ -27,10 +27,15 @@ def source_records(responses: DataFrame, entity: Entity) -> DataFrame:
     """One row per object in the responses' arrays: its origin, and its JSON text as ``record``.
 
     A body that is not a valid JSON object with the entity's array is a failed call and has no records.
-    Fractions keep the precision of a double, and one beyond its range becomes the text ``Infinity``.
+    Numbers stay exactly as they were written.
     """
     elements = f"posexplode({json_values.objects_in('body', entity.array_key)}) AS (position, record)"
-    return responses.selectExpr("run_date", "response_id", elements).where("record IS NOT NULL")
+    return (
+        responses.withColumn("body", F.expr(json_values.fractions_protected("body")))
+        .selectExpr("run_date", "response_id", elements)
+        .where("record IS NOT NULL")
+        .selectExpr(*ORIGIN, f"{json_values.fractions_restored('record')} AS record")
+    )
 
 
 def records_to_land(responses: DataFrame, entity: Entity) -> DataFrame:

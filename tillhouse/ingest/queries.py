@@ -77,7 +77,7 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_replace_run_date(spark: SparkSession, data_dir: str, reload_date: date = RESTART_DATE) -> DataFrame:
     """Backfill the order history with every run date, load ``reload_date`` again, and return the history."""
     zone, run_dates = _land_everything(Dataset(spark, data_dir), [ORDERS], also=[reload_date])
-    history = bronze.OrderHistory(spark, scratch_folder(spark, "order-history"))
+    history = bronze.BronzeHistory(spark, scratch_folder(spark, "order-history"))
     for run_date in [*run_dates, reload_date]:
         history.load(zone, run_date)
     return history.table.read().select("*", bronze.item_count()).drop("products")

@@ -60,4 +60,9 @@ def _with_run_date(texts: DataFrame) -> DataFrame:
 def _split_arrays(arrays: DataFrame) -> DataFrame:
     problem = "the delivered file is no JSON array, run date"
     records = scalars.or_fail(json_values.objects_in("record"), "string(run_date)", problem)
-    return arrays.selectExpr("run_date", f"explode({records}) AS record").where("record IS NOT NULL")
+    return (
+        arrays.withColumn("record", F.expr(json_values.fractions_protected("record")))
+        .selectExpr("run_date", f"explode({records}) AS record")
+        .where("record IS NOT NULL")
+        .withColumn("record", F.expr(json_values.fractions_restored("record")))
+    )
