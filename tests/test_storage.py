@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,7 +23,7 @@ MONDAY, TUESDAY = day("2026-01-05"), day("2026-01-06")
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "a table"), SCHEMA, DatePartitioning("day", "day"))
+    return VersionedTable(spark, str(tmp_path / "a table"), SCHEMA, DatePartitioning("day"))
 
 
 def test_a_table_can_be_rewritten_from_itself_while_it_is_read(spark, table):
@@ -89,10 +92,27 @@ def test_intermediate_results_lie_in_the_clusters_checkpoint_folder(spark, tmp_p
     assert stored.count() == 3
 
 
-def test_only_a_file_that_tasks_cannot_share_is_spread(spark, tmp_path):
-    noise = pa.table({"n": np.random.default_rng(1).integers(0, 2**62, 2**19 * spark.sparkContext.defaultParallelism)})
-    widths = {}
-    for name, group_size in {"one group": len(noise), "many groups": 100_000}.items():
-        pq.write_table(noise, tmp_path / f"{name}.parquet", row_group_size=group_size)
-        widths[name] = spread_width(spark.read.parquet(str(tmp_path / f"{name}.parquet")))
-    assert widths == {"one group": spark.sparkContext.defaultParallelism, "many groups": None}
+def test_only_a_few_small_files_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    noise = pa.table({"n": np.random.default_rng(1).integers(0, 2**62, 2**15 * cores)})
+    for number in range(cores):
+        pq.write_table(noise, tmp_path / f"{number}.parquet")
+    assert [spread_width(spark.read.parquet(str(path))) for path in (tmp_path / "0.parquet", tmp_path)] == [cores, None]
+
+
+def test_a_filter_on_the_partition_column_skips_folders_of_all_writes(spark, table, capsys):
+    table.replace(frame(spark, SCHEMA, [(MONDAY, 1), (None, 2)]))
+    table.replace_partitions(frame(spark, SCHEMA, [(TUESDAY, 3)]), [TUESDAY])
+    tuesday = VersionedTable(spark, table.path).read().where(F.col("day") == TUESDAY)
+    tuesday.explain()
+    assert re.search(r"PartitionFilters: \[isnotnull\(day.*= 2026-01-06", capsys.readouterr().out)
+    assert rows_of(tuesday) == [(TUESDAY, 3)]
+
+
+def test_a_purge_removes_only_what_this_application_wrote(spark, table):
+    for number in range(2):
+        table.replace(frame(spark, SCHEMA, [(MONDAY, number)]))
+    foreign = Path(table.path, "data", "write_id=earlier")
+    foreign.mkdir()
+    assert table.purge() == table.unused_folders() == [str(foreign)]
+    assert rows_of(table.read()) == [(MONDAY, 1)]

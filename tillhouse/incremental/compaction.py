@@ -16,7 +16,7 @@ def compact_stream_orders(stream_orders: DataFrame, path: str) -> VersionedTable
     filed under the day of its ingestion. A quiet day's rows share one file, and a busy day's are split
     over several tasks.
     """
-    table = VersionedTable(stream_orders.sparkSession, path, partitioning=DatePartitioning("event_date", "event_date"))
+    table = VersionedTable(stream_orders.sparkSession, path, partitioning=DatePartitioning("event_date"))
     table.replace(
         stream_orders.groupBy(*EVENT_FIELDS)
         .agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))

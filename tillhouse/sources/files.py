@@ -8,6 +8,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this application has made and may therefore remove.
+_claimed: set[str] = set()
+
 
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and from the root, as a catalog needs it."""
@@ -96,6 +99,19 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Note that this application is about to write a folder that does not exist yet."""
+    if exists(spark, folder):
+        raise FileExistsError(folder)
+    _claimed.add(folder)
+
+
+def remove_if_claimed(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this application made it, and tell whether it did. Any other is left alone."""
+    system, location = _resolve(spark, folder)
+    return folder in _claimed and system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

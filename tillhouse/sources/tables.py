@@ -18,7 +18,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.sql_text import identifier
+from tillhouse.session import batch_bytes
 from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
 
@@ -33,18 +36,19 @@ _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class DatePartitioning:
-    """Splits a table into folders ``by_<name>=<date>`` by a SQL expression of type date.
+    """Splits a table into folders ``<column>=<date>``, which a filter on that column skips.
 
+    If the table has no such column, the SQL ``derived_from`` gives its value, and only ``read`` can skip folders.
     With ``gather``, a write first shuffles each date's rows into few files. Writes of one date need not.
     """
 
-    name: str
-    expression: str
+    column: str
+    derived_from: str | None = None
     gather: bool = True
 
     @property
-    def column(self) -> str:
-        return f"by_{self.name}"
+    def expression(self) -> str:
+        return self.derived_from or self.column
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall into. Their number is bounded by the calendar."""
@@ -64,7 +68,7 @@ class _Version:
 
 
 class VersionedTable:
-    """A table whose readers see each change whole or not at all. No file is ever changed or removed.
+    """A table whose readers see each change whole or not at all. No file is ever changed.
 
     ``schema`` lets the table be read, as empty, before its first write.
     """
@@ -111,6 +115,10 @@ class VersionedTable:
         written = files.names_in(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
+    def purge(self) -> list[str]:
+        """Remove the :meth:`unused_folders` that this application wrote, and return those that others did."""
+        return [folder for folder in self.unused_folders() if not files.remove_if_claimed(self.spark, folder)]
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self.prepare_replacement(rows)()
@@ -161,8 +169,9 @@ class VersionedTable:
         return folders[first:]
 
     def _write(self, rows: DataFrame, kept: DataFrame | None = None) -> dict[str, str]:
-        folder = f"data/{uuid4().hex}"
+        folder = f"data/write_id=w{uuid4().hex}"
         path, partitioning = f"{self.path}/{folder}", self._partitioning
+        files.claim(self.spark, path)
         if partitioning is None:
             (rows if kept is None else rows.unionByName(kept)).write.parquet(path)
             return {_NO_DATE: folder}
@@ -182,7 +191,11 @@ class VersionedTable:
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self.spark.read.schema(version.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        reader, paths = self.spark.read.schema(version.schema), [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return reader.parquet()
+        columns = [identifier(name) for name in StructType.fromDDL(version.schema).names]
+        return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(columns)
 
     def _current(self) -> _Version:
         entry = self._journal.latest()
@@ -213,6 +226,11 @@ class AppendOnlyTable:
         """The rows of all batches so far."""
         return self._spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
+    def follow(self) -> DataFrame:
+        """The rows as a stream, with each batch as it appears."""
+        reader = self._spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes(self._spark))
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
 
 class MergingTable:
     """A table with one row per key that a stream upserts into without rewriting it for every batch.
@@ -241,12 +259,16 @@ class MergingTable:
         """The current row of each key."""
         return self._merge(self._table.read(partitions))
 
+    def read_matching(self, wanted: DataFrame, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows that match one of the ``wanted`` in its key columns. No others are merged."""
+        return self._merge(self._table.read(partitions).join(wanted, wanted.columns, "left_semi"))
+
     def last_upserted(self) -> DataFrame:
         """What the last batch brought, with one row for each key that it touched."""
         return self._table.last_appended()
 
 
-def unused_folders_below(spark: SparkSession, root: str, depth: int = 3) -> list[str]:
+def unused_folders_below(spark: SparkSession, root: str, depth: int = 4) -> list[str]:
     """The unused folders of all versioned tables that lie up to ``depth`` levels below ``root``."""
     patterns = (f"{root.rstrip('/')}{'/*' * level}/versions" for level in range(depth + 1))
     paths = sorted(path.removesuffix("/versions") for pattern in patterns for path in files.matching(spark, pattern))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.sql_text import identifier, literal
+from tillhouse import descriptions
+from tillhouse.functions.sql_text import identifier, literal, literal_table
 from tillhouse.schemas import BRONZE_SCHEMAS
 from tillhouse.session import configure, scratch_folder
 from tillhouse.sources import files
@@ -22,6 +24,11 @@ LAYER_TABLES = {
 }
 LAYER_OF = {table: layer for layer, tables in LAYER_TABLES.items() for table in tables}
 
+_DICTIONARY = (
+    "layer string, table_name string, column_name string, data_type string, "
+    "table_description string, column_description string"
+)
+
 
 def resolve_namespace(configured: str | None, default: str) -> str:
     """A layer's namespace: its configured name as it is, apart from padding, or else the default."""
@@ -53,9 +60,10 @@ class Layer:
         return self.spark.table(self.qualified(name))
 
     def publish_view(self, name: str, select: str) -> None:
-        """Create or redefine a view."""
+        """Create or redefine a view, with the descriptions that its name has."""
         self._create_namespace()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
+        columns = ", ".join(identifier(column) + _comment(name, column) for column in self.spark.sql(select).columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}){_comment(name)} AS {select}")
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
         """Replace a table and return its new row count. If the write fails, the table stays as it was."""
@@ -96,17 +104,18 @@ class Layer:
             raise ValueError(f"{self.qualified(name)} lies in {location}, not in {folder}")
 
     def attach(self, name: str, path: str, schema: str) -> None:
-        """Let the table be all Parquet files at or below ``path``."""
+        """Let the table be all Parquet files at or below ``path``, with the descriptions that its name has."""
+        fields = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
         table, location = self.qualified(name), literal(files.absolute(self.spark, path))
         if self.has(name):
-            if self.table(name).schema.toDDL() == schema:
+            if self.table(name).dtypes == fields:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
                 return
             self._forget(name)
         self._create_namespace()
-        self.spark.sql(
-            f"CREATE TABLE {table} ({schema}) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
-        )
+        columns = ", ".join(f"{identifier(column)} {kind}{_comment(name, column)}" for column, kind in fields)
+        storage = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) {storage}{_comment(name)}")
 
     def _forget(self, name: str) -> None:
         table = self.qualified(name)
@@ -158,3 +167,18 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The rows of a bronze table or a published model."""
         return self.layer_of(name).table(name)
+
+    def dictionary(self, names: Iterable[str]) -> DataFrame:
+        """One row per column of the named tables and views, with the type and the descriptions in the catalog."""
+        rows = []
+        for name in names:
+            entry = self.spark.catalog.getTable(self.layer_of(name).qualified(name))
+            for field in self.table(name).schema:
+                kind, meaning = field.dataType.simpleString(), field.metadata.get("comment")
+                rows.append((LAYER_OF[name], name, field.name, kind, entry.description, meaning))
+        return literal_table(self.spark, _DICTIONARY, rows)
+
+
+def _comment(table: str, column: str | None = None) -> str:
+    text = descriptions.column_description(table, column) if column else descriptions.TABLES.get(table)
+    return f" COMMENT {literal(text)}" if text else ""
