@@ -141,6 +141,17 @@ def test_communities_recover_planted_sections_across_categories_despite_a_best_s
     assert found.leading_category[17] == "toys" and found.leading_category_share[17] == 6 / found.community_size[17]
 
 
+@pytest.mark.parametrize("categories", [0, 3])
+def test_thirty_sections_that_share_no_basket_are_thirty_communities(spark, categories):
+    draw = random.Random(2)
+    carts = [draw.sample(range(start, start + 8), 3) for start in range(0, 300, 10) for _ in range(40)]
+    lines = frame(spark, LINES, [(number, 1, None, product) for number, cart in enumerate(carts) for product in cart])
+    listed = [(product, f"kind {product // 10 % categories}") for product in range(300) if categories]
+    products = frame(spark, "product_id bigint, category string", listed)
+    found = baskets.communities(baskets.order_baskets(lines), products)
+    assert rows_of(found, "product_id", "community_id") == [(n, n - n % 10) for n in range(300) if n % 10 < 8]
+
+
 def test_communities_hold_later_baskets_together_better_than_the_categories_do(spark, data_root):
     shop = ModelFrames(spark, str(data_root / "sf0.1"), share_lines=True)
     is_past = F.col("order_date") < HOLDOUT_START
