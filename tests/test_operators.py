@@ -171,7 +171,7 @@ def test_neither_a_weak_link_nor_one_basket_of_everything_unites_two_communities
     carts = [*10 * cliques, (4, 10), (*range(5), *range(10, 15))]
     rows = frame(spark, "cart bigint, item bigint", [(n, item) for n, items in enumerate(carts) for item in items])
     no_hints = frame(spark, "item bigint, hint string", [])
-    labels = rows_of(communities(Baskets.of(rows, "cart", "item"), no_hints, 4, 12), "item", "label")
+    labels = rows_of(communities(Baskets.of(rows, "cart", "item"), no_hints), "item", "label")
     assert len({(item // 10, label) for item, label in labels}) == len({label for _, label in labels}) == 2
 
 
@@ -192,7 +192,8 @@ def test_similar_texts_are_all_found_in_small_and_large_blocks(spark):
 
 
 @pytest.mark.parametrize("giants", [[], [900], [900, 400]])
-def test_every_set_with_a_similar_one_gets_exact_partners(spark, giants):
+def test_every_set_with_a_similar_one_gets_exact_partners(spark, monkeypatch, giants):
+    monkeypatch.setattr("tillhouse.operators.set_similarity._SLICE_HOLDERS", 16)
     draw = random.Random(6)
     popularity = [1 / rank for rank in range(1, 61)]
     sets = [set(draw.choices(range(60), popularity, k=draw.randint(3, 25))) for _ in range(250)]

@@ -15,6 +15,9 @@ SKETCH_PRECISION = 14
 # A quantile's position is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2000
 
+# The sketches of all tasks are first merged in this many groups, so that no task merges more than a few thousand.
+_SKETCH_GROUPS = 1024
+
 
 def reach_summaries(items: DataFrame) -> DataFrame:
     """Per month and category, the line count and sketches of the distinct orders and buyers."""
@@ -79,13 +82,18 @@ def heavy_hitters(stream_orders: DataFrame, min_share: float = 0.01) -> DataFram
     below a quarter of ``min_share``, and values are reported from three quarters of it on.
     """
     reported, counters = round(2 / min_share), round(50 / min_share)
-    sketches = stream_orders.selectExpr(
-        "count(*) AS total_rows",
-        f"approx_top_k(customer_id, {reported}, {counters}) AS customer",
-        f"approx_top_k(product_id, {reported}, {counters}) AS product",
+    kinds = ("customer", "product")
+    grouped = stream_orders.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+    partial = grouped.groupBy("group").agg(
+        F.count("*").alias("rows"),
+        *(F.expr(f"approx_top_k_accumulate({kind}_id, {counters}) AS {kind}") for kind in kinds),
+    )
+    sketches = partial.selectExpr(
+        "sum(rows) AS total_rows",
+        *(f"approx_top_k_estimate(approx_top_k_combine({kind}, {counters}), {reported}) AS {kind}" for kind in kinds),
     )
     return (
-        sketches.unpivot("total_rows", ["customer", "product"], "key_kind", "top")
+        sketches.unpivot("total_rows", kinds, "key_kind", "top")
         .selectExpr("key_kind", "inline(top) AS (key_value, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows"))
     )

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.models.gold import or_unknown
 from tillhouse.operators.stages import materialize
 
-HISTORY_DAYS = 182
-
 # A day's weight in the level of demand halves with every this many days of age.
 HALF_LIFE_DAYS = 21
 
@@ -20,7 +18,7 @@ def forecast_units(items: DataFrame, start: date, horizon_days: int = 28) -> Dat
     """Each category's forecast for the days from ``start`` on, beside the actual units and a naive forecast.
 
     The forecast is the category's level of demand times a weekday factor that all categories share, both
-    learned from the days before ``start``. The naive forecast repeats the last week before it. After one
+    learned from all days before ``start``. The naive forecast repeats the last week before it. After one
     aggregation to days, all work is on a table of categories times days.
     """
     daily = materialize(
@@ -29,7 +27,7 @@ def forecast_units(items: DataFrame, start: date, horizon_days: int = 28) -> Dat
         .agg(F.sum("quantity").alias("units"))
     )
     first_days = daily.where("day < 0").groupBy("product_category").agg(F.min("day").alias("first_day"))
-    from_day = F.least(F.greatest("first_day", F.lit(-HISTORY_DAYS)), F.lit(-7))
+    from_day = F.least("first_day", F.lit(-7))
     series = (
         first_days.select("product_category", F.explode(F.sequence(from_day, F.lit(horizon_days - 1))).alias("day"))
         .join(daily, ["product_category", "day"], "left")
@@ -66,8 +64,8 @@ def discount_response(items: DataFrame) -> DataFrame:
 
 
 def _weekday_factor(past: DataFrame) -> Column:
-    """A row's weekday factor: the median of the shop's units on that weekday over the mean of the seven medians."""
-    shop = past.groupBy("day", "weekday").agg(F.greatest(F.sum("units"), F.lit(0)).alias("units"))
+    """A row's weekday factor: the shop's median units on such days with sales, over the mean of the seven."""
+    shop = past.groupBy("day", "weekday").agg(F.sum("units").alias("units")).where("units > 0")
     medians = dict(shop.groupBy("weekday").agg(F.median("units")).collect())
     # One extra unit per weekday keeps the factors positive, and near 1 where there are hardly any sales.
     typical = [medians.get(weekday, 0.0) + 1 for weekday in range(7)]
@@ -79,6 +77,6 @@ def _levels(past: DataFrame) -> DataFrame:
 
     A median is not misled by spikes and outages, and it is the estimate with the least absolute error.
     """
-    weight = F.ceil(1000 * F.pow(F.lit(2.0), F.col("day") / HALF_LIFE_DAYS))
+    weight = F.ceil(1e12 * F.pow(F.lit(2.0), F.col("day") / HALF_LIFE_DAYS))
     level = F.percentile(F.col("units") / F.col("factor"), 0.5, weight)
     return past.groupBy("product_category").agg(level.alias("level"))

@@ -12,21 +12,21 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.operators.stages import materialize, materialize_and_measure, shuffle_width
 
-# A rule "who buys a also buys b" needs this many baskets with both, and this share of a's baskets. The
-# share also bounds a product's rules by its mean basket size divided by it.
-MIN_RULE_BASKETS = 3
-MIN_RULE_CONFIDENCE = 0.05
-
 _RANKS_PER_ROW = 1000
 
 
-def recommend(lines: DataFrame, cutoff: date, per_user: int = 10) -> DataFrame:
+def recommend(
+    lines: DataFrame, cutoff: date, per_user: int = 10, min_baskets: int = 3, min_confidence: float = 0.05
+) -> DataFrame:
     """The best products that each buyer has not bought, learned from the lines before ``cutoff``.
 
     A product's score is its share of all buyers plus the mean confidence with which the buyer's own
     products lead to it. Every other product scores its popularity alone, so for a buyer of n products
     only the n + ``per_user`` most popular can reach the list. The result is thus the exact top of all
     products, with work in proportion to the purchases.
+
+    The model trusts a rule "who buys a also buys b" if ``min_baskets`` baskets hold both, and those are at
+    least ``min_confidence`` of a's baskets. Weaker rules are mostly chance. With 1 and 0, every rule counts.
     """
     purchases = lines.where((F.col("order_date") < cutoff) & F.col("product_id").isNotNull())
     purchases = materialize(purchases.select("order_id", "user_id", "product_id"))
@@ -36,7 +36,8 @@ def recommend(lines: DataFrame, cutoff: date, per_user: int = 10) -> DataFrame:
     popularity = _popularity(bought, measured["count"])
 
     popular = lookup(_ranks_within_reach(users, per_user), popularity, "popular_rank", "inner")
-    rules = lookup(_rules(Baskets.of(purchases, "order_id", "product_id")), popularity, "product_id")
+    baskets = Baskets.of(purchases, "order_id", "product_id")
+    rules = lookup(_rules(baskets, min_baskets, min_confidence), popularity, "product_id")
     sources = lookup(bought, users, "user_id").withColumnRenamed("product_id", "source")
     related = lookup(sources, rules, "source", "inner")
     scored = (
@@ -65,13 +66,13 @@ def _popularity(bought: DataFrame, user_count: int) -> DataFrame:
     return ranked.selectExpr("product_id", "share", "running_one AS popular_rank")
 
 
-def _rules(baskets: Baskets) -> DataFrame:
+def _rules(baskets: Baskets, min_baskets: int, min_confidence: float) -> DataFrame:
     """The share, ``confidence``, of the baskets with product ``source`` that also hold ``product_id``."""
-    directed = frequent_pairs(baskets, MIN_RULE_BASKETS).selectExpr(
+    directed = frequent_pairs(baskets, min_baskets).selectExpr(
         "stack(2, a, b, b, a) AS (source, product_id)", "baskets AS together"
     )
     return (
         lookup(directed, baskets.item_counts().toDF("source", "baskets"), "source")
         .selectExpr("source", "product_id", "together / baskets AS confidence")
-        .where(F.col("confidence") >= MIN_RULE_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
     )

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.ranking import running_totals, top_per_group
+from tillhouse.operators.stages import materialize, shuffle_width
 
 # The 64-bit words of the bitmap into which the items of each set are hashed.
 _BITMAP = tuple(f"bits_{word}" for word in range(4))
 
-# How many of the largest sets are checked for being too large to resemble any other.
-_OUTLIERS_CHECKED = 1000
+# The holders of an item meet in slices of about this many, each pair of slices in a join key of its own.
+_SLICE_HOLDERS = 1024
+_MEETING = ["item", "slice", "partner_slice"]
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partners: int) -> DataFrame:
@@ -27,7 +27,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partner
     quadratic, are settled first in linear time. An exhaustive search then serves the remaining sets.
     """
     members = materialize(members.distinct())
-    sets = _without_outliers(materialize(_summaries(members).where(F.col("size") >= min_size)), threshold)
+    sets = materialize(_summaries(members).where(F.col("size") >= min_size))
     ranked = materialize(_ranked_by_rarity(members, sets))
     sure = materialize(_sure_partners(ranked, threshold, partners))
     unsettled = lookup(ranked, sure.select("owner").distinct(), "owner", "left_anti")
@@ -54,26 +54,17 @@ def _summaries(members: DataFrame) -> DataFrame:
     return hashed.groupBy("owner").agg(F.count("*").alias("size"), *words)
 
 
-def _without_outliers(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Drop the giants that dwarf the next smaller set. They have no partner, and would be costly to sort."""
-    sizes = [row.size for row in sets.select("size").orderBy(F.desc("size")).take(_OUTLIERS_CHECKED)]
-    matchable = (size for size, smaller in pairwise(sizes) if smaller >= size * threshold)
-    return sets.where(F.col("size") <= next(matchable, min(sizes, default=0)))
-
-
 def _ranked_by_rarity(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Order each set from its most common item to its rarest.
+    """Order each set from its most common item to its rarest, without sorting a huge set in one task.
 
     ``place`` is an item's position in that order, and ``head`` a fingerprint of the items up to it.
     """
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
-    common_first = Window.partitionBy("owner").orderBy(F.desc("holders"), "item")
-    return lookup(lookup(members, holders, "item"), sets, "owner", "inner").select(
-        *sets.columns,
-        "item",
-        F.row_number().over(common_first).alias("place"),
-        F.bit_xor(F.xxhash64("item")).over(common_first.rowsBetween(Window.unboundedPreceding, 0)).alias("head"),
-    )
+    hashed = F.xxhash64("item").cast("decimal(20, 0)")
+    described = lookup(lookup(members, holders, "item"), sets, "owner", "inner")
+    counted = described.withColumns({"place": F.lit(1), "head": hashed})
+    ranked = running_totals(counted, [F.desc("holders"), "item"], ["place", "head"], within=["owner"])
+    return ranked.selectExpr(*sets.columns, "item", "holders", "running_place AS place", "running_head AS head")
 
 
 def _sure_partners(ranked: DataFrame, threshold: Fraction, partners: int) -> DataFrame:
@@ -98,14 +89,14 @@ def _prefix_candidates(seekers: DataFrame, ranked: DataFrame, threshold: Fractio
     """
     smallest_partner = F.greatest(_ceiling(F.col("size"), threshold), F.lit(min_size))
     is_rare = F.col("place") >= _required_overlap(threshold, smallest_partner)
-    others = ranked.where(is_rare).selectExpr(
-        "item", "owner AS partner", *(f"{name} AS partner_{name}" for name in ("size", "place", *_BITMAP))
+    others = _sliced(ranked.where(is_rare), "partner_slice", "slice").selectExpr(
+        *_MEETING, "owner AS partner", *(f"{name} AS partner_{name}" for name in ("size", "place", *_BITMAP))
     )
     differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"partner_{word}"))) for word in _BITMAP)
     required = _required_overlap(threshold)
     return (
-        seekers.where(is_rare)
-        .join(others.hint("merge"), "item")
+        _sliced(seekers.where(is_rare), "slice", "partner_slice")
+        .join(others.hint("merge"), _MEETING)
         .where(F.least("place", "partner_place") >= required)
         .where(F.col("size") + F.col("partner_size") - differing >= 2 * required)
         .where(F.col("owner") != F.col("partner"))
@@ -114,6 +105,15 @@ def _prefix_candidates(seekers: DataFrame, ranked: DataFrame, threshold: Fractio
     )
 
 
+def _sliced(members: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each holder of an item in its ``own`` slice, once for every ``other`` slice, and spread those over tasks."""
+    slices = F.ceil(F.col("holders") / _SLICE_HOLDERS)
+    placed = members.withColumn(own, F.pmod(F.xxhash64("owner"), slices))
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), slices - 1))).repartition(
+        shuffle_width(members), *_MEETING
+    )
+
+
 def _required_overlap(threshold: Fraction, partner_size: Column | None = None) -> Column:
     """The number of items that two sets of ``size`` and ``partner_size`` must share."""
     partner_size = F.col("partner_size") if partner_size is None else partner_size
