@@ -7,29 +7,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded
 
-_STAGES = ("pending", "confirmed", "cancelled")
-
 
 def order_funnel(stream_orders: DataFrame) -> DataFrame:
     """Per day on which orders were first pending, how many were confirmed, cancelled or left open, and how fast.
 
-    A cancellation outweighs a confirmation. The wait runs to an order's first answer, and is left out where
-    the sender's clock puts that before the order. Events without a time are ignored.
+    The statuses decide the outcome, and a cancellation outweighs a confirmation. An order whose pending events
+    have no time counts on the day that it was stored. The wait runs to an order's first timed answer, and is left
+    out where either time is missing or the sender's clock puts the answer before the order.
     """
+    is_pending, is_answer = F.col("status") == "pending", F.col("status").isin("cancelled", "confirmed")
     orders = (
-        stream_orders.selectExpr("order_id", "event_time", f"{folded('status')} AS status")
+        stream_orders.withColumn("status", F.expr(folded("status")))
         .groupBy("order_id")
-        .agg(*(F.min(F.when(F.col("status") == stage, F.col("event_time"))).alias(stage) for stage in _STAGES))
-        .where("pending IS NOT NULL")
+        .agg(
+            F.min(F.when(is_pending, F.col("event_time"))).alias("placed_at"),
+            F.min(F.when(is_pending, F.col("ingested_at"))).alias("stored_at"),
+            F.min(F.when(is_answer, F.col("event_time"))).alias("answered_at"),
+            F.bool_or(F.when(is_answer, F.col("status") == "cancelled")).alias("is_cancelled"),
+        )
+        .where("stored_at IS NOT NULL")
     )
-    wait = (F.unix_micros(F.least("confirmed", "cancelled")) - F.unix_micros("pending")) / 1_000_000
+    wait = (F.unix_micros("answered_at") - F.unix_micros("placed_at")) / 1_000_000
     return (
-        orders.groupBy(F.to_date("pending").alias("order_date"))
+        orders.groupBy(F.to_date(F.coalesce("placed_at", "stored_at")).alias("order_date"))
         .agg(
             F.count("*").alias("pending_orders"),
-            F.expr("count_if(confirmed IS NOT NULL AND cancelled IS NULL) AS confirmed_orders"),
-            F.count("cancelled").alias("cancelled_orders"),
-            F.count_if(wait.isNull()).alias("open_orders"),
+            F.count_if(~F.col("is_cancelled")).alias("confirmed_orders"),
+            F.count_if("is_cancelled").alias("cancelled_orders"),
+            F.count_if(F.isnull("is_cancelled")).alias("open_orders"),
             F.avg(F.when(wait >= 0, wait)).alias("mean_wait_seconds"),
         )
         .withColumn("confirmation_rate", F.col("confirmed_orders") / F.col("pending_orders"))

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models import silver
 from tillhouse.operators.history import versions
+from tillhouse.operators.ranking import first_per_key
+
+# The order in which a customer's profiles replace each other, nulls first.
+_SUCCESSION = ("registered_at", "run_date", "has_email")
 
 
 def address_history(profiles: DataFrame) -> DataFrame:
-    """The versions of each customer's cleaned city and country in the bronze ``profiles``.
+    """The versions of each customer's cleaned city and country, from bronze profiles with their ``run_date``.
 
-    A profile holds from the day of its registration time, and one without that time is left out. Of several
-    on one day, the one that staging would keep counts.
+    Profiles follow each other as in the customer upsert: by registration time, then by run date, which is null
+    for those stored at the start. Profiles without an email count too. One holds from the day of its registration,
+    and an undated one from the beginning, which is a null ``valid_from``. One that is sent again with an unchanged
+    registration time holds from its run date. Of several that start on one day, the last counts.
     """
-    dated = profiles.where("registered_at IS NOT NULL").withColumn("valid_from", F.to_date("registered_at"))
-    return versions(silver.stg_customers(dated, per=["valid_from"]), "customer_id", ["city", "country"])
+    labelled = profiles.withColumns({"day": F.to_date("registered_at"), "has_email": F.isnotnull("email")})
+    daily = silver.stg_customers(labelled.fillna({"email": ""}), per=["day", "run_date", "has_email"])
+    in_turn = Window.partitionBy("customer_id").orderBy(*_SUCCESSION)
+    is_resent = F.dense_rank().over(Window.partitionBy("customer_id", "registered_at").orderBy("run_date")) > 1
+    start = F.when(is_resent, F.greatest("day", "run_date")).otherwise(F.col("day"))
+    # A resend that arrives after a newer registration never holds, so it is moved back onto that one's day.
+    next_start = F.min("start").over(in_turn.orderBy(*map(F.desc_nulls_last, _SUCCESSION)))
+    dated = daily.withColumn("start", start).withColumn("valid_from", F.when(F.isnotnull("start"), next_start))
+    listings = first_per_key(dated, ["customer_id", "valid_from"], list(map(F.desc_nulls_last, _SUCCESSION)))
+    return versions(listings, "customer_id", ["city", "country"])

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values
@@ -122,7 +122,7 @@ def call_outcomes(responses: Iterable[tuple[Entity, DataFrame]]) -> DataFrame:
             F.lit(entity.name).alias("entity"),
             "run_date",
             "body",
-            F.size(F.array_compact(F.expr(json_values.objects_in("body", entity.array_key)))).alias("records"),
+            _record_count(entity).alias("records"),
         )
         for entity, rows in responses
     )
@@ -135,6 +135,11 @@ def call_outcomes(responses: Iterable[tuple[Entity, DataFrame]]) -> DataFrame:
     return counts.withColumn("call_share", F.col("call_count") / all_calls)
 
 
+def delivery_times(entity: Entity, responses: DataFrame) -> DataFrame:
+    """A source's clock for :func:`freshness`: each call's run date, or null if the call delivered no record."""
+    return spread(responses).select(F.when(_record_count(entity) > 0, F.to_timestamp("run_date")).alias("run_date"))
+
+
 def freshness(clocks: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """How old each table's newest row is at the end of the day ``as_of``, and whether that is too old.
 
@@ -197,6 +202,10 @@ def ingestion_lag(stream_orders: DataFrame) -> DataFrame:
     return counts.join(exact_quantiles(lags, "lag", ["hour_start"], levels), "hour_start", "left")
 
 
+def _record_count(entity: Entity) -> Column:
+    return F.size(F.array_compact(F.expr(json_values.objects_in("body", entity.array_key))))
+
+
 def _profiled_cell(number: int, column: str, kind: str) -> str:
     if kind == "string":
         text = column

@@ -138,9 +138,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Tell how old the newest row of each timed input table is, and warn where a feed has gone quiet."""
+    """Tell how old the newest data of each timed table and each source is, and warn where a feed has gone quiet."""
     dataset = Dataset(spark, data_dir)
     clocks = {name: dataset.table(name).select(column) for name, column in TIME_COLUMNS.items()}
+    for entity in ENTITIES:
+        clocks[entity.response_table] = monitoring.delivery_times(entity, dataset.table(entity.response_table))
     return monitoring.freshness(clocks, as_of)
 
 
