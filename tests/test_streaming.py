@@ -6,6 +6,7 @@ import json
 import logging
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward_shop
 from tests.support import (
+    ESCAPING_TAILS,
     arrow_table,
     assert_same_rows,
     event,
@@ -25,12 +27,13 @@ from tests.support import (
 )
 from tillhouse.duckdb_statements import standalone_statement
 from tillhouse.plans.build import scratch_build
-from tillhouse.schemas import ORDER_MESSAGES, STREAMING_ORDERS
+from tillhouse.schemas import ORDER_MESSAGES, RAW_PRODUCTS, STREAMING_ORDERS
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.tables import AppendOnlyTable
+from tillhouse.sources.tables import AppendOnlyTable, VersionedTable
 from tillhouse.streaming.jobs import start_stream
 from tillhouse.streaming.messages import from_kafka, parse_messages, read_messages
 from tillhouse.streaming.registry import open_job
+from tillhouse.streaming.replay import DeadLetterReplay, repaired_messages
 from tillhouse.streaming.suspicion import SuspiciousOrders
 
 STATEMENTS = {
@@ -112,6 +115,7 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
         (f" {json.dumps(event(''))}\n", None),
         (b"\xc3(", "bad_encoding"),
         *((text, "not_json_object") for text in ["", "null", "[{}]", "5", '{"a": 1', "{}{}", "{} x"]),
+        *((json.dumps(event("a")) + tail, "not_json_object") for tail in ESCAPING_TAILS),
         *((body, "missing_field") for body in [{}, event(None), event(["a"], amount="x"), event("a", amount=None)]),
         *((event("a", "soon", amount=amount), "bad_amount") for amount in ["12,50", "NaN", "", {}, True]),
         *((event("a", time), "bad_event_time") for time in ["", "2026-04-01", "2026-02-30T00:00:00", 5]),
@@ -169,11 +173,81 @@ def test_unusual_amounts_and_bursts_are_flagged_until_they_are_the_norm(spark, i
     assert len(reasons) == len(dict(reasons)) == 27
     assert {(order_id.split()[0], reason) for order_id, reason in reasons} == {
         ("usual", None),
+        ("burst", None),
         ("burst", "burst"),
         ("large", "unusual_amount"),
         ("free", "nonpositive_amount"),
         ("learned", None),
     }
+    assert [dict(reasons)[f"burst {n}"] for n in range(12)] == 3 * [None] + 9 * ["burst"]
+
+
+def test_scores_do_not_depend_on_how_batches_are_cut(spark, traffic, tmp_path):
+    in_order = sorted(set(traffic), key=lambda row: (row[1], row[0]))
+    history = frame(spark, STREAMING_ORDERS, awkward_shop.STREAMING_ORDERS)
+    cuts = {"whole": [in_order], "cut": [in_order[:70], in_order[70:71], in_order[71:]]}
+    scores = []
+    for name, batches in cuts.items():
+        job, inbox = SuspiciousOrders(spark, str(tmp_path / name), history), Inbox(spark, tmp_path / f"{name} inbox")
+        scores.append([job.catch_up(inbox.deliver(batch)) for batch in batches][-1])
+    assert rows_of(scores[0]) == rows_of(scores[1])
+    assert scores[0].count() == scores[0].select("order_id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["sessions", "pending", "trending"])
+def test_a_customer_who_never_pauses_costs_every_batch_the_same(inbox, warehouse, monkeypatch, name):
+    def batch(hour):
+        times = (moment("2026-04-01") + timedelta(hours=hour, minutes=minute) for minute in range(0, 60, 10))
+        return messages(*(event(f"o{hour}", time.isoformat()) for time in times))
+
+    def refuse(*_):
+        raise AssertionError("a batch read a stored table")
+
+    job = open_job(name, warehouse)
+    monkeypatch.setattr(VersionedTable, "read", refuse)
+    job.start(inbox.deliver(*map(batch, range(4)))).awaitTermination()
+    writes = Path(job.folder.removeprefix("file:")).glob("*/data/*")
+    written = [sum(pq.read_metadata(file).num_rows for file in write.rglob("*.parquet")) for write in writes]
+    assert len(written) == 4 and len(set(written)) == 1
+
+
+def test_a_product_that_is_listed_later_is_booked_under_its_category(spark, inbox, tmp_path):
+    warehouse = scratch_build(Dataset(spark, write_dataset(tmp_path / "input")), ["stg_products", "stg_customers"])
+    job = open_job("category-revenue", warehouse)
+    job.catch_up(inbox.deliver(messages(event("a", status="confirmed"))))
+    loaded_elsewhere = VersionedTable(spark, warehouse.bronze.folder("raw_products"))
+    loaded_elsewhere.replace(frame(spark, RAW_PRODUCTS, [{"product_id": 1, "category": "toys"}]))
+    booked = job.catch_up(inbox.deliver(messages(event("b", status="confirmed"))))
+    assert rows_of(booked, "product_category", "event_count") == [("toys", 1), ("unknown", 1)]
+
+
+def test_only_safe_repairs_are_made(spark):
+    sound = json.dumps(event('a}{"', amount=1.5, extra={"nested": {}}))
+    repairable = [f" [ {sound}\n]", f"{sound}{sound}", f"\t{sound} \n {sound}", f"{sound} junk }} ]", f"{sound}}}"]
+    hopeless = [f"[{sound},{sound}]", f"[[{sound}]]", f"[{sound}] x", f'{sound} "x"', f"{sound}{{}}", sound * 3]
+    cases = [
+        *((text, 1.5) for text in repairable),
+        *((text, None) for text in [*hopeless, sound[:-1], f"x{sound}", "", b"\xff" + sound.encode()]),
+        (f"[{json.dumps(event('a', 'soon', amount='-12,50'))}]", -12.5),
+        *((event("a", amount=amount), None) for amount in ["1,5", "1,500", "1.000,50", "+1,50", "NaN"]),
+    ]
+    repaired = repaired_messages(frame(spark, ORDER_MESSAGES, messages(*(body for body, _ in cases))))
+    expected = [(number, amount, None) for number, (_, amount) in enumerate(cases) if amount]
+    assert rows_of(repaired, "message_id", "amount", "event_time") == expected
+
+
+def test_a_repaired_message_reaches_bronze_once_despite_a_crash_and_redeliveries(inbox, warehouse):
+    sent = messages(event("sound"), event("comma", amount="1,50"), event("comma", amount="1,50"), "junk")
+    ingestion = open_job("ingest", warehouse)
+    ingestion.catch_up(inbox.deliver([*sent, sent[1]]))
+    crash_after_storing(DeadLetterReplay(ingestion), ingestion.follow_dead_letters())
+    ingestion.catch_up(inbox.deliver([sent[1]]))
+    for _ in range(2):
+        DeadLetterReplay(ingestion).replay()
+    assert rows_of(ingestion.result().where("ingested_at IS NOT NULL"), "order_id") == 2 * [("comma",)] + [("sound",)]
+    assert ingestion.dead_letters().count() == 5
+    report = rows_of(DeadLetterReplay(ingestion).report(), "message_id", "replayed", "amount", "stored_rows")
+    assert report == [(1, True, 1.5, 2), (2, True, 1.5, 2), (3, False, None, None)]
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):

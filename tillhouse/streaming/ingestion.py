@@ -49,12 +49,9 @@ class OrderIngestion(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            accepted = batch.where("reason IS NULL").select(*EVENT_FIELDS, "ingested_at")
             rejected = batch.where("reason IS NOT NULL").drop(*EVENT_FIELDS)
-            stored = self._tables[ORDERS_TABLE].append(accepted, batch_id)
-            quarantined = self._tables[DEAD_LETTERS_TABLE].append(rejected.hint("rebalance"), batch_id)
-        for name in _SCHEMAS:
-            self.spark.catalog.refreshTable(self._bronze.qualified(name))
+            stored = self.append_events(batch.where("reason IS NULL"), batch_id)
+            quarantined = self._append(DEAD_LETTERS_TABLE, rejected.hint("rebalance"), batch_id)
         log.info("Batch %d: stored %d orders, quarantined %d messages", batch_id, stored, quarantined)
 
     def result(self) -> DataFrame:
@@ -64,6 +61,19 @@ class OrderIngestion(StreamJob):
         """The rejected messages with their original bytes, the reason and the time of ingestion."""
         return self._bronze.table(DEAD_LETTERS_TABLE)
 
+    def follow_dead_letters(self) -> DataFrame:
+        """The :meth:`dead_letters` as a stream."""
+        return self._tables[DEAD_LETTERS_TABLE].follow()
+
+    def append_events(self, events: DataFrame, batch_id: int) -> int:
+        """Add the running stream's batch of stamped events to the stream table once, and count them."""
+        return self._append(ORDERS_TABLE, events.select(*EVENT_FIELDS, "ingested_at"), batch_id)
+
+    def _append(self, name: str, rows: DataFrame, batch_id: int) -> int:
+        count = self._tables[name].append(rows, batch_id)
+        self.spark.catalog.refreshTable(self._bronze.qualified(name))
+        return count
+
 
 class LandedOrderStream:
     """Appends the order files of a landing zone to a bronze history as they appear, each file once."""

@@ -15,6 +15,8 @@ from tillhouse.session import configure, settings
 class StreamJob(ABC):
     """A stream of order messages into tables. Tables and saved progress lie together under ``folder``."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = folder.rstrip("/")
@@ -33,7 +35,7 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. See :func:`start_stream` for ``every``."""
-        writer = self.prepare(messages).writeStream.outputMode("update").foreachBatch(self._store_adaptively)
+        writer = self.prepare(messages).writeStream.outputMode(self.output_mode).foreachBatch(self._store_adaptively)
         return start_stream(writer, f"{self.folder}/progress", every)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values, scalars
+from tillhouse.functions.sql_text import literal
 from tillhouse.operators.stages import computed_once, spread_width
 from tillhouse.schemas import EVENT_FIELDS, ORDER_MESSAGES
 from tillhouse.session import batch_bytes, configure
@@ -14,6 +15,8 @@ from tillhouse.sources import files
 # A Kafka message id keeps the partition in its lowest bits and the offset above them.
 _PARTITION_BITS = 16
 
+_COMMA_AMOUNT = literal(r"\A(-?\d+),(\d\d)\z")
+
 _TEXT_FIELDS = ("order_id", "customer_id", "product_id", "status")
 
 _REJECTION_REASON = """
@@ -51,13 +54,14 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Add the six typed fields of the order event, and the ``reason`` if the message has to be rejected.
 
     A message is accepted if its data is one JSON object in UTF-8 with three ids (strings or numbers), a
     finite amount and, if it has one, an ISO 8601 event time. Text is kept as it was sent. No message can
-    make this fail.
+    make this fail. With ``decimal_comma``, an amount may also have a comma before exactly two digits.
     """
+    amount = f"regexp_replace(body.amount, {_COMMA_AMOUNT}, '$1.$2')" if decimal_comma else "body.amount"
     body = json_values.parse_strict("text", json_values.text_fields(EVENT_FIELDS))
     parsed = (
         messages.selectExpr("*", "try_validate_utf8(string(data)) AS text")
@@ -65,7 +69,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             *(f"{json_values.Member('text', 'body', key).string_or_number()} AS {key}" for key in _TEXT_FIELDS),
-            f"{scalars.finite_number('body.amount')} AS amount",
+            f"{scalars.finite_number(amount)} AS amount",
             f"{scalars.iso_date_time('body.event_time')} AS event_time",
         )
     )

@@ -20,6 +20,7 @@ from tillhouse.streaming.ingestion import LandedOrderStream, OrderIngestion
 from tillhouse.streaming.jobs import StreamJob
 from tillhouse.streaming.messages import read_messages
 from tillhouse.streaming.orders import DistinctEvents, OrderStatus
+from tillhouse.streaming.replay import DeadLetterReplay
 from tillhouse.streaming.suspicion import SuspiciousOrders
 from tillhouse.streaming.timelines import CustomerSessions, PendingResolution
 from tillhouse.streaming.totals import CategoryRevenue, HourlyRevenue, QualityMonitor, TrendingProducts
@@ -36,6 +37,14 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.select("message_id", "publish_time", "reason", F.hex("data").alias("data_hex"))
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the order messages, replay the repairable dead letters twice, and report on each dead letter."""
+    replay = DeadLetterReplay(_ingested(spark, data_dir))
+    replay.replay()
+    replay.replay()
+    return replay.report()
+
+
 def stream_landed_orders(spark: SparkSession, data_dir: str, pause_after: date = RESTART_DATE) -> DataFrame:
     """Stream the landed order files into a history, with a stop and restart after one run date."""
     dataset = Dataset(spark, data_dir)
@@ -64,8 +73,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep and return confirmed revenue by day, category and country."""
-    models = ModelFrames(spark, data_dir)
-    return _caught_up(CategoryRevenue, spark, data_dir, models.stg_products, models.stg_customers)
+    return _caught_up(CategoryRevenue, spark, data_dir, ModelFrames(spark, data_dir).table)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +111,5 @@ def _ingested(spark: SparkSession, data_dir: str) -> OrderIngestion:
     return job
 
 
-def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str, *inputs: DataFrame) -> DataFrame:
+def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str, *inputs: object) -> DataFrame:
     return job(spark, scratch_folder(spark, "stream"), *inputs).catch_up(_messages(spark, data_dir))

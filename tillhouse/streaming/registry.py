@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
+from tillhouse.plans.build import MODEL_INPUTS
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.ingestion import OrderIngestion
+from tillhouse.streaming.ingestion import ORDERS_TABLE, OrderIngestion
 from tillhouse.streaming.jobs import StreamJob
 from tillhouse.streaming.orders import DistinctEvents, OrderStatus
 from tillhouse.streaming.suspicion import SuspiciousOrders
 from tillhouse.streaming.timelines import CustomerSessions, PendingResolution
 from tillhouse.streaming.totals import CategoryRevenue, HourlyRevenue, QualityMonitor, TrendingProducts
 
-# Each job that keeps tables of its own, with the warehouse's tables that it reads.
-_JOBS: dict[str, tuple[type[StreamJob], tuple[str, ...]]] = {
-    "dedup": (DistinctEvents, ()),
-    "order-status": (OrderStatus, ()),
-    "hourly-revenue": (HourlyRevenue, ()),
-    "category-revenue": (CategoryRevenue, ("stg_products", "stg_customers")),
-    "trending": (TrendingProducts, ()),
-    "pending": (PendingResolution, ()),
-    "sessions": (CustomerSessions, ()),
-    "quality": (QualityMonitor, ()),
-    "suspicious": (SuspiciousOrders, ("streaming_orders",)),
+# Each job that keeps tables of its own, as a function of the warehouse and the job's folder.
+_JOBS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
+    "dedup": lambda warehouse, folder: DistinctEvents(warehouse.spark, folder),
+    "order-status": lambda warehouse, folder: OrderStatus(warehouse.spark, folder),
+    "hourly-revenue": lambda warehouse, folder: HourlyRevenue(warehouse.spark, folder),
+    "category-revenue": lambda warehouse, folder: CategoryRevenue(warehouse.spark, folder, partial(_latest, warehouse)),
+    "trending": lambda warehouse, folder: TrendingProducts(warehouse.spark, folder),
+    "pending": lambda warehouse, folder: PendingResolution(warehouse.spark, folder),
+    "sessions": lambda warehouse, folder: CustomerSessions(warehouse.spark, folder),
+    "quality": lambda warehouse, folder: QualityMonitor(warehouse.spark, folder),
+    "suspicious": lambda warehouse, folder: SuspiciousOrders(warehouse.spark, folder, warehouse.table(ORDERS_TABLE)),
 }
 
 JOB_NAMES = ("ingest", *_JOBS)
@@ -30,5 +34,10 @@ def open_job(name: str, warehouse: Warehouse) -> StreamJob:
     """The named job, with the tables and the progress that it has saved in the warehouse so far."""
     if name == "ingest":
         return OrderIngestion(warehouse)
-    job, inputs = _JOBS[name]
-    return job(warehouse.spark, f"{warehouse.root}/streams/{name}", *map(warehouse.table, inputs))
+    return _JOBS[name](warehouse, f"{warehouse.root}/streams/{name}")
+
+
+def _latest(warehouse: Warehouse, staging_model: str) -> DataFrame:
+    """A staging model over the newest bronze table, which another application may have loaded meanwhile."""
+    warehouse.bronze.attach_stored(*MODEL_INPUTS[staging_model])
+    return warehouse.table(staging_model)

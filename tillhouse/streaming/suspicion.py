@@ -11,7 +11,7 @@ from tillhouse.functions.dates import slot_start
 from tillhouse.functions.scalars import finite
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stages import cached
-from tillhouse.sources.tables import AppendOnlyTable, DatePartitioning, VersionedTable
+from tillhouse.sources.tables import AppendOnlyTable, DatePartitioning
 from tillhouse.streaming.jobs import StreamJob, first_sightings
 from tillhouse.streaming.messages import accepted_messages
 from tillhouse.streaming.totals import RunningSums
@@ -35,84 +35,111 @@ _SCORE_SCHEMA = (
     f"{_ORDER_SCHEMA}, customer_amount_z double, product_amount_z double, slot_orders bigint, burst_z double, "
     "score double, reason string, is_suspicious boolean"
 )
-_MOMENTS = ("orders", "log_sum", "log_squares")
-_BY_ARRIVAL_DAY = DatePartitioning("day", "to_date(arrived_at)")
+
+# A profile's sums are decimals, so that they do not depend on the batches in which they were added up.
+_SUMS = ("arrivals", "orders", "log_sum", "log_squares")
+_SUM_TYPE = "decimal(38,9)"
+_PROFILE = ["kind", "id"]
+_BY_DAY = DatePartitioning("day", "to_date(slot)")
 
 
 class SuspiciousOrders(StreamJob):
-    """Scores each order once, when its first message arrives.
+    """Scores each order id once, by its first message.
 
     A profile is the count, sum and sum of squares of the logarithms of the amounts of a customer, a
     product or the whole shop. Sums can be added up before the shuffle, so a dominant customer costs no
-    more than any other. An order is judged by the ``history``, by earlier batches and by the earlier
-    hours of its own batch, but never by itself.
+    more than any other. An amount is unusual if it is far above what was normal for both the customer and the
+    product, going by the ``history`` and the hours before its own. A burst is a ten-minute slot in which the
+    customer has so far placed far more orders than their share of the shop's traffic explains.
 
-    An amount is unusual if it is far above what is normal for both the customer and the product. A burst
-    is a ten-minute slot with far more orders than the customer's share of the shop's traffic explains.
+    Only what was published before an order counts. Where messages arrive in that order, the scores are
+    therefore the same however the batches are cut.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._arrivals = VersionedTable(spark, f"{folder}/arrivals", _ORDER_SCHEMA, _BY_ARRIVAL_DAY)
         self._scores = AppendOnlyTable(spark, f"{folder}/scores", _SCORE_SCHEMA)
-        sums = ["orders bigint", "log_sum double", "log_squares double"]
-        self._profiles = RunningSums(spark, f"{folder}/profiles", ["kind string", "id string"], sums)
-        self._profiles.seed(_moments(history.select(*_ORDER).distinct()))
+        keys, sums = ["kind string", "id string"], [f"{name} {_SUM_TYPE}" for name in _SUMS]
+        self._profiles = RunningSums(spark, f"{folder}/profiles", keys, sums)
+        self._slots = RunningSums(spark, f"{folder}/slots", [*keys, "slot timestamp"], sums, _BY_DAY)
+        self._profiles.seed(_contributions(history.select(*_ORDER).distinct()))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return first_sightings(accepted_messages(messages), _ORDER, F.min("publish_time").alias("arrived_at"))
+        message = F.struct(F.col("publish_time").alias("arrived_at"), "message_id", *_ORDER)
+        firsts = first_sightings(accepted_messages(messages), ["order_id"], F.min(message).alias("first"))
+        return firsts.select("first.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Scores are stored before the profiles learn, so a replayed batch is never judged by itself.
-        self._arrivals.append(batch, batch_id)
-        self._arrivals.compact()
-        orders = self._arrivals.last_appended().withColumn("hour", F.date_trunc("hour", "arrived_at"))
-        same_days = self._arrivals.read(_BY_ARRIVAL_DAY.partitions_of(orders))
-        with cached(_profiles_by_hour(orders, self._profiles.read())) as profiles:
-            self._scores.append(_scored(_with_traffic(_with_profiles(orders, profiles), same_days)), batch_id)
-        self._profiles.upsert(_moments(orders), batch_id)
+        slotted = batch.withColumn("slot", slot_start("arrived_at", BURST_SLOT))
+        with cached(slotted) as orders, cached(self._slots.summed(_contributions(orders))) as added:
+            with cached(self._profiles_by_slot(added)) as profiles:
+                self._scores.append(_scored(_with_profiles(_with_places(orders), profiles)), batch_id)
+            self._slots.upsert(added, batch_id)
+            self._profiles.upsert(added, batch_id)
 
     def result(self) -> DataFrame:
         return self._scores.read()
 
+    def _profiles_by_slot(self, added: DataFrame) -> DataFrame:
+        """For each profile and slot of the batch, the profile before that hour and the slot's earlier arrivals.
+
+        Only the batch's own profiles are merged. What they had learned by an hour is their stored total, less the
+        stored slots from that hour on, plus the batch's slots before it.
+        """
+        wanted = added.select(*_PROFILE).distinct()
+        stored = self._slots.read_matching(wanted, _BY_DAY.partitions_of(added))
+        slots = added.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        whole = Window.partitionBy(*_PROFILE)
+        earlier = whole.orderBy(F.floor(F.unix_seconds("slot") / 3600)).rangeBetween(Window.unboundedPreceding, -1)
+
+        def change(name: str) -> Column:
+            recent = F.sum(F.when(~F.col("is_new"), F.col(name))).over(whole)
+            return (_term(F.sum(name).over(earlier)) - _term(recent)).alias(name)
+
+        arrived = F.sum(F.when(~F.col("is_new"), F.col("arrivals"))).over(Window.partitionBy(*_PROFILE, "slot"))
+        changes = slots.select(
+            *_PROFILE, "slot", "is_new", F.struct(*map(change, _SUMS)).alias("change"), arrived.alias("arrived")
+        )
+        sums = ((_term(F.col(name)) + F.col("change")[name]).cast("double").alias(name) for name in _SUMS)
+        profile = F.struct(*sums, F.zeroifnull("arrived").cast("long").alias("arrived"))
+        known = changes.where("is_new").join(self._profiles.read_matching(wanted), _PROFILE, "left")
+        return known.select(*_PROFILE, "slot", profile.alias("profile"))
+
 
-def _moments(orders: DataFrame) -> DataFrame:
+def _contributions(orders: DataFrame) -> DataFrame:
     """What each order adds to the profiles of its customer, its product and the shop."""
-    return (
-        orders.withColumn("log_amount", F.ln(F.expr(finite("amount"))))
-        .selectExpr("*", "stack(3, 'customer', customer_id, 'product', product_id, 'shop', '') AS (kind, id)")
-        .withColumns(
-            {
-                "orders": F.col("log_amount").isNotNull().cast("long"),
-                "log_sum": F.zeroifnull("log_amount"),
-                "log_squares": F.zeroifnull(F.pow("log_amount", 2)),
-            }
-        )
+    log_amount = F.ln(F.expr(finite("amount")))
+    terms = (F.lit(1), log_amount.isNotNull().cast("int"), F.zeroifnull(log_amount), F.zeroifnull(log_amount**2))
+    return orders.withColumns({name: term.cast(_SUM_TYPE) for name, term in zip(_SUMS, terms)}).selectExpr(
+        "*", "stack(3, 'customer', customer_id, 'product', product_id, 'shop', '') AS (kind, id)"
     )
 
 
-def _profiles_by_hour(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each profile that the batch needs, as it stood at the start of each hour in which it is needed."""
-    added = (F.sum(name).alias(f"new_{name}") for name in _MOMENTS)
-    hourly = _moments(orders).groupBy("kind", "id", "hour").agg(*added)
-    earlier = Window.partitionBy("kind", "id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    known = [(F.zeroifnull(name) + F.zeroifnull(F.sum(f"new_{name}").over(earlier))).alias(name) for name in _MOMENTS]
-    return hourly.join(stored, ["kind", "id"], "left").select("kind", "id", "hour", F.struct(*known).alias("profile"))
+def _term(total: Column) -> Column:
+    """A sum with two digits to spare, so that Spark adds three of them without rounding."""
+    return F.zeroifnull(total).cast("decimal(36,9)")
 
 
 def _with_profiles(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     for kind in ("customer", "product"):
-        of_kind = profiles.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", "hour", f"profile AS {kind}")
-        orders = lookup(orders, of_kind, [f"{kind}_id", "hour"])
-    return lookup(orders, profiles.where("kind = 'shop'").selectExpr("hour", "profile AS shop"), "hour")
+        of_kind = profiles.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", "slot", f"profile AS {kind}")
+        orders = lookup(orders, of_kind, [f"{kind}_id", "slot"])
+    return lookup(orders, profiles.where("kind = 'shop'").selectExpr("slot", "profile AS shop"), "slot")
 
 
-def _with_traffic(orders: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add the number of orders so far in each order's slot: the customer's own, and the shop's."""
-    slot = slot_start("arrived_at", BURST_SLOT).alias("slot")
-    own = arrivals.groupBy("customer_id", slot).agg(F.count("*").alias("slot_orders"))
-    shop = own.groupBy("slot").agg(F.sum("slot_orders").alias("shop_slot_orders"))
-    return lookup(lookup(orders.select("*", slot), own, ["customer_id", "slot"]), shop, "slot")
+def _with_places(orders: DataFrame) -> DataFrame:
+    """Number the batch's orders within their slot, once per customer and once for the shop.
+
+    Orders are only sorted within a second, and the seconds before it are added as counts.
+    """
+    timed = placed = orders.withColumn("second", F.unix_seconds("arrived_at"))
+    for name, group in {"own_place": ["customer_id", "slot"], "shop_place": ["slot"]}.items():
+        earlier = F.sum("count").over(Window.partitionBy(*group).orderBy("second")) - F.col("count")
+        before = timed.groupBy(*group, "second").count().select(*group, "second", earlier.alias(name))
+        within = F.row_number().over(Window.partitionBy(*group, "second").orderBy("arrived_at", "message_id"))
+        placed = lookup(placed, before, [*group, "second"]).withColumn(name, F.col(name) + within)
+    return placed
 
 
 def _scored(orders: DataFrame) -> DataFrame:
@@ -122,14 +149,17 @@ def _scored(orders: DataFrame) -> DataFrame:
         .when(amount_z >= ALERT_SCORE, "unusual_amount")
         .when(F.col("burst_z") >= ALERT_SCORE, "burst")
     )
-    return orders.select(
+    so_far = ("customer.arrived + own_place AS slot_orders", "shop.arrived + shop_place AS shop_slot_orders")
+    scores = orders.selectExpr("*", *so_far).select(
         *_ORDER,
         "arrived_at",
         _amount_z("customer").alias("customer_amount_z"),
         _amount_z("product").alias("product_amount_z"),
         "slot_orders",
         _burst_z().alias("burst_z"),
-    ).withColumns({"score": F.greatest(amount_z, "burst_z"), "reason": reason, "is_suspicious": reason.isNotNull()})
+    )
+    verdict = {"score": F.greatest(amount_z, "burst_z"), "reason": reason, "is_suspicious": reason.isNotNull()}
+    return scores.withColumns(verdict)
 
 
 def _amount_z(profile: str) -> Column:

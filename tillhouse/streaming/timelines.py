@@ -1,13 +1,11 @@
 """Streams whose results a late event can revise: answers to pending orders, and shopping sessions.
 
-Both jobs append their events to a log partitioned by day. For each batch they compute the results of
-the keys and days that it touches again from that log, so a replayed batch changes nothing.
+A batch only looks up its own keys in the stream's state and appends what is new. It reads no stored table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,51 +13,59 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import slot_start
 from tillhouse.functions.text import folded
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import EVENT_FIELDS, ORDER_EVENTS
+from tillhouse.schemas import EVENT_FIELDS
 from tillhouse.sources.tables import DatePartitioning, VersionedTable
-from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.jobs import StreamJob, first_sightings
 from tillhouse.streaming.messages import accepted_messages
 
 ANSWER_WITHIN = timedelta(hours=1)
 SESSION_GAP = timedelta(minutes=30)
 
-_BY_EVENT_DAY = DatePartitioning("day", "to_date(event_time)")
+_MATCHES = "order_id string, pending_time timestamp, answer_status string, answer_time timestamp"
+_SUMMARIES = "customer_id string, order_id string, slot timestamp, first_time timestamp, last_time timestamp, n bigint"
 
 
 def match_answers(events: DataFrame) -> DataFrame:
-    """Pair each distinct pending event with its order's answers of the following hour, or mark it unanswered.
+    """Pair each distinct pending event with its order's answers of the following hour, and with itself.
 
-    The hour is part of the join key, so an order with a long history is not joined with all of itself.
+    The pair with itself has the status ``unanswered``. That keeps the join an inner one, which needs no watermark
+    in a stream. The hour is part of the key, so an order with a long history is not joined with all of itself.
     """
-    pending = events.where("status = 'pending'").select(
-        "order_id", F.col("event_time").alias("pending_time"), slot_start("event_time", ANSWER_WITHIN).alias("slot")
+    slot, is_answer = slot_start("event_time", ANSWER_WITHIN), F.col("status") != "pending"
+    pending = events.where(~is_answer).select("order_id", F.col("event_time").alias("pending_time"), slot.alias("slot"))
+    slots = F.when(is_answer, F.array(slot, slot - ANSWER_WITHIN)).otherwise(F.array(slot))
+    answers = events.select(
+        F.col("order_id").alias("answered_order"), "status", "event_time", F.explode(slots).alias("answered_slot")
     )
-    slot = slot_start("event_time", ANSWER_WITHIN)
-    answers = events.where("status <> 'pending'").select(
-        F.col("order_id").alias("answered_order"),
-        F.col("status").alias("answer_status"),
-        F.col("event_time").alias("answer_time"),
-        F.explode(F.array(slot, slot - ANSWER_WITHIN)).alias("answered_slot"),
-    )
-    is_answer = [
+    latest = F.when(is_answer, F.col("pending_time") + ANSWER_WITHIN).otherwise(F.col("pending_time"))
+    belongs = [
         F.col("order_id") == F.col("answered_order"),
         F.col("slot") == F.col("answered_slot"),
-        F.col("answer_time").between(F.col("pending_time"), F.col("pending_time") + ANSWER_WITHIN),
+        F.col("event_time").between(F.col("pending_time"), latest),
     ]
-    return pending.join(answers, is_answer, "left").selectExpr(
-        "order_id", "pending_time", "coalesce(answer_status, 'unanswered') AS answer_status", "answer_time"
+    return pending.join(answers, belongs).select(
+        "order_id",
+        "pending_time",
+        F.when(is_answer, F.col("status")).otherwise("unanswered").alias("answer_status"),
+        F.when(is_answer, F.col("event_time")).alias("answer_time"),
+    )
+
+
+def summarize_half_hours(events: DataFrame) -> DataFrame:
+    """Per customer, order and half hour, the first and last time and the number of the distinct timed events."""
+    return events.groupBy("customer_id", "order_id", slot_start("event_time", SESSION_GAP).alias("slot")).agg(
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count("*").alias("n")
     )
 
 
-def sessionize(events: DataFrame) -> DataFrame:
-    """Group each customer's distinct timed events into sessions that end after more than 30 quiet minutes.
+def sessionize(summaries: DataFrame) -> DataFrame:
+    """Chain :func:`summarize_half_hours` into sessions that end after more than 30 quiet minutes.
 
     Events in the same half hour always share a session. Session breaks are therefore found on one row
     per customer and half hour, and no task has to sort all events of a very busy customer.
     """
-    slotted = events.withColumn("slot", slot_start("event_time", SESSION_GAP))
-    slots = slotted.groupBy("customer_id", "slot").agg(
-        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    slots = summaries.groupBy("customer_id", "slot").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     )
     in_time = Window.partitionBy("customer_id").orderBy("slot")
     continues = F.col("first_time") <= F.lag("last_time").over(in_time) + SESSION_GAP
@@ -67,11 +73,11 @@ def sessionize(events: DataFrame) -> DataFrame:
         "customer_id", "slot", F.max("start").over(in_time).alias("session_start")
     )
     return (
-        lookup(slotted, starts, ["customer_id", "slot"])
+        lookup(summaries, starts, ["customer_id", "slot"])
         .groupBy("customer_id", "session_start")
         .agg(
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("event_count"),
+            F.max("last_time").alias("session_end"),
+            F.sum("n").alias("event_count"),
             F.count_distinct("order_id").alias("order_count"),
         )
     )
@@ -80,77 +86,48 @@ def sessionize(events: DataFrame) -> DataFrame:
 class PendingResolution(StreamJob):
     """Matches pending orders with their confirmation or cancellation, in whichever order the two arrive."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        event_schema = "order_id string, status string, event_time timestamp"
-        self._log = VersionedTable(spark, f"{folder}/events", event_schema, _BY_EVENT_DAY)
-        schema = "order_id string, pending_time timestamp, answer_status string, answer_time timestamp"
-        by_pending_day = DatePartitioning("day", "to_date(pending_time)")
-        self._resolutions = VersionedTable(spark, f"{folder}/resolutions", schema, by_pending_day)
+        by_day = DatePartitioning("day", "to_date(pending_time)")
+        self._matches = VersionedTable(spark, f"{folder}/matches", _MATCHES, by_day)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return (
+        return match_answers(
             accepted_messages(messages)
             .selectExpr("order_id", f"{folded('status')} AS status", "event_time")
             .where("event_time IS NOT NULL AND status IN ('pending', 'confirmed', 'cancelled')")
+            .dropDuplicates()
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append(batch.distinct(), batch_id)
-        self._log.compact()
-        arrived = self._log.last_appended()
-        orders = arrived.select("order_id").distinct()
-        days = _with_neighbours(_BY_EVENT_DAY.partitions_of(arrived), -1)
-        events = lookup(self._log.read(_with_neighbours(days, 1)), orders, "order_id", "left_semi").distinct()
-        revised = match_answers(events).where(F.to_date("pending_time").isin(*days))
-        kept = lookup(self._resolutions.read(days), orders, "order_id", "left_anti")
-        self._resolutions.replace_partitions(revised, days, kept)
+        self._matches.append(batch, batch_id)
+        self._matches.compact()
 
     def result(self) -> DataFrame:
-        return self._resolutions.read()
+        matches = self._matches.read()
+        answered, asked = matches.where("answer_time IS NOT NULL"), matches.where("answer_time IS NULL")
+        return answered.unionByName(asked.join(answered, ["order_id", "pending_time"], "left_anti"))
 
 
 class CustomerSessions(StreamJob):
-    """Keeps every customer's shopping sessions. A late event can extend a session or unite two."""
+    """Keeps every customer's shopping sessions. A late event can extend a session or unite two.
+
+    Half hours are stored and chained on reading, so a session that never pauses is never rewritten.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._log = VersionedTable(spark, f"{folder}/events", ORDER_EVENTS, _BY_EVENT_DAY)
-        counts = "event_count bigint, order_count bigint"
-        schema = f"customer_id string, session_start timestamp, session_end timestamp, {counts}"
-        by_last_day = DatePartitioning("day", "to_date(session_end)")
-        self._sessions = VersionedTable(spark, f"{folder}/sessions", schema, by_last_day)
+        by_day = DatePartitioning("day", "to_date(slot)")
+        self._summaries = VersionedTable(spark, f"{folder}/half_hours", _SUMMARIES, by_day)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return accepted_messages(messages).where("event_time IS NOT NULL").select(*EVENT_FIELDS)
+        return first_sightings(accepted_messages(messages).where("event_time IS NOT NULL"), EVENT_FIELDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append(batch.distinct(), batch_id)
-        self._log.compact()
-        reach = F.min("event_time") - SESSION_GAP
-        touched = self._log.last_appended().groupBy("customer_id").agg(reach.alias("since"))
-        days = _days_from(self._sessions, touched)
-        stored = lookup(self._sessions.read(days), touched, "customer_id")
-        is_reopened = F.expr("(session_end >= since) IS TRUE")
-        reopened = stored.where(is_reopened).select("customer_id", "session_start")
-        redone = touched.union(reopened).groupBy("customer_id").agg(F.min("since").alias("since"))
-        events = lookup(self._log.read(_days_from(self._log, redone)), redone, "customer_id", "inner")
-        revised = sessionize(events.where("event_time >= since").drop("since").distinct())
-        self._sessions.replace_partitions(revised, days, kept=stored.where(~is_reopened).drop("since"))
+        self._summaries.append(summarize_half_hours(batch), batch_id)
+        self._summaries.compact()
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
-
-
-def _with_neighbours(days: Iterable[date], step: int) -> set[date]:
-    """The days together with the day before (step -1) or after (step 1) each, where there is one."""
-    ordinals = {day.toordinal() + shift for day in days for shift in (0, step)}
-    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
-
-
-def _days_from(table: VersionedTable, customers: DataFrame) -> list[date]:
-    """The table's partitions from the day of the earliest ``since`` on."""
-    first_day = customers.agg(F.unix_date(F.to_date(F.min("since")))).first()[0]
-    if first_day is None:
-        return []
-    return [day for day in table.folders() if (day - date(1970, 1, 1)).days >= first_day]
+        return sessionize(self._summaries.read())

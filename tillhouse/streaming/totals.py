@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money
+from tillhouse.functions.money import CENTS, Money
 from tillhouse.functions.text import folded
 from tillhouse.models.gold import or_unknown
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.stages import cached, materialize
 from tillhouse.schemas import EVENT_FIELDS, ORDER_EVENTS
-from tillhouse.session import run_concurrently
 from tillhouse.sources.tables import AppendOnlyTable, DatePartitioning, MergingTable, VersionedTable
 from tillhouse.streaming.jobs import StreamJob, first_sightings
 from tillhouse.streaming.messages import accepted_messages, parse_messages
@@ -27,7 +26,9 @@ ON_TIME_WITHIN = timedelta(hours=1)
 TRENDING_PLACES = 5
 ALERT_PERCENT = 5
 
-_AMOUNT_SUMS = ("event_count bigint", "whole_cents double", f"fine_amount {money.FINE_AMOUNT}")
+# Summing these types does not widen them, so all files of a table agree.
+_STORED_REST = "decimal(38,18)"
+_AMOUNT_SUMS = ("event_count bigint", f"amount_cents {CENTS}", "amount_vast double", f"amount_rest {_STORED_REST}")
 
 
 class RunningSums(MergingTable):
@@ -41,11 +42,12 @@ class RunningSums(MergingTable):
         sums: Sequence[str],
         partitioning: DatePartitioning | None = None,
     ) -> None:
-        super().__init__(VersionedTable(spark, path, ", ".join([*keys, *sums]), partitioning), self._summed)
+        super().__init__(VersionedTable(spark, path, ", ".join([*keys, *sums]), partitioning), self.summed)
         self.keys = [column.split()[0] for column in keys]
         self._sums = [column.split()[0] for column in sums]
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
+    def summed(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
         return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._sums))
 
 
@@ -86,24 +88,25 @@ class HourlyRevenue(StreamJob):
 class CategoryRevenue(StreamJob):
     """Keeps confirmed revenue per day, product category and customer country, however late events come.
 
-    Categories and countries are those of the staged tables when the job is opened. They are stored once,
-    so that no batch has to clean those tables again.
+    An event is booked by the staging models that ``tables`` gives when its batch arrives. They are cleaned and
+    stored again only when their files have changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, customers: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, tables: Callable[[str], DataFrame]) -> None:
         super().__init__(spark, folder)
         keys = ["event_date date", "product_category string", "country string"]
         self._totals = RunningSums(spark, f"{folder}/totals", keys, _AMOUNT_SUMS)
-        categories = products.selectExpr("string(product_id) AS product_id", "category AS product_category")
-        countries = customers.select("customer_id", "country")
-        self._categories, self._countries = run_concurrently(spark, materialize, [categories, countries])
+        self._tables = tables
+        self._stored: dict[str, tuple[set[str], DataFrame]] = {}
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         confirmed = accepted_messages(messages).where(f"amount > 0 AND {folded('status')} = 'confirmed'")
         return first_sightings(confirmed, EVENT_FIELDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = lookup(lookup(batch, self._categories, "product_id"), self._countries, "customer_id").select(
+        categories = self._current("stg_products", "string(product_id) AS product_id", "category AS product_category")
+        countries = self._current("stg_customers", "customer_id", "country")
+        enriched = lookup(lookup(batch, categories, "product_id"), countries, "customer_id").select(
             F.to_date("event_time").alias("event_date"), or_unknown("product_category"), or_unknown("country"), "amount"
         )
         self._totals.upsert(_with_amounts(enriched), batch_id)
@@ -111,9 +114,19 @@ class CategoryRevenue(StreamJob):
     def result(self) -> DataFrame:
         return _amount_totals(self._totals)
 
+    def _current(self, name: str, *columns: str) -> DataFrame:
+        table = self._tables(name)
+        sources = set(table.inputFiles())
+        if name not in self._stored or self._stored[name][0] != sources:
+            self._stored[name] = sources, materialize(table.selectExpr(*columns))
+        return self._stored[name][1]
+
 
 class TrendingProducts(StreamJob):
-    """Keeps each product's distinct orders in one-hour windows that start every quarter of an hour."""
+    """Keeps each product's distinct orders in one-hour windows that start every quarter of an hour.
+
+    The stream remembers one row per order, product and day, with the windows that have counted it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -125,15 +138,22 @@ class TrendingProducts(StreamJob):
         windowed = accepted_messages(messages).select(
             F.window("event_time", "1 hour", "15 minutes")["start"].alias("window_start"), "product_id", "order_id"
         )
-        return first_sightings(windowed, windowed.columns)
+        seen = (
+            windowed.withColumn("batch", F.current_timestamp())
+            .groupBy("product_id", "order_id", F.to_date("window_start").alias("day"))
+            .agg(F.collect_set(F.struct("batch", "window_start")).alias("seen"))
+        )
+        earlier = F.filter("seen", lambda entry: entry.batch < F.array_max("seen.batch"))
+        new_windows = F.array_except("seen.window_start", earlier.window_start)
+        return seen.select("product_id", F.explode(new_windows).alias("window_start"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.upsert(batch.withColumn("order_count", F.lit(1)), batch_id)
 
-    def result(self) -> DataFrame:
-        """The five most ordered products of each window."""
+    def result(self, days: Collection[date] | None = None) -> DataFrame:
+        """The five most ordered products of each window. With ``days``, only their windows are read and ranked."""
         most_first = [F.desc("order_count"), "product_id"]
-        leaders = top_per_group(self._counts.read(), ["window_start"], most_first, TRENDING_PLACES, "trend_rank")
+        leaders = top_per_group(self._counts.read(days), ["window_start"], most_first, TRENDING_PLACES, "trend_rank")
         return leaders.select("window_start", "trend_rank", "product_id", "order_count")
 
 
@@ -167,10 +187,10 @@ class QualityMonitor(StreamJob):
 
 
 def _with_amounts(events: DataFrame) -> DataFrame:
-    whole_cents, fine_amount = money.exact_parts("amount")
-    return events.withColumns({"event_count": F.lit(1), "whole_cents": whole_cents, "fine_amount": fine_amount})
+    parts = Money.of("amount").parts("amount")
+    return events.withColumns(parts | {"amount_rest": parts["amount_rest"].cast(_STORED_REST), "event_count": F.lit(1)})
 
 
 def _amount_totals(totals: RunningSums) -> DataFrame:
-    amount_total = money.rounded(money.cents_of_parts(F.col("whole_cents"), F.col("fine_amount")))
+    amount_total = Money.read("amount", with_rest=True).rounded()
     return totals.read().select(*totals.keys, "event_count", amount_total.alias("amount_total"))
