@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from tillhouse.analytics.estimates import heavy_hitters
 from tillhouse.models import gold, silver
 from tillhouse.models.frames import ModelFrames
+from tillhouse.plans.build import scratch_build
 from tillhouse.session import settings
+from tillhouse.sources.dataset import Dataset
 from tillhouse.streaming.messages import read_messages
 from tillhouse.streaming.orders import DistinctEvents
 
@@ -77,6 +80,16 @@ def test_the_fact_splits_both_a_hot_order_and_a_hot_buyer(spark, models, skewed_
     assert plan_of(facts).count("Join(skew=true)") == 2
 
 
+def test_the_published_item_view_shuffles_no_json(spark, data_root, plan_of):
+    items = scratch_build(Dataset(spark, str(data_root / "sf0.1")), ["int_order_items"]).table("int_order_items")
+    assert not re.search("REBALANCE|RoundRobin", plan_of(items))
+
+
+def test_frequent_item_sketches_are_merged_in_two_levels(models, plan_of):
+    plan = plan_of(heavy_hitters(models.table("streaming_orders")))
+    assert re.search(r"(?s)Exchange SinglePartition.*Exchange hashpartitioning\(group", plan)
+
+
 def test_a_stream_with_state_stores_its_batches_adaptively(spark, awkward_dir, tmp_path, plan_of):
     plans = []
 

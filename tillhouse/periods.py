@@ -16,6 +16,9 @@ HOLDOUT_START = date(2026, 1, 1)
 
 FORECAST_START = date(2026, 3, 4)
 
+# Customers who have not been active since this moment are erased.
+ERASURE_CUTOFF = datetime(2025, 4, 1, tzinfo=timezone.utc)
+
 
 def or_today(day: date | None) -> date:
     """The given day, or the current UTC day."""

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime
 from functools import cached_property
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,25 +60,35 @@ def build_models(
 ) -> list[str]:
     """Build the selected models and those they depend on, and return their names in build order.
 
-    Models whose inputs are ready are built side by side. ``as_of`` is the day for ages and tenures, by
+    Each model starts as soon as its inputs are ready. ``as_of`` is the day for ages and tenures, by
     default today. ``loaded_at`` is the load timestamp, by default the time of each query.
     """
     wanted = upstream_of(select)
-    waiting = [name for name in MODEL_INPUTS if name in wanted]
-    item_readers = sum("int_order_items" in MODEL_INPUTS[name] for name in waiting)
+    names = [name for name in MODEL_INPUTS if name in wanted]
+    item_readers = sum("int_order_items" in MODEL_INPUTS[name] for name in names)
     builder = _Builder(warehouse, as_of, loaded_at, share_lines=item_readers > 1)
-    built: list[str] = []
+    ended = {name: Event() for name in names}
+    built: set[str] = set()
     failed: dict[str, Exception] = {}
-    while ready := [name for name in waiting if {*waiting, *failed}.isdisjoint(MODEL_INPUTS[name])]:
-        for name, error in zip(ready, run_concurrently(warehouse.spark, builder.attempt, ready), strict=True):
-            waiting.remove(name)
-            if error is None:
-                built.append(name)
-            else:
-                failed[name] = error
+
+    def build_when_ready(name: str) -> None:
+        try:
+            if all(ended[source].wait() and source in built for source in MODEL_INPUTS[name] if source in ended):
+                builder.publish(name)
+                built.add(name)
+                log.info("Built %s", name)
+        except Exception as error:
+            log.error("Model %s failed: %s", name, error)
+            failed[name] = error
+        finally:
+            ended[name].set()
+
+    run_concurrently(warehouse.spark, build_when_ready, names)
     if failed:
-        raise BuildError(failed, skipped=waiting) from next(iter(failed.values()))
-    return built
+        errors = {name: failed[name] for name in names if name in failed}
+        skipped = [name for name in names if name not in built and name not in failed]
+        raise BuildError(errors, skipped) from next(iter(errors.values()))
+    return names
 
 
 def open_warehouse(spark: SparkSession, root: str, namespaces: Mapping[str, str | None] | None = None) -> Warehouse:
@@ -99,8 +110,13 @@ def open_warehouse(spark: SparkSession, root: str, namespaces: Mapping[str, str
 def scratch_build(
     dataset: Dataset, select: Collection[str], as_of: date | None = None, loaded_at: datetime | None = None
 ) -> Warehouse:
-    """A fresh warehouse that holds the selected models and bronze tables, on top of a dataset's files."""
+    """A fresh warehouse that holds the selected models and bronze tables, on top of a dataset's files.
+
+    Orders that come as one small file are loaded as several, so that all cores can share the parsing of their items.
+    """
     warehouse = Warehouse.scratch(dataset, *upstream_of(select).intersection(LAYER_TABLES["bronze"]))
+    if "int_order_items" in select and (width := spread_width(orders := warehouse.table("raw_orders"))):
+        warehouse.bronze.replace_table("raw_orders", orders.repartition(width))
     build_models(warehouse, select, as_of, loaded_at)
     return warehouse
 
@@ -114,17 +130,8 @@ class _Builder:
         self._loaded_at = loaded_at
         self._share_lines = share_lines
 
-    def attempt(self, name: str) -> Exception | None:
-        """Publish a model, and return its error instead of raising it."""
-        try:
-            self._publish(name)
-        except Exception as error:
-            log.error("Model %s failed: %s", name, error)
-            return error
-        log.info("Built %s", name)
-        return None
-
-    def _publish(self, name: str) -> None:
+    def publish(self, name: str) -> None:
+        """Publish a model whose inputs are ready."""
         if name in LAYER_TABLES["gold"]:
             self._warehouse.gold.replace_table(name, self._gold_rows(name))
         elif name in _STAGING_VIEWS:
@@ -136,10 +143,7 @@ class _Builder:
                 self._lines = materialize(self._lines)
 
     def _items_sql(self) -> str:
-        """The line-item view. While bronze has too few files to keep the cores busy, it spreads the parsing."""
         orders, products = map(self._warehouse.silver.qualified, MODEL_INPUTS["int_order_items"])
-        if spread_width(self._warehouse.table("raw_orders")):
-            orders = f"(SELECT /*+ REBALANCE */ * FROM {orders})"
         return silver.int_order_items_sql(f"({silver.order_lines_sql(orders)})", products)
 
     @cached_property

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.models.gold import in_report_order
-from tillhouse.periods import REPORTING_DATE
-from tillhouse.plans import build
+from tillhouse.periods import ERASURE_CUTOFF, REPORTING_DATE
+from tillhouse.plans import build, erasure
 from tillhouse.plans.daily import DailyBatch
+from tillhouse.schemas import BRONZE_SCHEMAS
+from tillhouse.session import run_concurrently
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.warehouse import LAYER_OF, Warehouse
@@ -74,6 +76,22 @@ def build_models(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAT
     return reduce(DataFrame.union, (_summary(warehouse, name) for name in build.MODEL_INPUTS))
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models, and list the columns of every layer with the descriptions that the catalog holds."""
+    warehouse = build.scratch_build(Dataset(spark, data_dir), build.MODEL_INPUTS, REPORTING_DATE)
+    published = [name for name in LAYER_OF if name in build.upstream_of(build.MODEL_INPUTS)]
+    return warehouse.dictionary(published).where("column_name <> 'loaded_at'")
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, cutoff: datetime = ERASURE_CUTOFF) -> DataFrame:
+    """Erase long-inactive customers from a stored warehouse, and count the rows that each customer has left."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(dataset)
+    run_concurrently(spark, lambda name: warehouse.bronze.replace_table(name, dataset.table(name)), BRONZE_SCHEMAS)
+    build.build_models(warehouse, as_of=REPORTING_DATE)
+    return erasure.remaining_rows(warehouse, erasure.erase_inactive_customers(warehouse, cutoff).customers)
+
+
 def daily_batch_run(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
     """Run the daily job from the responses to the checks, and return the mart whatever the checks find."""
     dataset = Dataset(spark, data_dir)
@@ -115,5 +133,5 @@ def _summary(warehouse: Warehouse, name: str) -> DataFrame:
         F.lit(LAYER_OF[name]).alias("layer"),
         F.lit("view" if entry.tableType == "VIEW" else "table").alias("stored_as"),
         F.count("*").alias("row_count"),
-        money.total(_NET_AMOUNTS.get(name, F.lit(None))).alias("net_total"),
+        money.total(_NET_AMOUNTS.get(name, "double(NULL)")).alias("net_total"),
     )

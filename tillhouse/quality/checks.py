@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,24 +132,42 @@ def failed_rows(tables: Tables, checks: Sequence[ColumnCheck], row_keys: Mapping
 
 
 def _findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Per column check (by its position) and failed value, the number of rows. Row checks have no value."""
-    probes: dict[str, list[str]] = {}
-    for number, check in enumerate(checks):
+    """Per column check (by its number) and failed value, the number of rows. Row checks have no value.
+
+    Whole numbers stay numbers through the shuffle, and only those that fail become text.
+    """
+    by_table: dict[str, dict[int, ColumnCheck]] = defaultdict(dict)
+    for number, check in zip(_numbers(checks), checks):
         if isinstance(check, ColumnCheck):
-            value = "NULL" if check.allowed_per_value is None else check.column
-            finding = f"{number} AS check, {check.allowed_per_value or 0} AS allowed, string({value}) AS failed_value"
-            probes.setdefault(check.table, []).append(f"CASE WHEN {check.suspect} THEN struct({finding}) END")
-    suspects = (tables(table).selectExpr(f"inline(array({', '.join(cases)}))") for table, cases in probes.items())
+            by_table[check.table][number] = check
     return (
-        reduce(DataFrame.union, suspects)
+        reduce(DataFrame.union, (_suspects(tables(table), own) for table, own in by_table.items()))
         .where("check IS NOT NULL")
-        .groupBy("check", "allowed", "failed_value")
+        .groupBy("check", "allowed", "number", "text")
         .agg(F.count("*").alias("row_count"))
         .where("row_count > allowed")
+        .selectExpr("check", "coalesce(text, string(number)) AS failed_value", "row_count")
     )
 
 
+def _suspects(table: DataFrame, checks: Mapping[int, ColumnCheck]) -> DataFrame:
+    kinds, cases = dict(table.dtypes), []
+    for number, check in checks.items():
+        value = "NULL" if check.allowed_per_value is None else check.column
+        whole, other = (value, "NULL") if kinds.get(check.column) == "bigint" else ("NULL", value)
+        found = f"{check.allowed_per_value or 0} AS allowed, bigint({whole}) AS number, string({other}) AS text"
+        cases.append(f"CASE WHEN {check.suspect} THEN struct({number} AS check, {found}) END")
+    return table.selectExpr(f"inline(array({', '.join(cases)}))")
+
+
+def _numbers(checks: Sequence[Check]) -> list[int]:
+    """A number for each check. Those that differ only in name and severity share one, and are evaluated once."""
+    rules = [replace(check, kind="", severity="") for check in checks]
+    return [rules.index(rule) for rule in rules]
+
+
 def _listed(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     schema = "check int, table_name string, column_name string, check_kind string, severity string"
-    rows = ((number, check.table, check.column, check.kind, check.severity) for number, check in enumerate(checks))
+    numbered = zip(_numbers(checks), checks)
+    rows = ((number, check.table, check.column, check.kind, check.severity) for number, check in numbered)
     return literal_table(spark, schema, rows)

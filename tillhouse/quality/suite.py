@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -20,12 +20,14 @@ from tillhouse.quality.checks import (
     WARN,
     Check,
     QueryCheck,
+    Tables,
     accepted_values,
     expression,
     key,
     not_null,
     run_checks,
     unevaluated,
+    unique,
 )
 from tillhouse.session import run_concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -86,14 +88,8 @@ GOLD_CHECKS = (
     expression("mart_revenue_by_category", "pct_of_monthly_revenue", "pct_of_monthly_revenue BETWEEN 0 AND 100"),
 )
 
-QUERY_CHECKS = (
-    QueryCheck(
-        "fct_orders",
-        "order_id",
-        "no_duplicate_orders",
-        ERROR,
-        lambda tables: reconciliation.duplicate_orders(tables("fct_orders")),
-    ),
+BUSINESS_CHECKS = (
+    replace(unique("fct_orders", "order_id"), kind="no_duplicate_orders"),
     QueryCheck(
         "fct_orders",
         "net_order_total",
@@ -110,7 +106,7 @@ QUERY_CHECKS = (
     ),
 )
 
-ALL_CHECKS = BRONZE_CHECKS + SILVER_CHECKS + GOLD_CHECKS + QUERY_CHECKS
+ALL_CHECKS = BRONZE_CHECKS + SILVER_CHECKS + GOLD_CHECKS + BUSINESS_CHECKS
 
 # How a report names a row of each table that has an expression check.
 ROW_KEYS = {
@@ -135,16 +131,18 @@ class SuiteResult:
         return not self.outcomes[ERROR]
 
 
-def run_suite(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> SuiteResult:
-    """Check the published views and stored tables, and keep the report as a gold table.
+def run_suite(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS, tables: Tables | None = None) -> SuiteResult:
+    """Check the published views and stored tables, or other ``tables``, and keep the report as a gold table.
 
     All checks run as one Spark job. If a table cannot be read, they are run again table by table, and
     only those that need it are reported as errors.
     """
+    tables = tables or warehouse.table
     try:
-        warehouse.gold.replace_table(REPORT_TABLE, run_checks(warehouse.table, checks))
-    except _SPARK_ERRORS:
-        warehouse.gold.replace_table(REPORT_TABLE, _run_separately(warehouse, checks))
+        warehouse.gold.replace_table(REPORT_TABLE, run_checks(tables, checks))
+    except _SPARK_ERRORS as error:
+        log.warning("The checks failed as one job and are run table by table: %s", error)
+        warehouse.gold.replace_table(REPORT_TABLE, _run_separately(warehouse, tables, checks))
     report = warehouse.gold.table(REPORT_TABLE)
     rows = report.collect()
     for row in rows:
@@ -158,7 +156,7 @@ def run_suite(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> Sui
     return result
 
 
-def _run_separately(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+def _run_separately(warehouse: Warehouse, tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The report, from one job for each table's column checks and one for each query check."""
     groups: dict[str | Check, list[Check]] = defaultdict(list)
     for check in checks:
@@ -166,7 +164,7 @@ def _run_separately(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
 
     def attempt(group: list[Check]) -> DataFrame:
         try:
-            return materialize(run_checks(warehouse.table, group))
+            return materialize(run_checks(tables, group))
         except _SPARK_ERRORS as error:
             log.error("Could not check %s: %s", group[0].table, error)
             return unevaluated(warehouse.spark, group)
