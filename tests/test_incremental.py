@@ -8,16 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_shop
-from tests.support import assert_same_rows, customer, day, frame, item, order, rows_of, run_in_duckdb
-from tillhouse.duckdb_statements import standalone_statement
+from tests.support import assert_same_rows, customer, day, frame, item, order, responses, rows_of, write_dataset
 from tillhouse.incremental.compaction import compact_stream_orders
 from tillhouse.incremental.daily import DailyMerge
 from tillhouse.incremental.orders import OrderFactTable, RevenueMartTable
 from tillhouse.incremental.upserts import current_customers
+from tillhouse.ingest.entities import ORDERS
 from tillhouse.models import gold, silver
-from tillhouse.models.frames import ModelFrames
+from tillhouse.plans.build import scratch_build
 from tillhouse.schemas import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, STREAMING_ORDERS
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.warehouse import LAYER_TABLES
 
 JANUARY, FEBRUARY, MARCH = day("2026-01-01"), day("2026-02-01"), day("2026-03-01")
 
@@ -77,28 +78,33 @@ def test_a_refresh_empties_the_month_that_its_last_order_left(spark, tmp_path):
     assert mart.table.folders()[FEBRUARY] == february
 
 
-def test_the_daily_merge_accumulates_every_run_date_and_refuses_to_go_back(spark, awkward_dir, tmp_path):
-    job, responses = DailyMerge(spark, str(tmp_path)), Dataset(spark, awkward_dir)
-    with pytest.raises(ValueError, match="starting tables"):
-        job.merge(responses, day("2026-04-01"))
-    models = ModelFrames(spark, awkward_dir)
-    job.start(models.stg_orders, models.stg_products, models.stg_customers)
-    for number in (1, 2, 3, 4, 5, 5):
-        DailyMerge(spark, str(tmp_path)).merge(responses, day(f"2026-04-0{number}"))
-    with pytest.raises(ValueError, match="is older than 2026-04-05"):
-        job.merge(responses, day("2026-04-04"))
-    tables = {
-        "customers_upsert": job.customers.table.read(),
-        "products_upsert": job.products.table.read(),
-        "product_price_history": job.prices.table.read(),
-        "fct_orders_merge": job.facts.read().drop("customer_name", "customer_city", "customer_country"),
-    }
-    for name, table in tables.items():
-        assert_same_rows(table, run_in_duckdb(standalone_statement(name), awkward_dir).select(table.columns))
-    rebuilt = standalone_statement("mart_late_orders_refresh")
-    units = f"SELECT month_start, sum(units_sold)::BIGINT AS units FROM ({rebuilt}) GROUP BY ALL"
-    by_month = job.mart.table.read().groupBy("month_start").agg(F.sum("units_sold").alias("units"))
-    assert_same_rows(by_month, run_in_duckdb(units, awkward_dir))
+def test_the_daily_merge_updates_old_orders_survives_a_failure_and_refuses_to_go_back(spark, zone, tmp_path):
+    moved = {"login": {"uuid": "1"}, "email": "one@shop.example", "location": {"city": "new"}}
+    emptied, broken = {"id": 2, "userId": 1, "products": []}, {"id": 9, "userId": 1, "date": "soon"}
+    data_dir = write_dataset(
+        tmp_path / "input",
+        raw_orders=STORED[1:3],
+        raw_customers=[customer("1", city="old")],
+        order_responses=responses("carts", ("2026-04-02", [emptied]), ("2026-04-03", [broken])),
+        product_responses=responses("products", ("2026-04-02", [{"id": 1, "price": 10, "category": "toys"}])),
+        customer_responses=responses("results", ("2026-04-02", [moved])),
+    )
+    warehouse = scratch_build(Dataset(spark, data_dir), [*LAYER_TABLES["silver"], "streaming_orders"])
+
+    def run(run_date):
+        return DailyMerge(Dataset(spark, data_dir), zone, warehouse).run(day(run_date))
+
+    assert run("2026-04-02").passed
+    with pytest.raises(Exception, match="date is no timestamp"):
+        run("2026-04-03")
+    with pytest.raises(ValueError, match="is older than 2026-04-02"):
+        run("2026-04-01")
+    facts, mart = map(warehouse.table, ("fct_orders", "mart_revenue_by_category"))
+    assert rows_of(facts, "order_id", "net_order_total", "customer_city") == [(1, 10.0, "New"), (2, None, "New")]
+    assert rows_of(mart, "month_start", "product_category", "net_revenue") == [(JANUARY, "toys", 10.0)]
+    job = DailyMerge(Dataset(spark, data_dir), zone, warehouse)
+    assert rows_of(job.history(ORDERS).table.read(), "run_date", "order_id") == [(day("2026-04-02"), 2)]
+    assert rows_of(job.prices.table.read(), "price", "valid_from") == [(10.0, day("2026-04-02"))]
 
 
 def test_compaction_writes_one_file_per_day_and_a_rerun_replaces_it(spark, tmp_path):

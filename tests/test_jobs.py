@@ -11,13 +11,12 @@ from tests import awkward_shop
 from tests.support import day, event, frame, item, messages, new_namespaces, order, responses, rows_of, write_dataset
 from tillhouse import cli
 from tillhouse.catalog import ready_made_queries
-from tillhouse.incremental.daily import DailyMerge
 from tillhouse.plans.build import BuildError, build_models, open_warehouse, scratch_build
 from tillhouse.plans.daily import DailyBatch
 from tillhouse.schemas import RAW_ORDERS
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import VersionedTable
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import LAYER_OF, Warehouse
 from tillhouse.streaming.registry import open_job
 
 FIRST, SECOND = "2026-04-01", "2026-04-02"
@@ -116,6 +115,17 @@ def test_the_stages_run_as_separate_commands(spark, tmp_path, capsys):
     assert unused_tables == ["raw_customers", "raw_orders", "raw_products", "quality_report"]
 
 
+def test_descriptions_survive_a_reload_and_a_rebuild(spark, awkward_dir):
+    warehouse = scratch_build(Dataset(spark, awkward_dir), LAYER_OF)
+    before = rows_of(warehouse.dictionary(LAYER_OF))
+    warehouse.bronze.replace_table("raw_orders", frame(spark, RAW_ORDERS, [order(1)]))
+    build_models(warehouse)
+    assert rows_of(warehouse.dictionary(LAYER_OF)) == before
+    assert all(map(all, before)) and len({row[4] for row in before}) == len(LAYER_OF)
+    assert len({(row[1], row[5]) for row in before}) == len(before)
+    assert sum(row[1] != "streaming_orders" and row[2] != "loaded_at" for row in before) == 113
+
+
 def test_the_query_command_writes_its_result(spark, awkward_dir, tmp_path):
     assert run_command("query", "check_duplicate_orders", "--data", awkward_dir, "--output", tmp_path / "out") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 3)]
@@ -126,19 +136,22 @@ def test_the_commands_that_keep_tables_of_their_own(spark, tmp_path):
     inbox = write_dataset(tmp_path / "inbox", order_messages=messages(event("a"), event("a")))
     root = tmp_path / "warehouse"
     commands = [
-        ("merge", "--data", data, "--tables", tables, "--run-date", FIRST),
+        ("daily", "--data", data, "--landing", landing, "--warehouse", root, "--run-date", FIRST),
+        ("merge", "--data", data, "--landing", landing, "--warehouse", root, "--run-date", SECOND),
+        ("erase", "--warehouse", root, "--cutoff", "2025-04-01"),
         ("extract", "--data", data, "--landing", landing, "--run-date", SECOND),
         ("backfill", "--landing", landing, "--tables", tables, "--run-date", SECOND),
         ("stream", "--messages", f"{inbox}/order_messages.parquet", "--warehouse", root),
         ("stream", "--job", "dedup", "--messages", f"{inbox}/order_messages.parquet", "--warehouse", root),
+        ("replay", "--warehouse", root),
         ("follow", "--landing", landing, "--tables", tables),
         ("compact", "--warehouse", root, "--tables", tables),
     ]
     assert [run_command(*command) for command in commands] == len(commands) * [0]
-    assert rows_of(DailyMerge(spark, str(tables)).facts.read(), "order_id") == [(1,)]
+    assert rows_of(VersionedTable(spark, f"{root}/gold/fct_orders").read(), "order_id") == [(1,), (2,)]
     assert rows_of(VersionedTable(spark, f"{tables}/order_history").read(), "order_id") == [(2,)]
     assert rows_of(VersionedTable(spark, f"{tables}/order_events").read(), "order_id", "copies") == [("a", 2)]
-    assert rows_of(spark.read.parquet(f"{tables}/landed_orders/orders"), "order_id") == [(2,)]
+    assert rows_of(spark.read.parquet(f"{tables}/landed_orders/orders"), "order_id") == [(1,), (2,)]
     assert open_job("dedup", Warehouse(spark, str(root), new_namespaces())).result().count() == 1
 
 

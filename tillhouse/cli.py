@@ -8,20 +8,20 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from tillhouse.catalog import ready_made_queries
 from tillhouse.incremental.compaction import compact_stream_orders
 from tillhouse.incremental.daily import DailyMerge
-from tillhouse.ingest.bronze import OrderHistory, load_bronze
+from tillhouse.ingest.bronze import BronzeHistory, load_bronze
 from tillhouse.ingest.entities import ENTITIES
 from tillhouse.ingest.extract import extract_all
-from tillhouse.models.frames import ModelFrames
 from tillhouse.periods import or_today
 from tillhouse.plans.build import MODEL_INPUTS, build_models, open_warehouse
 from tillhouse.plans.daily import DailyBatch
+from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.quality.rejects import quarantine_rejects
 from tillhouse.quality.suite import run_suite
 from tillhouse.session import build_session
@@ -29,9 +29,10 @@ from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import unused_folders_below
 from tillhouse.sources.warehouse import LAYER_TABLES, Warehouse
-from tillhouse.streaming.ingestion import LandedOrderStream
+from tillhouse.streaming.ingestion import LandedOrderStream, OrderIngestion
 from tillhouse.streaming.messages import read_messages
 from tillhouse.streaming.registry import JOB_NAMES, open_job
+from tillhouse.streaming.replay import DeadLetterReplay
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
@@ -43,6 +44,7 @@ _OPTIONS = {
     "--tables": {"required": True, "help": "folder in which the job keeps its own tables"},
     "--job": {"choices": JOB_NAMES, "default": "ingest", "help": "default: ingest"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; default: today in UTC"},
+    "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "ISO 8601; UTC unless it has an offset"},
     "--select": {"nargs": "+", "choices": MODEL_INPUTS, "default": list(MODEL_INPUTS), "metavar": "MODEL"},
     "--every": {"help": 'keep running, with a batch per interval such as "1 minute"'},
     "--output": {"help": "new folder to write the result to as Parquet; default: show its first rows"},
@@ -95,18 +97,22 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Merge a run date into the accumulating tables, which start from the bronze tables among the input."""
-    job = DailyMerge(spark, args.tables)
-    if not job.is_started():
-        models = ModelFrames(spark, args.data)
-        job.start(models.stg_orders, models.stg_products, models.stg_customers)
-    job.merge(Dataset(spark, args.data), args.run_date)
+    """Land a run date, merge it into the warehouse's accumulating tables, renew gold and run all checks."""
+    job = DailyMerge(Dataset(spark, args.data), LandingZone(spark, args.landing), _warehouse(spark, args))
+    return job.run(args.run_date).passed
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Erase the customers who have been inactive since the cutoff, and print the old folders left to delete."""
+    cutoff = args.cutoff.replace(tzinfo=args.cutoff.tzinfo or timezone.utc)
+    for folder in erase_inactive_customers(_warehouse(spark, args), cutoff).folders_to_delete:
+        print(folder)
     return True
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Replace one run date of the bronze order history by that date's landed orders."""
-    OrderHistory(spark, f"{args.tables}/order_history").load(LandingZone(spark, args.landing), args.run_date)
+    BronzeHistory(spark, f"{args.tables}/order_history").load(LandingZone(spark, args.landing), args.run_date)
     return True
 
 
@@ -117,6 +123,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Append the quarantined messages that can be repaired to the bronze stream table, each once."""
+    DeadLetterReplay(OrderIngestion(_warehouse(spark, args))).replay()
+    return True
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Append the newly landed order files to a table, each file once."""
     stream = LandedOrderStream(LandingZone(spark, args.landing), f"{args.tables}/landed_orders")
@@ -154,9 +166,11 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "check": (_check, ["--warehouse"]),
     "quarantine": (_quarantine, ["--warehouse"]),
     "daily": (_daily, ["--data", "--landing", "--warehouse", "--run-date"]),
-    "merge": (_merge, ["--data", "--tables", "--run-date"]),
+    "merge": (_merge, ["--data", "--landing", "--warehouse", "--run-date"]),
+    "erase": (_erase, ["--warehouse", "--cutoff"]),
     "backfill": (_backfill, ["--landing", "--tables", "--run-date"]),
     "stream": (_stream, ["--job", "--messages", "--warehouse", "--every"]),
+    "replay": (_replay, ["--warehouse"]),
     "follow": (_follow, ["--landing", "--tables", "--every"]),
     "compact": (_compact, ["--warehouse", "--tables"]),
     "unused": (_unused, ["root"]),

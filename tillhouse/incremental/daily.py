@@ -5,87 +5,109 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.incremental.catalogue import PriceHistory, daily_catalogues
-from tillhouse.incremental.orders import OrderFactTable, OrderTable, RevenueMartTable, order_changes
+from tillhouse.incremental.orders import OrderLineTable, OrderTable, order_changes
 from tillhouse.incremental.upserts import current_customers, current_products
-from tillhouse.ingest.bronze import typed_responses
-from tillhouse.ingest.entities import ENTITIES
-from tillhouse.ingest.extract import ORIGIN
+from tillhouse.ingest.bronze import BronzeHistory, typed_responses
+from tillhouse.ingest.entities import ENTITIES, ORDERS, Entity
+from tillhouse.ingest.extract import ORIGIN, extract
 from tillhouse.models import gold, silver
-from tillhouse.operators.stages import materialize
 from tillhouse.periods import or_today
-from tillhouse.session import configure, side_by_side
+from tillhouse.quality.suite import SuiteResult, run_suite
+from tillhouse.session import run_concurrently, side_by_side
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.journal import Journal
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class DailyMerge:
-    """Keeps customers, products, price history, orders, the order fact and the mart current under ``root``.
+    """Lands each run date, keeps it in bronze, merges it into silver tables, renews gold and checks all of it.
 
-    A fact row keeps the customer, and a month of the mart the categories, of the day it was last computed.
+    The first run starts from the warehouse's staging models. Orders are parsed once, when they arrive, and
+    their priced lines are kept. Gold is summed from those lines, so that even an order that is never sent again
+    shows its buyer's current address and counts under its products' current categories.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = configure(spark)
-        self._journal = Journal(spark, f"{root}/merges")
-        self.customers = current_customers(spark, f"{root}/customers")
-        self.products = current_products(spark, f"{root}/products")
-        self.prices = PriceHistory(spark, f"{root}/price_history")
-        self.orders = OrderTable(spark, f"{root}/orders")
-        self.facts = OrderFactTable(spark, f"{root}/fct_orders")
-        self.mart = RevenueMartTable(spark, f"{root}/mart_revenue_by_category")
-
-    def is_started(self) -> bool:
-        """Whether all starting tables have been stored."""
-        return self._journal.latest() is not None
-
-    def start(self, orders: DataFrame, products: DataFrame, customers: DataFrame) -> None:
-        """Store the starting tables, made from the three staged models."""
-        lines = materialize(silver.order_lines(orders))
-        self.customers.start(customers)
-        self.products.start(products)
-        self.orders.start(orders)
-        self.facts.start(gold.fct_orders(orders, lines, self.customers.table.read()))
-        items = silver.int_order_items(lines, self.products.table.read())
-        self.mart.table.replace(gold.mart_revenue_by_category(items))
-        self._journal.add({"run_date": date.min.isoformat()})
-
-    def merge(self, responses: Dataset, run_date: date | None = None) -> None:
-        """Merge the responses of a run date, by default today. After a failure, merge the same date again."""
+    def __init__(self, responses: Dataset, zone: LandingZone, warehouse: Warehouse) -> None:
+        self._responses, self._zone, self._warehouse, self._spark = responses, zone, warehouse, warehouse.spark
+        root = warehouse.silver.folder("merged")
+        self._journal = Journal(self._spark, f"{root}/merges")
+        self.customers = current_customers(self._spark, f"{root}/customers")
+        self.products = current_products(self._spark, f"{root}/products")
+        self.prices = PriceHistory(self._spark, f"{root}/price_history")
+        self.orders = OrderTable(self._spark, f"{root}/orders")
+        self.lines = OrderLineTable(self._spark, f"{root}/order_lines")
+
+    def history(self, entity: Entity) -> BronzeHistory:
+        """What each run date delivered of an entity."""
+        return BronzeHistory(self._spark, self._warehouse.bronze.folder(f"history/{entity.name}"), entity)
+
+    def run(self, run_date: date | None = None) -> SuiteResult:
+        """Work in a run date, by default today. The run has failed unless the result has ``passed``.
+
+        A stage that fails raises its error, so no later stage starts. Run the same date again to finish it.
+        """
         run_date = or_today(run_date)
-        self._claim(run_date)
-        orders, products, customers = (typed_responses(responses, entity, run_date) for entity in ENTITIES)
-        # All records are read before any table changes, so that a broken source changes none.
-        changes, catalogue, profiles = side_by_side(
-            self._spark,
-            lambda: order_changes(orders).drop(*ORIGIN),
-            lambda: materialize(daily_catalogues(products)),
-            lambda: materialize(silver.stg_customers(customers)),
-        )
+        self._begin(run_date)
+        delivered = dict(run_concurrently(self._spark, lambda entity: self._deliver(entity, run_date), ENTITIES))
+        self._journal.add({"run_date": run_date.isoformat()})
+        self._merge(delivered, run_date)
+        tables = delivered | self._renew_gold(run_date)
+        log.info("Merged run date %s", run_date)
+        return run_suite(self._warehouse, tables=lambda name: tables.get(name) or self._warehouse.table(name))
+
+    def _begin(self, run_date: date) -> None:
+        """Store the starting tables once. An older date than the last would overwrite newer records."""
+        previous, table = self._journal.latest(), self._warehouse.table
+        if previous is None:
+            side_by_side(
+                self._spark,
+                lambda: self.customers.start(table("stg_customers")),
+                lambda: self.products.start(table("stg_products")),
+                lambda: self.orders.start(table("stg_orders")),
+                lambda: self.lines.start(table("stg_orders")),
+            )
+        elif run_date < date.fromisoformat(previous["run_date"]):
+            raise ValueError(f"Run date {run_date} is older than {previous['run_date']}, which was merged before.")
+
+    def _deliver(self, entity: Entity, run_date: date) -> tuple[str, DataFrame]:
+        extract(self._responses.table(entity.response_table), entity, self._zone, run_date)
+        return entity.bronze_table, self.history(entity).load(self._zone, run_date)
+
+    def _merge(self, delivered: dict[str, DataFrame], run_date: date) -> None:
+        def merge_orders() -> None:
+            # Only the responses tell which of two records of an order was sent last.
+            changes = order_changes(typed_responses(self._responses, ORDERS, run_date)).drop(*ORIGIN)
+            side_by_side(self._spark, lambda: self.orders.upsert(changes), lambda: self.lines.merge(changes))
+
+        catalogue = daily_catalogues(delivered["raw_products"])
         side_by_side(
             self._spark,
-            lambda: self.customers.merge(profiles, run_date),
+            merge_orders,
+            lambda: self.customers.merge(silver.stg_customers(delivered["raw_customers"]), run_date),
             lambda: self.products.merge(catalogue.drop("run_date"), run_date),
             lambda: self.prices.apply(catalogue),
         )
-        side_by_side(
-            self._spark,
-            lambda: self.facts.merge(changes, self.customers.table.read()),
-            lambda: self.mart.refresh(self.orders.read(), changes, self.products.table.read()),
-        )
-        # The orders change last, so that a repeated merge still sees which months they move out of.
-        self.orders.upsert(changes)
-        log.info("Merged run date %s", run_date)
 
-    def _claim(self, run_date: date) -> None:
-        """Record the run date. An older one than the last would overwrite newer records, so it is refused."""
-        previous = self._journal.latest()
-        if previous is None:
-            raise ValueError("The starting tables have not been stored.")
-        if run_date < date.fromisoformat(previous["run_date"]):
-            raise ValueError(f"Run date {run_date} is older than {previous['run_date']}, which was merged before.")
-        self._journal.add({"run_date": run_date.isoformat()})
+    def _renew_gold(self, run_date: date) -> dict[str, DataFrame]:
+        """Store the gold tables, and return the silver models that they are made of."""
+        orders, lines = self.orders.read(), self.lines.read()
+        customers, products = (
+            merged.table.read().withColumn("loaded_at", F.current_timestamp())
+            for merged in (self.customers, self.products)
+        )
+        items = silver.int_order_items(lines, products)
+        models = {
+            "dim_customers": lambda: gold.dim_customers(customers, orders, run_date),
+            "dim_products": lambda: gold.dim_products(products, lines),
+            "fct_orders": lambda: gold.fct_orders(orders, lines, customers),
+            "mart_revenue_by_category": lambda: gold.mart_revenue_by_category(items),
+        }
+        run_concurrently(self._spark, lambda name: self._warehouse.gold.replace_table(name, models[name]()), models)
+        return {"stg_orders": orders, "stg_products": products, "stg_customers": customers, "int_order_items": items}

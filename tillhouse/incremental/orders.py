@@ -38,9 +38,9 @@ def restatements(orders: DataFrame, changes: DataFrame) -> DataFrame:
     known = replaced.select("order_id", F.lit("amended").alias("effect")).distinct()
     incoming = lookup(changes.select(*orders.columns), known, "order_id").fillna({"effect": "new"})
     lines = silver.order_lines(replaced.unionByName(incoming).repartition(shuffle_width(orders)), carry=["effect"])
-    net = F.col("discounted_line_total")
-    effects = {f"{effect}_net": F.when(F.col("effect") == effect, net) for effect in ("new", "amended", "replaced")}
-    effects["net_change"] = F.when(F.col("effect") == "replaced", -net).otherwise(net)
+    net = "discounted_line_total"
+    effects = {f"{effect}_net": f"if(effect = '{effect}', {net}, NULL)" for effect in ("new", "amended", "replaced")}
+    effects["net_change"] = f"if(effect = 'replaced', -{net}, {net})"
     return lines.groupBy(month_start()).agg(*(money.total_or_zero(part).alias(name) for name, part in effects.items()))
 
 
@@ -99,11 +99,32 @@ class OrderFactTable(OrderTable):
         self.upsert(gold.fct_orders(changes, silver.order_lines(changes), customers), order_ids=changes)
 
 
+class OrderLineTable:
+    """The priced lines of the current orders, of which a merge parses only the changed ones."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._rows = OrderTable(spark, path)
+
+    def start(self, orders: DataFrame) -> None:
+        """Store the lines of the staged starting orders."""
+        self._rows.start(silver.order_lines(orders).withColumn("is_line", F.lit(True)))
+
+    def merge(self, changes: DataFrame) -> None:
+        """Replace the lines of the :func:`order_changes`. A marker row does that for an order that has none left."""
+        lines = silver.order_lines(changes).withColumn("is_line", F.lit(True))
+        markers = changes.select("order_id", "order_date", F.lit(False).alias("is_line"))
+        self._rows.upsert(lines.unionByName(markers, allowMissingColumns=True), order_ids=changes)
+
+    def read(self) -> DataFrame:
+        """The current lines."""
+        return self._rows.read().where("is_line").drop("is_line")
+
+
 class RevenueMartTable:
     """The category mart, of which a refresh recomputes only the months that changed orders touch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, partitioning=DatePartitioning("month", "month_start"))
+        self.table = VersionedTable(spark, path, partitioning=DatePartitioning("month_start"))
 
     def refresh(self, orders: DataFrame, changes: DataFrame, products: DataFrame) -> set[Partition]:
         """Apply :func:`order_changes` to the staged ``orders`` behind the mart, and return the months touched.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,26 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.addresses import address_history
 from tillhouse.incremental.catalogue import PriceHistory, catalogue_changes, daily_catalogues
 from tillhouse.incremental.compaction import compact_stream_orders
+from tillhouse.incremental.daily import DailyMerge
 from tillhouse.incremental.orders import OrderFactTable, RevenueMartTable, in_months, order_changes, restatements
 from tillhouse.incremental.upserts import UpsertedTable, current_customers, current_products
 from tillhouse.ingest.bronze import typed_responses
-from tillhouse.ingest.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
+from tillhouse.ingest.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from tillhouse.models import gold, silver
 from tillhouse.models.frames import ModelFrames
 from tillhouse.operators.stages import materialize
+from tillhouse.periods import REPORTING_DATE
+from tillhouse.plans.build import scratch_build
 from tillhouse.session import scratch_folder, side_by_side
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.warehouse import LAYER_OF, LAYER_TABLES
+
+# The gold columns that a merged order, customer or product shows up in.
+_GOLD_LISTING = """table_name order_id customer_id order_date status total_line_items net_order_total customer_name
+customer_city customer_country city days_since_registration total_orders latest_order_date product_id category
+list_price orders_containing_product total_revenue month_start product_category distinct_orders distinct_customers
+units_sold net_revenue pct_of_monthly_revenue""".split()
 
 
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +73,18 @@ def mart_late_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.in_report_order(mart.table.read().withColumn("refreshed", in_months("month_start", months)))
 
 
+def daily_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the accumulating daily job for every run date and the last one again, and list the gold rows."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = scratch_build(dataset, LAYER_OF, REPORTING_DATE)
+    job = DailyMerge(dataset, LandingZone.scratch(spark), warehouse)
+    run_dates = dataset.run_dates(*(entity.response_table for entity in ENTITIES))
+    for run_date in run_dates + run_dates[-1:]:
+        job.run(run_date)
+    tables = (_listed(warehouse.table(name).withColumn("table_name", F.lit(name))) for name in LAYER_TABLES["gold"])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(_GOLD_LISTING)
+
+
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much the new and amended orders of all run dates move each month's net revenue."""
     changes = order_changes(typed_responses(Dataset(spark, data_dir), ORDERS))
@@ -71,7 +95,8 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each customer's cities and countries with validity dates, from stored and incoming profiles."""
     dataset = Dataset(spark, data_dir)
     stored = dataset.table(CUSTOMERS.bronze_table)
-    return address_history(stored.union(typed_responses(dataset, CUSTOMERS).select(*stored.columns)))
+    incoming = typed_responses(dataset, CUSTOMERS).select("run_date", *stored.columns)
+    return address_history(stored.unionByName(incoming, allowMissingColumns=True))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +117,11 @@ def streaming_orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame
     return compact_stream_orders(stream_orders, scratch_folder(spark, "compaction")).read()
 
 
+def _listed(table: DataFrame) -> DataFrame:
+    """The fact has the customer id as a number and the dimension as text."""
+    return table.withColumns({name: F.col(name).cast("string") for name in table.columns if name == "customer_id"})
+
+
 def _upsert_every_run_date(
     dataset: Dataset, entity: Entity, stage: Callable[[DataFrame], DataFrame], target: UpsertedTable
 ) -> DataFrame:

@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import first_per_key
+from tillhouse.operators.stages import materialize_and_measure
 from tillhouse.sources.tables import VersionedTable
 
+# The hashes of this many keys take about 200 MB as a broadcast table.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 class UpsertedTable:
     """One staged row per key. Rows are replaced whole and never deleted.
@@ -30,11 +34,20 @@ class UpsertedTable:
         self.table.replace(self._dated(staged, None))
 
     def merge(self, staged: DataFrame, run_date: date) -> None:
-        """Merge the staged rows of one run date, in a single shuffle of stored and incoming rows."""
+        """Merge the staged rows of one run date. Only they and the stored rows that they contest are shuffled.
+
+        That holds while the hashes of the incoming keys are few enough to broadcast.
+        """
         stored = self.table.read().withColumn("is_stored", F.lit(True))
         incoming = self._dated(staged, run_date).withColumn("is_stored", F.lit(False))
-        winners = first_per_key(stored.unionByName(incoming), [self._key], [*self._precedence, "is_stored"])
-        self.table.replace(winners.drop("is_stored"))
+        incoming, measured = materialize_and_measure(incoming, rows=F.count("*"))
+        hashes = incoming.select(F.xxhash64(self._key).alias("key_hash"))
+        if measured["rows"] <= MAX_BROADCAST_KEYS:
+            hashes = F.broadcast(hashes)
+        is_incoming = F.xxhash64(self._key) == F.col("key_hash")
+        contested, untouched = (stored.join(hashes, is_incoming, how) for how in ("left_semi", "left_anti"))
+        winners = first_per_key(contested.unionByName(incoming), [self._key], [*self._precedence, "is_stored"])
+        self.table.replace(untouched.unionByName(winners).drop("is_stored"))
 
     def _dated(self, staged: DataFrame, run_date: date | None) -> DataFrame:
         return staged.drop("loaded_at").withColumn(self._date_column, F.lit(run_date).cast("date"))
