@@ -58,11 +58,6 @@ def whole(value):
     return int(value)
 
 
-def as_landed(number):
-    """Landing keeps a fraction as a double, and one that is too large for that as text."""
-    return float(number) if math.isfinite(float(number)) else json.dumps(float(number))
-
-
 def expected_message(text):
     body = read(text)
     if not isinstance(body, dict):
@@ -116,10 +111,10 @@ def test_response_pages(spark):
     pages = frame(spark, RESPONSES, responses("carts", *(("2026-04-01", text) for text in texts)))
     found = [[] for _ in texts]
     for number, _, record in rows_of(source_records(pages, ORDERS), "response_id", "position", "record"):
-        found[number].append(read(record, float))
+        found[number].append(read(record))
 
     def expected_records(text):
-        body = read(text, as_landed)
+        body = read(text)
         elements = body.get("carts") if isinstance(body, dict) else None
         return [element for element in elements if isinstance(element, dict)] if isinstance(elements, list) else []
 

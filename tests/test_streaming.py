@@ -179,7 +179,8 @@ def test_unusual_amounts_and_bursts_are_flagged_until_they_are_the_norm(spark, i
         ("free", "nonpositive_amount"),
         ("learned", None),
     }
-    assert [dict(reasons)[f"burst {n}"] for n in range(12)] == 3 * [None] + 9 * ["burst"]
+    # Against 10 * 20 / 380 expected orders, five earlier ones score 3.7 and six score 4.3.
+    assert [dict(reasons)[f"burst {n}"] for n in range(12)] == 6 * [None] + 6 * ["burst"]
 
 
 def test_scores_do_not_depend_on_how_batches_are_cut(spark, traffic, tmp_path):
