@@ -30,6 +30,9 @@ Events = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 # A task passes its counts on once it holds this many distinct keys.
 _TALLY_KEYS = 2_000_000
 
+# A task meets an event below this share of the corpus about once, so it is not worth a place in every worker.
+_RARE_SHARE = 1e-7
+
 # Prices are multiples of this, so that their sums do not depend on the order in which rows arrive.
 _PRICE_STEP = 2.0**-36
 
@@ -134,12 +137,14 @@ def _settle_frequent(model: Model, limit: int) -> Column:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` keys with the highest counts, cut off by a histogram instead of a sort."""
+    """At most ``limit`` keys that are not rare, with the highest counts. A histogram saves sorting them."""
     level = F.floor(8 * F.log2("n"))
-    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
-    totals = accumulate(keys for _, keys in histogram)
-    too_low = next((row[0] for row, total in zip(histogram, totals) if total > limit), -1)
-    return counts.where(level > too_low).select("key")
+    by_level = counts.groupBy(level.alias("level")).agg(F.count("*").alias("keys"), F.sum("n").alias("events"))
+    histogram = sorted(by_level.collect(), reverse=True)
+    totals = accumulate(row["keys"] for row in histogram)
+    too_low = next((row.level for row, total in zip(histogram, totals) if total > limit), -1)
+    is_rare = F.col("n") < _RARE_SHARE * sum(row.events for row in histogram)
+    return counts.where((level > too_low) & ~is_rare).select("key")
 
 
 def _in_steps(price: Column) -> Column:
