@@ -8,6 +8,7 @@ epochs carries each island's best packing on to its neighbour. Only lengths take
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from math import ceil
 
@@ -45,23 +46,25 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_
     """
     shared = prepare(documents.sparkSession).sparkContext.broadcast(vocabulary)
 
+    def pieces_of(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        totals = np.diff(offsets) + 1
+        counts = -(-totals // capacity)
+        rows, piece = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+        length = np.minimum(totals[rows] - piece * capacity, capacity)
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids.take(rows),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": length,
+                "ids": pack(np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets_of(length)),
+            }
+        )
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(shared.value)
-        for batch in batches:
-            ids, offsets = tokenizer.ids(batch["text"])
-            totals = np.diff(offsets) + 1
-            counts = -(-totals // capacity)
-            rows, piece = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
-            length = np.minimum(totals[rows] - piece * capacity, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": length,
-                    "ids": pack(np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets_of(length)),
-                }
-            )
+        with closing(BatchTokenizer(shared.value)) as tokenizer:
+            for batch in batches:
+                yield pieces_of(batch["doc_id"], *tokenizer.ids(batch["text"]))
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, piece int, start long, length long, ids binary"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, pack, row_sums, unpack
+from tillhouse.llm.arrays import WORKING_BYTES, offsets_of, pack, row_sums, unpack
 from tillhouse.llm.vocabularies import Vocabulary
-from tillhouse.llm.workers import prepare
-
-BATCH_BYTES = 4 * 1024 * 1024
+from tillhouse.llm.workers import prepare, release_memory
 
 # A task forgets its segments beyond this many bytes, counting Python's overhead for each.
-_MEMORY_BYTES, _ENTRY_BYTES = 128 * 1024 * 1024, 130
+_MEMORY_BYTES, _ENTRY_BYTES = 80 * 1024 * 1024, 130
 
 # The library keeps over a hundred bytes per token of a call, so it gets this many segments at a time.
 _SEGMENTS_PER_CALL = 512
 
 
-def count_tokens(documents: DataFrame, vocabulary: Vocabulary, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def count_tokens(documents: DataFrame, vocabulary: Vocabulary, batch_bytes: int = WORKING_BYTES) -> DataFrame:
     """Add or replace ``n_bytes`` and ``n_tokens``, without a shuffle. Only the lengths leave the Python worker.
 
     No begin or end mark is counted, and special strings inside a text are handled as the library does by default.
@@ -39,9 +38,9 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, batch_bytes: int
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = BatchTokenizer(shared.value, batch_bytes)
-        for texts in batches:
-            yield pa.array(tokenizer.lengths(texts))
+        with closing(BatchTokenizer(shared.value, batch_bytes)) as tokenizer:
+            for texts in batches:
+                yield pa.array(tokenizer.lengths(texts))
 
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return documents.withColumns({"n_bytes": n_bytes, "n_tokens": token_count("text")})
@@ -50,10 +49,16 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, batch_bytes: int
 class BatchTokenizer:
     """Tokenizes the batches of one task."""
 
-    def __init__(self, vocabulary: Vocabulary, batch_bytes: int = BATCH_BYTES) -> None:
+    def __init__(self, vocabulary: Vocabulary, batch_bytes: int = WORKING_BYTES) -> None:
         self.encoder, self.batch_bytes = vocabulary.encoder(), batch_bytes
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
+        release_memory()
+
+    def close(self) -> None:
+        """Free the tokenizer and its segments for the worker's next task."""
+        del self.encoder, self.known
+        release_memory()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""

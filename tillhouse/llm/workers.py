@@ -7,14 +7,17 @@ from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from tillhouse.llm.arrays import WORKING_BYTES
 from tillhouse.session import configure, scratch_folder
 from tillhouse.sources import files
 
 # Rows differ in size by orders of magnitude, so only a limit in bytes bounds a Python worker's memory.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+# Spark ends a batch after the row that exceeds the limit, so it is set a little below what is worked on at once.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", WORKING_BYTES * 15 // 16
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -33,6 +36,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def release_memory() -> None:
+    """Give freed memory back. Spark reuses its workers, in which each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _zipped(package: Path) -> bytes:
     content = BytesIO()
     with ZipFile(content, "w", strict_timestamps=False) as archive:
