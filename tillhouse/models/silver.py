@@ -33,6 +33,17 @@ CUSTOMER_ATTRIBUTES = (
     "country",
 )
 
+# The columns of each model, in the order of its SELECT.
+VIEW_COLUMNS = {
+    "stg_orders": ("order_id", "user_id", "order_date", "status", "products", "loaded_at"),
+    "stg_products": ("product_id", *PRODUCT_ATTRIBUTES, "loaded_at"),
+    "stg_customers": ("customer_id", *CUSTOMER_ATTRIBUTES, "registered_at", "loaded_at"),
+    "int_order_items": (
+        *("order_id", "user_id", "order_date", "status", "product_id", "product_title", "product_category"),
+        *("quantity", "unit_price", "discount_pct", "line_total", "discounted_line_total"),
+    ),
+}
+
 
 def stg_orders_sql(raw_orders: str, loaded_at: datetime | None = None, carry: Sequence[str] = ()) -> str:
     """Orders that have both ids. Repeats stay, so that the checks can find them."""

@@ -28,11 +28,13 @@ def count_ids_and_sum(
     the shuffle most for ids that are handed out in sequence. A large group is spread by its words.
     """
     sums = sums or {}
-    # A row is repeated once for each id, and only its first copy adds to the sums.
-    copies = rows.select("*", F.posexplode(F.array(*ids.values())).alias("copy", "id"))
-    first_totals = (F.sum(F.when(F.col("copy") == 0, term)).alias(name) for name, term in sums.items())
-    words = copies.groupBy(*keys, "copy", id_word("id")).agg(id_mask("id"), *first_totals)
-    group, totals = words.columns[: len(keys)], [F.sum(name).alias(name) for name in sums]
+    # A row is repeated once for each id. Only its first copy adds to the sums, and the filter spares the others' work.
+    terms = (term.alias(name) for name, term in sums.items())
+    keyed = rows.select(*keys, *terms, F.array(*ids.values()).alias("ids"))
+    copies = keyed.selectExpr("*", "posexplode(ids) AS (copy, id)")
+    group = copies.columns[: len(keys)]
+    totals = [F.expr(f"sum({name}) FILTER (WHERE copy = 0 AND {name} IS NOT NULL) AS {name}") for name in sums]
+    words = copies.groupBy(*group, "copy", id_word("id")).agg(id_mask("id"), *totals)
     counts = (
         F.expr(f"coalesce(sum(bit_count(mask)) FILTER (WHERE copy = {copy}), 0) AS {name}")
         for copy, name in enumerate(ids)

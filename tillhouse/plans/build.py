@@ -135,10 +135,10 @@ class _Builder:
         if name in LAYER_TABLES["gold"]:
             self._warehouse.gold.replace_table(name, self._gold_rows(name))
         elif name in _STAGING_VIEWS:
-            source = self._warehouse.bronze.qualified(*MODEL_INPUTS[name])
-            self._warehouse.silver.publish_view(name, _STAGING_VIEWS[name](source, self._loaded_at))
+            select = _STAGING_VIEWS[name](self._warehouse.bronze.qualified(*MODEL_INPUTS[name]), self._loaded_at)
+            self._warehouse.silver.publish_view(name, silver.VIEW_COLUMNS[name], select)
         else:
-            self._warehouse.silver.publish_view(name, self._items_sql())
+            self._warehouse.silver.publish_view(name, silver.VIEW_COLUMNS[name], self._items_sql())
             if self._share_lines:
                 self._lines = materialize(self._lines)
 

@@ -59,11 +59,11 @@ class Layer:
         """The rows of the table or view."""
         return self.spark.table(self.qualified(name))
 
-    def publish_view(self, name: str, select: str) -> None:
-        """Create or redefine a view, with the descriptions that its name has."""
+    def publish_view(self, name: str, columns: Iterable[str], select: str) -> None:
+        """Create or redefine a view with the ``columns`` that ``select`` returns, and with their descriptions."""
         self._create_namespace()
-        columns = ", ".join(identifier(column) + _comment(name, column) for column in self.spark.sql(select).columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}){_comment(name)} AS {select}")
+        described = ", ".join(identifier(column) + _comment(name, column) for column in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({described}){_comment(name)} AS {select}")
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
         """Replace a table and return its new row count. If the write fails, the table stays as it was."""
