@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_shop
 from tests.support import new_namespaces, write_dataset
-from tillhouse.session import configure
+from tillhouse.session import STARTUP_SETTINGS, configure
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=STARTUP_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -41,6 +41,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These only affect speed too, but cannot be changed once a session runs.
+STARTUP_SETTINGS = {
+    # A build and its checks generate several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every column operation takes longer than the operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -48,7 +56,7 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 def build_session(app_name: str = "tillhouse") -> SparkSession:
     """Get a configured session. The master and all sizes come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
