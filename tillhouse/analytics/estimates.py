@@ -84,11 +84,10 @@ def heavy_hitters(stream_orders: DataFrame, min_share: float = 0.01) -> DataFram
     reported, counters = round(2 / min_share), round(50 / min_share)
     kinds = ("customer", "product")
     grouped = stream_orders.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
-    partial = grouped.groupBy("group").agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate({kind}_id, {counters}) AS {kind}") for kind in kinds),
-    )
-    sketches = partial.selectExpr(
+    filled = ["count(*) AS rows", *(f"approx_top_k_accumulate({kind}_id, {counters}) AS {kind}" for kind in kinds)]
+    partial = grouped.groupBy("group").agg(*map(F.expr, filled)).drop("group")
+    # Spark fails on combining no sketches at all, so an empty one is always among them.
+    sketches = partial.union(stream_orders.limit(0).selectExpr(*filled)).selectExpr(
         "sum(rows) AS total_rows",
         *(f"approx_top_k_estimate(approx_top_k_combine({kind}, {counters}), {reported}) AS {kind}" for kind in kinds),
     )
