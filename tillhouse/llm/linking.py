@@ -24,6 +24,13 @@ PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 _PIVOTS = 8
 
+# Cells with much the same members take the same route through a shuffle, where the copies of an item compress
+# away. Full cells are dealt over this many lanes of their route, which keeps the tasks even.
+_LANES = 14
+
+# Up to this many members of large groups are broadcast, so that only their items are shuffled a second time.
+_BROADCAST_IDS = 2_000_000
+
 
 def link_within_groups(members: DataFrame, items: DataFrame, test: PairTest) -> DataFrame:
     """Edges ``(high, low)`` that connect exactly those ids which linked pairs within groups connect.
@@ -31,13 +38,16 @@ def link_within_groups(members: DataFrame, items: DataFrame, test: PairTest) ->
     ``members`` has ``group``, ``id``, and the ``share`` of a cell that the member takes up. ``items`` has one
     row per ``id``, with the columns that the test reads.
     """
-    groups = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("share")).alias("cells"))
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("size"), F.ceil(F.sum("share")).alias("cells"), F.min("id").alias("first_id")
+    )
     seats = (
         lookup(members, groups.where("size > 1"), "group", "inner")
-        .withColumn("home", F.pmod(F.xxhash64("group", "id"), "cells"))
+        .withColumn("home", F.floor(F.pmod(F.hash("id"), F.lit(2**30)) / 2**30 * F.col("cells")))
         .withColumn("pivot", F.pmod(F.xxhash64("id", "group"), "size") < _PIVOTS)
         .withColumn("seat", F.explode(F.when(F.col("pivot"), _below("cells")).otherwise(F.array("home"))))
         .selectExpr(
+            f"xxhash64(first_id, seat, pmod(group, least(size div {_LANES} + 1, {_LANES}))) AS route",
             "xxhash64(group, seat) AS cell",
             "id",
             "id AS label",
@@ -53,8 +63,10 @@ def link_within_groups(members: DataFrame, items: DataFrame, test: PairTest) ->
     )
     links = labelled.select("id", "label")
     if measured["split"]:
-        visits = _visits(labelled.where("split IS NOT NULL").select("id", "label", "split.*"))
-        links = links.union(_label_cells(visits, items, test).select("id", "label"))
+        split = labelled.where("split IS NOT NULL").select("id", "label", "split.*")
+        if measured["split"] <= _BROADCAST_IDS:
+            items = items.join(F.broadcast(split.select("id")), "id", "left_semi")
+        links = links.union(_label_cells(_visits(split), items, test).select("id", "label"))
     return links.where("id <> label").selectExpr("greatest(id, label) AS high", "least(id, label) AS low").distinct()
 
 
@@ -76,6 +88,7 @@ def _visits(members: DataFrame) -> DataFrame:
         .where("seat <> home")
     )
     return hosts.unionByName(guests).selectExpr(
+        "xxhash64(group, seat, party) AS route",
         "xxhash64(group, seat, party) AS cell",
         "id",
         "label",
@@ -94,7 +107,7 @@ def _label_cells(seats: DataFrame, items: DataFrame, test: PairTest) -> DataFram
             labels = table["id"].take(_roots(table, test(table)))
             yield from table.drop_columns("label").append_column("label", labels).select(columns).to_batches()
 
-    seated = lookup(seats, items, "id", "inner").repartition("cell")
+    seated = lookup(seats, items, "id", "inner").repartition("route")
     return seated.sortWithinPartitions("cell", "host", F.desc("pivot"), "id").mapInArrow(label, seats.schema)
 
 
