@@ -46,11 +46,15 @@ class Similarity:
     """
 
     shingle_words: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: Fraction | float = 0.8
     miss_rate: float = 1e-4
     cell_members: int = 256
     cell_bytes: int = 8 * 1024 * 1024
 
+    def __post_init__(self) -> None:
+        # A float stands for the decimal that it prints as, so that 0.8 links sets which share exactly four fifths.
+        object.__setattr__(self, "threshold", Fraction(str(self.threshold)).limit_denominator(10**6))
+
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept``.
