@@ -10,15 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, as_structs, offsets_of, portions, row_sums, run_starts
+from tillhouse.llm.arrays import GOLDEN, as_lists, as_structs, offsets_of, portions, row_sums, run_starts
 from tillhouse.llm.words import word_hashes
 from tillhouse.llm.workers import prepare
 from tillhouse.operators.joins import lookup
@@ -51,6 +51,32 @@ class Model:
     price: Callable[[DataFrame], DataFrame]
 
 
+class _PriceTable:
+    """Prices sorted by a bijective hash of their keys. A directory of leading bits finds most at the first probe."""
+
+    def __init__(self, keys: np.ndarray, prices: np.ndarray) -> None:
+        hashes = keys.view(np.uint64) * GOLDEN
+        order = hashes.argsort()
+        self.hashes, self.prices = np.append(hashes[order], ~np.uint64(0)), np.append(prices[order], 0.0)
+        self.shift = 63 - len(keys).bit_length()
+
+    @cached_property
+    def directory(self) -> np.ndarray:
+        prefixes = np.arange(1 << (64 - self.shift), dtype=np.uint64) << self.shift
+        return np.searchsorted(self.hashes, prefixes).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The price of each key, and the positions of the absent ones, whose price is 0."""
+        wanted = keys.view(np.uint64) * GOLDEN
+        places = self.directory.take((wanted >> self.shift).view(np.int64))
+        behind = missed = np.flatnonzero(self.hashes.take(places) != wanted)
+        while len(behind := behind[self.hashes[places[behind]] < wanted[behind]]):
+            places[behind] += 1
+        absent = missed[self.hashes[places[missed]] != wanted[missed]]
+        places[absent] = -1
+        return self.prices.take(places), absent
+
+
 def count_events(documents: DataFrame, events: Events) -> DataFrame:
     """The exact number ``n`` of each ``key`` over all texts. Repeated rows count every time."""
     prepare(documents.sparkSession)
@@ -115,21 +141,19 @@ def score_documents(documents: DataFrame, models: Mapping[str, Model], broadcast
 def _settle_frequent(model: Model, limit: int) -> Column:
     """The price of a text's frequent events, and the keys of its ``rare`` ones."""
     frequent = model.price(_most_frequent(model.counts, limit)).select("key", _in_steps(F.col("log10"))).toArrow()
-    index, prices = pd.Index(frequent[0].to_numpy()), np.append(frequent[1].to_numpy(), 0.0)
-    shared, events = model.counts.sparkSession.sparkContext.broadcast((index, prices)), model.events
+    table = _PriceTable(frequent[0].to_numpy(), frequent[1].to_numpy())
+    shared, events = model.counts.sparkSession.sparkContext.broadcast(table), model.events
 
     @F.arrow_udf("events long, settled long, log10 double, rare array<long>")
     def settle(texts: pa.Array) -> pa.Array:
-        index, prices = shared.value
         count, missed, log10 = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), np.zeros(len(texts))
         rare = [np.zeros(0, np.int64)]
         for keys, offsets in events(texts):
-            places = index.get_indexer(keys)
-            absent = np.flatnonzero(places < 0)
+            prices, absent = shared.value.find(keys)
             rare.append(keys[absent])
             count += np.diff(offsets)
             missed += np.diff(np.searchsorted(absent, offsets))
-            log10 += row_sums(prices[places], offsets, np.float64)
+            log10 += row_sums(prices, offsets, np.float64)
         left_over = as_lists(np.concatenate(rare), offsets_of(missed))
         return as_structs(events=count, settled=count - missed, log10=log10, rare=left_over)
 
