@@ -158,7 +158,9 @@ def test_page_rank_and_neighbours_equal_those_of_the_explicit_graph(baskets, set
     assert dict(rows_of(neighbour_counts(baskets))) == {item: len(weights) for item, weights in links.items()}
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("broadcast_edges", [0, 1000])
+def test_components_follow_long_chains_and_hubs(spark, monkeypatch, broadcast_edges):
+    monkeypatch.setattr("tillhouse.operators.graphs._BROADCAST_EDGES", broadcast_edges)
     chain = random.Random(4).sample(range(200), 200)
     links = [*zip(chain, chain[1:], strict=False), *((1000, spoke) for spoke in range(500, 600)), (2001, 2000)]
     edges = frame(spark, "high bigint, low bigint", [(max(link), min(link)) for link in links])

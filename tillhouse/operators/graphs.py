@@ -6,38 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.stages import materialize, materialize_and_measure
+from tillhouse.operators.stages import materialize_and_measure
+
+# With up to this many edges, a step broadcasts its one row per node instead of shuffling the edges.
+_BROADCAST_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(high, low)`` with ``high > low``, each ``node`` and the smallest node it reaches, ``root``.
 
     The roots themselves have no row. This alternates the large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond", until nothing moves. A chain halves in every
+    al., "Connected Components in MapReduce and Beyond", until only stars are left. A chain halves in every
     iteration, so there is no limit on its length.
     """
-    edges = materialize(edges)
-    moved = True
-    while moved:
-        edges, measured = materialize_and_measure(_small_star(_large_star(edges)), moved=F.count_if("moved"))
-        moved = measured["moved"] > 0
-    return edges.selectExpr("high AS node", "low AS root")
+    while True:
+        edges, measured = materialize_and_measure(edges, edges=F.count("*"))
+        if _are_stars(edges):
+            return edges.selectExpr("high AS node", "low AS root")
+        is_small = measured["edges"] <= _BROADCAST_EDGES
+        edges = _small_star(_large_star(edges, is_small), is_small)
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Move the lower end of each edge on to that node's smallest neighbour."""
-    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return lookup(edges, smallest, "low").selectExpr(
-        "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
-    )
+    smallest = _smallest_neighbours(edges, is_small).withColumnRenamed("high", "low")
+    return lookup(edges, smallest, "low").selectExpr("high", "coalesce(smallest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Keep each node's edge to its smallest neighbour, and attach its other lower neighbours to that one."""
+    attached = lookup(edges, _smallest_neighbours(edges, is_small), "high")
+    return attached.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+
+
+def _smallest_neighbours(edges: DataFrame, is_small: bool) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    return (
-        lookup(edges, smallest, "high")
-        .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low <> smallest AS moved")
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    return F.broadcast(smallest) if is_small else smallest
