@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, frame, rows_of
-from tillhouse.operators.stages import materialize, spread_width
+from tillhouse.operators.stages import Succession, materialize, spread_width
 from tillhouse.session import settings
 from tillhouse.sources.tables import DatePartitioning, MergingTable, VersionedTable
 from tillhouse.sources.warehouse import Warehouse, resolve_namespace
@@ -116,3 +116,15 @@ def test_a_purge_removes_only_what_this_application_wrote(spark, table):
     foreign.mkdir()
     assert table.purge() == table.unused_folders() == [str(foreign)]
     assert rows_of(table.read()) == [(MONDAY, 1)]
+
+
+def test_a_step_is_freed_once_the_next_is_written_but_not_if_that_fails(spark):
+    steps = Succession()
+    first = steps.store(spark.range(3))
+    first_file = Path(first.inputFiles()[0].removeprefix("file://"))
+    with pytest.raises(Exception, match="halfway"):
+        steps.store(first.select(F.raise_error("halfway").cast("long").alias("id")))
+    assert first_file.exists()
+    second, measured = steps.store_and_measure(first.where("id > 0"), total=F.sum("id"))
+    assert rows_of(second) == [(1,), (2,)] and measured == {"total": 3}
+    assert not first_file.exists()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.stages import materialize_and_measure
+from tillhouse.operators.stages import Succession
 
 # With up to this many edges, a step broadcasts its one row per node instead of shuffling the edges.
 _BROADCAST_EDGES = 500_000
@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond", until only stars are left. A chain halves in every
     iteration, so there is no limit on its length.
     """
+    iterations = Succession()
     while True:
-        edges, measured = materialize_and_measure(edges, edges=F.count("*"))
+        edges, measured = iterations.store_and_measure(edges, edges=F.count("*"))
         if _are_stars(edges):
             return edges.selectExpr("high AS node", "low AS root")
         is_small = measured["edges"] <= _BROADCAST_EDGES

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -26,17 +26,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of executors and has no lineage. Unlike a checkpoint it is columnar,
     and Spark knows its true size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_path(rows))
 
 
 def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and compute the named aggregates over all rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    return _measured(rows, materialize, metrics)
+
+
+class Succession:
+    """Stores the steps of a job that needs each result only to make the next.
+
+    A step's files are removed once the next step has been written, so the job never holds more than two.
+    """
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The result of the call before can no longer be read afterwards."""
+        path = _new_path(rows)
+        files.claim(rows.sparkSession, path)
+        stored = _written(rows, path)
+        if self._path:
+            files.remove_if_claimed(rows.sparkSession, self._path)
+        self._path = path
+        return stored
+
+    def store_and_measure(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`store`, and compute the named aggregates over all rows in the same pass."""
+        return _measured(rows, self.store, metrics)
 
 
 def broadcast_if_few(keys: DataFrame, limit: int = 500_000) -> DataFrame:
@@ -85,3 +104,20 @@ def spread(rows: DataFrame) -> DataFrame:
     """Share a few small files among all cores before costly work per row. Large input is not shuffled."""
     width = spread_width(rows)
     return rows.repartition(width) if width else rows
+
+
+def _new_path(rows: DataFrame) -> str:
+    return f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = store(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return stored, observation.get

@@ -68,6 +68,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     system, location = _resolve(spark, path)
     if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
         raise FileExistsError(path)
+    _claimed.discard(draft)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
@@ -109,7 +110,10 @@ def claim(spark: SparkSession, folder: str) -> None:
 def remove_if_claimed(spark: SparkSession, folder: str) -> bool:
     """Remove a folder if this application made it, and tell whether it did. Any other is left alone."""
     system, location = _resolve(spark, folder)
-    return folder in _claimed and system.delete(location, True)
+    removed = folder in _claimed and system.delete(location, True)
+    if removed:
+        _claimed.remove(folder)
+    return removed
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
