@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import random
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -29,7 +30,7 @@ from tillhouse.duckdb_statements import standalone_statement
 from tillhouse.plans.build import scratch_build
 from tillhouse.schemas import ORDER_MESSAGES, RAW_PRODUCTS, STREAMING_ORDERS
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.tables import AppendOnlyTable, VersionedTable
+from tillhouse.sources.tables import AppendOnlyTable, DatePartitioning, VersionedTable
 from tillhouse.streaming.jobs import start_stream
 from tillhouse.streaming.messages import from_kafka, parse_messages, read_messages
 from tillhouse.streaming.registry import open_job
@@ -264,3 +265,25 @@ def test_a_stream_with_new_progress_adds_to_the_table_instead_of_replacing_batch
     for progress in ("first", "first", "second"):
         start_stream(stream.writeStream.foreachBatch(table.append), str(tmp_path / progress)).awaitTermination()
     assert table.read().count() == 2
+
+
+def test_a_filter_on_the_day_skips_the_batches_of_other_days(spark, inbox, tmp_path, capsys):
+    by_day = DatePartitioning("day", "to_date(publish_time)")
+    table = AppendOnlyTable(spark, str(tmp_path / "table"), ORDER_MESSAGES, by_day)
+    assert table.read_by_day().where("day IS NOT NULL").isEmpty()
+    stream = inbox.deliver(messages("a", published="2026-04-01T23:59"), messages("b", published="2026-04-02T00:00"))
+    start_stream(stream.writeStream.foreachBatch(table.append), str(tmp_path / "progress")).awaitTermination()
+    second_day = table.read_by_day().where("day = DATE '2026-04-02'")
+    second_day.explain()
+    assert re.search(r"PartitionFilters: \[isnotnull\(day.*= 2026-04-02", capsys.readouterr().out)
+    assert rows_of(second_day, "data") == [(b"b",)] and table.read().count() == 2
+
+
+def test_ingestion_files_its_batches_by_day_and_leaves_nothing_of_empty_or_replayed_ones(inbox, warehouse):
+    crash_after_storing(open_job("ingest", warehouse), inbox.deliver(messages(event("a"))))
+    job = open_job("ingest", warehouse)
+    job.catch_up(inbox.deliver())
+    [(ingested_at, ingested_on)] = rows_of(job.result_by_day(), "ingested_at", "ingested_on")
+    assert ingested_on == ingested_at.date()
+    [batch] = {file.parent for file in Path(job.folder.removeprefix("file:")).rglob("*.parquet")}
+    assert batch.parent.name == f"ingested_on={ingested_on}"

@@ -203,29 +203,43 @@ class VersionedTable:
 
 
 class AppendOnlyTable:
-    """A plain folder of Parquet files to which a stream adds one subfolder per batch, whole and once."""
+    """A plain folder of Parquet files to which a stream adds one subfolder per batch with rows, whole and once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    With ``by_day``, a batch lies in the folder of its earliest day, which must be the same when it is replayed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, by_day: DatePartitioning | None = None) -> None:
         self._spark = spark
         self.path = path
         self.schema = schema
+        self._by_day = by_day
         files.make_folder(spark, path)
 
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Add the rows of the running stream's batch, unless that batch was added before, and count them."""
         # A stream that has lost its saved progress numbers its batches from 0 again, but under a new id.
         stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        folder = f"{self.path}/batch-{batch_id:010d}-{stream_id}"
-        draft, counter = files.draft_of(folder), Observation()
-        rows.observe(counter, F.count("*").alias("rows")).write.parquet(draft)
-        if not files.exists(self._spark, folder):
-            files.publish(self._spark, draft, folder)
-        return counter.get["rows"]
+        name, day = f"batch={batch_id:010d}-{stream_id}", self._by_day.expression if self._by_day else "date(NULL)"
+        draft, seen = files.draft_of(f"{self.path}/{name}"), Observation()
+        files.claim(self._spark, draft)
+        rows.observe(seen, F.count("*").alias("rows"), F.min(F.expr(day)).alias("day")).write.parquet(draft)
+        written = seen.get
+        parent = f"{self.path}/{self._by_day.column}={_key(written['day'])}" if self._by_day else self.path
+        if written["rows"] and not files.exists(self._spark, f"{parent}/{name}"):
+            files.make_folder(self._spark, parent)
+            files.publish(self._spark, draft, f"{parent}/{name}")
+        else:
+            files.remove_if_claimed(self._spark, draft)
+        return written["rows"]
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""
         return self._spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
+    def read_by_day(self) -> DataFrame:
+        """The rows of a table that is kept ``by_day``, with that column. A filter on it skips the other days."""
+        return self._spark.read.schema(f"{self.schema}, {self._by_day.column} date").parquet(self.path).drop("batch")
+
     def follow(self) -> DataFrame:
         """The rows as a stream, with each batch as it appears."""
         reader = self._spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes(self._spark))

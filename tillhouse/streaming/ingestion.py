@@ -13,7 +13,7 @@ from tillhouse.ingest.entities import ORDERS
 from tillhouse.operators.stages import cached
 from tillhouse.schemas import EVENT_FIELDS, ORDER_MESSAGES, STREAMING_ORDERS
 from tillhouse.sources.landing import LandingZone
-from tillhouse.sources.tables import AppendOnlyTable
+from tillhouse.sources.tables import AppendOnlyTable, DatePartitioning
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.jobs import StreamJob, start_stream
 from tillhouse.streaming.messages import parse_messages
@@ -28,18 +28,24 @@ _SCHEMAS = {
     DEAD_LETTERS_TABLE: f"{ORDER_MESSAGES}, reason string, ingested_at timestamp",
 }
 
+# A batch's time is part of its stream's saved progress, so a batch that is replayed after midnight keeps its day.
+_BY_DAY = DatePartitioning("ingested_on", "to_date(ingested_at)")
+
 
 class OrderIngestion(StreamJob):
     """Appends accepted messages to the bronze stream table, and rejected ones to a quarantine table.
 
-    Both tables are created if they are missing. Each remembers its batches, so a crash between the two
-    writes neither loses nor repeats a row.
+    Both tables are created if they are missing, and have a folder per day of ingestion. Each remembers its
+    batches, so a crash between the two writes neither loses nor repeats a row.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse.spark, warehouse.bronze.folder("order_stream"))
         self._bronze = warehouse.bronze
-        self._tables = {name: AppendOnlyTable(self.spark, f"{self.folder}/{name}", _SCHEMAS[name]) for name in _SCHEMAS}
+        self._tables = {
+            name: AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema, _BY_DAY)
+            for name, schema in _SCHEMAS.items()
+        }
         for name, table in self._tables.items():
             self._bronze.create_if_missing(name, table.path, table.schema)
 
@@ -57,6 +63,10 @@ class OrderIngestion(StreamJob):
     def result(self) -> DataFrame:
         return self._bronze.table(ORDERS_TABLE)
 
+    def result_by_day(self) -> DataFrame:
+        """The :meth:`result` with the day ``ingested_on``. A filter on that column skips the other days' files."""
+        return self._tables[ORDERS_TABLE].read_by_day()
+
     def dead_letters(self) -> DataFrame:
         """The rejected messages with their original bytes, the reason and the time of ingestion."""
         return self._bronze.table(DEAD_LETTERS_TABLE)

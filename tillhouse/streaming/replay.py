@@ -50,12 +50,13 @@ class DeadLetterReplay(StreamJob):
         return self.catch_up(self._ingestion.follow_dead_letters())
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return first_sightings(repaired_messages(messages), ["message_id", *EVENT_FIELDS])
+        repaired = first_sightings(repaired_messages(messages), ["message_id", *EVENT_FIELDS])
+        return repaired.withColumn("ingested_at", F.current_timestamp())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self._ingestion.append_events(batch.withColumn("ingested_at", F.current_timestamp()), batch_id)
-            self._replayed.append(batch, batch_id)
+            self._ingestion.append_events(batch, batch_id)
+            self._replayed.append(batch.drop("ingested_at"), batch_id)
 
     def result(self) -> DataFrame:
         return self._replayed.read()
