@@ -80,6 +80,13 @@ def test_the_fact_splits_both_a_hot_order_and_a_hot_buyer(spark, models, skewed_
     assert plan_of(facts).count("Join(skew=true)") == 2
 
 
+def test_the_fact_shuffles_none_of_the_columns_that_it_derives(spark, models, plan_of):
+    with settings(spark, AS_IF_LARGE):
+        after_shuffles, _, shuffled = plan_of(models.fct_orders).partition("Exchange")
+    assert "status_group" in after_shuffles
+    assert shuffled and not re.search("customer_id_str|order_year|order_month|order_day_of_week|status_group", shuffled)
+
+
 def test_the_published_item_view_shuffles_no_json(spark, data_root, plan_of):
     items = scratch_build(Dataset(spark, str(data_root / "sf0.1")), ["int_order_items"]).table("int_order_items")
     assert not re.search("REBALANCE|RoundRobin", plan_of(items))

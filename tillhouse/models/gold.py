@@ -21,6 +21,8 @@ COMPLETED_STATUSES = ("delivered", "shipped")
 FAILED_STATUSES = ("cancelled", "returned")
 UNKNOWN = "unknown"
 
+_ORDER_HEADER = ("order_id", "user_id", "order_date", "status")
+
 
 def or_unknown(column: str) -> Column:
     """The text column with ``unknown`` in place of null, under its own name."""
@@ -90,49 +92,22 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Totals cover all lines of an order id, so every copy of a repeated order carries the lines of all
     copies. They are null for an order without lines.
     """
-    sums = lines.groupBy("order_id").agg(
-        F.count("*").alias("total_line_items"),
-        F.sum("quantity").alias("total_quantity"),
-        *Money.of("line_total").sum().columns("gross"),
-        *net_amount().sum().columns("net"),
-    )
-    gross, net = Money.read("gross", with_rest=True), Money.read("net")
-    totals = sums.select(
-        "order_id",
-        "total_line_items",
-        "total_quantity",
-        gross.rounded().alias("gross_order_total"),
-        net.rounded().alias("net_order_total"),
-        (gross - net).rounded().alias("total_discount_amount"),
-    )
-    status_group = (
-        F.when(F.col("status").isin(*COMPLETED_STATUSES), "completed")
-        .when(F.col("status").isin(*FAILED_STATUSES), "failed")
-        .otherwise("in_progress")
-    )
-    described = orders.select(
-        "order_id",
-        F.col("user_id").alias("customer_id"),
-        F.col("user_id").cast("string").alias("customer_id_str"),
-        "order_date",
-        F.year("order_date").cast("long").alias("order_year"),
-        F.month("order_date").cast("long").alias("order_month"),
-        F.dayofweek("order_date").cast("long").alias("order_day_of_week"),
-        "status",
-        status_group.alias("status_group"),
-    )
-    return lookup(described, totals, "order_id")
+    return _described(_with_totals(orders, lines))
 
 
 def fct_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each order with its calendar fields, status group, money totals and customer."""
-    addresses = customers.select(
-        F.col("customer_id").alias("customer_id_str"),
+    """Each order with its calendar fields, status group, money totals and customer.
+
+    Only a customer whose id is a user id in decimal digits can match, so the join is on that number.
+    """
+    user_id = F.col("customer_id").try_cast("long")
+    addresses = customers.where(user_id.cast("string") == F.col("customer_id")).select(
+        user_id.alias("user_id"),
         F.col("full_name").alias("customer_name"),
         F.col("city").alias("customer_city"),
         F.col("country").alias("customer_country"),
     )
-    return lookup(order_facts(orders, lines), addresses, "customer_id_str")
+    return _described(lookup(_with_totals(orders, lines), addresses, "user_id"))
 
 
 def mart_revenue_by_category(items: DataFrame) -> DataFrame:
@@ -167,6 +142,46 @@ def in_report_order(mart: DataFrame) -> DataFrame:
     return mart.orderBy(F.desc_nulls_last("month_start"), F.desc_nulls_last("net_revenue"), "product_category")
 
 
+def _with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    sums = lines.groupBy("order_id").agg(
+        F.count("*").alias("total_line_items"),
+        F.sum("quantity").alias("total_quantity"),
+        *Money.of("line_total").sum().columns("gross"),
+        *net_amount().sum().columns("net"),
+    )
+    gross, net = Money.read("gross", with_rest=True), Money.read("net")
+    totals = sums.select(
+        "order_id",
+        "total_line_items",
+        "total_quantity",
+        gross.rounded().alias("gross_order_total"),
+        net.rounded().alias("net_order_total"),
+        (gross - net).rounded().alias("total_discount_amount"),
+    )
+    return lookup(orders.select(*_ORDER_HEADER), totals, "order_id")
+
+
+def _described(orders: DataFrame) -> DataFrame:
+    """Spell out what follows from an order's header. This comes after the joins, so that they shuffle none of it."""
+    status_group = (
+        F.when(F.col("status").isin(*COMPLETED_STATUSES), "completed")
+        .when(F.col("status").isin(*FAILED_STATUSES), "failed")
+        .otherwise("in_progress")
+    )
+    return orders.select(
+        "order_id",
+        F.col("user_id").alias("customer_id"),
+        F.col("user_id").cast("string").alias("customer_id_str"),
+        "order_date",
+        F.year("order_date").cast("long").alias("order_year"),
+        F.month("order_date").cast("long").alias("order_month"),
+        F.dayofweek("order_date").cast("long").alias("order_day_of_week"),
+        "status",
+        status_group.alias("status_group"),
+        *(column for column in orders.columns if column not in _ORDER_HEADER),
+    )
+
+
 def _sales_terms() -> dict[str, Column]:
     """What each line adds to the units, the net revenue and the means of its group."""
     terms = {"units_sold": F.col("quantity"), **net_amount().parts("net")}
