@@ -7,7 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import customer, item, moment, order, rows_of, write_dataset
+from tests.support import customer, day, item, moment, order, responses, rows_of, write_dataset
+from tillhouse.incremental.daily import DailyMerge
 from tillhouse.plans.build import build_models
 from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.quality.rejects import quarantine_rejects
@@ -52,3 +53,24 @@ def test_a_stopped_erasure_is_finished_by_the_next_and_a_third_changes_nothing(s
     assert stored_files() == erased_files
     build_models(warehouse)
     assert gold_rows() == erased_rows
+
+
+def test_merged_orders_count_as_activity_and_the_next_merge_brings_nobody_back(spark, warehouse, zone, tmp_path):
+    dormant = {"login": {"uuid": "3"}, "email": "secret@shop.example", "registered": {"date": "2024-01-01T00:00:00Z"}}
+    tables = {
+        "raw_customers": [customer(known, registered_at="2024-01-01") for known in ("1", "2")],
+        "order_responses": responses("carts", ("2026-04-02", [{"id": 1, "userId": 2, "date": "2026-04-01"}])),
+        "customer_responses": responses("results", ("2026-04-02", [dormant])),
+    }
+    dataset = Dataset(spark, write_dataset(tmp_path / "input", **tables))
+    for name in BRONZE_SCHEMAS:
+        warehouse.bronze.replace_table(name, dataset.table(name))
+    build_models(warehouse, LAYER_TABLES["silver"])
+    merge = DailyMerge(dataset, zone, warehouse)
+    merge.run(day("2026-04-02"))
+    erasure = erase_inactive_customers(warehouse, CUTOFF)
+    assert rows_of(erasure.customers.where("erased"), "customer_id") == [("1",), ("3",)]
+    merge.run(day("2026-04-03"))
+    assert rows_of(warehouse.table("dim_customers"), "customer_id") == [("2",)]
+    stored = (pq.ParquetFile(file).read().to_pylist() for file in Path(tmp_path, "warehouse").rglob("*.parquet"))
+    assert not any("secret@" in str(rows) for rows in stored)

@@ -25,6 +25,18 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_MERGED = "merged"
+
+
+def run_date_history(warehouse: Warehouse, entity: Entity) -> BronzeHistory:
+    """What each merged run date delivered of an entity."""
+    return BronzeHistory(warehouse.spark, warehouse.bronze.folder(f"history/{entity.name}"), entity)
+
+
+def merged_customers(warehouse: Warehouse) -> UpsertedTable:
+    """Every customer's newest profile over all merged run dates."""
+    return current_customers(warehouse.spark, warehouse.silver.folder(f"{_MERGED}/customers"))
+
 
 class DailyMerge:
     """Lands each run date, keeps it in bronze, merges it into silver tables, renews gold and checks all of it.
@@ -36,9 +48,9 @@ class DailyMerge:
 
     def __init__(self, responses: Dataset, zone: LandingZone, warehouse: Warehouse) -> None:
         self._responses, self._zone, self._warehouse, self._spark = responses, zone, warehouse, warehouse.spark
-        root = warehouse.silver.folder("merged")
+        root = warehouse.silver.folder(_MERGED)
         self._journal = Journal(self._spark, f"{root}/merges")
-        self.customers = current_customers(self._spark, f"{root}/customers")
+        self.customers = merged_customers(warehouse)
         self.products = current_products(self._spark, f"{root}/products")
         self.prices = PriceHistory(self._spark, f"{root}/price_history")
         self.orders = OrderTable(self._spark, f"{root}/orders")
@@ -46,7 +58,7 @@ class DailyMerge:
 
     def history(self, entity: Entity) -> BronzeHistory:
         """What each run date delivered of an entity."""
-        return BronzeHistory(self._spark, self._warehouse.bronze.folder(f"history/{entity.name}"), entity)
+        return run_date_history(self._warehouse, entity)
 
     def run(self, run_date: date | None = None) -> SuiteResult:
         """Work in a run date, by default today. The run has failed unless the result has ``passed``.

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.incremental.daily import merged_customers, run_date_history
+from tillhouse.ingest.entities import CUSTOMERS, ORDERS, Entity
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stages import materialize_and_measure
 from tillhouse.session import run_concurrently
@@ -42,23 +45,29 @@ def last_activity(profiles: DataFrame, orders: DataFrame, stream_orders: DataFra
 def erase_inactive_customers(warehouse: Warehouse, cutoff: datetime) -> Erasure:
     """Erase everyone who was last active before ``cutoff``. A customer without any time stays.
 
+    What the daily merge has accumulated counts as activity and is erased too, so its next run brings nobody back.
     The gold tables end up as a rebuild would make them, without parsing an order. Bronze changes last, so a run
     that was stopped finds the same customers again. Replaced versions of the tables are removed if this
     application wrote them. The library deletes nothing else, so the erasure is only complete once the
-    ``folders_to_delete`` are gone too, as well as any landed files and run-date histories.
+    ``folders_to_delete`` are gone too, as well as any landed files.
     """
-    activity = last_activity(*map(warehouse.table, ("raw_customers", "raw_orders", "streaming_orders")))
+    profiles, orders = (_all_delivered(warehouse, entity) for entity in (CUSTOMERS, ORDERS))
+    activity = last_activity(profiles, orders, warehouse.table("streaming_orders"))
     judged = activity.withColumn("erased", (F.col("last_active") < cutoff).eqNullSafe(True))
     customers, counted = materialize_and_measure(judged, erased=F.count_if("erased"))
     erased = customers.where("erased").select("customer_id", "erased")
     layers = {"dim_customers": warehouse.gold, "fct_orders": warehouse.gold, "raw_customers_rejects": warehouse.silver}
     derived = [(layer, name) for name, layer in layers.items() if layer.has(name)]
     source = (warehouse.bronze, "raw_customers")
+    merged, history = merged_customers(warehouse).table, run_date_history(warehouse, CUSTOMERS).table
     if counted["erased"]:
+        publish_merged, publish_history = (_prepare_without(table, erased) for table in (merged, history))
         run_concurrently(warehouse.spark, lambda table: _erase(*table, erased), derived)
+        publish_merged()
         _erase(*source, erased)
+        publish_history()
     stored = (VersionedTable(warehouse.spark, layer.folder(name)) for layer, name in (*derived, source))
-    left = [folder for table in stored for folder in table.purge()]
+    left = [folder for table in (*stored, merged, history) for folder in table.purge()]
     log.info("Erased %d customers; %d folders of earlier runs have yet to be deleted", counted["erased"], len(left))
     return Erasure(customers, left)
 
@@ -79,6 +88,18 @@ def remaining_rows(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     return customers.join(counts, "customer_id", "left").fillna(0)
 
 
+def _all_delivered(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    merged = run_date_history(warehouse, entity).table.read().drop("run_date")
+    return warehouse.table(entity.bronze_table).unionByName(merged)
+
+
+def _prepare_without(table: VersionedTable, erased: DataFrame) -> Callable[[], None]:
+    """Write the table without the erased customers, if it has rows, and return the function that publishes it."""
+    if table.is_empty():
+        return lambda: None
+    return table.prepare_replacement(lookup(table.read(), erased, "customer_id", "left_anti"))
+
+
 def _erase(layer: Layer, name: str, erased: DataFrame) -> None:
     rows = layer.table(name)
     if name == "fct_orders":
