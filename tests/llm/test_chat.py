@@ -94,3 +94,10 @@ def test_no_records_give_no_chats_and_no_plan_runs_python(spark, capsys):
     audited = audit_chats(format_chats(canonical_turns(records)), ["id"])
     audited.explain(True)
     assert audited.count() == 0 and "Python" not in capsys.readouterr().out
+
+
+def test_the_loss_spans_of_a_very_long_conversation(spark):
+    exchange = "array(struct('user' AS role, 'Q' AS text), struct('assistant' AS role, string(at) AS text))"
+    chats = spark.range(50_000, 50_001).selectExpr(f"flatten(transform(sequence(1, id), at -> {exchange})) AS turns")
+    formatted, spans = format_chats(chats).select("formatted", "loss_spans").first()
+    assert [int(formatted[start:end]) for start, end in spans] == list(range(1, 50_001))

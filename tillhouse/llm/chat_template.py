@@ -130,16 +130,23 @@ def audit_chats(chats: DataFrame, keep: Sequence[str], template: Template = Temp
 
 
 def _loss_spans(segments: Column) -> Column:
-    def extend(ends: Column, segment: Column) -> Column:
-        return F.array_append(ends, F.element_at(ends, -1) + F.length(segment.text))
-
     def spans(ends: Column) -> Column:
         def span(segment: Column, at: Column) -> Column:
-            return F.when(segment.loss, F.struct(ends[at].alias("start"), ends[at + 1].alias("end")))
+            return F.when(segment.loss, F.struct(ends[at - 1].alias("start"), ends[at].alias("end")))
 
         return F.array_compact(F.transform(segments, span))
 
-    return let(F.aggregate(segments, F.array(F.lit(0)), extend), spans)
+    return let(_prefix_sums(F.transform(segments, lambda segment: F.length(segment.text))), spans)
+
+
+def _prefix_sums(numbers: Column) -> Column:
+    """Each pass doubles the stretch that an element sums. Appending sum after sum would copy the array n times."""
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, doubled)
 
 
 def _segment(text: Column, loss: Column) -> Column:
