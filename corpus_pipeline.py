@@ -14,7 +14,7 @@ from tillhouse.llm.mixing import mix_documents
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality import keep_good_documents
 from tillhouse.llm.queries import RECIPE, packing_manifest, read_table
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.stages import Succession
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``.
+
+    Each result is written to the shared checkpoint folder and read again, and freed once the next one is complete.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
