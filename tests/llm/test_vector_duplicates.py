@@ -67,13 +67,25 @@ def test_crowded_cells_in_small_tiles_count_every_link_once(spark):
 
 
 def test_odd_vectors(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]] * 2
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2 + [[1.0, 1.0, 1.0]]
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (None, [1e-300, 1e-300]), (22, [-1.0, -1.0])]
     found = vector_duplicate_groups(with_clashing_columns(embeddings(spark, [*enumerate(unusable), *usable])))
     linked = [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False), (22, 0, 22, True)]
     same_rows(found.collect(), [*((at, 0, at, True) for at in range(len(unusable))), *linked])
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    random, rows, expected = np.random.default_rng(3), [], []
+    for length, count in {4: 60, 3: 40, 2: 8}.items():
+        vectors, start = random.standard_normal((count, length)), len(rows)
+        links = true_links(vectors)
+        firsts = map(min, components(count, np.argwhere(links)))
+        rows += enumerate(vectors.tolist(), start)
+        expected += [(start + at, int(links[at].sum()), start + first, at == first) for at, first in enumerate(firsts)]
+    found = vector_duplicate_groups(embeddings(spark, rows), VectorSearch(recall=1.0, tile_hosts=16))
+    same_rows(found.collect(), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])]])
 def test_tables_with_nothing_to_link(spark, rows):
     same_rows(vector_duplicate_groups(embeddings(prepare(spark), rows)).collect(), [(1, 0, 1, True)] * len(rows))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,14 @@ from tillhouse.llm.multi_index import MultiIndex
 from tillhouse.llm.workers import prepare
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.stages import materialize
+from tillhouse.operators.stages import broadcast_if_few, materialize
 
 _TRIAL_NEIGHBOURS = 2048
 _MEETINGS = "id long, links long, label long"
 
+# Vectors of different lengths lie in different grids.
+_CELL = ("length", "cell")
+
 
 @dataclass(frozen=True)
 class VectorSearch:
@@ -60,10 +64,10 @@ def vector_duplicate_groups(embeddings: DataFrame, search: VectorSearch = Vector
 
     ``n_links`` counts the other rows found at the threshold, in double precision, and ``component_id`` is the
     smallest id that links reach. Equal vectors always link, also in repeated rows. A vector links with nothing
-    if it is null, zero, has a null or non-finite component, or differs from the most common length.
+    if it is null, zero or has a null or non-finite component, and never with one of another length.
     A null id counts as the largest.
     """
-    spark = prepare(embeddings.sparkSession)
+    prepare(embeddings.sparkSession)
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
     digest = F.expr(f"if({usable}, struct(xxhash64(embedding) AS a, xxhash64(1, embedding) AS b), NULL)")
     rows = embeddings.select("vec_id", "embedding", digest.alias("digest"))
@@ -71,13 +75,9 @@ def vector_duplicate_groups(embeddings: DataFrame, search: VectorSearch = Vector
         rows.where(usable)
         .groupBy("digest")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumns({"id": F.monotonically_increasing_id(), "length": F.size("embedding")})
     )
-    common = points.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    meetings = spark.createDataFrame([], _MEETINGS)
-    if common:
-        points = points.where(F.size("embedding") == common["length"])
-        meetings = materialize(_meet(points, tune_index(points, common["count"], search), search))
+    meetings = materialize(_meet(materialize(_with_cells(points, search)), search))
     edges = meetings.where("label < id").selectExpr("id AS high", "label AS low").distinct()
     rooted = (
         points.drop("embedding")
@@ -136,37 +136,56 @@ def _measure_recall(
     return per_query.selectExpr("coalesce(least(avg(found / links), sum(found) / sum(links)), 1D)").first()[0]
 
 
-def _meet(points: DataFrame, tuned: TunedIndex, search: VectorSearch) -> DataFrame:
-    """Per tile and linked vector, its ``links`` there and the smallest id that they connect it to."""
-    shared = points.sparkSession.sparkContext.broadcast(tuned)
+def _with_cells(points: DataFrame, search: VectorSearch) -> DataFrame:
+    """Add the ``cells`` that each point visits, its home first.
+
+    The most common length gets an index, as does any other with more vectors than a tile has residents.
+    The vectors of a rarer length all share one cell.
+    """
+    points = points.select("id", "copies", "embedding", "length")
+    counts = dict(points.groupBy("length").count().collect())
+    common = max(sorted(counts), key=counts.get, default=None)
+    indexed = [length for length, count in counts.items() if length == common or count > search.tile_hosts]
+    rare = points.where(~F.col("length").isin(indexed)).withColumn("cells", F.lit([0]))
+    parts = (_indexed(points.where(F.col("length") == length), counts[length], search) for length in indexed)
+    return reduce(DataFrame.unionByName, parts, rare)
+
+
+def _indexed(points: DataFrame, count: int, search: VectorSearch) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(tune_index(points, count, search))
 
     @F.arrow_udf("array<int>")
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
         cells = shared.value.index.nearest_cells(_unit_vectors(embeddings), shared.value.probes)
         return as_lists(cells.astype(np.int32))
 
-    indexed = materialize(points.select("id", "copies", "embedding", nearest_cells("embedding").alias("cells")))
-    visits = indexed.select("*", F.posexplode("cells").alias("rank", "cell"))
-    loads = visits.groupBy("cell").agg(
+    return points.withColumn("cells", nearest_cells("embedding"))
+
+
+def _meet(points: DataFrame, search: VectorSearch) -> DataFrame:
+    """Per tile and linked vector, its ``links`` there and the smallest id that they connect it to."""
+    visits = points.select("*", F.posexplode("cells").alias("rank", "cell"))
+    visits = visits.withColumn("cells", F.expr("if(rank = 0, cells, slice(cells, 1, 1))"))
+    loads = visits.groupBy(*_CELL).agg(
         F.ceil(F.count_if(F.col("rank") == 0) / search.tile_hosts).alias("host_blocks"),
         F.ceil(F.count("*") / search.tile_guests).alias("guest_blocks"),
     )
     as_guest = "transform(sequence(0, host_blocks - 1), b -> (b AS hosts, guest_block AS guests, false AS host))"
     as_host = "transform(sequence(0, guest_blocks - 1), b -> (host_block AS hosts, b AS guests, true AS host))"
     seats = (
-        lookup(visits, materialize(loads.where("host_blocks > 0")), "cell", "inner")
+        lookup(visits, broadcast_if_few(loads.where("host_blocks > 0")), _CELL, "inner")
         .selectExpr("*", "pmod(hash(id), host_blocks) AS host_block", "pmod(xxhash64(id), guest_blocks) AS guest_block")
         .selectExpr(
-            "cell",
+            *_CELL,
             "id",
             "copies",
             "embedding",
-            "if(rank = 0, cells, slice(cells, 1, 1)) AS cells",
+            "cells",
             f"inline(concat({as_guest}, if(rank = 0, {as_host}, array())))",
         )
     )
     threshold = search.threshold
-    return seats.groupBy("cell", "hosts", "guests").applyInArrow(lambda tile: _compare(tile, threshold), _MEETINGS)
+    return seats.groupBy(*_CELL, "hosts", "guests").applyInArrow(lambda tile: _compare(tile, threshold), _MEETINGS)
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
