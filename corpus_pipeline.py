@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm.languages import keep_known_languages, train_languages
 from tillhouse.llm.mixing import mix_documents
 from tillhouse.llm.near_duplicates import drop_near_duplicates
+from tillhouse.llm.packing import cut_pieces, place_pieces
 from tillhouse.llm.quality import keep_good_documents
-from tillhouse.llm.queries import RECIPE, packing_manifest, read_table
+from tillhouse.llm.queries import END_ID, RECIPE, SEQUENCE_TOKENS, VOCABULARY_FILE, read_table
+from tillhouse.llm.vocabularies import Vocabulary
 from tillhouse.operators.stages import Succession
 
 
@@ -38,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each copy of a document its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenize each copy of a document, and give each piece with its token ids a place in a training sequence."""
+    return place_pieces(cut_pieces(docs, Vocabulary.read(VOCABULARY_FILE), SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
 
 
 STAGES = [
