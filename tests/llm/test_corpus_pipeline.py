@@ -45,6 +45,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert set(mixed) < set(distinct) and {mixed[at] for at in range(0, 100, 5)} == {3}
     assert Counter(row.doc_id for row in docs.where("piece = 0").collect()) == mixed
     assert count_gapless_sequences(docs.collect(), 4096) < mixed.total() / 4
+    assert all(len(row.ids) == 4 * row.length for row in docs.collect())
 
 
 @pytest.mark.parametrize("report", REPORTS)

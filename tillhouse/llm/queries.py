@@ -94,12 +94,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, sf_dir, "documents"))
-
-
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The pieces of the documents with their places, and with a checksum for their ids."""
+    """Where each piece of each document lies in the training sequences, with a checksum for its ids."""
+    documents = read_table(spark, sf_dir, "documents")
     pieces = cut_pieces(documents, Vocabulary.read(VOCABULARY_FILE), SEQUENCE_TOKENS, END_ID)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
