@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -11,9 +12,10 @@ import pytest
 
 from tests.llm.corpus import documents, lowered, prose, same_rows, with_clashing_columns, with_odd_rows, words_of
 from tillhouse.llm import hyperminhash
-from tillhouse.llm.linking import link_within_groups
+from tillhouse.llm.linking import as_edges, link_within_groups
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.queries import near_duplicate_documents
+from tillhouse.llm.rare_shingles import ties_by_rare_shingles
 from tillhouse.llm.workers import prepare
 
 
@@ -92,6 +94,41 @@ def test_a_hot_group_gives_a_linear_number_of_edges(spark):
     assert 19_999 <= edges.count() < 20_100
 
 
+def test_a_loose_crowd_is_handed_back_instead_of_compared(spark):
+    members = prepare(spark).range(2100).selectExpr("id div 2000 AS group", "id", "1 / 64 AS share")
+    edges = link_within_groups(members, members.select("id"), lambda _: lambda left, right: left < 0, as_edges)
+    groups = components(2100, edges.collect())
+    assert groups[0] == set(range(2000)) and all(len(group) == 1 for group in groups[2000:])
+
+
+def test_pages_of_one_template_equal_brute_force(spark):
+    template = prose(5, 84)
+    pages = [f"{template} {prose(200 + seed, 8 + seed % 12)}" for seed in range(240)]
+    rows = list(enumerate([*pages, *(f"{page} again" for page in pages[::7])]))
+    found = near_duplicate_groups(documents(spark, rows), Similarity(cell_members=16)).collect()
+    same_rows(found, brute_force(rows, 5))
+    assert 100 < sum(row.kept for row in found) < 200
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
+def test_rare_shingles_tie_all_similar_sets(spark, threshold):
+    chance = random.Random(0)
+    pools = [range(100 * pair, 100 * pair + pair // 20 + 1) for pair in range(400) for _ in range(2)]
+    sets = [{pool[0], *(shingle for shingle in pool if chance.random() < 0.85)} for pool in pools]
+    table = spark.createDataFrame([(at, list(own)) for at, own in enumerate(sets)], "id long, shingles array<long>")
+    groups = components(len(sets), ties_by_rare_shingles(table, threshold).collect())
+    pairs = enumerate(zip(sets[::2], sets[1::2]))
+    similar = [2 * pair for pair, (left, right) in pairs if len(left & right) >= threshold * len(left | right)]
+    assert similar and all(at + 1 in groups[at] for at in similar)
+
+
+def test_rare_shingles_take_a_crowd_just_below_the_threshold_apart(spark):
+    own = "sequence(100 * (id div 2 + 1), 100 * (id div 2 + 1) + 10)"
+    sets = spark.range(3000).selectExpr("id", f"concat(sequence(1L, 80L), {own}) AS shingles")
+    edges = as_edges(ties_by_rare_shingles(sets, Fraction(4, 5)))
+    same_rows(edges.collect(), [(at + 1, at) for at in range(0, 3000, 2)])
+
+
 @pytest.mark.parametrize("words", [40, 5000])
 @pytest.mark.parametrize("shared", [0.0, 0.5, 0.9])
 def test_the_estimate_is_unbiased_and_the_bands_follow_it(words, shared):

@@ -3,7 +3,8 @@
 A group is dealt into cells of bounded size, and a task compares two members of a cell only while it does not
 yet know them to be connected. A few pivots of a large group sit in all its cells and tie them together, so a
 group of near copies costs one comparison per member. The members that the pivots do not reach then visit all
-the other cells, which makes the result exact. Only those cost work in proportion to their group.
+the other cells, which makes the result exact. Only those cost work in proportion to their group, so a group
+with many of them, a loose crowd, can be handed back to the caller instead.
 """
 
 from __future__ import annotations
@@ -17,13 +18,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import ranges, row_sums, run_starts
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.stages import materialize, materialize_and_measure
+from tillhouse.operators.stages import materialize_and_measure
 
 # Takes a table of items and gives a function that tells for two arrays of its rows which pairs are linked.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Takes the ``id`` of each member of the loose crowds, with one id per crowd as ``label``, and gives their edges.
+CrowdLinker = Callable[[DataFrame], DataFrame]
+
 _PIVOTS = 8
 
+# A group is a loose crowd if those whom the pivots do not reach fill more cells than this.
+_MAX_PARTIES = 4
+
 # Cells with much the same members take the same route through a shuffle, where the copies of an item compress
 # away. Full cells are dealt over this many lanes of their route, which keeps the tasks even.
 _LANES = 14
@@ -32,11 +39,14 @@ _LANES = 14
 _BROADCAST_IDS = 2_000_000
 
 
-def link_within_groups(members: DataFrame, items: DataFrame, test: PairTest) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, items: DataFrame, test: PairTest, link_crowds: CrowdLinker | None = None
+) -> DataFrame:
     """Edges ``(high, low)`` that connect exactly those ids which linked pairs within groups connect.
 
     ``members`` has ``group``, ``id``, and the ``share`` of a cell that the member takes up. ``items`` has one
-    row per ``id``, with the columns that the test reads.
+    row per ``id``, with the columns that the test reads. With ``link_crowds``, loose crowds get their edges from
+    that function, and the work here stays in proportion to the members.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("share")).alias("cells"), F.min("id").alias("first_id")
@@ -62,24 +72,41 @@ def link_within_groups(members: DataFrame, items: DataFrame, test: PairTest) ->
         split=F.count("split"),
     )
     links = labelled.select("id", "label")
-    if measured["split"]:
-        split = labelled.where("split IS NOT NULL").select("id", "label", "split.*")
-        if measured["split"] <= _BROADCAST_IDS:
-            items = items.join(F.broadcast(split.select("id")), "id", "left_semi")
-        links = links.union(_label_cells(_visits(split), items, test).select("id", "label"))
-    return links.where("id <> label").selectExpr("greatest(id, label) AS high", "least(id, label) AS low").distinct()
+    if not measured["split"]:
+        return as_edges(links)
+    split = labelled.where("split IS NOT NULL").select("id", "label", "split.*")
+    if measured["split"] <= _BROADCAST_IDS:
+        items = items.join(F.broadcast(split.select("id")), "id", "left_semi")
+    is_crowd = F.col("parties") > _MAX_PARTIES if link_crowds else F.lit(False)
+    unsettled, found = materialize_and_measure(
+        _unsettled_groups(split), crowds=F.count_if(is_crowd), others=F.count_if(~is_crowd)
+    )
+    waiting = lookup(split, unsettled, "group", "inner")
+    if found["others"]:
+        links = links.union(_label_cells(_visits(waiting.where(~is_crowd)), items, test).select("id", "label"))
+    if found["crowds"]:
+        links = links.union(link_crowds(waiting.where(is_crowd).selectExpr("id", "core AS label")))
+    return as_edges(links)
 
 
-def _visits(members: DataFrame) -> DataFrame:
-    """Seats at which those outside their group's largest known component meet each of its cells, party by party."""
+def as_edges(labelled: DataFrame) -> DataFrame:
+    """The distinct edges ``(high, low)`` between each ``id`` and its ``label``."""
+    return labelled.where("id <> label").selectExpr("greatest(id, label) AS high", "least(id, label) AS low").distinct()
+
+
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """The groups with several known components: the largest as ``core``, and the cells that the others fill."""
     labels = members.groupBy("group", "label").agg(F.sum("share").alias("share"))
-    groups = materialize(
+    return (
         labels.groupBy("group")
         .agg(F.expr("max(struct(share, label)) AS core"), F.sum("share").alias("total"), F.count("*").alias("labels"))
         .where("labels > 1")
         .selectExpr("group", "core.label AS core", "ceil(total - core.share) AS parties")
     )
-    members = lookup(members, groups, "group", "inner")
+
+
+def _visits(members: DataFrame) -> DataFrame:
+    """Seats at which those outside their group's core meet each of its cells, party by party."""
     hosts = members.select("*", F.col("home").alias("seat"), F.explode(_below("parties")).alias("party"))
     guests = (
         members.where("label <> core")

@@ -6,6 +6,8 @@
 3. Each candidate's text travels to its cluster, where links are confirmed on the full sets.
 
 Steps 2 and 3 use :mod:`tillhouse.llm.linking`, so no bucket or cluster is capped, paired up or held by one task.
+A large bucket of texts that are alike but no near copies becomes one cluster untested, and
+:mod:`tillhouse.llm.rare_shingles` takes such a cluster apart before its texts are compared.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from xxhash import xxh3_128_digest
 
 from tillhouse.llm import hyperminhash
 from tillhouse.llm.arrays import as_lists, as_structs, pack_matrix, portions, unpack_matrix
-from tillhouse.llm.linking import link_within_groups
+from tillhouse.llm.linking import as_edges, link_within_groups
+from tillhouse.llm.rare_shingles import ties_by_rare_shingles
 from tillhouse.llm.workers import prepare
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
@@ -118,8 +121,12 @@ def _candidate_clusters(classes: DataFrame, similarity: Similarity) -> DataFrame
     members = classes.select(
         F.explode(bands("registers")).alias("group"), "id", F.lit(1 / similarity.cell_members).alias("share")
     )
-    clusters = connected_components(link_within_groups(members, classes.select("id", "n_shingles", "registers"), test))
-    return clusters.selectExpr("explode(array(node, root)) AS id", "root AS group").distinct()
+    sketches = classes.select("id", "n_shingles", "registers")
+    return _clusters(link_within_groups(members, sketches, test, link_crowds=as_edges))
+
+
+def _clusters(edges: DataFrame) -> DataFrame:
+    return connected_components(edges).selectExpr("explode(array(node, root)) AS id", "root AS group").distinct()
 
 
 def _confirmed_links(
@@ -132,8 +139,17 @@ def _confirmed_links(
         .distinct()
     )
     share = F.greatest(F.octet_length("text") / similarity.cell_bytes, F.lit(1 / similarity.cell_members))
-    members = texts.select("group", "id", share.alias("share"))
-    return link_within_groups(members, texts.drop("group"), lambda items: _are_similar(items["text"], similarity))
+    members, items = texts.select("group", "id", share.alias("share")), texts.drop("group")
+
+    def test(seated: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        return _are_similar(seated["text"], similarity)
+
+    def link_crowds(crowds: DataFrame) -> DataFrame:
+        sets = items.join(crowds, "id", "left_semi").select("id", _shingles(similarity).alias("shingles"))
+        parts = _clusters(as_edges(ties_by_rare_shingles(sets, similarity.threshold)))
+        return link_within_groups(materialize(members.drop("group").join(parts, "id")), items, test)
+
+    return link_within_groups(members, items, test, link_crowds)
 
 
 def _seem_similar(
@@ -191,6 +207,15 @@ def _sketch(similarity: Similarity) -> Column:
     return sketch("text")
 
 
+def _shingles(similarity: Similarity) -> Column:
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = (hyperminhash.shingle_sets(portion, similarity.shingle_words) for _, portion in portions(texts))
+        return pa.concat_arrays([as_lists(hashes.view(np.int64), offsets) for hashes, offsets in sets])
+
+    return shingles("text")
+
+
 def _digest() -> Column:
     """Tells apart the texts of rows that share an id."""
     return F.xxhash64("text").alias("digest")
