@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import same_rows, with_clashing_columns
 from tests.llm.test_near_duplicates import components
+from tillhouse.llm.cliques import NO_CLIQUE, Cliques
 from tillhouse.llm.multi_index import MultiIndex
 from tillhouse.llm.vector_duplicates import VectorSearch, tune_index, vector_duplicate_groups
 from tillhouse.llm.workers import prepare
@@ -66,6 +67,33 @@ def test_crowded_cells_in_small_tiles_count_every_link_once(spark):
     same_rows(found.collect(), [(at, int(links[at].sum()), first, at == first) for at, first in enumerate(firsts)])
 
 
+def test_a_clique_holds_only_vectors_that_are_all_linked():
+    random = np.random.default_rng(4)
+    centre = np.tile(unit(random.standard_normal((1, 3))), (900, 1))
+    vectors = neighbours(centre, random.uniform(0.95, 1, (900, 1)), random)
+    numbers = Cliques.fit(vectors, 0.9, 20).assign(vectors)
+    assert np.count_nonzero(numbers != NO_CLIQUE) > 300
+    assert all((vectors[numbers == own] @ vectors[numbers == own].T >= 0.9).all() for own in set(numbers) - {NO_CLIQUE})
+
+
+@pytest.mark.parametrize("others", [0, 300])
+def test_cliques_their_fringe_and_their_copies_equal_brute_force(spark, others):
+    random = np.random.default_rng(5)
+    first = np.tile(unit(random.standard_normal((1, 16))), (400, 1))
+    second = np.tile(neighbours(first[:1], 0.91, random), (200, 1))
+    crowds = neighbours(np.vstack([first, second]), 0.99, random)
+    fringe = neighbours(first[: others // 10], 0.92, random)
+    vectors = np.vstack([crowds, crowds[:7], fringe, random.standard_normal((others, 16))])
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    search = VectorSearch(recall=1.0, recall_queries=1000, cell_rows=16, tile_hosts=64, tile_guests=128)
+    links = true_links(vectors)
+    firsts = map(min, components(len(vectors), np.argwhere(links)))
+    expected = [(at, int(links[at].sum()), first, at == first) for at, first in enumerate(firsts)]
+    same_rows(vector_duplicate_groups(table, search).collect(), expected)
+    tuned = tune_index(table.withColumnRenamed("vec_id", "id"), len(vectors), search)
+    assert (tuned.cliques.assign(crowds) != NO_CLIQUE).mean() > 0.9
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2 + [[1.0, 1.0, 1.0]]
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (None, [1e-300, 1e-300]), (22, [-1.0, -1.0])]

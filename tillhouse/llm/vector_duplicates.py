@@ -2,7 +2,7 @@
 
 Every distinct vector lives in one cell of the grid and visits its nearest cells. Cosines are then computed in
 tiles of bounded size, which split crowded cells over many tasks. A tile passes on a count and a label per
-vector, never its pairs.
+vector, never its pairs. A large crowd of near copies is a clique, whose links are counted without comparing them.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists
+from tillhouse.llm.arrays import as_lists, as_structs
+from tillhouse.llm.cliques import NO_CLIQUE, Cliques
 from tillhouse.llm.multi_index import MultiIndex
 from tillhouse.llm.workers import prepare
 from tillhouse.operators.graphs import connected_components
@@ -37,7 +38,7 @@ class VectorSearch:
 
     The codebooks are fitted on at most ``sample_rows`` vectors, with about ``cell_rows`` vectors per cell in mind.
     Recall is measured by holding ``recall_queries`` of them against all rows. A tile has about ``tile_hosts``
-    residents of a cell and ``tile_guests`` of its visitors.
+    residents of a cell and ``tile_guests`` of its visitors, and a crowd with more residents than that is a clique.
     """
 
     threshold: float = 0.9
@@ -52,9 +53,10 @@ class VectorSearch:
 
 @dataclass(frozen=True)
 class TunedIndex:
-    """An index, the number of cells that each vector visits, and the recall that this gave against brute force."""
+    """An index and cliques, the number of cells that each vector visits, and their recall against brute force."""
 
     index: MultiIndex
+    cliques: Cliques
     probes: int
     measured_recall: float
 
@@ -77,7 +79,8 @@ def vector_duplicate_groups(embeddings: DataFrame, search: VectorSearch = Vector
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .withColumns({"id": F.monotonically_increasing_id(), "length": F.size("embedding")})
     )
-    meetings = materialize(_meet(materialize(_with_cells(points, search)), search))
+    located = materialize(_with_cells(points, search))
+    meetings = materialize(_meet(located, search).unionByName(_within_cliques(located)))
     edges = meetings.where("label < id").selectExpr("id AS high", "label AS low").distinct()
     rooted = (
         points.drop("embedding")
@@ -97,38 +100,50 @@ def tune_index(points: DataFrame, count: int, search: VectorSearch = VectorSearc
     """Fit an index to ``count`` usable vectors with a unique ``id``, and visit more cells until recall is met.
 
     The traversal first runs until it finds neighbours placed right at the threshold. The true links of the
-    query sample must then be found as well, or the number of cells is doubled.
+    query sample must then be found as well, or the number of cells is doubled. A clique counts as one vector for the
+    codebooks, so it draws no codewords that would spread it over many cells.
     """
     random = np.random.default_rng(search.seed)
     lot = F.pmod(F.xxhash64(F.lit(search.seed), "embedding"), F.lit(2**40)) / 2**40
     drawn = points.where(lot * count < 1.1 * search.sample_rows + 50).orderBy(lot).limit(search.sample_rows)
     drawn = drawn.select("id", "embedding").toArrow()
     sample, ids = _unit_vectors(drawn["embedding"]), drawn["id"].to_numpy()
-    codewords = min(round((count / search.cell_rows) ** 0.5), len(sample) // 8)
-    index = MultiIndex.fit(sample, max(codewords, 2), random)
-    probes = index.probes_for(sample[:_TRIAL_NEIGHBOURS], search.threshold, search.recall, random)
+    cliques = Cliques.fit(sample, search.threshold, max(2, search.tile_hosts * len(sample) / count))
+    spaced = cliques.collapse(sample)
+    codewords = min(round((count * len(spaced) / len(sample) / search.cell_rows) ** 0.5), len(spaced) // 8)
+    index = MultiIndex.fit(spaced, max(codewords, 2), random)
+    probes = index.probes_for(spaced[:_TRIAL_NEIGHBOURS], search.threshold, search.recall, random)
     queries, ids = sample[: search.recall_queries], ids[: search.recall_queries]
-    while (recall := _measure_recall(points, queries, ids, index, probes, search.threshold)) < search.recall:
+    while (recall := _measure_recall(points, queries, ids, index, cliques, probes, search.threshold)) < search.recall:
         probes = min(2 * probes, index.cells)
-    return TunedIndex(index, probes, recall)
+    return TunedIndex(index, cliques, probes, recall)
 
 
 def _measure_recall(
-    points: DataFrame, queries: np.ndarray, ids: np.ndarray, index: MultiIndex, probes: int, threshold: float
+    points: DataFrame,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    index: MultiIndex,
+    cliques: Cliques,
+    probes: int,
+    threshold: float,
 ) -> float:
     """The share of the queries' links that the index finds, or its mean per query if that is lower."""
-    shared = points.sparkSession.sparkContext.broadcast((queries, index, index.nearest_cells(queries, probes)))
+    shared = points.sparkSession.sparkContext.broadcast((queries, index, cliques, index.nearest_cells(queries, probes)))
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, index, their_cells = shared.value
+        queries, index, cliques, their_cells = shared.value
+        their_cliques = cliques.assign(queries)[:, None]
         links, found = np.zeros(len(queries), np.int64), np.zeros(len(queries), np.int64)
         for batch in batches:
             vectors = _unit_vectors(batch["embedding"])
             linked = (queries @ vectors.T >= threshold) & (ids[:, None] != batch["id"].to_numpy())
             near = linked.any(axis=0)
             cells = index.nearest_cells(vectors[near], probes)
+            together = (their_cliques == cliques.assign(vectors[near])) & (their_cliques != NO_CLIQUE)
+            together |= _visit(their_cells, cells) | _visit(cells, their_cells).T
             links += linked.sum(axis=1)
-            found += (linked[:, near] & (_visit(their_cells, cells) | _visit(cells, their_cells).T)).sum(axis=1)
+            found += (linked[:, near] & together).sum(axis=1)
         yield pa.record_batch({"query": np.arange(len(queries)), "links": links, "found": found})
 
     per_query = points.select("id", "embedding").mapInArrow(tally, "query long, links long, found long")
@@ -137,7 +152,7 @@ def _measure_recall(
 
 
 def _with_cells(points: DataFrame, search: VectorSearch) -> DataFrame:
-    """Add the ``cells`` that each point visits, its home first.
+    """Add the ``cells`` that each point visits, its home first, and its ``clique``.
 
     The most common length gets an index, as does any other with more vectors than a tile has residents.
     The vectors of a rarer length all share one cell.
@@ -146,7 +161,7 @@ def _with_cells(points: DataFrame, search: VectorSearch) -> DataFrame:
     counts = dict(points.groupBy("length").count().collect())
     common = max(sorted(counts), key=counts.get, default=None)
     indexed = [length for length, count in counts.items() if length == common or count > search.tile_hosts]
-    rare = points.where(~F.col("length").isin(indexed)).withColumn("cells", F.lit([0]))
+    rare = points.where(~F.col("length").isin(indexed)).withColumns({"cells": F.lit([0]), "clique": F.lit(NO_CLIQUE)})
     parts = (_indexed(points.where(F.col("length") == length), counts[length], search) for length in indexed)
     return reduce(DataFrame.unionByName, parts, rare)
 
@@ -154,38 +169,57 @@ def _with_cells(points: DataFrame, search: VectorSearch) -> DataFrame:
 def _indexed(points: DataFrame, count: int, search: VectorSearch) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast(tune_index(points, count, search))
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        cells = shared.value.index.nearest_cells(_unit_vectors(embeddings), shared.value.probes)
-        return as_lists(cells.astype(np.int32))
+    @F.arrow_udf("cells array<int>, clique int")
+    def locate(embeddings: pa.Array) -> pa.Array:
+        tuned, vectors = shared.value, _unit_vectors(embeddings)
+        cells = tuned.index.nearest_cells(vectors, tuned.probes)
+        return as_structs(cells=as_lists(cells.astype(np.int32)), clique=tuned.cliques.assign(vectors))
 
-    return points.withColumn("cells", nearest_cells("embedding"))
+    return points.withColumn("located", locate("embedding")).select(*points.columns, "located.*")
+
+
+def _within_cliques(points: DataFrame) -> DataFrame:
+    """Per member of a clique, its ``links`` with the others and the smallest id among them."""
+    members, clique = points.where(F.col("clique") != NO_CLIQUE), ["length", "clique"]
+    totals = members.groupBy(*clique).agg(F.sum("copies").alias("rows"), F.min("id").alias("label"))
+    return lookup(members, totals, clique, "inner").selectExpr("id", "rows - copies AS links", "label")
 
 
 def _meet(points: DataFrame, search: VectorSearch) -> DataFrame:
-    """Per tile and linked vector, its ``links`` there and the smallest id that they connect it to."""
+    """Per tile and linked vector, its ``links`` there and the smallest id that they connect it to.
+
+    The residents of a cell live in one wing per clique, and a visitor skips the wing of its own.
+    """
     visits = points.select("*", F.posexplode("cells").alias("rank", "cell"))
     visits = visits.withColumn("cells", F.expr("if(rank = 0, cells, slice(cells, 1, 1))"))
-    loads = visits.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / search.tile_hosts).alias("host_blocks"),
-        F.ceil(F.count("*") / search.tile_guests).alias("guest_blocks"),
+    wings = visits.groupBy(*_CELL, F.col("clique").alias("wing")).agg(
+        F.count_if(F.col("rank") == 0).alias("residents"), F.count("*").alias("visitors")
+    )
+    guests = F.sum("visitors").over(Window.partitionBy(*_CELL)) - F.expr(f"if(wing = {NO_CLIQUE}, 0, visitors)")
+    loads = wings.select(
+        *_CELL,
+        "wing",
+        F.ceil(F.col("residents") / search.tile_hosts).alias("host_blocks"),
+        F.ceil(guests / search.tile_guests).alias("guest_blocks"),
     )
+    is_guest, is_host = f"wing = {NO_CLIQUE} OR wing <> clique", "rank = 0 AND wing = clique"
     as_guest = "transform(sequence(0, host_blocks - 1), b -> (b AS hosts, guest_block AS guests, false AS host))"
     as_host = "transform(sequence(0, guest_blocks - 1), b -> (host_block AS hosts, b AS guests, true AS host))"
     seats = (
-        lookup(visits, broadcast_if_few(loads.where("host_blocks > 0")), _CELL, "inner")
+        lookup(visits, broadcast_if_few(loads.where("host_blocks > 0 AND guest_blocks > 0")), _CELL, "inner")
         .selectExpr("*", "pmod(hash(id), host_blocks) AS host_block", "pmod(xxhash64(id), guest_blocks) AS guest_block")
         .selectExpr(
             *_CELL,
+            "wing",
             "id",
             "copies",
             "embedding",
             "cells",
-            f"inline(concat({as_guest}, if(rank = 0, {as_host}, array())))",
+            f"inline(concat(if({is_guest}, {as_guest}, array()), if({is_host}, {as_host}, array())))",
         )
     )
-    threshold = search.threshold
-    return seats.groupBy(*_CELL, "hosts", "guests").applyInArrow(lambda tile: _compare(tile, threshold), _MEETINGS)
+    tiles, threshold = seats.groupBy(*_CELL, "wing", "hosts", "guests"), search.threshold
+    return tiles.applyInArrow(lambda tile: _compare(tile, threshold), _MEETINGS)
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
