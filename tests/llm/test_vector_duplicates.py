@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import same_rows, with_clashing_columns
 from tests.llm.test_near_duplicates import components
+from tillhouse.llm import vector_codes
 from tillhouse.llm.cliques import NO_CLIQUE, Cliques
 from tillhouse.llm.multi_index import MultiIndex
 from tillhouse.llm.vector_duplicates import VectorSearch, tune_index, vector_duplicate_groups
@@ -94,6 +95,17 @@ def test_cliques_their_fringe_and_their_copies_equal_brute_force(spark, others):
     assert (tuned.cliques.assign(crowds) != NO_CLIQUE).mean() > 0.9
 
 
+@pytest.mark.parametrize("length", [2, 64, 1024])
+@pytest.mark.parametrize("outlier", [1, 300])
+def test_codes_rule_out_distant_pairs_and_no_link(length, outlier):
+    random = np.random.default_rng(6)
+    vectors = unit(random.standard_normal((500, length)) * [outlier, *[1] * (length - 1)])
+    own, near, far = (vector_codes.encode(neighbours(vectors, cosine, random)) for cosine in (1, 0.9, 0.7))
+    assert vector_codes.may_reach(own, near, 0.9).diagonal().all()
+    assert not vector_codes.may_reach(own, far, 0.9).diagonal().any()
+    assert vector_codes.may_reach(own[:0], near, 0.9).shape == (0, 500)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2 + [[1.0, 1.0, 1.0]]
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (None, [1e-300, 1e-300]), (22, [-1.0, -1.0])]

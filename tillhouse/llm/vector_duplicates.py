@@ -1,8 +1,9 @@
 """Groups embeddings that point in nearly the same direction, through an inverted multi-index.
 
-Every distinct vector lives in one cell of the grid and visits its nearest cells. Cosines are then computed in
-tiles of bounded size, which split crowded cells over many tasks. A tile passes on a count and a label per
-vector, never its pairs. A large crowd of near copies is a clique, whose links are counted without comparing them.
+Every distinct vector lives in one cell of the grid, and its compact code visits its nearest cells. The vector
+itself follows only to those where a link is possible, and there its cosines are verified. Both happen in tiles
+of bounded size, which split crowded cells over many tasks. A tile passes on a count and a label per vector,
+never its pairs. A large crowd of near copies is a clique, whose links are counted without comparing them.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, as_structs
+from tillhouse.llm import vector_codes
+from tillhouse.llm.arrays import as_lists, as_structs, pack_matrix, unpack_matrix
 from tillhouse.llm.cliques import NO_CLIQUE, Cliques
 from tillhouse.llm.multi_index import MultiIndex
 from tillhouse.llm.workers import prepare
@@ -186,12 +188,34 @@ def _within_cliques(points: DataFrame) -> DataFrame:
 
 
 def _meet(points: DataFrame, search: VectorSearch) -> DataFrame:
-    """Per tile and linked vector, its ``links`` there and the smallest id that they connect it to.
+    """Per tile and linked vector, its ``links`` there and the smallest id that they connect it to."""
+    threshold, each_cell = search.threshold, F.posexplode("cells").alias("rank", "cell")
+
+    @F.arrow_udf("binary")
+    def encode(embeddings: pa.Array) -> pa.Array:
+        return pack_matrix(vector_codes.encode(_unit_vectors(embeddings)))
+
+    promising = materialize(
+        _tiles(points.withColumn("code", encode("embedding")).select("*", each_cell), ["code"], search)
+        .applyInArrow(lambda tile: _screen(tile, threshold), "id long, cell int")
+        .groupBy("id")
+        .agg(F.collect_set("cell").alias("promising"))
+    )
+    visits = (
+        points.join(promising, "id")
+        .select("*", each_cell)
+        .where("array_contains(promising, cell)")
+        .withColumn("cells", F.expr("if(rank = 0, cells, slice(cells, 1, 1))"))
+    )
+    tiles = _tiles(visits, ["copies", "embedding", "cells"], search)
+    return tiles.applyInArrow(lambda tile: _compare(tile, threshold), _MEETINGS)
+
+
+def _tiles(visits: DataFrame, carried: list[str], search: VectorSearch) -> GroupedData:
+    """Groups of ``id``, ``host`` and the ``carried`` columns, in which each visitor of a cell meets each resident.
 
     The residents of a cell live in one wing per clique, and a visitor skips the wing of its own.
     """
-    visits = points.select("*", F.posexplode("cells").alias("rank", "cell"))
-    visits = visits.withColumn("cells", F.expr("if(rank = 0, cells, slice(cells, 1, 1))"))
     wings = visits.groupBy(*_CELL, F.col("clique").alias("wing")).agg(
         F.count_if(F.col("rank") == 0).alias("residents"), F.count("*").alias("visitors")
     )
@@ -212,14 +236,21 @@ def _meet(points: DataFrame, search: VectorSearch) -> DataFrame:
             *_CELL,
             "wing",
             "id",
-            "copies",
-            "embedding",
-            "cells",
+            *carried,
             f"inline(concat(if({is_guest}, {as_guest}, array()), if({is_host}, {as_host}, array())))",
         )
     )
-    tiles, threshold = seats.groupBy(*_CELL, "wing", "hosts", "guests"), search.threshold
-    return tiles.applyInArrow(lambda tile: _compare(tile, threshold), _MEETINGS)
+    return seats.groupBy(*_CELL, "wing", "hosts", "guests")
+
+
+def _screen(tile: pa.Table, threshold: float) -> pa.Table:
+    """The guests and hosts whose codes leave a link in this tile possible."""
+    is_host, codes = tile["host"].to_numpy(), unpack_matrix(tile["code"], np.int8, tile["length"][0].as_py())
+    ids, stays = tile["id"].to_numpy(), np.zeros(len(tile), bool)
+    possible = vector_codes.may_reach(codes[~is_host], codes[is_host], threshold)
+    possible &= ids[~is_host, None] != ids[is_host]
+    stays[~is_host], stays[is_host] = possible.any(axis=1), possible.any(axis=0)
+    return tile.select(["id", "cell"]).filter(stays)
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
