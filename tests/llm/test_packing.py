@@ -74,6 +74,13 @@ def test_islands_beat_best_fit_decreasing_and_repeat_themselves(spark):
     same_rows(evolved, place_pieces(pieces, 1000, Search(generations=100)).collect())
 
 
+def test_shards_share_their_partly_filled_sequences(spark):
+    pieces = spark.range(3000).selectExpr("id", "1 + id % 7 AS length")
+    placed = place_pieces(pieces, 1000, Search(shard_pieces=40)).collect()
+    same_rows([row[:2] for row in placed], pieces.collect())
+    assert count_gapless_sequences(placed, 1000) <= lower_bound(np.array([row.length for row in placed]), 1000) + 2
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_every_child_is_a_valid_packing(seed):
     random = np.random.default_rng(seed)

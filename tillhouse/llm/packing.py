@@ -3,6 +3,7 @@
 The pieces are dealt at random into shards of a few thousand. Each shard is searched by several islands of a
 grouping genetic algorithm. An island is a Spark group, an epoch is a stage, and the shuffle between two
 epochs carries each island's best packing on to its neighbour. Only lengths take part in the search.
+Every shard is left with a partly filled sequence, and those are packed together in the same way.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tillhouse.llm.tokens import BatchTokenizer
 from tillhouse.llm.vocabularies import Vocabulary
 from tillhouse.llm.workers import prepare
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.operators.stages import materialize_and_measure
+from tillhouse.operators.stages import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ def place_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     )
     if measured["fitting"] < measured["rows"]:
         raise ValueError(f"Every piece needs a length between 1 and {capacity}.")
-    shard = F.pmod(F.xxhash64("row", F.lit(search.seed)), F.lit(max(1, ceil(measured["rows"] / search.shard_pieces))))
+    shard_count = max(1, ceil(measured["rows"] / search.shard_pieces))
+    shard = F.pmod(F.xxhash64("row", F.lit(search.seed)), F.lit(shard_count))
     item = F.struct(F.col("piece.length").cast("int").alias("size"), "row")
     shards = numbered.groupBy(shard.alias("shard")).agg(F.sort_array(F.collect_list(item)).alias("items"))
     before = Window.partitionBy("shard", "bins").orderBy(F.desc("items")).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,11 +96,14 @@ def place_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
         shards.join(_best_packings(shards, capacity, search), "shard")
         .select("shard", F.inline(F.arrays_zip("items", "bins")))
         .select(
-            "items.row",
+            "shard",
+            "items.*",
             (F.shiftleft("shard", 32) + F.col("bins")).alias("sequence_id"),
             F.zeroifnull(F.sum("items.size").over(before)).alias("offset"),
         )
     )
+    if 1 < shard_count < measured["rows"]:
+        places = _pool_remainders(materialize(places), shard_count << 32, capacity, search)
     return numbered.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
@@ -118,6 +123,17 @@ def join_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _pool_remainders(places: DataFrame, first_free_id: int, capacity: int, search: Search) -> DataFrame:
+    """Move the content of each shard's emptiest sequence, as one block, into sequences that the shards share."""
+    fills = places.groupBy("shard", F.col("sequence_id").alias("block")).agg(F.sum("size").alias("length"))
+    pooled = place_pieces(first_per_key(fills, ["shard"], ["length", "block"]), capacity, search).selectExpr(
+        "block AS sequence_id", f"sequence_id + {first_free_id} AS pool", "offset AS shift"
+    )
+    return places.join(materialize(pooled), "sequence_id", "left").selectExpr(
+        "row", "coalesce(pool, sequence_id) AS sequence_id", "offset + zeroifnull(shift) AS offset"
+    )
+
+
 def _best_packings(shards: DataFrame, capacity: int, search: Search) -> DataFrame:
     packings = shards.select(
         "shard",
