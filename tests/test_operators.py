@@ -193,6 +193,23 @@ def test_similar_texts_are_all_found_in_small_and_large_blocks(spark):
     assert rows_of(found) == [pair for pair in distances if pair[2] <= 2]
 
 
+@pytest.mark.parametrize("min_size", [1, 5])
+def test_sets_of_popular_items_find_partners_of_any_size(spark, monkeypatch, min_size):
+    monkeypatch.setattr("tillhouse.operators.set_similarity._POPULAR_HOLDERS", 12)
+    draw, sets = random.Random(7), []
+    for size in [*range(2, 80), *range(5, 30)]:
+        whole = draw.sample(range(350), size)
+        sets += [set(whole), set(whole[: ceil(Fraction(2, 5) * size)])]
+    similar = {
+        (owner, partner)
+        for (owner, left), (partner, right) in permutations(enumerate(sets), 2)
+        if min(len(left), len(right)) >= min_size and 5 * len(left & right) >= 2 * len(left | right)
+    }
+    members = frame(spark, "owner bigint, item bigint", [(n, item) for n, items in enumerate(sets) for item in items])
+    found = set(rows_of(similar_sets(members, Fraction(2, 5), min_size, partners=3), "owner", "partner"))
+    assert found <= similar and dict(found).keys() == dict(similar).keys()
+
+
 @pytest.mark.parametrize("giants", [[], [900], [900, 400]])
 def test_every_set_with_a_similar_one_gets_exact_partners(spark, monkeypatch, giants):
     monkeypatch.setattr("tillhouse.operators.set_similarity._SLICE_HOLDERS", 16)

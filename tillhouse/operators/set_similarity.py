@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -14,9 +14,13 @@ from tillhouse.operators.stages import materialize, shuffle_width
 # The 64-bit words of the bitmap into which the items of each set are hashed.
 _BITMAP = tuple(f"bits_{word}" for word in range(4))
 
-# The holders of an item meet in slices of about this many, each pair of slices in a join key of its own.
+# A set of up to _SMALL_SET items looks up an item with more than _POPULAR_HOLDERS only together with a second one.
+_SMALL_SET, _POPULAR_HOLDERS = 24, 256
+_KEY = ["item", "companion"]
+
+# The holders of a key meet in slices of about this many, each pair of slices in a join key of its own.
 _SLICE_HOLDERS = 1024
-_MEETING = ["item", "slice", "partner_slice"]
+_MEETING = [*_KEY, "slice", "partner_slice"]
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partners: int) -> DataFrame:
@@ -30,8 +34,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partner
     sets = materialize(_summaries(members).where(F.col("size") >= min_size))
     ranked = materialize(_ranked_by_rarity(members, sets))
     sure = materialize(_sure_partners(ranked, threshold, partners))
-    unsettled = lookup(ranked, sure.select("owner").distinct(), "owner", "left_anti")
-    candidates = sure.unionByName(_prefix_candidates(unsettled, ranked, threshold, min_size))
+    keys = materialize(_search_keys(ranked, threshold, min_size))
+    unsettled = lookup(keys.where("seeks"), sure.select("owner").distinct(), "owner", "left_anti")
+    candidates = sure.unionByName(_prefix_candidates(unsettled, keys, threshold))
     owned = candidates.join(ranked.select("owner", "item"), "owner")
     union_size = F.col("size") + F.col("partner_size") - F.col("shared")
     verified = (
@@ -80,22 +85,44 @@ def _sure_partners(ranked: DataFrame, threshold: Fraction, partners: int) -> Dat
     return top_per_group(pairs, ["owner"], [F.desc("closeness"), "partner"], partners, "rank").drop("closeness", "rank")
 
 
-def _prefix_candidates(seekers: DataFrame, ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """All pairs that may reach the threshold, found through their rare items only.
+def _search_keys(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The keys under which each set can be found, their ``holders``, and whether the set ``seeks`` under them too.
+
+    If two sets share k items, the rarest of those stands at place k or later in both, so the items at the head
+    of a set are no keys. The second rarest stands at place k - 1 or later. Where even a small set's rare items
+    are popular, that one is added as ``companion``, since far fewer sets hold both.
+    """
+    size, is_popular = F.col("size"), F.col("holders") > _POPULAR_HOLDERS
+    overlap = _required_overlap(threshold, F.greatest(_ceiling(size, threshold), F.lit(min_size)))
+    one_item_suffices = 2 * min_size * threshold <= 1 + threshold
+    small = 0 if one_item_suffices else _SMALL_SET
+    alone = ranked.where((F.col("place") >= overlap) & (~is_popular | (size > int(small * threshold)))).withColumns(
+        {"companion": F.col("item"), "seeks": ~is_popular | (size > small)}
+    )
+    earlier = Window.partitionBy("owner").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    accompanied = (
+        ranked.where((F.col("place") >= overlap - 1) & is_popular & (size <= small // threshold))
+        .withColumn("companion", F.collect_list("item").over(earlier))
+        .withColumns({"companion": F.explode("companion"), "seeks": size <= small})
+    )
+    keys = alone.unionByName(accompanied).drop("holders", "head")
+    shared = keys.groupBy(*_KEY).agg(F.count("*").alias("holders")).where("holders > 1")
+    return lookup(keys, shared, _KEY, "inner")
+
+
+def _prefix_candidates(seekers: DataFrame, keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs that share a key and may reach the threshold.
 
-    If two sets share k items, the rarest of those stands at place k or later in both. The popular items
-    at the head of a set therefore never take part in the join. Every bit in which two bitmaps differ
-    stands for an item that only one of the sets has, which rules out most pairs inside the join.
+    Every bit in which two bitmaps differ stands for an item that only one of the sets has, which rules out
+    most pairs inside the join.
     """
-    smallest_partner = F.greatest(_ceiling(F.col("size"), threshold), F.lit(min_size))
-    is_rare = F.col("place") >= _required_overlap(threshold, smallest_partner)
-    others = _sliced(ranked.where(is_rare), "partner_slice", "slice").selectExpr(
+    others = _sliced(keys, "partner_slice", "slice").selectExpr(
         *_MEETING, "owner AS partner", *(f"{name} AS partner_{name}" for name in ("size", "place", *_BITMAP))
     )
     differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"partner_{word}"))) for word in _BITMAP)
     required = _required_overlap(threshold)
     return (
-        _sliced(seekers.where(is_rare), "slice", "partner_slice")
+        _sliced(seekers, "slice", "partner_slice")
         .join(others.hint("merge"), _MEETING)
         .where(F.least("place", "partner_place") >= required)
         .where(F.col("size") + F.col("partner_size") - differing >= 2 * required)
@@ -106,7 +133,7 @@ def _prefix_candidates(seekers: DataFrame, ranked: DataFrame, threshold: Fractio
 
 
 def _sliced(members: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each holder of an item in its ``own`` slice, once for every ``other`` slice, and spread those over tasks."""
+    """Put each holder of a key in its ``own`` slice, once for every ``other`` slice, and spread those over tasks."""
     slices = F.ceil(F.col("holders") / _SLICE_HOLDERS)
     placed = members.withColumn(own, F.pmod(F.xxhash64("owner"), slices))
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), slices - 1))).repartition(
