@@ -89,6 +89,9 @@ class _Pipeline:
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The library's word cache outlives its tokenizer, so a reused worker would grow with every task.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         settings = json.loads(content)
         normalizer, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
         inert = all(
