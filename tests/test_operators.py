@@ -177,6 +177,29 @@ def test_neither_a_weak_link_nor_one_basket_of_everything_unites_two_communities
     assert len({(item // 10, label) for item, label in labels}) == len({label for _, label in labels}) == 2
 
 
+def test_a_repeated_large_basket_weighs_once_per_copy(spark):
+    rows = frame(spark, "cart bigint, item bigint", [(cart, item) for cart in range(3) for item in range(10)])
+    scores = page_rank(Baskets.of(rows, "cart", "item"), iterations=1, damping=0.85)
+    assert [score for _, score in rows_of(scores)] == pytest.approx(10 * [0.1])
+
+
+def test_sections_sold_only_in_baskets_of_many_sections_stay_whole(spark):
+    draw, sections = random.Random(8), [range(start, start + 4) for start in range(0, 800, 4)]
+    lines = [(cart, item) for cart in range(300) for section in draw.sample(sections, 20) for item in section]
+    baskets = Baskets.of(frame(spark, "cart bigint, item bigint", lines), "cart", "item")
+    all_but_each_first = [(item, f"section {item // 4}") for section in sections for item in section[1:]]
+    hints = frame(spark, "item bigint, hint string", all_but_each_first)
+    labels = dict(rows_of(communities(baskets, hints), "item", "label"))
+
+    def modularity(label_of):
+        inner = sum(n * (n - 1) for n in Counter((cart, label_of(item)) for cart, item in lines).values())
+        by_chance = sum(n * n for n in Counter(label_of(item) for _, item in lines).values())
+        return Fraction(inner, 79 * len(lines)) - Fraction(by_chance, len(lines) ** 2)
+
+    assert all(len({labels[item] for item in section}) == 1 for section in sections)
+    assert modularity(labels.get) >= modularity(lambda item: item // 4)
+
+
 def test_similar_texts_are_all_found_in_small_and_large_blocks(spark):
     draw = random.Random(5)
 
