@@ -87,6 +87,15 @@ def test_hardly_any_training(spark, training, expected):
     assert (found.lang, found.score, found.rejected) == (*expected, False)
 
 
+def test_a_language_with_a_crowd_of_copies_is_learned_as_without_them(spark):
+    rows = [(seed, prose(seed, 30, parts), lang) for lang, parts in SYLLABLES.items() for seed in range(40)]
+    plain, crowded = (
+        train_languages(documents(spark, rows + copies * rows[:1]), Training(sample_texts=30)) for copies in (0, 20_000)
+    )
+    assert crowded.languages == plain.languages == sorted(SYLLABLES)
+    assert crowded.usual_bits == pytest.approx(plain.usual_bits)
+
+
 def test_held_out_accuracy(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
     held_out = document_languages(spark, f"{data_root}/sf0.01").where("held_out").join(labels, "doc_id")

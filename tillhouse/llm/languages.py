@@ -122,10 +122,11 @@ def _identify(learned: LanguageModels, texts: pa.Array) -> pa.Array:
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    sizes = labelled.groupBy("lang").count().take(training.max_languages + 1)
+    """Copies of a text share one lot, so a language's rate follows from its number of distinct texts."""
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(training.max_languages + 1)
     if len(sizes) > training.max_languages:
         raise ValueError(f"There are more than {training.max_languages} languages.")
-    rates = F.create_map(*(F.lit(value) for lang, rows in sizes for value in (lang, training.sample_texts / rows)))
+    rates = F.create_map(*(F.lit(value) for lang, texts in sizes for value in (lang, training.sample_texts / texts)))
     drawn = labelled.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40)
     drawn = drawn.where(F.col("lot") < rates.cast("map<string, double>")[F.col("lang")]).distinct()
     ranked = top_per_group(drawn, ["lang"], ["lot"], training.sample_texts, "place")
