@@ -71,6 +71,17 @@ def test_known_foreign_and_letterless_texts(spark, models):
         assert rejected in (found.rejected, None) and 0 <= found.score <= 1
 
 
+def test_calibration_rejects_a_related_language_that_was_not_learned(spark):
+    rows = [(seed, prose(seed, 40, parts), lang) for lang, parts in SYLLABLES.items() for seed in range(2000)]
+    learned = train_languages(documents(spark, rows))
+    own, related = (
+        keep_known_languages(documents(spark, [(at, prose(5000 + at, 40, parts)) for at in range(1000)]), learned)
+        for parts in (SYLLABLES["ka"], "ka to mi ra ne su la")
+    )
+    assert own.count() >= 995
+    assert related.count() <= 5
+
+
 def test_accepted_rows_stay_unchanged(spark, models):
     text = prose(900, 50, SYLLABLES["sch"])
     corpus = with_clashing_columns(documents(spark, [(1, text), (1, text), (None, text), (2, None), (3, "qxzj " * 99)]))

@@ -34,8 +34,9 @@ class Training:
     """Models of ``order`` characters learn from at most ``sample_texts`` distinct whole texts per language.
 
     ``max_grams`` bounds the grams of all models together, and with it what is collected and broadcast.
-    About ``false_rejections`` of the texts in learned languages are rejected, but none that takes fewer than
-    ``tolerated_bits`` per character more than its language usually does.
+    About ``false_rejections`` of the texts in learned languages are rejected. It takes the inverse of that many
+    calibration texts to find the limit. Only with fewer, it is the largest excess among them, and at least
+    ``tolerated_bits`` per character more than a language usually takes.
     """
 
     order: int = 4
@@ -168,8 +169,11 @@ def _calibrate(
     """A language without calibration texts has no usual bits, and nothing is rejected in its name."""
     own = (bits[truth == language, language] for language in range(bits.shape[1]))
     usual = np.array([np.median(values) if len(values) else np.inf for values in own])
-    excess = np.append(_excess(bits, lengths, usual), training.tolerated_bits)
-    limit = max(np.quantile(excess, 1 - training.false_rejections, method="higher"), training.tolerated_bits)
+    excess = _excess(bits, lengths, usual)
+    if len(excess) * training.false_rejections >= 1:
+        limit = np.quantile(excess, 1 - training.false_rejections, method="higher")
+    else:
+        limit = excess.max(initial=training.tolerated_bits)
 
     def brier_score(sharpness: float) -> float:
         return ((_posteriors(bits, lengths, sharpness) - np.eye(bits.shape[1])[truth]) ** 2).sum()
