@@ -233,6 +233,13 @@ def test_sets_of_popular_items_find_partners_of_any_size(spark, monkeypatch, min
     assert found <= similar and dict(found).keys() == dict(similar).keys()
 
 
+def test_one_partner_with_the_same_popular_items_does_not_hide_closer_ones(spark):
+    sets = [set(range(10)), set(range(4)), *4 * [set(range(1, 10))], *10 * [{0}]]
+    members = frame(spark, "owner bigint, item bigint", [(n, item) for n, items in enumerate(sets) for item in items])
+    found = similar_sets(members, Fraction(2, 5), min_size=4, partners=5).where("owner = 0")
+    assert rows_of(found) == [(0, 1, 4, 0.4), *((0, partner, 9, 0.9) for partner in range(2, 6))]
+
+
 @pytest.mark.parametrize("giants", [[], [900], [900, 400]])
 def test_every_set_with_a_similar_one_gets_exact_partners(spark, monkeypatch, giants):
     monkeypatch.setattr("tillhouse.operators.set_similarity._SLICE_HOLDERS", 16)

@@ -26,9 +26,10 @@ _MEETING = [*_KEY, "slice", "partner_slice"]
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partners: int) -> DataFrame:
     """Up to ``partners`` rows ``(owner, partner, shared, similarity)`` for each set of ``members (owner, item)``.
 
-    Every set of at least ``min_size`` items that has a partner at or above ``threshold`` gets a row, and
-    all figures are exact. Crowds of equal or nearly equal sets, in which a pairwise search would be
-    quadratic, are settled first in linear time. An exhaustive search then serves the remaining sets.
+    Every set of at least ``min_size`` items gets that many partners at or above ``threshold``, or all that
+    it has, and all figures are exact. Crowds of equal or nearly equal sets, in which a pairwise search would
+    be quadratic, are settled first in linear time, with partners that need not be the closest. An exhaustive
+    search then finds the closest for every set that is still short of partners.
     """
     members = materialize(members.distinct())
     sets = materialize(_summaries(members).where(F.col("size") >= min_size))
@@ -73,7 +74,10 @@ def _ranked_by_rarity(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _sure_partners(ranked: DataFrame, threshold: Fraction, partners: int) -> DataFrame:
-    """Pair each set with the smallest sets whose most common items are the same, where that alone suffices."""
+    """Pair each set with the smallest sets whose most common items are the same, where that alone suffices.
+
+    A set for which this gives fewer than ``partners`` gets no row.
+    """
     heads = ranked.where(F.col("place") >= _ceiling(F.col("size"), threshold))
     smallest = top_per_group(heads, ["head"], ["size", "owner"], partners + 1, "rank")
     pairs = (
@@ -82,7 +86,9 @@ def _sure_partners(ranked: DataFrame, threshold: Fraction, partners: int) -> Dat
         .groupBy("owner", "size", "partner", "partner_size")
         .agg(F.max(F.col("place") / (F.col("size") + F.col("partner_size"))).alias("closeness"))
     )
-    return top_per_group(pairs, ["owner"], [F.desc("closeness"), "partner"], partners, "rank").drop("closeness", "rank")
+    closest = top_per_group(pairs, ["owner"], [F.desc("closeness"), "partner"], partners, "rank")
+    counted = closest.withColumn("found", F.count("*").over(Window.partitionBy("owner")))
+    return counted.where(F.col("found") == partners).drop("closeness", "rank", "found")
 
 
 def _search_keys(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
