@@ -57,6 +57,26 @@ def test_links_just_above_the_threshold_are_found_and_none_below(spark):
     assert tuned.probes < tuned.index.cells / 4
 
 
+def test_rare_links_correct_an_index_that_visits_too_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: 1)
+    random = np.random.default_rng(7)
+    base = unit(random.standard_normal((3000, 64)))
+    vectors = np.vstack([base, neighbours(base[:10], 0.901, random)])
+    search = VectorSearch(cell_rows=32, recall_queries=16)
+    found = sorted(vector_duplicate_groups(embeddings(spark, enumerate(vectors.tolist())), search).collect())
+    assert sum(row.n_links for row in found) == 20
+    assert [row.n_links for row in found] == true_links(vectors).sum(axis=1).tolist()
+
+
+@pytest.mark.parametrize("crowd", [0, 100])
+def test_recall_is_unmeasured_without_links_outside_cliques(spark, crowd):
+    random = np.random.default_rng(8)
+    base = unit(random.standard_normal((300, 64)))
+    vectors = np.vstack([base, neighbours(np.tile(base[:1], (crowd, 1)), 0.999, random)])
+    table = embeddings(prepare(spark), enumerate(vectors.tolist())).withColumnRenamed("vec_id", "id")
+    assert tune_index(table, len(vectors), VectorSearch(tile_hosts=64)).measured_recall is None
+
+
 def test_crowded_cells_in_small_tiles_count_every_link_once(spark):
     random = np.random.default_rng(2)
     hot = 1 + 0.3 * random.standard_normal((150, 8))

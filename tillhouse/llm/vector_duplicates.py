@@ -8,6 +8,7 @@ never its pairs. A large crowd of near copies is a clique, whose links are count
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,20 +28,26 @@ from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stages import broadcast_if_few, materialize
 
+log = logging.getLogger(__name__)
+
 _TRIAL_NEIGHBOURS = 2048
 _MEETINGS = "id long, links long, label long"
 
 # Vectors of different lengths lie in different grids.
 _CELL = ("length", "cell")
 
+# Unit vectors, their ids and their cliques.
+_Side = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class VectorSearch:
     """Vectors are linked at a cosine of ``threshold`` or more, and the index must find ``recall`` of the links.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, with about ``cell_rows`` vectors per cell in mind.
-    Recall is measured by holding ``recall_queries`` of them against all rows. A tile has about ``tile_hosts``
-    residents of a cell and ``tile_guests`` of its visitors, and a crowd with more residents than that is a clique.
+    Recall is measured by holding ``recall_queries`` of them against all rows, and then more until ``linked_queries``
+    have a link outside their clique. A tile has about ``tile_hosts`` residents of a cell and ``tile_guests`` of its
+    visitors, and a crowd with more residents than that is a clique.
     """
 
     threshold: float = 0.9
@@ -51,16 +58,20 @@ class VectorSearch:
     tile_hosts: int = 1024
     tile_guests: int = 2048
     seed: int = 0
+    linked_queries: int = 100
 
 
 @dataclass(frozen=True)
 class TunedIndex:
-    """An index and cliques, the number of cells that each vector visits, and their recall against brute force."""
+    """An index and cliques, the number of cells that each vector visits, and their recall against brute force.
+
+    The recall covers the links outside cliques. It is ``None`` if no sampled vector has such a link.
+    """
 
     index: MultiIndex
     cliques: Cliques
     probes: int
-    measured_recall: float
+    measured_recall: float | None
 
 
 def vector_duplicate_groups(embeddings: DataFrame, search: VectorSearch = VectorSearch()) -> DataFrame:
@@ -115,12 +126,56 @@ def tune_index(points: DataFrame, count: int, search: VectorSearch = VectorSearc
     codewords = min(round((count * len(spaced) / len(sample) / search.cell_rows) ** 0.5), len(spaced) // 8)
     index = MultiIndex.fit(spaced, max(codewords, 2), random)
     probes = index.probes_for(spaced[:_TRIAL_NEIGHBOURS], search.threshold, search.recall, random)
-    queries, ids = sample[: search.recall_queries], ids[: search.recall_queries]
+    linked = _linked_queries(points, sample, ids, cliques, search)
+    if not linked:
+        log.warning("Recall is not measured: none of %d sampled vectors has a link outside a clique.", len(sample))
+        return TunedIndex(index, cliques, probes, None)
+    queries, ids = sample[linked], ids[linked]
     while (recall := _measure_recall(points, queries, ids, index, cliques, probes, search.threshold)) < search.recall:
         probes = min(2 * probes, index.cells)
     return TunedIndex(index, cliques, probes, recall)
 
 
+def _linked_queries(
+    points: DataFrame, sample: np.ndarray, ids: np.ndarray, cliques: Cliques, search: VectorSearch
+) -> list[int]:
+    """The places of sampled vectors with a link outside their clique, from ever larger blocks until they suffice."""
+    linked, start, end = [], 0, search.recall_queries
+    while start < len(sample) and len(linked) < search.linked_queries:
+        linked += [start + at for at in _with_links(points, sample[start:end], ids[start:end], cliques, search)]
+        start, end = end, 2 * end
+    return linked
+
+
+def _with_links(
+    points: DataFrame, queries: np.ndarray, ids: np.ndarray, cliques: Cliques, search: VectorSearch
+) -> list[int]:
+    """The places of the queries that have a link outside their clique with any of the points."""
+    shared = points.sparkSession.sparkContext.broadcast((queries, ids, cliques, cliques.assign(queries)))
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, ids, cliques, their_cliques = shared.value
+        has_link = np.zeros(len(queries), bool)
+        for batch in batches:
+            vectors = _unit_vectors(batch["embedding"])
+            others = vectors, batch["id"].to_numpy(), cliques.assign(vectors)
+            for start in range(0, len(queries), search.recall_queries):
+                part = slice(start, start + search.recall_queries)
+                asking = queries[part], ids[part], their_cliques[part]
+                has_link[part] |= _links_outside_cliques(asking, others, search.threshold).any(axis=1)
+        yield pa.record_batch({"query": np.flatnonzero(has_link)})
+
+    found = points.select("id", "embedding").mapInArrow(find, "query long").distinct()
+    return sorted(row.query for row in found.collect())
+
+
+def _links_outside_cliques(left: _Side, right: _Side, threshold: float) -> np.ndarray:
+    """Whether each pair has a link that depends on the index. Those within a clique cannot be missed."""
+    (queries, their_ids, their_cliques), (vectors, ids, cliques) = left, right
+    apart = (their_cliques[:, None] != cliques) | (cliques == NO_CLIQUE)
+    return (queries @ vectors.T >= threshold) & (their_ids[:, None] != ids) & apart
+
+
 def _measure_recall(
     points: DataFrame,
     queries: np.ndarray,
@@ -130,20 +185,20 @@ def _measure_recall(
     probes: int,
     threshold: float,
 ) -> float:
-    """The share of the queries' links that the index finds, or its mean per query if that is lower."""
+    """The share of the queries' links outside cliques that the index finds, or its mean per query if that is lower."""
     shared = points.sparkSession.sparkContext.broadcast((queries, index, cliques, index.nearest_cells(queries, probes)))
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries, index, cliques, their_cells = shared.value
-        their_cliques = cliques.assign(queries)[:, None]
+        asking = queries, ids, cliques.assign(queries)
         links, found = np.zeros(len(queries), np.int64), np.zeros(len(queries), np.int64)
         for batch in batches:
             vectors = _unit_vectors(batch["embedding"])
-            linked = (queries @ vectors.T >= threshold) & (ids[:, None] != batch["id"].to_numpy())
+            others = vectors, batch["id"].to_numpy(), cliques.assign(vectors)
+            linked = _links_outside_cliques(asking, others, threshold)
             near = linked.any(axis=0)
             cells = index.nearest_cells(vectors[near], probes)
-            together = (their_cliques == cliques.assign(vectors[near])) & (their_cliques != NO_CLIQUE)
-            together |= _visit(their_cells, cells) | _visit(cells, their_cells).T
+            together = _visit(their_cells, cells) | _visit(cells, their_cells).T
             links += linked.sum(axis=1)
             found += (linked[:, near] & together).sum(axis=1)
         yield pa.record_batch({"query": np.arange(len(queries)), "links": links, "found": found})
