@@ -7,8 +7,10 @@ import re
 import pytest
 
 from tillhouse.analytics.estimates import heavy_hitters
+from tillhouse.learning.recommendations import recommend
 from tillhouse.models import gold, silver
 from tillhouse.models.frames import ModelFrames
+from tillhouse.periods import HOLDOUT_START
 from tillhouse.plans.build import scratch_build
 from tillhouse.session import settings
 from tillhouse.sources.dataset import Dataset
@@ -92,6 +94,12 @@ def test_the_published_item_view_shuffles_no_json(spark, data_root, plan_of):
     assert not re.search("REBALANCE|RoundRobin", plan_of(items))
 
 
+def test_recommendations_broadcast_nothing_that_grows_with_the_buyers(spark, data_root, plan_of):
+    plan = plan_of(recommend(ModelFrames(spark, str(data_root / "sf0.001")).order_lines, HOLDOUT_START))
+    assert re.search(r"Join .*popular_rank", plan)
+    assert not re.search(r"Broadcast\w*Join .*(popular_rank|user_id|source)", plan)
+
+
 def test_frequent_item_sketches_are_merged_in_two_levels(models, plan_of):
     plan = plan_of(heavy_hitters(models.table("streaming_orders")))
     assert re.search(r"(?s)Exchange SinglePartition.*Exchange hashpartitioning\(group", plan)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, frequent_pairs
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import shuffled_lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.operators.stages import materialize, materialize_and_measure, shuffle_width
 
@@ -33,19 +33,19 @@ def recommend(
     bought = materialize(purchases.select("user_id", "product_id").distinct())
     owned = bought.groupBy("user_id").agg(F.count("*").alias("owned"))
     users, measured = materialize_and_measure(owned, count=F.count("*"))
-    popularity = _popularity(bought, measured["count"])
+    popularity = materialize(_popularity(bought, measured["count"]))
 
-    popular = lookup(_ranks_within_reach(users, per_user), popularity, "popular_rank", "inner")
+    popular = shuffled_lookup(_ranks_within_reach(users, per_user), popularity, "popular_rank", "inner")
     baskets = Baskets.of(purchases, "order_id", "product_id")
-    rules = lookup(_rules(baskets, min_baskets, min_confidence), popularity, "product_id")
-    sources = lookup(bought, users, "user_id").withColumnRenamed("product_id", "source")
-    related = lookup(sources, rules, "source", "inner")
+    rules = shuffled_lookup(_rules(baskets, min_baskets, min_confidence), popularity, "product_id")
+    sources = shuffled_lookup(bought, users, "user_id").withColumnRenamed("product_id", "source")
+    related = shuffled_lookup(sources, rules, "source", "inner")
     scored = (
         popular.selectExpr("user_id", "product_id", "share", "0D AS pull")
         .union(related.selectExpr("user_id", "product_id", "share", "confidence / owned"))
         .groupBy("user_id", "product_id")
         .agg(F.round(F.max("share") + F.sum("pull"), 12).alias("score"))
-        .join(bought, ["user_id", "product_id"], "left_anti")
+        .join(bought.hint("shuffle_hash"), ["user_id", "product_id"], "left_anti")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], per_user, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
@@ -72,7 +72,7 @@ def _rules(baskets: Baskets, min_baskets: int, min_confidence: float) -> DataFra
         "stack(2, a, b, b, a) AS (source, product_id)", "baskets AS together"
     )
     return (
-        lookup(directed, baskets.item_counts().toDF("source", "baskets"), "source")
+        shuffled_lookup(directed, baskets.item_counts().toDF("source", "baskets"), "source")
         .selectExpr("source", "product_id", "together / baskets AS confidence")
         .where(F.col("confidence") >= min_confidence)
     )

@@ -25,6 +25,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.join(dimension.withColumnsRenamed(renames), matches, how).drop(*renames.values())
 
 
+def shuffled_lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Like :func:`lookup`, but neither side is ever collected on the driver for a broadcast.
+
+    Spark judges stored rows by their compressed files, even after they were exploded. It would thus
+    broadcast tens of millions of rows that were made from a few megabytes.
+    """
+    return lookup(facts, dimension.hint("shuffle_hash"), on, how)
+
+
 @contextmanager
 def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For an iterative job: a function that joins the stored ``facts`` with ever new values, one row per key.
