@@ -177,6 +177,38 @@ def test_neither_a_weak_link_nor_one_basket_of_everything_unites_two_communities
     assert len({(item // 10, label) for item, label in labels}) == len({label for _, label in labels}) == 2
 
 
+def test_a_move_of_the_shares_equals_that_on_the_explicit_graph_across_batches_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.basket_graph._ITEMS_PER_TASK", 140)
+    draw = random.Random(9)
+    carts = [*(draw.sample(range(150), draw.randint(2, 4)) for _ in range(200)), *2 * [list(range(40))]]
+    links = defaultdict(Counter)
+    for cart in carts:
+        for item, other in permutations(cart, 2):
+            links[item][other] += 1 / (len(cart) - 1)
+    hints = frame(spark, "item bigint, hint string", [(item, f"aisle {item % 7}") for item in links])
+    labels = rows_of(hints.selectExpr("item", "xxhash64(hint) AS hinted", "xxhash64(string(item)) AS alone"))
+    shares = {item: {hinted: 2 / 3, alone: 1 / 3} for item, hinted, alone in labels}
+
+    def mean_shares(weights):
+        mean = Counter()
+        for item, weight in weights.items():
+            mean.update({label: value * weight / weights.total() for label, value in shares[item].items()})
+        return mean
+
+    def strongest(values, total):
+        best = dict(Counter(values).most_common(4))
+        return Counter({label: total * value / sum(best.values()) for label, value in best.items()})
+
+    sizes, expected = mean_shares(Counter({item: weights.total() for item, weights in links.items()})), {}
+    for item, weights in links.items():
+        gains = {label: lead**2 * (1 + label % 1000 / 1e4) for label, lead in (mean_shares(weights) - sizes).items()}
+        expected[item] = max(strongest(strongest(gains, 0.7) + strongest(shares[item], 0.3), 1).values())
+    rows = frame(spark, "cart bigint, item bigint", [(n, item) for n, items in enumerate(carts) for item in items])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = communities(Baskets.of(rows, "cart", "item"), hints, tolerance=1.0)
+    assert len(links) > 140 and dict(rows_of(found, "item", "affinity")) == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_repeated_large_basket_weighs_once_per_copy(spark):
     rows = frame(spark, "cart bigint, item bigint", [(cart, item) for cart in range(3) for item in range(10)])
     scores = page_rank(Baskets.of(rows, "cart", "item"), iterations=1, damping=0.85)
