@@ -272,6 +272,15 @@ def test_one_partner_with_the_same_popular_items_does_not_hide_closer_ones(spark
     assert rows_of(found) == [(0, 1, 4, 0.4), *((0, partner, 9, 0.9) for partner in range(2, 6))]
 
 
+def test_sets_too_large_for_one_list_are_compared_exactly_with_those_that_fit(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.set_similarity._LISTED_SET", 24)
+    sizes = [5, 9, 10, 24, 25, 60, 61]
+    members = frame(spark, "owner bigint, item bigint", [(size, item) for size in sizes for item in range(size)])
+    nested = [(*pair, min(pair), min(pair) / max(pair)) for pair in permutations(sizes, 2)]
+    found = similar_sets(members, Fraction(2, 5), min_size=5, partners=6)
+    assert rows_of(found) == [row for row in nested if row[3] >= 0.4]
+
+
 @pytest.mark.parametrize("giants", [[], [900], [900, 400]])
 def test_every_set_with_a_similar_one_gets_exact_partners(spark, monkeypatch, giants):
     monkeypatch.setattr("tillhouse.operators.set_similarity._SLICE_HOLDERS", 16)

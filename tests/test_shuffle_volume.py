@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from tests.support import frame, rows_of
 from tillhouse.operators.basket_graph import communities
 from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.set_similarity import similar_sets
 from tillhouse.session import settings
 
 
@@ -48,3 +50,8 @@ def test_communities_shuffle_no_row_per_item_and_neighbouring_community(spark, s
     baskets = Baskets.of(random_sets(spark, count=60, size=200, items=3000), "owner", "item")
     no_hints = frame(spark, "item bigint, hint string", [])
     assert 0 < shuffled_bytes(lambda: rows_of(communities(baskets, no_hints, tolerance=1.0))) / (60 * 200) < 600
+
+
+def test_a_large_set_is_not_shuffled_once_per_candidate(spark, shuffled_bytes):
+    members = random_sets(spark, count=150, size=300, items=3000)
+    assert 0 < shuffled_bytes(lambda: rows_of(similar_sets(members, Fraction(2, 5), 5, 5))) / (150 * 300) < 400

@@ -7,9 +7,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.grid import Grid, grid_side
+from tillhouse.operators.joins import lookup, shuffled_lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
-from tillhouse.operators.stages import materialize, shuffle_width
+from tillhouse.operators.stages import materialize, materialize_and_measure, shuffle_width
 
 # The 64-bit words of the bitmap into which the items of each set are hashed.
 _BITMAP = tuple(f"bits_{word}" for word in range(4))
@@ -19,9 +20,16 @@ _SMALL_SET, _POPULAR_HOLDERS = 24, 256
 _KEY = ["item", "companion"]
 
 # The holders of a key meet in slices of about this many, each pair of slices in a join key of its own.
+# Once those pairs can occupy all cores, the slices grow instead of their number.
 _SLICE_HOLDERS = 1024
 _MEETING = [*_KEY, "slice", "partner_slice"]
 
+# A set of up to this many items is sorted by one task and compared as one list. Larger ones are spread by item.
+_LISTED_SET = 10_000
+
+# A task that compares lists keeps at most about this many items of each side in memory.
+_ITEMS_PER_TASK = 16_000_000
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partners: int) -> DataFrame:
     """Up to ``partners`` rows ``(owner, partner, shared, similarity)`` for each set of ``members (owner, item)``.
@@ -33,17 +41,14 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, partner
     """
     members = materialize(members.distinct())
     sets = materialize(_summaries(members).where(F.col("size") >= min_size))
-    ranked = materialize(_ranked_by_rarity(members, sets))
+    ranked = materialize(_ranked_by_rarity(members, sets.select("owner", "size")))
     sure = materialize(_sure_partners(ranked, threshold, partners))
-    keys = materialize(_search_keys(ranked, threshold, min_size))
+    keys = materialize(shuffled_lookup(_search_keys(ranked, threshold, min_size), sets.drop("size"), "owner"))
     unsettled = lookup(keys.where("seeks"), sure.select("owner").distinct(), "owner", "left_anti")
-    candidates = sure.unionByName(_prefix_candidates(unsettled, keys, threshold))
-    owned = candidates.join(ranked.select("owner", "item"), "owner")
+    candidates = materialize(sure.unionByName(_prefix_candidates(unsettled, keys, threshold)))
     union_size = F.col("size") + F.col("partner_size") - F.col("shared")
     verified = (
-        owned.join(ranked.selectExpr("owner AS partner", "item"), ["partner", "item"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared"))
+        _with_shared(candidates, ranked, threshold)
         .where(F.col("shared") >= _required_overlap(threshold))
         .select("owner", "partner", "shared", (F.col("shared") / union_size).alias("similarity"))
     )
@@ -67,10 +72,15 @@ def _ranked_by_rarity(members: DataFrame, sets: DataFrame) -> DataFrame:
     """
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
     hashed = F.xxhash64("item").cast("decimal(20, 0)")
-    described = lookup(lookup(members, holders, "item"), sets, "owner", "inner")
-    counted = described.withColumns({"place": F.lit(1), "head": hashed})
-    ranked = running_totals(counted, [F.desc("holders"), "item"], ["place", "head"], within=["owner"])
-    return ranked.selectExpr(*sets.columns, "item", "holders", "running_place AS place", "running_head AS head")
+    described = materialize(lookup(lookup(members, holders, "item"), sets, "owner", "inner"))
+    order, is_listed = [F.desc("holders"), "item"], F.col("size") <= _LISTED_SET
+    so_far = Window.partitionBy("owner").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    listed = described.where(is_listed).withColumns(
+        {"place": F.row_number().over(so_far), "head": F.sum(hashed).over(so_far)}
+    )
+    counted = described.where(~is_listed).withColumns({"place": F.lit(1), "head": hashed})
+    huge = running_totals(counted, order, ["place", "head"], within=["owner"])
+    return listed.unionByName(huge.selectExpr(*described.columns, "running_place AS place", "running_head AS head"))
 
 
 def _sure_partners(ranked: DataFrame, threshold: Fraction, partners: int) -> DataFrame:
@@ -138,9 +148,37 @@ def _prefix_candidates(seekers: DataFrame, keys: DataFrame, threshold: Fraction)
     )
 
 
+def _with_shared(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates with the exact number of ``shared`` items.
+
+    Large sets fill their bitmaps and so have hundreds of candidates each. The pairs are therefore placed on
+    a grid, where a set is shuffled a few times instead of once per candidate.
+    """
+    is_listed = F.greatest("size", "partner_size") <= _LISTED_SET
+    pairs = candidates.where(is_listed)
+    involved = pairs.selectExpr("explode(array(owner, partner)) AS owner").distinct()
+    lists = members.where(F.col("size") <= _LISTED_SET).groupBy("owner").agg(F.collect_list("item").alias("items"))
+    lists, measured = materialize_and_measure(
+        lists.join(involved.hint("shuffle_hash"), "owner"), items=F.zeroifnull(F.sum(F.size("items")))
+    )
+    grid = Grid(grid_side(members.sparkSession, measured["items"] / _ITEMS_PER_TASK), ("owner",), ("partner",))
+    with_lists = grid.join_right(grid.join_left(grid.place(pairs), lists), lists.toDF("partner", "partner_items"))
+    listed = with_lists.select(*candidates.columns, F.size(F.array_intersect("items", "partner_items")).alias("shared"))
+
+    of_huge_pairs = members.where(F.col("size") >= int(_LISTED_SET * threshold)).select("owner", "item")
+    huge = (
+        candidates.where(~is_listed)
+        .join(of_huge_pairs.hint("merge"), "owner")
+        .join(of_huge_pairs.toDF("partner", "item").hint("merge"), ["partner", "item"], "left_semi")
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+    )
+    return listed.unionByName(huge)
+
+
 def _sliced(members: DataFrame, own: str, other: str) -> DataFrame:
     """Put each holder of a key in its ``own`` slice, once for every ``other`` slice, and spread those over tasks."""
-    slices = F.ceil(F.col("holders") / _SLICE_HOLDERS)
+    slices = F.least(F.ceil(F.col("holders") / _SLICE_HOLDERS), F.lit(grid_side(members.sparkSession)))
     placed = members.withColumn(own, F.pmod(F.xxhash64("owner"), slices))
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), slices - 1))).repartition(
         shuffle_width(members), *_MEETING
