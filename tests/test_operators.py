@@ -158,6 +158,12 @@ def test_page_rank_and_neighbours_equal_those_of_the_explicit_graph(baskets, set
     assert dict(rows_of(neighbour_counts(baskets))) == {item: len(weights) for item, weights in links.items()}
 
 
+@pytest.mark.parametrize("large", [1, 4, 30])
+def test_neighbours_do_not_depend_on_what_counts_as_large(baskets, sets, large):
+    expected = Counter(item for pair in subset_counts(sets, 2) for item in pair)
+    assert rows_of(neighbour_counts(baskets, large)) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("broadcast_edges", [0, 1000])
 def test_components_follow_long_chains_and_hubs(spark, monkeypatch, broadcast_edges):
     monkeypatch.setattr("tillhouse.operators.graphs._BROADCAST_EDGES", broadcast_edges)

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import frame, rows_of
-from tillhouse.operators.basket_graph import communities
+from tillhouse.operators.basket_graph import communities, page_rank
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.set_similarity import similar_sets
 from tillhouse.session import settings
@@ -55,3 +55,11 @@ def test_communities_shuffle_no_row_per_item_and_neighbouring_community(spark, s
 def test_a_large_set_is_not_shuffled_once_per_candidate(spark, shuffled_bytes):
     members = random_sets(spark, count=150, size=300, items=3000)
     assert 0 < shuffled_bytes(lambda: rows_of(similar_sets(members, Fraction(2, 5), 5, 5))) / (150 * 300) < 400
+
+
+def test_a_page_rank_iteration_shuffles_a_few_rows_per_item_however_many_links_it_has(spark, shuffled_bytes):
+    baskets = Baskets.of(random_sets(spark, count=4000, size=8, items=1000), "owner", "item")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        one = shuffled_bytes(lambda: page_rank(baskets, 1, 0.85))
+        three = shuffled_bytes(lambda: page_rank(baskets, 3, 0.85))
+    assert 0 < (three - one) / (2 * 1000) < 500
