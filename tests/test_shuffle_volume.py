@@ -1,4 +1,4 @@
-"""What the basket and set operators shuffle follows their input, and not the far more numerous pairs in it."""
+"""What jobs shuffle follows their input, and not the far more numerous pairs in it or the stored history."""
 
 from __future__ import annotations
 
@@ -10,11 +10,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import day, frame, item, order, responses, rows_of, write_dataset
+from tillhouse.incremental.daily import DailyMerge
 from tillhouse.operators.basket_graph import communities, page_rank
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.set_similarity import similar_sets
+from tillhouse.plans.build import scratch_build
 from tillhouse.session import settings
+from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.warehouse import LAYER_TABLES
 
 
 @pytest.fixture
@@ -63,3 +67,18 @@ def test_a_page_rank_iteration_shuffles_a_few_rows_per_item_however_many_links_i
         one = shuffled_bytes(lambda: page_rank(baskets, 1, 0.85))
         three = shuffled_bytes(lambda: page_rank(baskets, 3, 0.85))
     assert 0 < (three - one) / (2 * 1000) < 500
+
+
+def test_a_daily_merge_does_not_shuffle_the_stored_lines(spark, shuffled_bytes, zone, tmp_path):
+    draw = random.Random(1)
+    baskets = ([item(key, draw.randrange(9999) / 100) for key in draw.sample(range(500), 8)] for _ in range(5000))
+    data_dir = write_dataset(
+        tmp_path / "input",
+        raw_orders=[order(number, draw.randrange(1000), items=items) for number, items in enumerate(baskets)],
+        raw_products=[{"product_id": product, "category": f"shelf {product % 5}"} for product in range(500)],
+        order_responses=responses("carts", ("2026-04-02", [{"id": 7, "userId": 1, "products": [item(1)]}])),
+    )
+    dataset = Dataset(spark, data_dir)
+    job = DailyMerge(dataset, zone, scratch_build(dataset, [*LAYER_TABLES["silver"], "streaming_orders"]))
+    job.run(day("2026-04-01"))
+    assert 0 < shuffled_bytes(lambda: job.run(day("2026-04-02"))) / (5000 * 8) < 20

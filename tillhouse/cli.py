@@ -98,7 +98,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Land a run date, merge it into the warehouse's accumulating tables, renew gold and run all checks."""
-    job = DailyMerge(Dataset(spark, args.data), LandingZone(spark, args.landing), _warehouse(spark, args))
+    zone = LandingZone(spark, args.landing, compression="gzip")
+    job = DailyMerge(Dataset(spark, args.data), zone, _warehouse(spark, args))
     return job.run(args.run_date).passed
 
 

@@ -144,6 +144,11 @@ def total_or_zero(amount: str) -> Column:
     return F.zeroifnull(total(amount))
 
 
+def plain_cents(amount: str) -> Column:
+    """The cents of :meth:`Money.of_rounded` as a long; null for an amount so large that it needs decimals."""
+    return F.expr(f"CASE WHEN abs({amount}) < {_PLAIN_BELOW} THEN bigint(rint({amount} * 100)) END")
+
+
 def _halves_divided(halves: Column, divisor: Column) -> Column:
     """``halves / 2 / divisor`` rounded, halves away from zero. Taking off the remainder makes the division exact."""
     return F.round(F.try_divide(halves - F.try_mod(halves, divisor), divisor) / 2)

@@ -28,7 +28,7 @@ class PriceHistory:
     """The versions of each product's price and category, with the dates between which they were valid."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, PRICE_HISTORY)
+        self.table = VersionedTable(spark, path, PRICE_HISTORY, dense=True)
 
     def apply(self, catalogues: DataFrame) -> None:
         """Extend the history by the next of the :func:`daily_catalogues`, or by several at once.
@@ -38,7 +38,8 @@ class PriceHistory:
         """
         stored = self.table.read().selectExpr("product_id", "valid_from", *_TRACKED, "true AS is_stored")
         listed = catalogues.selectExpr("product_id", "run_date AS valid_from", *_TRACKED, "false AS is_stored")
-        listings = first_per_key(stored.union(listed), ["product_id", "valid_from"], ["is_stored"])
+        by_product = stored.union(listed).repartition("product_id")
+        listings = first_per_key(by_product, ["product_id", "valid_from"], ["is_stored"])
         self.table.replace(versions(listings, "product_id", _TRACKED))
 
 

@@ -8,19 +8,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.catalogue import PriceHistory, daily_catalogues
+from tillhouse.incremental.catalogue import PriceHistory
 from tillhouse.incremental.orders import OrderLineTable, OrderTable, order_changes
-from tillhouse.incremental.upserts import current_customers, current_products
+from tillhouse.incremental.renewal import MergedOrders, renewed_customers, renewed_facts, renewed_sales, starting_sales
+from tillhouse.incremental.upserts import UpsertedTable, current_customers, current_products
 from tillhouse.ingest.bronze import BronzeHistory, typed_responses
 from tillhouse.ingest.entities import ENTITIES, ORDERS, Entity
 from tillhouse.ingest.extract import ORIGIN, extract
 from tillhouse.models import gold, silver
+from tillhouse.operators.id_sets import IdSet
+from tillhouse.operators.stages import broadcast_if_small
 from tillhouse.periods import or_today
 from tillhouse.quality.suite import SuiteResult, run_suite
 from tillhouse.session import run_concurrently, side_by_side
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.tables import VersionedTable
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,19 +46,25 @@ class DailyMerge:
     """Lands each run date, keeps it in bronze, merges it into silver tables, renews gold and checks all of it.
 
     The first run starts from the warehouse's staging models. Orders are parsed once, when they arrive, and
-    their priced lines are kept. Gold is summed from those lines, so that even an order that is never sent again
+    their priced lines are kept. Gold always equals a rebuild, so even an order that is never sent again
     shows its buyer's current address and counts under its products' current categories.
+
+    A run applies its changes to the gold tables of the run before. It rebuilds them if that run was stopped or
+    another job has replaced them. So does the first run, unless ``is_built`` says that gold was built from the
+    staging models as they are now.
     """
 
-    def __init__(self, responses: Dataset, zone: LandingZone, warehouse: Warehouse) -> None:
+    def __init__(self, responses: Dataset, zone: LandingZone, warehouse: Warehouse, is_built: bool = False) -> None:
         self._responses, self._zone, self._warehouse, self._spark = responses, zone, warehouse, warehouse.spark
         root = warehouse.silver.folder(_MERGED)
         self._journal = Journal(self._spark, f"{root}/merges")
         self.customers = merged_customers(warehouse)
         self.products = current_products(self._spark, f"{root}/products")
         self.prices = PriceHistory(self._spark, f"{root}/price_history")
-        self.orders = OrderTable(self._spark, f"{root}/orders")
+        self.orders = OrderTable(self._spark, f"{root}/orders", gather=False)
         self.lines = OrderLineTable(self._spark, f"{root}/order_lines")
+        self._sales = VersionedTable(self._spark, f"{root}/product_sales", dense=True)
+        self._is_built = is_built
 
     def history(self, entity: Entity) -> BronzeHistory:
         """What each run date delivered of an entity."""
@@ -66,60 +76,112 @@ class DailyMerge:
         A stage that fails raises its error, so no later stage starts. Run the same date again to finish it.
         """
         run_date = or_today(run_date)
-        self._begin(run_date)
+        is_gold_current = self._begin(run_date)
         delivered = dict(run_concurrently(self._spark, lambda entity: self._deliver(entity, run_date), ENTITIES))
         self._journal.add({"run_date": run_date.isoformat()})
-        self._merge(delivered, run_date)
-        tables = delivered | self._renew_gold(run_date)
+        merged = self._merge(delivered, run_date)
+        tables = delivered | self._renew_gold(run_date, merged if is_gold_current else None, delivered["raw_customers"])
+        self._journal.add({"run_date": run_date.isoformat(), "left": self._shared_folders()})
         log.info("Merged run date %s", run_date)
-        return run_suite(self._warehouse, tables=lambda name: tables.get(name) or self._warehouse.table(name))
+        published = self._warehouse.table
+        return run_suite(self._warehouse, tables=lambda name: tables.get(name) or published(name), stored=True)
+
+    def _begin(self, run_date: date) -> bool:
+        """Store the starting tables once, and tell whether gold shows them as they are.
 
-    def _begin(self, run_date: date) -> None:
-        """Store the starting tables once. An older date than the last would overwrite newer records."""
+        An older date than the last would overwrite newer records.
+        """
         previous, table = self._journal.latest(), self._warehouse.table
         if previous is None:
+            # A built dimension has stored the staged profiles, which the view would pick from bronze again.
+            profiles = table("dim_customers" if self._is_built else "stg_customers")
             side_by_side(
                 self._spark,
-                lambda: self.customers.start(table("stg_customers")),
+                lambda: self.customers.start(profiles.select(*silver.VIEW_COLUMNS["stg_customers"])),
                 lambda: self.products.start(table("stg_products")),
                 lambda: self.orders.start(table("stg_orders")),
                 lambda: self.lines.start(table("stg_orders")),
             )
-        elif run_date < date.fromisoformat(previous["run_date"]):
+            if self._is_built:
+                self._sales.replace(starting_sales(table("dim_products"), self.lines.read()))
+            return self._is_built
+        if run_date < date.fromisoformat(previous["run_date"]):
             raise ValueError(f"Run date {run_date} is older than {previous['run_date']}, which was merged before.")
+        return previous.get("left") == self._shared_folders()
 
     def _deliver(self, entity: Entity, run_date: date) -> tuple[str, DataFrame]:
         extract(self._responses.table(entity.response_table), entity, self._zone, run_date)
         return entity.bronze_table, self.history(entity).load(self._zone, run_date)
 
-    def _merge(self, delivered: dict[str, DataFrame], run_date: date) -> None:
-        def merge_orders() -> None:
-            # Only the responses tell which of two records of an order was sent last.
-            changes = order_changes(typed_responses(self._responses, ORDERS, run_date)).drop(*ORIGIN)
-            side_by_side(self._spark, lambda: self.orders.upsert(changes), lambda: self.lines.merge(changes))
+    def _merge(self, delivered: dict[str, DataFrame], run_date: date) -> MergedOrders:
+        def merge_products() -> None:
+            catalogue = self.products.merge(silver.stg_products(delivered["raw_products"]), run_date)
+            self.prices.apply(catalogue.withColumn("run_date", F.lit(run_date)))
 
-        catalogue = daily_catalogues(delivered["raw_products"])
-        side_by_side(
+        merged, *_ = side_by_side(
             self._spark,
-            merge_orders,
+            lambda: self._merge_orders(run_date),
             lambda: self.customers.merge(silver.stg_customers(delivered["raw_customers"]), run_date),
-            lambda: self.products.merge(catalogue.drop("run_date"), run_date),
-            lambda: self.prices.apply(catalogue),
+            merge_products,
         )
+        return merged
+
+    def _merge_orders(self, run_date: date) -> MergedOrders:
+        # Only the responses tell which of two records of an order was sent last.
+        changes = order_changes(typed_responses(self._responses, ORDERS, run_date)).drop(*ORIGIN)
+        ids = IdSet.of(changes, "order_id")
+        replaced = [ids.within(table.read(), "order_id") for table in (self.orders, self.lines)]
+        side_by_side(self._spark, lambda: self.orders.upsert(changes), lambda: self.lines.merge(changes))
+        return MergedOrders(ids, changes, ids.within(self.lines.read(), "order_id"), *replaced)
 
-    def _renew_gold(self, run_date: date) -> dict[str, DataFrame]:
-        """Store the gold tables, and return the silver models that they are made of."""
-        orders, lines = self.orders.read(), self.lines.read()
+    def _renew_gold(self, run_date: date, merged: MergedOrders | None, profiles: DataFrame) -> dict[str, DataFrame]:
+        """Store the gold tables, and return the silver models that they are made of.
+
+        Gold lacks only the ``merged`` orders and the delivered ``profiles``. Without the former it is rebuilt.
+        """
         customers, products = (
-            merged.table.read().withColumn("loaded_at", F.current_timestamp())
-            for merged in (self.customers, self.products)
+            upserted.table.read().withColumn("loaded_at", F.current_timestamp())
+            for upserted in (self.customers, self.products)
+        )
+        orders, lines, categories, sent_ids = side_by_side(
+            self._spark,
+            self.orders.read,
+            self.lines.read,
+            lambda: silver.category_lookup(products),
+            lambda: broadcast_if_small(profiles.select("customer_id")),
         )
-        items = silver.int_order_items(lines, products)
+        items, sent = silver.int_order_items(lines, categories), customers.join(sent_ids, "customer_id", "left_semi")
+
+        def dim_customers() -> DataFrame:
+            if merged:
+                return renewed_customers(self._stored_gold("dim_customers").read(), sent, orders, merged, run_date)
+            return gold.dim_customers(customers, orders, run_date)
+
+        def dim_products() -> DataFrame:
+            if merged:
+                self._sales.replace(renewed_sales(self._sales.read(), lines, merged))
+            else:
+                self._sales.replace(gold.product_sales(lines, stored=True))
+            return gold.products_with_sales(products, self._sales.read())
+
+        def fct_orders() -> DataFrame:
+            if merged:
+                return renewed_facts(self._stored_gold("fct_orders").read(), sent, customers, merged)
+            return gold.in_storage_order(gold.fct_orders(orders, lines, customers))
+
         models = {
-            "dim_customers": lambda: gold.dim_customers(customers, orders, run_date),
-            "dim_products": lambda: gold.dim_products(products, lines),
-            "fct_orders": lambda: gold.fct_orders(orders, lines, customers),
-            "mart_revenue_by_category": lambda: gold.mart_revenue_by_category(items),
+            "dim_customers": dim_customers,
+            "dim_products": dim_products,
+            "fct_orders": fct_orders,
+            "mart_revenue_by_category": lambda: gold.mart_revenue_by_category(items, stored=True),
         }
         run_concurrently(self._spark, lambda name: self._warehouse.gold.replace_table(name, models[name]()), models)
         return {"stg_orders": orders, "stg_products": products, "stg_customers": customers, "int_order_items": items}
+
+    def _stored_gold(self, name: str) -> VersionedTable:
+        return VersionedTable(self._spark, self._warehouse.gold.folder(name))
+
+    def _shared_folders(self) -> list[str]:
+        """Where those tables lie that the next run builds on and that other jobs, like an erasure, may replace."""
+        tables = (self.customers.table, *map(self._stored_gold, ("dim_customers", "fct_orders")))
+        return [folder for table in tables for folder in table.folders().get(None, ())]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import month_start
 from tillhouse.ingest.extract import ORIGIN
 from tillhouse.models import gold, silver
+from tillhouse.operators.id_sets import IdSet
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.stages import materialize, shuffle_width
-from tillhouse.sources.tables import DatePartitioning, Partition, VersionedTable
+from tillhouse.sources.tables import COMPACT_PARQUET, DatePartitioning, Partition, VersionedTable
 
 BY_ORDER_MONTH = DatePartitioning("month", "trunc(order_date, 'month')")
 
@@ -25,7 +27,8 @@ def order_changes(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     ``records`` are bronze orders with their origin. With ``per=["run_date"]``, each date has its own last.
     """
     staged = silver.stg_orders(records, carry=ORIGIN)
-    return materialize(first_per_key(staged, [*per, "order_id"], [F.desc(column) for column in ORIGIN]))
+    last = first_per_key(staged, [*per, "order_id"], [F.desc(column) for column in ORIGIN])
+    return materialize(last, **COMPACT_PARQUET)
 
 
 def restatements(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -57,11 +60,14 @@ class OrderTable:
     A day's amendments are scattered over all months, so rewriting every month that they touch would cost
     as much as a rebuild. An upsert only rewrites the recent orders, which readers lay over the monthly
     table. They are folded into it once they take more than ``max_recent_share`` of its space.
+    Without ``gather``, no row is shuffled to its month, and each task writes its own file per month.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_recent_share: float = 0.25) -> None:
-        self.monthly = VersionedTable(spark, f"{path}/monthly", partitioning=BY_ORDER_MONTH)
-        self._recent = VersionedTable(spark, f"{path}/recent")
+    def __init__(self, spark: SparkSession, path: str, max_recent_share: float = 0.25, gather: bool = True) -> None:
+        by_month = replace(BY_ORDER_MONTH, gather=gather)
+        self.monthly = VersionedTable(spark, f"{path}/monthly", partitioning=by_month, dense=True)
+        self._recent = VersionedTable(spark, f"{path}/recent", dense=True)
+        self._recent_ids: tuple[dict[Partition, list[str]], IdSet] | None = None
         self._max_recent_share = max_recent_share
 
     def start(self, rows: DataFrame) -> None:
@@ -70,8 +76,13 @@ class OrderTable:
         self.monthly.replace(rows)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self.monthly.read() if self._recent.is_empty() else _overlaid(self.monthly.read(), self._recent.read())
+        """The current rows. Later changes don't affect them."""
+        if self._recent.is_empty():
+            return self.monthly.read()
+        recent, folders = self._recent.read(), self._recent.folders()
+        if self._recent_ids is None or self._recent_ids[0] != folders:
+            self._recent_ids = folders, IdSet.of(recent, "order_id")
+        return self._recent_ids[1].outside(self.monthly.read(), "order_id").unionByName(recent)
 
     def upsert(self, rows: DataFrame, order_ids: DataFrame | None = None) -> None:
         """Let ``rows`` replace all rows of their orders. Pass ``order_ids`` if those are cheaper to read."""
@@ -103,7 +114,7 @@ class OrderLineTable:
     """The priced lines of the current orders, of which a merge parses only the changed ones."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._rows = OrderTable(spark, path)
+        self._rows = OrderTable(spark, path, gather=False)
 
     def start(self, orders: DataFrame) -> None:
         """Store the lines of the staged starting orders."""
@@ -140,15 +151,11 @@ class RevenueMartTable:
 
 
 def _replaced(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    return lookup(orders, changes.select("order_id"), "order_id", "left_semi")
+    return IdSet.of(changes, "order_id").within(orders, "order_id")
 
 
 def _without(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    return lookup(orders, changes.select("order_id"), "order_id", "left_anti")
-
-
-def _overlaid(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    return _without(orders, changes).unionByName(changes)
+    return IdSet.of(changes, "order_id").outside(orders, "order_id")
 
 
 def _touched_months(orders: DataFrame, changes: DataFrame) -> set[Partition]:

@@ -77,7 +77,7 @@ def daily_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the accumulating daily job for every run date and the last one again, and list the gold rows."""
     dataset = Dataset(spark, data_dir)
     warehouse = scratch_build(dataset, LAYER_OF, REPORTING_DATE)
-    job = DailyMerge(dataset, LandingZone.scratch(spark), warehouse)
+    job = DailyMerge(dataset, LandingZone.scratch(spark, compression="gzip"), warehouse, is_built=True)
     run_dates = dataset.run_dates(*(entity.response_table for entity in ENTITIES))
     for run_date in run_dates + run_dates[-1:]:
         job.run(run_date)

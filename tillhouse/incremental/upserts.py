@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.id_sets import IdSet
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.operators.stages import materialize_and_measure
-from tillhouse.sources.tables import VersionedTable
+from tillhouse.operators.stages import materialize, materialize_and_measure
+from tillhouse.sources.tables import COMPACT_PARQUET, VersionedTable
 
 # The hashes of this many keys take about 200 MB as a broadcast table.
 MAX_BROADCAST_KEYS = 5_000_000
@@ -33,10 +34,10 @@ class UpsertedTable:
         """Store the starting rows, which have no run date."""
         self.table.replace(self._dated(staged, None))
 
-    def merge(self, staged: DataFrame, run_date: date) -> None:
-        """Merge the staged rows of one run date. Only they and the stored rows that they contest are shuffled.
+    def merge(self, staged: DataFrame, run_date: date) -> DataFrame:
+        """Merge the staged rows of one run date, and return a stored copy of them.
 
-        That holds while the hashes of the incoming keys are few enough to broadcast.
+        Only they and the stored rows that they contest are shuffled, while their keys' hashes fit a broadcast.
         """
         stored = self.table.read().withColumn("is_stored", F.lit(True))
         incoming = self._dated(staged, run_date).withColumn("is_stored", F.lit(False))
@@ -48,17 +49,33 @@ class UpsertedTable:
         contested, untouched = (stored.join(hashes, is_incoming, how) for how in ("left_semi", "left_anti"))
         winners = first_per_key(contested.unionByName(incoming), [self._key], [*self._precedence, "is_stored"])
         self.table.replace(untouched.unionByName(winners).drop("is_stored"))
+        return incoming.drop("is_stored")
 
     def _dated(self, staged: DataFrame, run_date: date | None) -> DataFrame:
         return staged.drop("loaded_at").withColumn(self._date_column, F.lit(run_date).cast("date"))
 
 
+class LatestRowTable(UpsertedTable):
+    """An :class:`UpsertedTable` with a whole-number key, in which the incoming row always wins."""
+
+    def __init__(self, table: VersionedTable, key: str, date_column: str) -> None:
+        super().__init__(table, key, date_column)
+
+    def merge(self, staged: DataFrame, run_date: date) -> DataFrame:
+        """Merge the staged rows of one run date, and return a stored copy of them. No stored row is shuffled."""
+        incoming = first_per_key(self._dated(staged, run_date), [self._key], [self._key])
+        incoming = materialize(incoming, **COMPACT_PARQUET)
+        untouched = IdSet.of(incoming, self._key).outside(self.table.read(), self._key)
+        self.table.replace(untouched.unionByName(incoming))
+        return incoming
+
+
 def current_customers(spark: SparkSession, path: str) -> UpsertedTable:
     """Every customer's newest profile. A profile with an older registration time changes nothing."""
     newest_first = [F.desc_nulls_last("registered_at")]
-    return UpsertedTable(VersionedTable(spark, path), "customer_id", "source_run_date", newest_first)
+    return UpsertedTable(VersionedTable(spark, path, dense=True), "customer_id", "source_run_date", newest_first)
 
 
 def current_products(spark: SparkSession, path: str) -> UpsertedTable:
     """Every product's latest record. A product that a catalogue omits keeps its row."""
-    return UpsertedTable(VersionedTable(spark, path), "product_id", "last_seen_date")
+    return LatestRowTable(VersionedTable(spark, path, dense=True), "product_id", "last_seen_date")

@@ -100,7 +100,7 @@ class BronzeHistory:
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity = ORDERS) -> None:
         schema = f"run_date date, {BRONZE_SCHEMAS[entity.bronze_table]}"
-        self.table = VersionedTable(spark, path, schema, DatePartitioning("run_date", gather=False))
+        self.table = VersionedTable(spark, path, schema, DatePartitioning("run_date", gather=False), dense=True)
         self._entity = entity
 
     def load(self, zone: LandingZone, run_date: date | None = None) -> DataFrame:

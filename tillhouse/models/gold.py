@@ -1,7 +1,8 @@
 """The gold models: customer and product dimensions, the order fact and the monthly category mart.
 
 ``orders``, ``products`` and ``customers`` are the staged models, ``lines`` are priced order lines, and
-``items`` are such lines with their product's title and category.
+``items`` are such lines with their product's title and category. ``stored`` says that the lines are cheap to
+read several times, which shuffles far less.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import Money
-from tillhouse.operators.distinct import count_ids_and_sum
+from tillhouse.operators.distinct import count_ids_and_sum, summands
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import or_today
 
@@ -21,6 +22,10 @@ COMPLETED_STATUSES = ("delivered", "shipped")
 FAILED_STATUSES = ("cancelled", "returned")
 UNKNOWN = "unknown"
 
+# The user id that a customer id spells in decimal digits, if any.
+CUSTOMER_USER_ID = "if(string(try_cast(customer_id AS BIGINT)) = customer_id, try_cast(customer_id AS BIGINT), NULL)"
+
+_PRODUCT_COUNTS = {"orders": "order_id"}
 _ORDER_HEADER = ("order_id", "user_id", "order_date", "status")
 
 
@@ -40,13 +45,23 @@ def dim_customers(customers: DataFrame, orders: DataFrame, as_of: date | None =
     The age is a difference of calendar years. An order belongs to the customer whose id is its user id
     in decimal digits.
     """
-    today = F.lit(or_today(as_of))
-    activity = orders.groupBy("user_id").agg(
+    is_buyer = F.col("customer_id") == F.col("user_id").cast("string")
+    return customers_as_of(customers.join(buyer_activity(orders), is_buyer, "left"), as_of)
+
+
+def buyer_activity(orders: DataFrame) -> DataFrame:
+    """The order statistics of each user id."""
+    return orders.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("latest_order_date"),
     )
-    return customers.join(activity, F.col("customer_id") == F.col("user_id").cast("string"), "left").select(
+
+
+def customers_as_of(customers: DataFrame, as_of: date | None = None) -> DataFrame:
+    """:func:`dim_customers` from profiles that already have their :func:`buyer_activity`."""
+    today = F.lit(or_today(as_of))
+    return customers.select(
         "customer_id",
         "first_name",
         "last_name",
@@ -67,9 +82,23 @@ def dim_customers(customers: DataFrame, orders: DataFrame, as_of: date | None =
     )
 
 
-def dim_products(products: DataFrame, lines: DataFrame) -> DataFrame:
+def dim_products(products: DataFrame, lines: DataFrame, stored: bool = False) -> DataFrame:
     """Each catalogue entry with its sales. An unsold product has totals of 0 and no averages."""
-    sales = count_ids_and_sum(lines, ["product_id"], {"orders": "order_id"}, _sales_terms())
+    return products_with_sales(products, product_sales(lines, stored))
+
+
+def product_sales(lines: DataFrame, stored: bool = False) -> DataFrame:
+    """Each sold product's unrounded counts and sums. Those of different orders add up."""
+    return count_ids_and_sum(lines, ["product_id"], _PRODUCT_COUNTS, _sales_terms(), stored)
+
+
+def product_sales_summands(stored_lines: DataFrame, count_orders: bool = True) -> DataFrame:
+    """Rows whose sums per product are the :func:`product_sales`."""
+    return summands(stored_lines, ["product_id"], _PRODUCT_COUNTS if count_orders else {}, _sales_terms())
+
+
+def products_with_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """:func:`dim_products` from the :func:`product_sales`."""
     return products.join(sales, "product_id", "left").select(
         "product_id",
         "title",
@@ -100,24 +129,32 @@ def fct_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> Dat
 
     Only a customer whose id is a user id in decimal digits can match, so the join is on that number.
     """
-    user_id = F.col("customer_id").try_cast("long")
-    addresses = customers.where(user_id.cast("string") == F.col("customer_id")).select(
-        user_id.alias("user_id"),
+    return _described(lookup(_with_totals(orders, lines), buyer_addresses(customers), "user_id"))
+
+
+def buyer_addresses(customers: DataFrame) -> DataFrame:
+    """What the fact shows of each customer who can be a buyer, by user id."""
+    return customers.select(
+        F.expr(CUSTOMER_USER_ID).alias("user_id"),
         F.col("full_name").alias("customer_name"),
         F.col("city").alias("customer_city"),
         F.col("country").alias("customer_country"),
-    )
-    return _described(lookup(_with_totals(orders, lines), addresses, "user_id"))
+    ).where("user_id IS NOT NULL")
+
+
+def in_storage_order(facts: DataFrame) -> DataFrame:
+    """The fact with each task's orders of a buyer side by side, where their name and address take least space."""
+    return facts.sortWithinPartitions("customer_id", "order_id")
 
 
-def mart_revenue_by_category(items: DataFrame) -> DataFrame:
+def mart_revenue_by_category(items: DataFrame, stored: bool = False) -> DataFrame:
     """Volume, revenue and averages per month and category, with the category's share of its month.
 
     Undated lines form one null month.
     """
     ids = {"distinct_orders": "order_id", "distinct_customers": "user_id"}
     terms = _sales_terms() | Money.of("line_total").parts("gross")
-    monthly = count_ids_and_sum(items, [month_start(), or_unknown("product_category")], ids, terms)
+    monthly = count_ids_and_sum(items, [month_start(), or_unknown("product_category")], ids, terms, stored)
     gross, net = Money.read("gross", with_rest=True), Money.read("net")
     return monthly.select(
         "month_start",

@@ -18,7 +18,7 @@ from tillhouse.functions.scalars import finite
 from tillhouse.functions.sql_text import over_frames, timestamp_or_now
 from tillhouse.functions.text import folded, name_cased, trimmed
 from tillhouse.models.items import discounted_total, typed_items
-from tillhouse.operators.stages import spread
+from tillhouse.operators.stages import broadcast_if_small, spread
 
 PRODUCT_ATTRIBUTES = ("title", "category", "description", "image_url", "price")
 CUSTOMER_ATTRIBUTES = (
@@ -162,6 +162,11 @@ def int_order_items(lines: DataFrame, products: DataFrame) -> DataFrame:
     return over_frames(int_order_items_sql, lines, products)
 
 
+def category_lookup(products: DataFrame) -> DataFrame:
+    """The catalogue for :func:`int_order_items` whose titles nobody reads. If it is small, no line is shuffled."""
+    return broadcast_if_small(products.select("product_id", "title", "category"), unused=["title"])
+
+
 def _first_per_key(rows: str, keys: Sequence[str], order: str, loaded_at: datetime | None) -> str:
     """Spark applies the rank limit before the shuffle too, so a much repeated key is no burden."""
     return f"""

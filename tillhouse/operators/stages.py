@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -20,14 +20,19 @@ _MIN_BYTES_PER_TASK = 96 * 1024
 # A file of this size usually has several row groups, so Spark shares it among tasks by itself.
 _SPLITTABLE_BYTES = 256 * 1024 * 1024
 
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
-def materialize(rows: DataFrame) -> DataFrame:
+# What a row takes in a broadcast table, about, apart from its values.
+_BROADCAST_ROW_BYTES = 64
+
+
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, and read them from there.
 
     The result survives the loss of executors and has no lineage. Unlike a checkpoint it is columnar,
-    and Spark knows its true size when it decides whether to broadcast it.
+    and Spark knows its true size when it decides whether to broadcast it. ``options`` go to the Parquet writer.
     """
-    return _written(rows, _new_path(rows))
+    return _written(rows, _new_path(rows), **options)
 
 
 def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,6 +70,18 @@ def broadcast_if_few(keys: DataFrame, limit: int = 500_000) -> DataFrame:
     return F.broadcast(stored) if measured["rows"] <= limit else stored
 
 
+def broadcast_if_small(rows: DataFrame, unused: Collection[str] = ()) -> DataFrame:
+    """Store and size rows of numbers and texts. Up to ``MAX_BROADCAST_BYTES`` are broadcast, and more are shuffled.
+
+    Columns that are ``unused`` after the join do not count, since Spark leaves them out.
+    """
+    used = rows.drop(*unused).dtypes
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in used if kind == "string")
+    row_bytes = sum(texts, F.lit(_BROADCAST_ROW_BYTES + 8 * len(used)).cast("long"))
+    stored, measured = materialize_and_measure(rows, size=F.zeroifnull(F.sum(row_bytes)))
+    return F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block reads them several times. Lost parts are computed again."""
@@ -125,8 +142,8 @@ def _new_path(rows: DataFrame) -> str:
     return f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,6 +14,7 @@ from tillhouse.models import gold, silver
 from tillhouse.operators.stages import materialize, spread_width
 from tillhouse.session import run_concurrently
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.tables import COMPACT_PARQUET
 from tillhouse.sources.warehouse import LAYER_TABLES, Warehouse
 from tillhouse.streaming.ingestion import OrderIngestion
 
@@ -140,7 +141,7 @@ class _Builder:
         else:
             self._warehouse.silver.publish_view(name, silver.VIEW_COLUMNS[name], self._items_sql())
             if self._share_lines:
-                self._lines = materialize(self._lines)
+                self._lines = materialize(self._lines, **COMPACT_PARQUET)
 
     def _items_sql(self) -> str:
         orders, products = map(self._warehouse.silver.qualified, MODEL_INPUTS["int_order_items"])
@@ -156,7 +157,8 @@ class _Builder:
         if name == "dim_customers":
             return gold.dim_customers(table("stg_customers"), table("stg_orders"), self._as_of)
         if name == "dim_products":
-            return gold.dim_products(table("stg_products"), self._lines)
+            return gold.dim_products(table("stg_products"), self._lines, stored=self._share_lines)
         if name == "fct_orders":
-            return gold.fct_orders(table("stg_orders"), self._lines, table("dim_customers"))
-        return gold.mart_revenue_by_category(silver.int_order_items(self._lines, table("stg_products")))
+            return gold.in_storage_order(gold.fct_orders(table("stg_orders"), self._lines, table("dim_customers")))
+        items = silver.int_order_items(self._lines, silver.category_lookup(table("stg_products")))
+        return gold.mart_revenue_by_category(items, stored=self._share_lines)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import literal, literal_table
+from tillhouse.operators.id_sets import IdSet
+from tillhouse.session import run_concurrently
 
 ERROR = "error"
 WARN = "warn"
@@ -76,15 +78,19 @@ def key(table: str, column: str) -> tuple[ColumnCheck, ColumnCheck]:
     return not_null(table, column), unique(table, column)
 
 
-def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, passing ones too, with its number of failures and its outcome."""
+def run_checks(tables: Tables, checks: Sequence[Check], stored: bool = False) -> DataFrame:
+    """One row per check, passing ones too, with its number of failures and its outcome.
+
+    In ``stored`` tables, an extra scan first finds the whole numbers that may be repeated. No others are shuffled.
+    """
     counts = [
         check.failing_rows(tables).select(F.lit(number).alias("check"), F.count("*").alias("failures"))
         for number, check in enumerate(checks)
         if isinstance(check, QueryCheck)
     ]
     if any(isinstance(check, ColumnCheck) for check in checks):
-        counts.append(_findings(tables, checks).selectExpr("check", "nvl2(failed_value, 1, row_count) AS failures"))
+        findings = _findings(tables, checks, stored)
+        counts.append(findings.selectExpr("check", "nvl2(failed_value, 1, row_count) AS failures"))
     failures = reduce(DataFrame.union, counts).groupBy("check").agg(F.sum("failures").alias("failures"))
     return (
         _listed(failures.sparkSession, checks)
@@ -131,7 +137,7 @@ def failed_rows(tables: Tables, checks: Sequence[ColumnCheck], row_keys: Mapping
     return reduce(DataFrame.union, rows)
 
 
-def _findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+def _findings(tables: Tables, checks: Sequence[Check], stored: bool = False) -> DataFrame:
     """Per column check (by its number) and failed value, the number of rows. Row checks have no value.
 
     Whole numbers stay numbers through the shuffle, and only those that fail become text.
@@ -140,8 +146,13 @@ def _findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     for number, check in zip(_numbers(checks), checks):
         if isinstance(check, ColumnCheck):
             by_table[check.table][number] = check
+    checked = [(tables(table), own) for table, own in by_table.items()]
+    if stored:
+        suspects = run_concurrently(checked[0][0].sparkSession, lambda pair: _narrowed_suspects(*pair), checked)
+    else:
+        suspects = [_suspects(*pair) for pair in checked]
     return (
-        reduce(DataFrame.union, (_suspects(tables(table), own) for table, own in by_table.items()))
+        reduce(DataFrame.union, suspects)
         .where("check IS NOT NULL")
         .groupBy("check", "allowed", "number", "text")
         .agg(F.count("*").alias("row_count"))
@@ -160,6 +171,18 @@ def _suspects(table: DataFrame, checks: Mapping[int, ColumnCheck]) -> DataFrame:
     return table.selectExpr(f"inline(array({', '.join(cases)}))")
 
 
+def _narrowed_suspects(table: DataFrame, checks: Mapping[int, ColumnCheck]) -> DataFrame:
+    """Like :func:`_suspects`, without most whole numbers that occur once where that is allowed."""
+    kinds, parts, others = dict(table.dtypes), [], {}
+    for number, check in checks.items():
+        if check.allowed_per_value and kinds.get(check.column) == "bigint":
+            repeated = IdSet.possibly_repeated(table, check.column).within(table, check.column)
+            parts.append(_suspects(repeated, {number: check}))
+        else:
+            others[number] = check
+    return reduce(DataFrame.union, [*parts, _suspects(table, others)] if others else parts)
+
+
 def _numbers(checks: Sequence[Check]) -> list[int]:
     """A number for each check. Those that differ only in name and severity share one, and are evaluated once."""
     rules = [replace(check, kind="", severity="") for check in checks]

@@ -12,6 +12,7 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import Money
 from tillhouse.models.items import discounted_total
+from tillhouse.operators.id_sets import IdSet
 from tillhouse.operators.joins import as_of_join, lookup
 from tillhouse.operators.stages import computed_once, materialize
 
@@ -31,6 +32,8 @@ def invalid_stream_orders(stream_orders: DataFrame) -> DataFrame:
 
 def stale_order_totals(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """The fact rows whose net total is more than a cent away from the sum of the order's current lines."""
+    doubtful = IdSet.of(_doubtful_orders(facts, lines), "order_id")
+    facts, lines = (doubtful.within(rows, "order_id") for rows in (facts, lines))
     current = lines.groupBy("order_id").agg(money.total("discounted_line_total").alias("calculated_total"))
     discrepancy = F.abs((Money.of_rounded("net_order_total") - Money.of_rounded("calculated_total")).rounded())
     return (
@@ -118,3 +121,17 @@ def orphan_references(
         stream_product=stream_orders.select("product_id"),
     )
     return missing_customers.union(missing_products)
+
+
+def _doubtful_orders(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders whose totals may differ from their lines. One narrow shuffle proves all others equal in cents."""
+
+    def in_cents(rows: DataFrame, amount: str, name: str) -> DataFrame:
+        cents = money.plain_cents(amount)
+        return rows.where(f"{amount} IS NOT NULL").select("order_id", cents.alias(name), cents.isNull().alias("large"))
+
+    stated, summed = in_cents(facts, "net_order_total", "stated"), in_cents(lines, "discounted_line_total", "line")
+    is_equal = "min(stated) = max(stated) AND min(stated) <=> try_sum(line)"
+    is_doubtful = F.expr(f"any(large) OR min(stated) IS NOT NULL AND any(line IS NOT NULL) AND NOT ({is_equal})")
+    orders = stated.unionByName(summed, allowMissingColumns=True).groupBy("order_id")
+    return orders.agg(is_doubtful.alias("is_doubtful")).where("is_doubtful")

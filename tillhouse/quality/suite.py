@@ -131,15 +131,17 @@ class SuiteResult:
         return not self.outcomes[ERROR]
 
 
-def run_suite(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS, tables: Tables | None = None) -> SuiteResult:
+def run_suite(
+    warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS, tables: Tables | None = None, stored: bool = False
+) -> SuiteResult:
     """Check the published views and stored tables, or other ``tables``, and keep the report as a gold table.
 
-    All checks run as one Spark job. If a table cannot be read, they are run again table by table, and
-    only those that need it are reported as errors.
+    All checks run together. If a table cannot be read, they are run again table by table, and only those
+    that need it are reported as errors. ``stored`` says that no table is a view, see :func:`run_checks`.
     """
     tables = tables or warehouse.table
     try:
-        warehouse.gold.replace_table(REPORT_TABLE, run_checks(tables, checks))
+        warehouse.gold.replace_table(REPORT_TABLE, run_checks(tables, checks, stored))
     except _SPARK_ERRORS as error:
         log.warning("The checks failed as one job and are run table by table: %s", error)
         warehouse.gold.replace_table(REPORT_TABLE, _run_separately(warehouse, tables, checks))

@@ -13,24 +13,28 @@ from tillhouse.sources import files
 
 
 class LandingZone:
-    """Writes and reads landed records. A record is one JSON text in the column ``record``."""
+    """Writes and reads landed records. A record is one JSON text in the column ``record``.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``compression``, such as ``gzip``, applies to new files. Plain and compressed files are read alike.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compression: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._compression = compression
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> LandingZone:
+    def scratch(cls, spark: SparkSession, compression: str | None = None) -> LandingZone:
         """An empty landing zone that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "landing"))
+        return cls(spark, scratch_folder(spark, "landing"), compression)
 
     def folder(self, entity: str, run_date: date) -> str:
         """The folder of one entity and run date."""
         return f"{self.root}/{entity}/{run_date.isoformat()}"
 
     def write(self, entity: str, run_date: date, records: DataFrame) -> None:
-        """Replace the run date's folder. Records are written one per line, so readers can split the files."""
-        records.select("record").write.mode("overwrite").text(self.folder(entity, run_date))
+        """Replace the run date's folder. Records are written one per line, so readers can split plain files."""
+        records.select("record").write.mode("overwrite").text(self.folder(entity, run_date), self._compression)
 
     def read(self, entity: str, *run_dates: date) -> DataFrame:
         """The records of the given run dates, each with its ``run_date``.

@@ -30,6 +30,9 @@ Merge = Callable[[DataFrame], DataFrame]
 
 MAX_FOLDERS = 32
 
+# For large tables that are written often. Parquet's second version stores neighbouring ids as their differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Spark's name for the folder of null values. A table without partitions keeps all rows under this key.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -70,16 +73,22 @@ class _Version:
 class VersionedTable:
     """A table whose readers see each change whole or not at all. No file is ever changed.
 
-    ``schema`` lets the table be read, as empty, before its first write.
+    ``schema`` lets the table be read, as empty, before its first write. ``dense`` spends CPU on smaller files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, partitioning: DatePartitioning | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partitioning: DatePartitioning | None = None,
+        dense: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
         self._partitioning = partitioning
+        self._options = COMPACT_PARQUET if dense else {}
         self._journal = Journal(spark, f"{self.path}/versions")
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -173,14 +182,14 @@ class VersionedTable:
         path, partitioning = f"{self.path}/{folder}", self._partitioning
         files.claim(self.spark, path)
         if partitioning is None:
-            (rows if kept is None else rows.unionByName(kept)).write.parquet(path)
+            (rows if kept is None else rows.unionByName(kept)).write.options(**self._options).parquet(path)
             return {_NO_DATE: folder}
         labelled = partitioning.labelled(rows)
         if partitioning.gather:
             labelled = labelled.hint("rebalance", partitioning.column)
         if kept is not None:
             labelled = labelled.unionByName(partitioning.labelled(kept))
-        labelled.write.partitionBy(partitioning.column).parquet(path)
+        labelled.write.options(**self._options).partitionBy(partitioning.column).parquet(path)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in files.names_in(self.spark, path)}
 
     def _commit(self, version: _Version, rows: DataFrame, old: dict[str, list[str]], new: dict[str, str]) -> None:

@@ -73,7 +73,7 @@ class Layer:
         """Write a table's next content, and return the function that publishes it and gives its row count."""
         counter = Observation()
         counted = rows.observe(counter, F.count("*").alias("rows"))
-        commit = VersionedTable(self.spark, self.folder(name)).prepare_replacement(counted)
+        commit = VersionedTable(self.spark, self.folder(name), dense=True).prepare_replacement(counted)
 
         def publish() -> int:
             commit()
